@@ -1,3 +1 @@
 """How often was a word used, where, and when: word analytics on located posts, built on Spark."""
-
-__version__ = "0.1.0"

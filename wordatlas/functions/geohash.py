@@ -47,12 +47,11 @@ def key_of(geohash: Column | str) -> Column:
     return F.conv(F.translate(geohash, ALPHABET, _CONV_DIGITS), 32, 10).cast("long")
 
 
-def geohash_of(key: Column, precision: int) -> Column:
-    """Geohash of a key, leading zeros included."""
-    letters = F.split(F.lit(ALPHABET), "")
+def geohash_of(key: str, precision: int) -> Column:
+    """Geohash of the key in the named column, leading zeros included."""
     shifts = range((precision - 1) * CHAR_BITS, -1, -CHAR_BITS)
-    digits = (F.shiftright(key, shift).bitwiseAND(31).cast("int") for shift in shifts)
-    return F.concat(*(F.get(letters, digit) for digit in digits))
+    chars = (f"get(split('{ALPHABET}', ''), int((`{key}` >> {shift}) & 31))" for shift in shifts)
+    return F.expr(f"concat({', '.join(chars)})")
 
 
 def drop_chars(key: Column, chars: Column | int) -> Column:

@@ -27,7 +27,9 @@ class Level(NamedTuple):
 LEVELS = (Level("p5_hour", 5, HOUR), Level("p5_day", 5, DAY), Level("p3_day", 3, DAY))
 
 
-def roll_up_index(spark: SparkSession, index: str, path: str, days: list[str] | None = None) -> None:
+def roll_up_index(
+    spark: SparkSession, index: str, path: str, days: list[str] | None = None
+) -> None:
     """Roll up the stored index at ``index``: the given ``yyyy-MM-dd`` days, or all of it."""
     store = Store.open(spark, index, WORD_INDEX)
     if store.settings["precision"] < LEVELS[0].precision:

@@ -29,7 +29,8 @@ def use_all_centers(points: DataFrame, centers: Centers, k: int) -> Centers:
     """
     while centers:
         farthest = F.max(F.struct("squared_distance", "vector")).alias("farthest")
-        used = sorted(with_nearest_center(points, centers).groupBy("cluster").agg(farthest).collect())
+        clusters = with_nearest_center(points, centers).groupBy("cluster")
+        used = sorted(clusters.agg(farthest).collect())
         centers = [centers[row.cluster] for row in used]
         strays = sorted((row.farthest for row in used if row.farthest[0] > 0), reverse=True)
         if len(centers) == k or not strays:

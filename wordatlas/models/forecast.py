@@ -58,8 +58,9 @@ def fit_blend(examples: DataFrame) -> np.ndarray:
     coefficients = start = np.eye(size)[0]
     for _ in range(_REWEIGHTINGS):
         error = F.greatest(F.abs(F.col("n") - _blend(coefficients)), F.lit(_SMALL_ERROR))
+        totals = examples.withColumn("weight", 1 / error).agg(*sums).first()
         moments = np.zeros((size + 1, size + 1))
-        for (i, j), value in zip(cells, examples.withColumn("weight", 1 / error).agg(*sums).first()):
+        for (i, j), value in zip(cells, totals):
             moments[i, j] = moments[j, i] = value
         system = moments[:size, :size] + np.eye(size)
         coefficients = np.linalg.lstsq(system, moments[:size, size] + start)[0]

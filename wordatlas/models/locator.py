@@ -7,12 +7,12 @@ nothing when predicting. Scores are whole numbers, so that they add up the same
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordatlas.functions.text import words
 from wordatlas.operators.cells import from_cell_key, with_geohash, with_point_key
-from wordatlas.operators.counts import count_by, grand_total, sum_by, with_word_total
+from wordatlas.operators.counts import commonest, count_by, grand_total, sum_by, with_word_total
 from wordatlas.operators.statuses import own_position
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup, lookup_join
@@ -35,10 +35,10 @@ _SCORE_UNIT = 1e-6
 
 @dataclass(frozen=True)
 class AreaModel:
-    """``evidence`` has log lifts, and log priors relative to the commonest cell ``default_key``."""
+    """``evidence`` has log odds, and log priors relative to the commonest cell ``default_key``."""
 
     evidence: DataFrame
-    default_key: int
+    default_key: int | None
     precision: int
 
     def save(self, path: str) -> None:
@@ -56,36 +56,40 @@ def train_area_model(posts: DataFrame, precision: int = 3) -> AreaModel:
     """Learn from all usable posts which words point to which cells."""
     located = with_point_key(usable_posts(posts), precision)
     cells = Lookup(located.groupBy("cell_key").agg(F.count("*").alias("posts")))
-    commonest = cells.df.orderBy(F.desc("posts"), "cell_key").first()
-    if commonest is None:
-        raise ValueError("there is no usable post to learn areas from")
+    default_key, most_posts = cells.df.orderBy(F.desc("posts"), "cell_key").first() or (None, 1)
     counts = materialize(count_by(located.select("cell_key", _each_word()), "word", "cell_key"))
 
     n, word_n = F.col("n"), F.col("word_n")
     share = F.col("traffic") / grand_total(counts)
     expected = word_n * share
-    lift = (n + SMOOTHING * share) / ((word_n + SMOOTHING) * share)
     candidates = with_word_total(counts, MIN_POSTS).where(n >= MIN_POSTS)
-    telling = lookup_join(candidates, sum_by(counts, "cell_key", name="traffic"), ["cell_key"]).where(
+    traffic = sum_by(counts, "cell_key", name="traffic")
+    telling = lookup_join(candidates, traffic, ["cell_key"]).where(
         (n >= MIN_LIFT * expected) & (n - expected >= MIN_Z * F.sqrt(expected * (1 - share)))
     )
+    # The cells that a word is no evidence for are pooled, and weights are relative to them.
+    same_word = Window.partitionBy("word")
+    elsewhere = (word_n - F.sum(n).over(same_word)) / (1 - F.sum(share).over(same_word))
     evidence = cells.join(telling, ["cell_key"]).select(
         "word",
         "cell_key",
-        _log_score(lift).alias("weight"),
-        _log_score(F.col("posts") / commonest.posts).alias("prior"),
+        _log_score((n / share + SMOOTHING) / (elsewhere + SMOOTHING)).alias("weight"),
+        _log_score(F.col("posts") / most_posts).alias("prior"),
     )
-    return AreaModel(evidence, commonest.cell_key, precision)
+    return AreaModel(evidence, default_key, precision)
 
 
 def predict_cells(model: AreaModel, texts: DataFrame, key: str) -> DataFrame:
     """Add the ``predicted_cell`` of each row's ``text``. ``key`` must identify the rows."""
+    if model.default_key is None and not texts.isEmpty():
+        raise ValueError("the model knows no area, since it was trained without a usable post")
     clues = lookup_join(texts.select(key, _each_word()), model.evidence, ["word"])
     scores = clues.groupBy(key, "cell_key").agg((F.sum("weight") + F.max("prior")).alias("score"))
     # Without evidence the commonest cell scores 0, and no other cell scores more.
-    winner = F.min(F.struct(-F.col("score"), "cell_key"))["cell_key"].alias("cell_key")
+    winner = commonest("cell_key", "score").alias("cell_key")
     best = scores.where(F.col("score") > 0).groupBy(key).agg(winner)
-    found = texts.join(best, key, "left").fillna(model.default_key, "cell_key")
+    chosen = F.coalesce("cell_key", F.lit(model.default_key))
+    found = texts.join(best, key, "left").withColumn("cell_key", chosen)
     return from_cell_key(found, model.precision, "predicted_cell").drop("cell_key")
 
 

@@ -40,7 +40,8 @@ def learn_sites(posts: DataFrame, k: int = SITE_COUNT, seed: int = 0) -> DataFra
         .agg(F.sum("n").alias("n"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
         .sortWithinPartitions("vector")
     )
-    candidates = [[_on_sphere(c) for c in fit_centers(positions, k, seed)], _fullest_cells(named, k)]
+    learned = [_on_sphere(center) for center in fit_centers(positions, k, seed)]
+    candidates = [learned, _fullest_cells(named, k)]
     errors = (_squared_km(F.array_min(squared_distances(centers))) for centers in candidates)
     learned_error, fallback_error = positions.agg(*map(F.zeroifnull, errors)).first()
     centers = use_all_centers(positions, candidates[fallback_error < learned_error], k)
@@ -69,7 +70,7 @@ def write_sites(learned: DataFrame, path: str) -> None:
 
 
 def _unit_vector() -> Column:
-    return F.array(*(F.rint(value * _SNAP) / _SNAP + 0.0 for value in cartesian("lat", "lon").values()))
+    return F.array(*(F.floor(v * _SNAP + 0.5) / _SNAP for v in cartesian("lat", "lon").values()))
 
 
 def _on_sphere(center: list[float]) -> list[float]:

@@ -50,11 +50,11 @@ def place_time_topics(
     )
     if not vocabulary.count:
         return posts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
+    bag = F.sort_array(F.collect_list(F.struct("term", "n")))
     documents = materialize(
         spread(vocabulary.join(counts, ["word"]), *_DOCUMENT)
         .groupBy(*_DOCUMENT)
-        .agg(F.sum("n").alias("tokens"), F.sort_array(F.collect_list(F.struct("term", "n"))).alias("bag"))
-        .select(*_DOCUMENT, "tokens", _sparse_vector(F.col("bag"), vocabulary.count).alias("features"))
+        .agg(F.sum("n").alias("tokens"), _sparse_vector(bag, vocabulary.count).alias("features"))
         .sortWithinPartitions(*_DOCUMENT)
     )
     model = LDA(
@@ -86,7 +86,7 @@ def _labels(described: DataFrame, vocabulary: Lookup, total: int, size: int) ->
 
 
 def _sparse_vector(bag: Column, size: int) -> Column:
-    """SQL cannot construct a sparse vector, but it can read one from JSON without leaving the JVM."""
+    """SQL cannot construct a sparse vector, but it can read one from JSON, inside the JVM."""
     fields = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),

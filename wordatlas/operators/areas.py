@@ -10,7 +10,7 @@ from wordatlas.functions.geohash import CHAR_BITS, MAX_PRECISION, drop_chars, pa
 from wordatlas.functions.sphere import AXES, EARTH_RADIUS_KM, cartesian, distance_km
 from wordatlas.functions.text import word_count
 from wordatlas.operators.cells import from_cell_key, with_cell_key, with_point_key
-from wordatlas.operators.counts import count_by, sum_by
+from wordatlas.operators.counts import commonest, count_by, sum_by
 from wordatlas.operators.tokens import post_tokens, split_words
 from wordatlas.operators.validation import usable_posts, validate_cells, validate_points
 from wordatlas.plans.joins import lookup_join
@@ -81,11 +81,10 @@ def lookup_cell_activity(posts: DataFrame, lookups: DataFrame) -> DataFrame:
     tokens = split_words(lookup_join(located.select("cell_key", "text"), smallest, ["cell_key"]))
     counts = count_by(tokens, F.col("corner").alias("cell_key"), "lengths", "word")
     handed_on = _with_enclosing_areas(counts).where(F.getbit("lengths", "chars") == 1)
-    top_word = F.min(F.struct(-F.col("n"), "word"))["word"]
     leaders = (
         sum_by(handed_on, *_AREA, "word")
         .groupBy(*_AREA)
-        .agg(F.sum("n").alias("tokens"), top_word.alias("top_word"))
+        .agg(F.sum("n").alias("tokens"), commonest("word").alias("top_word"))
     )
     answers = sum_by(inside, *_AREA, name="posts").join(leaders, list(_AREA), "left")
     found = lookup_join(asked, answers, _AREA, "left").fillna(0, ["posts", "tokens"])
@@ -116,7 +115,8 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, max_km: float) -> Dat
     listed = validate_points(sites).groupBy("lat", "lon").agg(F.min("site_id").alias("site_id"))
     for name, own in cube.items():
         listed = listed.withColumn(name, F.explode(F.sequence(own - 1, own + 1)))
-    cubes = listed.groupBy(*cube).agg(F.collect_list(F.struct("site_id", "lat", "lon")).alias("_near"))
+    in_cube = F.collect_list(F.struct("site_id", "lat", "lon"))
+    cubes = listed.groupBy(*cube).agg(in_cube.alias("_near"))
 
     def candidate(site: Column) -> Column:
         km = distance_km(F.col("lat"), F.col("lon"), site["lat"], site["lon"])
@@ -145,7 +145,8 @@ def sample_map_points(
 def _with_enclosing_areas(finest: DataFrame) -> DataFrame:
     """One row for each precision ``chars``, with the ``area_key`` that holds ``cell_key``."""
     levels = finest.withColumn("chars", F.explode(F.sequence(F.lit(1), F.lit(MAX_PRECISION))))
-    return levels.withColumn("area_key", drop_chars(F.col("cell_key"), MAX_PRECISION - F.col("chars")))
+    spare = MAX_PRECISION - F.col("chars")
+    return levels.withColumn("area_key", drop_chars(F.col("cell_key"), spare))
 
 
 def _cells_at_every_precision(posts: DataFrame) -> DataFrame:

@@ -48,10 +48,9 @@ def with_cell_key(cells: DataFrame) -> DataFrame:
 
 def from_cell_key(df: DataFrame, precision: Column | int, name: str = "geohash") -> DataFrame:
     """Add the geohash of ``cell_key``. The precision may differ from row to row."""
-    key = F.col("cell_key")
     if isinstance(precision, int):
-        return df.withColumn(name, gh.geohash_of(key, gh.check_precision(precision)))
-    return df.withColumn(name, F.right(gh.geohash_of(key, MAX_PRECISION), precision))
+        return df.withColumn(name, gh.geohash_of("cell_key", gh.check_precision(precision)))
+    return df.withColumn(name, F.right(gh.geohash_of("cell_key", MAX_PRECISION), precision))
 
 
 def with_key_range(cells: DataFrame) -> DataFrame:

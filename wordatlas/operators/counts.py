@@ -1,6 +1,6 @@
 """Exact counts of tokens and cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.functions.clock import utc_floor
@@ -48,6 +48,11 @@ def roll_up(counts: DataFrame, time: str, precision: int, seconds: int) -> DataF
     return sum_by(counts, "word", geohash, utc_floor(time, seconds).alias("period_start"))
 
 
+def commonest(column: str, count: str = "n") -> Column:
+    """Aggregate: the value of ``column`` with the highest count, the smallest on a tie."""
+    return F.min(F.struct(-F.col(count), column))[column]
+
+
 def grand_total(counts: DataFrame) -> int:
     """The sum of ``n`` over a whole table; 0 if it is empty."""
     return counts.agg(F.zeroifnull(F.sum("n"))).first()[0]

@@ -41,8 +41,8 @@ class View:
 class HeatStyle:
     """How points are drawn. The defaults are the page's."""
 
-    radius: float = 100
-    blur: float = 15
+    radius: float = 100.0
+    blur: float = 15.0
     max_zoom: int = 19
     max_halvings: int = 12
     max_weight: float = 1.0

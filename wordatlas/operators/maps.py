@@ -18,7 +18,7 @@ from wordatlas.operators.requests import (
 )
 from wordatlas.operators.sketch import estimate_counts
 from wordatlas.operators.tokens import count_key
-from wordatlas.plans.joins import for_each_member, lookup_join
+from wordatlas.plans.joins import Lookup, for_each_member, lookup_join
 from wordatlas.plans.ranges import BLOCK, expand_range
 
 
@@ -33,7 +33,7 @@ def word_map(index: WordIndex, word: str, minute: str, normalize: bool = True) -
 def answer_maps(index: WordIndex, requests: DataFrame) -> DataFrame:
     """:func:`word_map` for every request of a log."""
     asked = requests.select("request_id", "term", F.col("start_minute").alias("minute"))
-    found = lookup_join(_cell_minutes(index, requests), asked, ["term", "minute"])
+    found = Lookup(asked).fan_out(_cell_minutes(index, requests), ["term", "minute"])
     return with_cell_center(found).select("request_id", "geohash", "lat", "lon", "n")
 
 
@@ -115,7 +115,7 @@ def _location_counts(index: WordIndex, requests: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"))
     )
     asked = with_requested_blocks(requests.select("request_id", *SEARCH))
-    hits = lookup_join(blocks, asked.select("request_id", "term", *BLOCK), ["term", *BLOCK])
+    hits = Lookup(asked.select("request_id", "term", *BLOCK)).fan_out(blocks, ["term", *BLOCK])
     zero = F.lit(0).cast("long").alias("n")
     moves = F.array(F.struct("n", "times"), F.struct(zero, (-F.col("times")).alias("times")))
     empty = for_each_member(requests.select("request_id", "minutes"), index.cells)

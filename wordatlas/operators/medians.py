@@ -92,7 +92,7 @@ def _summarize(points: DataFrame) -> DataFrame:
 
 
 def _improve(summary: pa.Table) -> pa.Table:
-    """One word's next ``guess``, or none if the last is good; ``mean_km`` is set once it is done."""
+    """A word's next ``guess``, or none if the last is good. ``mean_km`` marks it as done."""
     counts = summary["n"].to_numpy()
     centroids = np.column_stack([summary[axis].to_numpy() for axis in AXES])
     guess, least = _median(centroids, counts / counts.sum())

@@ -102,15 +102,17 @@ def _with_json_object(df: DataFrame, source: Column, fields: str, single_quotes:
     """Add ``_object``, which is null unless ``source`` is one JSON object and nothing more.
 
     ``from_json`` ignores whatever follows the first value, so the source is read inside an
-    envelope that only closes properly if nothing does.
+    envelope. Its last member is the source's own hash, which is only reached if nothing follows.
     """
-    envelope = F.concat(F.lit('{"body":['), source, F.lit('],"closed":true}'))
-    schema = f"body array<struct<{fields}>>, closed boolean, damaged string"
+    seal = F.xxhash64(source)
+    envelope = F.concat(F.lit('{"body":['), source, F.lit('],"seal":'), seal, F.lit("}"))
+    schema = f"body array<struct<{fields}>>, seal bigint, damaged string"
     options = {
         "allowSingleQuotes": str(single_quotes).lower(),
         "allowNonNumericNumbers": "false",
         "columnNameOfCorruptRecord": "damaged",
     }
     read = with_column_once(df, "_read", F.from_json(envelope, schema, options))
-    whole = F.col("_read.closed") & F.isnull("_read.damaged") & (F.array_size("_read.body") == 1)
-    return read.withColumn("_object", F.when(whole, F.get("_read.body", 0))).drop("_read")
+    intact = (F.col("_read.seal") == seal) & F.isnull("_read.damaged")
+    only = F.when(intact & (F.array_size("_read.body") == 1), F.get("_read.body", 0))
+    return read.withColumn("_object", only).drop("_read")

@@ -7,17 +7,12 @@ from wordatlas.functions.clock import MINUTE, period_number, utc_hour
 from wordatlas.functions.geohash import geohash_of
 from wordatlas.functions.ratios import lift_reaches, share_sort_key, smoothed_lift
 from wordatlas.functions.sphere import distance_km
+from wordatlas.functions.text import words
 from wordatlas.operators.cells import from_cell_key, with_cell_center, with_key_center
-from wordatlas.operators.counts import (
-    FREQUENT_TOKENS,
-    count_by,
-    grand_total,
-    sum_by,
-)
+from wordatlas.operators.counts import FREQUENT_TOKENS, commonest, count_by, grand_total, sum_by
 from wordatlas.operators.heat import points_in_views
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.operators.validation import usable_posts
-from wordatlas.functions.text import words
 from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.products import dot_products
 from wordatlas.plans.ranking import top_per_group
@@ -32,7 +27,7 @@ def word_spatial_profiles(
     n = F.col("n")
     tops = (
         counts.groupBy("word")
-        .agg(F.sum(n).alias("word_n"), F.min(F.struct(-n, "cell_key"))["cell_key"].alias("cell_key"))
+        .agg(F.sum(n).alias("word_n"), commonest("cell_key").alias("cell_key"))
         .where(F.col("word_n") >= min_tokens)
     )
     tops = with_key_center(from_cell_key(tops, precision, "top_cell"), precision).select(
@@ -140,25 +135,26 @@ def similar_cells(
     enough = max(min_tokens, grand_total(counts) / one_in)
     busy = Lookup(sum_by(counts, "cell_key").where(F.col("n") >= enough).select("cell_key"))
     counts = busy.join(counts, ["cell_key"])
-    reach = counts.groupBy("word").agg(F.count("*").alias("cells")).where(F.col("cells") > 1)
+    shared = counts.groupBy("word").agg(F.count("*").alias("cells")).where(F.col("cells") > 1)
     weight = F.col("n") * F.log(busy.count / F.coalesce("cells", F.lit(1)))
-    # The words that a cell has to itself only add to its length, so one feature stands for all.
-    own_feature = F.concat(F.lit("only in "), "vector")
     entries = materialize(
-        lookup_join(counts, reach, ["word"], "left")
-        .withColumn("vector", geohash_of(F.col("cell_key"), precision))
-        .groupBy("vector", F.when(F.isnull("cells"), own_feature).otherwise(F.col("word")).alias("feature"))
-        .agg(F.sqrt(F.sum(weight * weight)).alias("value"))
+        lookup_join(counts, shared, ["word"], "left").select(
+            geohash_of("cell_key", precision).alias("vector"),
+            F.col("word").alias("feature"),
+            weight.alias("value"),
+            "cells",
+        )
     )
     lengths = entries.groupBy(F.col("vector").alias("geohash")).agg(
         F.sqrt(F.sum(F.pow("value", 2))).alias("length")
     )
-    cells = Lookup(with_cell_center(lengths)).hinted()
+    cells = Lookup(with_cell_center(lengths))
     cosine = F.least(F.col("dot") / (F.col("length_a") * F.col("length_b")), F.lit(1.0))
+    # A word that one cell has to itself adds to that cell's length, but to no product.
     return (
-        dot_products(entries)
-        .join(cells.toDF("a", "length_a", "lat", "lon"), "a")
-        .join(cells.toDF("b", "length_b", "lat_b", "lon_b"), "b")
+        dot_products(cells, entries.dropna(subset="cells"))
+        .join(cells.hinted().toDF("a", "length_a", "lat", "lon"), "a")
+        .join(cells.hinted().toDF("b", "length_b", "lat_b", "lon_b"), "b")
         .select(
             F.col("a").alias("cell_a"),
             F.col("b").alias("cell_b"),

@@ -50,10 +50,11 @@ def busy_regions(posts: DataFrame, precision: int = 6, min_posts: int = 3) -> Da
     busy = count_by(_on_grid(posts, precision), *_CELL).where(F.col("n") >= min_posts)
     cells = materialize(_with_component(_with_key(busy, precision), [], _CELL, precision))
     regions = cells.groupBy("component").agg(
-        geohash_of(F.min("cell_key"), precision).alias("region"),
+        F.min("cell_key").alias("region"),
         F.count("*").alias("region_cells"),
         F.sum("n").alias("region_posts"),
     )
+    regions = regions.withColumn("region", geohash_of("region", precision))
     return from_cell_key(lookup_join(cells, regions, ["component"]), precision).select(
         "geohash", F.col("n").alias("posts"), "region", "region_cells", "region_posts"
     )
@@ -75,13 +76,14 @@ def word_outbreaks(posts: DataFrame, precision: int = 5, min_tokens: int = 3) ->
     )
     outbreaks = cells.groupBy("word", "component").agg(
         period_start(F.min("first"), HOUR).alias("first_hour"),
-        geohash_of(F.min(F.struct("first", "cell_key"))["cell_key"], precision).alias("origin"),
+        F.min(F.struct("first", "cell_key"))["cell_key"].alias("origin"),
         period_start(F.max("last"), HOUR).alias("last_hour"),
         F.sum("spots").alias("spots"),
         F.count("*").alias("cells"),
         F.sum("n").alias("n"),
     )
-    return outbreaks.where(F.col("spots") > 1).drop("component")
+    outbreaks = outbreaks.where(F.col("spots") > 1).drop("component")
+    return outbreaks.withColumn("origin", geohash_of("origin", precision))
 
 
 def _on_grid(posts: DataFrame, precision: int) -> DataFrame:
@@ -125,7 +127,8 @@ def _with_component(
     """Add a ``component`` number. Spots link if they agree in ``same`` and adjoin in ``near``."""
     position = [*same, *near]
     # Numbering in sorted order gives neighbours close numbers.
-    nodes = materialize(spots.orderBy(*position).withColumn("node", F.monotonically_increasing_id()))
+    ordered = spots.orderBy(*position)
+    nodes = materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
     forward = [step for step in product((-1, 0, 1), repeat=len(near)) if step > (0,) * len(near)]
     moved = {name: F.col(name) + F.get("step", axis) for axis, name in enumerate(near)}
     moved["column"] = F.pmod(moved["column"], F.lit(2 ** column_bits(precision)))

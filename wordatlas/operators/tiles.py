@@ -4,6 +4,7 @@ import math
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,15 +53,14 @@ def heat_tiles(pyramid: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame:
     tiles = spread(spots, *TILE).groupBy(*TILE).agg(corners.alias("spots"))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        disc, palette = _blurred_disc(radius, blur, reach), _palette()
+        brush, palette = _Brush(radius, blur, reach), _palette()
         for batch in batches:
-            images = (_opacity(spots, disc) for spots in batch["spots"].to_pylist())
-            drawn = [(image.max() / 255, _png(image, palette)) for image in images]
+            drawn = [_png(brush.paint(spots), palette) for spots in batch["spots"].to_pylist()]
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in TILE},
                     "spots": batch["spots"].value_lengths(),
-                    "peak_opacity": pa.array([peak for peak, _ in drawn], pa.float64()),
+                    "peak_opacity": pa.array([peak / 255 for peak, _ in drawn], pa.float64()),
                     "png": pa.array([png for _, png in drawn], pa.binary()),
                 }
             )
@@ -68,6 +68,39 @@ def heat_tiles(pyramid: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame:
     return tiles.mapInArrow(draw, TILE_SCHEMA).where(F.col("peak_opacity") > 0)
 
 
+class _Brush:
+    """Paints discs on a tile. Few intensities occur, so the disc of each is prepared once."""
+
+    def __init__(self, radius: float, blur: float, reach: int):
+        disc = _blurred_disc(radius, blur, reach)
+        self._side = len(disc)
+        self._clearness = lru_cache(256)(lambda intensity: 1 - intensity * disc)
+        self._opacity = lru_cache(256)(lambda intensity: _levels(self._clearness(intensity)))
+
+    def paint(self, spots: list[dict]) -> np.ndarray:
+        """A tile's opacity from 0 to 255, given the top left corner of each of its discs."""
+        shape = TILE_PIXELS, TILE_PIXELS
+        if len(spots) == 1:
+            opacity = np.zeros(shape, np.uint8)
+            on_tile, on_disc = self._overlap(spots[0])
+            opacity[on_tile] = self._opacity(spots[0]["intensity"])[on_disc]
+            return opacity
+        clearness = np.ones(shape, np.float32)
+        for spot in spots:
+            on_tile, on_disc = self._overlap(spot)
+            clearness[on_tile] *= self._clearness(spot["intensity"])[on_disc]
+        return _levels(clearness)
+
+    def _overlap(self, spot: dict) -> tuple[tuple[slice, ...], tuple[slice, ...]]:
+        corner = spot["y"], spot["x"]
+        on_tile = tuple(slice(max(start, 0), start + self._side) for start in corner)
+        return on_tile, tuple(slice(max(-start, 0), TILE_PIXELS - start) for start in corner)
+
+
+def _levels(clearness: np.ndarray) -> np.ndarray:
+    return (255.5 - 255 * clearness).astype(np.uint8)
+
+
 def _blurred_disc(radius: float, blur: float, reach: int) -> np.ndarray:
     """Coverage of a disc after a Gaussian blur whose deviation is half of ``blur``."""
     offsets = np.arange(-reach, reach) + 0.5
@@ -79,37 +112,23 @@ def _blurred_disc(radius: float, blur: float, reach: int) -> np.ndarray:
     return (kernel @ disc @ kernel).astype(np.float32)
 
 
-def _opacity(spots: list[dict], disc: np.ndarray) -> np.ndarray:
-    """A tile's opacity from 0 to 255, given the top left corner of each of its discs."""
-    clear = np.ones((TILE_PIXELS, TILE_PIXELS), np.float32)
-    for spot in spots:
-        x, y = spot["x"], spot["y"]
-        visible = disc[max(-y, 0) : TILE_PIXELS - y, max(-x, 0) : TILE_PIXELS - x]
-        clear[max(y, 0) : y + len(disc), max(x, 0) : x + len(disc)] *= 1 - spot["intensity"] * visible
-    return (255.5 - 255 * clear).astype(np.uint8)
-
-
 def _palette() -> bytes:
     levels, colours = np.arange(256) / 255, np.array(list(GRADIENT.values()))
     channels = [np.interp(levels, list(GRADIENT), channel) for channel in colours.T]
     return np.rint(np.column_stack(channels)).astype(np.uint8).tobytes()
 
 
-def _png(opacity: np.ndarray, palette: bytes) -> bytes:
-    """Encode as a palette image, in which a pixel's index is also its opacity."""
-
-    def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
-
-    used = int(opacity.max()) + 1
+def _png(opacity: np.ndarray, palette: bytes) -> tuple[int, bytes]:
+    """The highest opacity, and a palette image in which a pixel's index is also its opacity."""
+    peak = int(opacity.max())
     scanlines = np.zeros((TILE_PIXELS, TILE_PIXELS + 1), np.uint8)
     scanlines[:, 1:] = opacity
-    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
-    return (
-        b"\x89PNG\r\n\x1a\n"
-        + chunk(b"IHDR", struct.pack(">IIBBBBB", TILE_PIXELS, TILE_PIXELS, 8, 3, 0, 0, 0))
-        + chunk(b"PLTE", palette[: 3 * used])
-        + chunk(b"tRNS", bytes(range(used)))
-        + chunk(b"IDAT", packer.compress(scanlines) + packer.flush())
-        + chunk(b"IEND", b"")
+    chunks = (
+        b"IHDR" + struct.pack(">IIBBBBB", TILE_PIXELS, TILE_PIXELS, 8, 3, 0, 0, 0),
+        b"PLTE" + palette[: 3 * (peak + 1)],
+        b"tRNS" + bytes(range(peak + 1)),
+        b"IDAT" + zlib.compress(scanlines, 1),
+        b"IEND",
     )
+    framed = (struct.pack(f">I{len(c)}sI", len(c) - 4, c, zlib.crc32(c)) for c in chunks)
+    return peak, b"\x89PNG\r\n\x1a\n" + b"".join(framed)

@@ -16,7 +16,7 @@ from wordatlas.operators.requests import (
     with_minute_blocks,
     with_requested_blocks,
 )
-from wordatlas.plans.joins import lookup_join
+from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.ranges import BLOCK
 from wordatlas.plans.ranking import with_running_sum
 from wordatlas.plans.workspace import materialize
@@ -47,7 +47,7 @@ def answer_timelines(index: WordIndex, requests: DataFrame) -> DataFrame:
 
 
 def fill_minutes(series: DataFrame, spine: DataFrame) -> DataFrame:
-    """Give every ``term`` and ``minute`` of a spine its ``n``, which is 0 if the series has none."""
+    """Give every ``term`` and ``minute`` of a spine its ``n`` from the series, or else 0."""
     return lookup_join(spine, series, ["term", "minute"], "left").fillna(0, "n")
 
 
@@ -115,11 +115,14 @@ def totals_as_of(tokens: DataFrame, requests: DataFrame) -> DataFrame:
     arrivals gives every request its answer.
     """
     block = ["term", *BLOCK]
-    asked = with_requested_blocks(requests).withColumnRenamed("requested_at", "instant")
-    arrivals = with_minute_blocks(requested_part(tokens, requests)).select(
-        *block, F.col("arrived_at").alias("instant"), F.lit(1).alias("n")
+    asked = Lookup(
+        with_requested_blocks(requests).select(
+            "request_id", *block, F.col("requested_at").alias("instant")
+        )
     )
-    questions = asked.dropna(subset="term").select(*block, "instant", F.lit(0).alias("n"))
+    relevant = asked.prefilter(with_minute_blocks(requested_part(tokens, requests)), block)
+    arrivals = relevant.select(*block, F.col("arrived_at").alias("instant"), F.lit(1).alias("n"))
+    questions = asked.df.dropna(subset="term").select(*block, "instant", F.lit(0).alias("n"))
     events = materialize(
         arrivals.union(questions)
         .groupBy(*block, "instant")
@@ -130,7 +133,7 @@ def totals_as_of(tokens: DataFrame, requests: DataFrame) -> DataFrame:
     ends = events.groupBy(*block).agg(
         F.sum("n").alias("final"), F.max(F.when(F.col("n") > 0, F.col("instant"))).alias("last")
     )
-    answers = lookup_join(asked, so_far.drop("n", "asked"), [*block, "instant"], "left")
+    answers = lookup_join(asked.df, so_far.drop("n", "asked"), [*block, "instant"], "left")
     then, final = F.zeroifnull(F.sum("then")), F.zeroifnull(F.sum("final"))
     return (
         lookup_join(answers, ends, block, "left")

@@ -100,7 +100,8 @@ def word_daily_rhythms(tokens: DataFrame, min_tokens: int = FREQUENT_TOKENS) ->
     share = F.col("n") / F.col("word_n")
     return (
         words.where(F.col("n") >= min_tokens)
-        .select("word", F.col("n").alias("word_n"), F.posexplode("by_hour").alias("hour_of_day", "n"))
+        .withColumnRenamed("n", "word_n")
+        .select("word", "word_n", F.posexplode("by_hour").alias("hour_of_day", "n"))
         .withColumns({"share": share, "lift": F.try_divide(share, F.get(usual, "hour_of_day"))})
         .drop("word_n")
     )
@@ -136,12 +137,12 @@ def correlated_words(
         .agg(F.sum(value).alias("sum"), F.sqrt(squares).alias("scale"), varies.alias("varies"))
         .where("varies")
         .drop("varies")
-    ).hinted()
+    )
     cross = F.col("dot") - F.col("sum_a") * F.col("sum_b") / hours
     return (
-        dot_products(shares)
-        .join(moments.toDF("a", "sum_a", "scale_a"), "a")
-        .join(moments.toDF("b", "sum_b", "scale_b"), "b")
+        dot_products(moments, shares)
+        .join(moments.hinted().toDF("a", "sum_a", "scale_a"), "a")
+        .join(moments.hinted().toDF("b", "sum_b", "scale_b"), "b")
         .select(
             F.col("a").alias("word_a"),
             F.col("b").alias("word_b"),

@@ -14,14 +14,15 @@ from wordatlas.plans.workspace import materialize
 
 
 def hashtag_timelines(posts: DataFrame) -> DataFrame:
-    """Per ``tag`` and ``hour``: its occurrences ``n``, and the ``posts`` and ``authors`` with it."""
-    tagged = usable_posts(posts).where(F.col("text").contains("#"))
-    tags = tagged.select(utc_hour("ts").alias("hour"), "user_id", text.hashtags("text").alias("all"))
+    """Per ``tag`` and ``hour``: its uses ``n``, and the ``posts`` and ``authors`` that have it."""
     # Each post lists all its tags and then its distinct ones, so one pass counts both.
-    listed = F.posexplode(F.concat("all", F.array_distinct("all"))).alias("place", "tag")
+    listed = F.posexplode(F.concat("tags", F.array_distinct("tags"))).alias("place", "tag")
     is_occurrence = F.col("place") < F.col("occurrences")
     return (
-        tags.select("hour", "user_id", F.array_size("all").alias("occurrences"), "all")
+        usable_posts(posts)
+        .where(F.col("text").contains("#"))
+        .select(utc_hour("ts").alias("hour"), "user_id", text.hashtags("text").alias("tags"))
+        .withColumn("occurrences", F.array_size("tags"))
         .select("hour", "user_id", "occurrences", listed)
         .groupBy("tag", "hour")
         .agg(

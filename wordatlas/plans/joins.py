@@ -35,6 +35,10 @@ class Lookup:
             return rows.join(self.hinted(), list(keys), how)
         return salted_join(rows, self.df, keys, how)
 
+    def fan_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Inner join in which a key may be hot on both sides, so that few rows give very many."""
+        return self.join(spread(rows) if self.small else rows, keys)
+
     def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Drop the rows that have no match if that takes no shuffle; otherwise keep them all."""
         return self.join(rows, keys, "left_semi") if self.small else rows
@@ -50,27 +54,38 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Shuffle join in which each hot key of ``rows`` is split into lanes of equal size.
+    """Shuffle join in which the work of each hot key is split into pieces of equal size.
 
-    One extra pass over the keys of ``rows`` finds the hot ones, and only their ``lookup`` rows are
-    copied, once per lane. The list of hot keys is broadcast, so it stops at the ``SALTED_KEYS``
-    largest. Any other key holds too small a share to matter, and is joined in a single lane.
+    One extra pass over both sides finds the hot keys. Their ``rows`` are dealt into lanes, and each
+    lane gets a copy of their ``lookup`` rows. In an inner join, a key with many ``lookup`` rows has
+    those cut into chunks in the same way. The list of hot keys is broadcast, so it stops at the
+    ``SALTED_KEYS`` largest; any other key holds too small a share to matter and is joined whole.
     """
     keys = list(keys)
+    matches = F.coalesce("_matches", F.lit(1)) if how == "inner" else F.lit(1)
+    lanes = F.ceil(F.col("_rows") * F.least(matches, F.lit(ROWS_PER_CHUNK)) / ROWS_PER_LANE)
+    chunks = F.ceil(matches / ROWS_PER_CHUNK)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), *keys)
+        sizes.join(lookup.groupBy(*keys).agg(F.count("*").alias("_matches")), keys, "left")
+        .where(lanes * chunks > 1)
+        .orderBy((lanes * chunks).desc(), *keys)
         .limit(SALTED_KEYS)
+        .select(*keys, lanes.alias("_lane"), chunks.alias("_chunk"))
     )
-    lanes = F.coalesce("_lanes", F.lit(1))
-    # The partition number separates rows that are exact copies of one another.
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes)
-    salted = rows.join(hot, keys, "left").withColumn("_lane", lane).drop("_lanes")
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    copies = lookup.join(hot, keys, "left").withColumn("_lane", every_lane).drop("_lanes")
-    return salted.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+    def salted(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        # The partition number separates rows that are exact copies of one another.
+        salt = F.xxhash64(F.spark_partition_id(), *side.columns)
+        return (
+            side.join(hot, keys, "left")
+            .fillna(1, [dealt, copied])
+            .withColumn(dealt, F.pmod(salt, F.col(dealt)))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+        )
+
+    left, right = salted(rows, "_lane", "_chunk"), salted(lookup, "_chunk", "_lane")
+    return left.join(right.hint("merge"), [*keys, "_lane", "_chunk"], how).drop("_lane", "_chunk")
 
 
 def fits_broadcast(size: int) -> bool:
@@ -86,7 +101,7 @@ def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     lookup = Lookup(members)
     chunks = max(2, math.ceil(lookup.count / ROWS_PER_CHUNK))
     chunk = F.pmod(F.xxhash64(*members.columns), F.lit(chunks))
-    asking = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1))))
+    asking = rows.withColumn("_chunk", F.explode(F.expr(f"sequence(0L, {chunks - 1})")))
     asking = spread(asking) if lookup.small else spread(asking, "_chunk")
     return asking.join(lookup.hinted().withColumn("_chunk", chunk), "_chunk").drop("_chunk")
 

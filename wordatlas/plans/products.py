@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordatlas.plans.joins import Lookup
 from wordatlas.plans.layout import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
@@ -16,21 +17,22 @@ VECTORS_PER_TILE = 256
 ENTRIES_PER_BLOCK = 1_000_000
 
 _DENSE_FEATURES = 4096
+_PRODUCTS = "a string, b string, dot double"
 
 
-def dot_products(entries: DataFrame) -> DataFrame:
+def dot_products(vectors: Lookup, entries: DataFrame) -> DataFrame:
     """The ``dot`` product of every two vectors ``a`` < ``b``, zeros included.
 
-    ``entries`` has a ``vector`` name, a ``feature`` and a ``value``, and is read more than once.
-    The result is quadratic in the number of vectors, so callers must bound that; features may be
-    any number. Vectors are cut into tiles and features into slabs. A task multiplies two tiles
-    over one slab, so no row is ever made for a pair within a feature.
+    The first column of ``vectors`` names them. ``entries`` has such a ``vector``, a ``feature`` and
+    a ``value``, and is read twice. The result is quadratic in the number of vectors, so callers
+    must bound that; features may be any number. Vectors are cut into tiles and features into slabs.
+    A task multiplies two tiles over one slab, so no row is ever made for a pair within a feature.
     """
-    vectors, size = entries.agg(F.count_distinct("vector"), F.count("*")).first()
-    tiles = max(1, math.ceil(vectors / VECTORS_PER_TILE))
-    slabs = max(1, math.ceil(size / tiles / ENTRIES_PER_BLOCK))
+    tiles = max(1, math.ceil(vectors.count / VECTORS_PER_TILE))
+    slabs = max(1, math.ceil(entries.count() / tiles / ENTRIES_PER_BLOCK))
     # An empty entry puts every vector into slab 0, which therefore reports every pair.
-    present = entries.select("vector", F.lit(0.0).alias("value"), F.lit(0).alias("slab")).distinct()
+    name = F.col(vectors.df.columns[0]).alias("vector")
+    present = vectors.df.select(name, F.lit(0.0).alias("value"), F.lit(0).alias("slab"))
     tile, partner = F.col("tile"), F.col("partner")
     blocks = (
         entries.select("vector", "feature", "value")
@@ -41,7 +43,7 @@ def dot_products(entries: DataFrame) -> DataFrame:
         .withColumns({"low": F.least(tile, partner), "high": F.greatest(tile, partner)})
     )
     key = ("low", "high", "slab")
-    parts = spread(blocks, *key).groupBy(*key).applyInArrow(_multiply, "a string, b string, dot double")
+    parts = spread(blocks, *key).groupBy(*key).applyInArrow(_multiply, _PRODUCTS)
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return parts.groupBy(*pair).agg(F.sum("dot").alias("dot"))
 

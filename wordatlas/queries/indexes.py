@@ -12,7 +12,7 @@ from wordatlas.operators.counts import COUNT_KEY
 from wordatlas.operators.tokens import post_tokens, with_count_key
 from wordatlas.plans.workspace import new_folder
 from wordatlas.queries import inputs, sql
-from wordatlas.sources.index import read_counts
+from wordatlas.sources.index import read_counts, read_rejects
 from wordatlas.sources.tables import table_path
 
 _COUNTS = "SELECT word, geohash, minute, count(*) AS n FROM tokens GROUP BY ALL"
@@ -60,6 +60,16 @@ def ingest_word_index(spark: SparkSession, folder: str) -> DataFrame:
 INGEST_WORD_INDEX_SQL = f"WITH {sql.MESSAGES} {_COUNTS}"
 
 
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that ingest set aside, each with the reason, for repair and resending."""
+    return read_rejects(spark, inputs.store_message_index(spark, folder))
+
+
+REJECTED_MESSAGES_SQL = f"""
+    WITH {sql.PARSED_MESSAGES} SELECT status, value FROM parsed WHERE status <> 'ok'
+"""
+
+
 def backfill_word_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the messages with the archive merged in. Repeating the merge changes nothing."""
     path = inputs.store_message_index(spark, folder)

@@ -9,14 +9,15 @@ from wordatlas.plans.workspace import new_folder
 from wordatlas.queries import inputs, sql
 from wordatlas.sources.statuses import JSON_WRITE_OPTIONS, read_statuses
 from wordatlas.sources.tables import read_table
-from wordatlas.sources.wire import Channel
+from wordatlas.sources.wire import Channel, write_wire
 from wordatlas.streaming.producer import start_producer
 from wordatlas.streaming.replay import Replay
 
 
 def publish_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Run the producer on the statuses as they land, and decode the messages that it published."""
-    replay = Replay(read_table(spark, folder, "statuses"), format="json", **JSON_WRITE_OPTIONS)
+    polled = read_table(spark, folder, "statuses")
+    replay = Replay(polled, deliveries=2, format="json", **JSON_WRITE_OPTIONS)
     sites, work = read_table(spark, folder, "sites"), new_folder(spark, "producer")
     sink = Channel.folder(f"{work}/messages")
     for _ in replay.deliveries():
@@ -25,6 +26,22 @@ def publish_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return messages.with_members(spark.read.text(f"{work}/messages")).drop("value")
 
 
+def publish_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable posts of the archive, published as messages and read as the consumer would."""
+    path = new_folder(spark, "messages")
+    posts = validation.usable_posts(inputs.archive(spark, folder))
+    write_wire(messages.to_wire(posts.fillna("", "text")), Channel.folder(path))
+    return messages.parse_posts(spark.read.text(path)).select(*messages.POST_COLUMNS)
+
+
+PUBLISH_ARCHIVE_SQL = f"""
+    WITH {sql.ARCHIVE}
+    SELECT user_id::VARCHAR AS user_id, date_trunc('second', ts) AS ts, lat, lon,
+        coalesce(text, '') AS text
+    FROM usable
+"""
+
+
 def locate_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """A position for every status: its own if that is sound, else a drawn site."""
     sites = read_table(spark, folder, "sites")

@@ -47,6 +47,20 @@ WORD_TIMELINE_SQL = f"""
 """
 
 
+def word_total(
+    spark: SparkSession,
+    folder: str,
+    word: str = "Cheering",
+    start: str = "0001-01-01-00-00",
+    end: str = "9999-12-31-23-59",
+) -> DataFrame:
+    """How often one word was used over a range, which is all of time unless it is given."""
+    return timelines.word_total(_index(spark, folder), word, start, end)
+
+
+WORD_TOTAL_SQL = f"WITH {sql.MESSAGES} SELECT count(*) AS total FROM tokens WHERE word = 'cheer'"
+
+
 def answer_timeline_requests(spark: SparkSession, folder: str) -> DataFrame:
     """A count for every minute of every valid timeline search in the log."""
     return _timelines(spark, folder).select("request_id", "minute", "n")
@@ -121,6 +135,20 @@ TOTALS_AS_OF_REQUEST_SQL = f"""
 """
 
 
+def word_map(
+    spark: SparkSession, folder: str, word: str = "Cheering", minute: str = "2024-01-01-00-00"
+) -> DataFrame:
+    """Where one word was used in one minute, and how often in each cell."""
+    return maps.word_map(_index(spark, folder), word, minute)
+
+
+WORD_MAP_SQL = f"""
+    WITH {sql.MESSAGES}
+    SELECT geohash, {sql.CENTER}, count(*) AS n
+    FROM tokens WHERE word = 'cheer' AND minute = TIMESTAMP '2024-01-01 00:00' GROUP BY ALL
+"""
+
+
 def answer_map_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Where, and how often, the word of every valid map search was used in its minute."""
     return maps.answer_maps(_index(spark, folder), inputs.map_requests(spark, folder))

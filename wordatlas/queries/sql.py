@@ -92,7 +92,7 @@ def heat_grid(points: str, views: str = PAGE_VIEW, per: str = "", extra: str = "
 
 
 def touching(precision: int) -> str:
-    """Whether the cells of two tables ``a`` and ``b``, with ``gx`` and ``gy``, touch or are equal."""
+    """Whether the cells of tables ``a`` and ``b``, with ``gx`` and ``gy``, touch or are equal."""
     last_column = 2 ** ((5 * precision + 1) // 2) - 1
     return f"abs(a.gy - b.gy) <= 1 AND abs(a.gx - b.gx) IN (0, 1, {last_column})"
 

@@ -28,6 +28,13 @@ STREAM_WORD_COUNTS_SQL = f"""
 """
 
 
+def stream_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-zero counters of a sketch of the messages that was kept as streaming state."""
+    path, replay = new_folder(spark, "sketch"), Replay(inputs.messages(spark, folder))
+    replay.through(lambda wire: counts.start_sketch(parse_posts(wire), path, every=None))
+    return counts.read_running_sketch(spark, path).counters
+
+
 def stream_closed_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Each minute's word counts, emitted once, ten minutes after the minute ends."""
     path = new_folder(spark, "closed-minutes")

@@ -186,7 +186,9 @@ def refetch_inflation(spark: SparkSession, folder: str) -> DataFrame:
 
 REFETCH_INFLATION_SQL = f"""
     WITH {sql.MESSAGES},
-    once AS (SELECT unnest(words) AS word FROM (SELECT DISTINCT user_id, ts, text, words FROM usable))
+    once AS (
+        SELECT unnest(words) AS word FROM (SELECT DISTINCT user_id, ts, text, words FROM usable)
+    )
     SELECT word, n, n_once, n / n_once AS inflation
     FROM (SELECT word, count(*) AS n FROM tokens GROUP BY 1)
     JOIN (SELECT word, count(*) AS n_once FROM once GROUP BY 1) USING (word)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordatlas.functions.clock import utc_date
 from wordatlas.functions.geohash import MAX_PRECISION
 from wordatlas.operators.counts import count_by
-from wordatlas.operators.sketch import SketchSpec, build_sketch
+from wordatlas.operators.sketch import Sketch, SketchSpec, build_sketch
 from wordatlas.operators.tokens import post_tokens, post_words, with_count_key
 from wordatlas.plans.ranges import time_span
 from wordatlas.plans.ranking import top_per_group
@@ -15,6 +15,7 @@ from wordatlas.sources.store import Store, Table
 from wordatlas.streaming.runner import BATCH_INTERVAL, append_to_files, write_to_store
 
 RUNNING_COUNTS = "table of running counts"
+RUNNING_SKETCH = "running sketch"
 TOP_WORDS = "table of sliding top words"
 CLOSED_MINUTES_SCHEMA = "word string, minute timestamp, n bigint"
 
@@ -26,6 +27,12 @@ WINDOW_COUNTS = Table(
     order=("word", "window_start", "geohash"),
     upsert_key=("word", "geohash", "window_start", "day"),
 )
+LIVE_COUNTERS = Table(
+    "counters",
+    "depth int, bucket bigint, n bigint, batch bigint",
+    order=("depth", "bucket"),
+    upsert_key=("depth", "bucket"),
+)
 RANKS = Table(
     "ranks",
     "window_start timestamp, rank int, word string, n bigint, batch bigint",
@@ -70,6 +77,20 @@ def stream_sketch(tokens: DataFrame, spec: SketchSpec = SketchSpec()) -> DataFra
     return build_sketch(with_count_key(tokens), spec).counters
 
 
+def start_sketch(
+    posts: DataFrame, path: str, spec: SketchSpec = SketchSpec(), every: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Upsert the counters that each batch changed, which suits a sketch too wide to rewrite."""
+    store = Store.ensure(posts.sparkSession, path, kind=RUNNING_SKETCH, **spec.settings)
+    counters = stream_sketch(post_tokens(posts), spec)
+    return write_to_store(counters, store, lambda _, rows: {LIVE_COUNTERS: rows}, every, "update")
+
+
+def read_running_sketch(spark: SparkSession, path: str) -> Sketch:
+    store = Store.open(spark, path, RUNNING_SKETCH)
+    return Sketch(store.read(LIVE_COUNTERS).drop("batch"), SketchSpec.from_settings(store.settings))
+
+
 def start_closed_minutes(
     posts: DataFrame, path: str, delay: str = "10 minutes", every: str | None = BATCH_INTERVAL
 ) -> StreamingQuery:

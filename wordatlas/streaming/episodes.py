@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordatlas.functions.clock import utc_minute
 from wordatlas.operators.counts import sum_by, word_counts
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.operators.validation import usable_posts
+from wordatlas.plans.joins import Lookup
 from wordatlas.plans.ranges import time_span
 from wordatlas.sources.store import Store, Table
 from wordatlas.streaming.runner import BATCH_INTERVAL, write_to_store
@@ -42,10 +42,11 @@ def start_episodes(
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def changes(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
-        first, last = time_span(batch.select(utc_minute("ts").alias("minute")), "minute")
-        within_reach = (F.col("last_minute") >= first - gap) & (F.col("first_minute") <= last + gap)
-        counts = word_counts(post_tokens(batch, precision))
-        return {EPISODES: episode_changes(store.scan(EPISODES).where(within_reach), counts, gap)}
+        counts = Lookup(word_counts(post_tokens(batch, precision)))
+        first, last = time_span(counts.df, "minute")
+        in_reach = (F.col("last_minute") >= first - gap) & (F.col("first_minute") <= last + gap)
+        touched = counts.prefilter(store.scan(EPISODES).where(in_reach), _PLACE)
+        return {EPISODES: episode_changes(touched, counts.df, gap)}
 
     store = Store.ensure(posts.sparkSession, path, **settings)
     usable = usable_posts(posts).select("ts", "lat", "lon", "text")
@@ -58,26 +59,30 @@ def episode_changes(stored: DataFrame, counts: DataFrame, gap: Column) -> DataFr
     A word and cell have at most two rows per minute, however many tokens they have, so they can be
     sorted in one task. Everything after the one shuffle by word and cell stays in that task.
     """
-    minutes = counts.select(
-        *_PLACE, F.col("minute").alias("first_minute"), F.col("minute").alias("last_minute"), "n"
+    first, last, n = F.col("first_minute"), F.col("last_minute"), F.col("n")
+    new = counts.select(*_PLACE, "minute", "minute", "n", F.lit(0))
+    parts = (
+        stored.select(*_EPISODE, "n", n.alias("stored_n"))
+        .union(new)
+        .repartition(*_PLACE)
+        .groupBy(*_EPISODE)
+        .agg(F.sum(n).alias("n"), F.sum("stored_n").alias("stored_n"))
+        .where(n != 0)
     )
-    rows = stored.withColumn("old", F.lit(True)).unionByName(minutes.withColumn("old", F.lit(False)))
-    parts = sum_by(rows.repartition(*_PLACE), *_EPISODE, "old").where(F.col("n") != 0)
-
-    in_order = Window.partitionBy(*_PLACE).orderBy("first_minute", "old")
-    reached = F.max("last_minute").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reached.isNull() | (F.col("first_minute") > reached + gap), F.col("first_minute"))
+    in_order = Window.partitionBy(*_PLACE).orderBy(first, last)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.coalesce(first > reached + gap, F.lit(True)), first)
     start = F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    grouped = parts.withColumn("opens", opens).withColumn("start", start)
-    end = F.max("last_minute").over(Window.partitionBy(*_PLACE, "start"))
-
-    def entry(first: str, last: str, n: Column) -> Column:
-        return F.struct(F.col(first).alias("first_minute"), F.col(last).alias("last_minute"), n.alias("n"))
-
-    joined = entry("start", "end", F.col("n"))
-    cancelled = entry("first_minute", "last_minute", F.when(F.col("old"), -F.col("n")).otherwise(0))
-    entries = grouped.withColumn("end", end).select(*_PLACE, F.inline(F.array(joined, cancelled)))
-    return EPISODES.merge(entries.where(F.col("n") != 0))
+    end = F.max(last).over(Window.partitionBy(*_PLACE, "start"))
+    joined = F.struct(F.col("start").alias("first_minute"), F.col("end").alias("last_minute"), n)
+    cancelled = F.struct(first, last, (-F.col("stored_n")).alias("n"))
+    entries = (
+        parts.withColumn("opens", opens)
+        .withColumn("start", start)
+        .withColumn("end", end)
+        .select(*_PLACE, F.inline(F.array(joined, cancelled)))
+    )
+    return EPISODES.merge(entries.where(n != 0))
 
 
 def read_episodes(spark: SparkSession, path: str, min_tokens: int = 3) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordatlas.functions.geohash import MAX_PRECISION
 from wordatlas.functions.text import CLASSIC
-from wordatlas.operators.counts import distinct_cells, word_counts
+from wordatlas.operators.cells import with_geohash
+from wordatlas.operators.counts import word_counts
 from wordatlas.operators.messages import parse_posts
 from wordatlas.operators.sketch import Sketch, SketchSpec, build_sketch, merge_sketches
-from wordatlas.operators.tokens import post_tokens, with_count_key
+from wordatlas.operators.tokens import split_words, with_count_key, with_minute
 from wordatlas.operators.validation import OK
 from wordatlas.sources.index import (
     CELLS,
@@ -42,7 +43,8 @@ def start_index(
     Bad messages are set aside with their status, and stop nothing.
     """
     store = _open(messages, path, precision, profile, sketch)
-    return write_to_store(checked_messages(messages), store, index_writes, every, replacing=[COUNTERS])
+    checked = checked_messages(messages, precision)
+    return write_to_store(checked, store, index_writes, every, replacing=[COUNTERS])
 
 
 def index_messages(
@@ -55,22 +57,24 @@ def index_messages(
 ) -> None:
     """Add a table of messages to an index in one batch, unless ``name`` has been added before."""
     store = _open(messages, path, precision, profile, sketch)
-    commit_batch(store, checked_messages(messages), 0, index_writes, [COUNTERS], f"table {name}")
+    checked = checked_messages(messages, precision)
+    commit_batch(store, checked, 0, index_writes, replacing=[COUNTERS], source=f"table {name}")
 
 
-def checked_messages(messages: DataFrame) -> DataFrame:
-    """Parsed posts with their ``status``. Only bad messages keep their raw ``value``."""
+def checked_messages(messages: DataFrame, precision: int) -> DataFrame:
+    """Each message's ``status``: with its cell, minute and text if it is ok, else its ``value``."""
     value = F.when(F.col("status") != OK, F.col("value")).alias("value")
-    return parse_posts(messages, "flag").select("status", "ts", "lat", "lon", "text", value)
+    placed = with_geohash(with_minute(parse_posts(messages, "flag")), precision)
+    return placed.select("status", "geohash", "minute", "text", value)
 
 
 def index_writes(store: Store, checked: DataFrame) -> dict[Table, DataFrame]:
     """What one batch of checked messages writes to each table of an index."""
-    precision, profile = store.settings["precision"], store.settings["profile"]
-    tokens = post_tokens(checked, precision, profile)
+    ok = F.col("status") == OK
+    tokens = split_words(checked.where(ok), store.settings["profile"])
     writes = {
-        CELLS: distinct_cells(checked, precision).select("geohash"),
-        REJECTS: checked.where(F.col("status") != OK).select("status", "value").hint("rebalance"),
+        CELLS: checked.where(ok).select("geohash").distinct(),
+        REJECTS: checked.where(~ok).select("status", "value").hint("rebalance"),
     }
     if store.settings["kind"] == WORD_INDEX:
         return {COUNTS: by_day(word_counts(tokens)), **writes}
@@ -82,5 +86,6 @@ def index_writes(store: Store, checked: DataFrame) -> dict[Table, DataFrame]:
 def _open(
     messages: DataFrame, path: str, precision: int, profile: str, sketch: SketchSpec | None
 ) -> Store:
-    settings = index_settings(SKETCH_INDEX if sketch else WORD_INDEX, precision, profile)
-    return Store.ensure(messages.sparkSession, path, **settings, **(sketch.settings if sketch else {}))
+    kind, parameters = (SKETCH_INDEX, sketch.settings) if sketch else (WORD_INDEX, {})
+    settings = index_settings(kind, precision, profile)
+    return Store.ensure(messages.sparkSession, path, **settings, **parameters)

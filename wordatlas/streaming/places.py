@@ -39,7 +39,8 @@ def stream_cells(posts: DataFrame, precision: int = MAX_PRECISION) -> DataFrame:
         .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
         .where("new")
     )
-    return with_key_center(from_cell_key(cells, precision), precision).select("geohash", "lat", "lon")
+    named = with_key_center(from_cell_key(cells, precision), precision)
+    return named.select("geohash", "lat", "lon")
 
 
 def start_cells(

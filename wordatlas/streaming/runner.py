@@ -84,8 +84,9 @@ def commit_batch(
         return store
     batch.persist()
     try:
+        stamp = F.lit(number).cast("long")
         stamped = {
-            table: rows.withColumn("batch", F.lit(number).cast("long")) if table.upsert_key else rows
+            table: rows.withColumn("batch", stamp) if table.upsert_key else rows
             for table, rows in writes(store, batch).items()
         }
         replaced = [folder for table in replacing for folder in store.folders_of(table)]

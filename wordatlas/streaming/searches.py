@@ -1,6 +1,6 @@
 """Standing searches: answers to saved timeline searches that stay current as posts arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +16,9 @@ STANDING_SEARCHES = "set of standing searches"
 _SEARCH_SCHEMA = "term string, start_minute timestamp, end_minute timestamp"
 
 
-def _add_hits(hits: DataFrame) -> DataFrame:
+def _add_hits(hits: DataFrame, *extra: Column) -> DataFrame:
     return hits.groupBy(*SEARCH, "cell_key").agg(
-        F.sum("n").alias("n"), F.max("last_minute").alias("last_minute")
+        F.sum("n").alias("n"), F.max("last_minute").alias("last_minute"), *extra
     )
 
 
@@ -50,34 +50,35 @@ def start_standing_searches(
         saved = {REQUESTS: requests.select("request_id", *SEARCH)}
         store = store.replace(saved, kind=STANDING_SEARCHES)
     searches = store.scan(REQUESTS).select(*SEARCH).dropna().distinct()
-    terms = Lookup(searches.select("term").distinct())
-    blocks = Lookup(with_requested_blocks(searches))
+    asked, block = Lookup(with_requested_blocks(searches)), ["term", *BLOCK]
     tokens = post_tokens(posts).select(F.col("word").alias("term"), "cell_key", "minute")
 
     def changes(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
         counts = (
-            with_minute_blocks(batch)
-            .groupBy("term", *BLOCK, "cell_key")
+            asked.prefilter(with_minute_blocks(batch), block)
+            .groupBy(*block, "cell_key")
             .agg(F.count("*").alias("n"), F.max("minute").alias("last_minute"))
         )
-        new = _add_hits(blocks.join(counts, ["term", *BLOCK]))
-        earlier = lookup_join(store.scan(HITS), new.select(*SEARCH).distinct(), SEARCH, "left_semi")
+        new = Lookup(_add_hits(asked.fan_out(counts, block)))
+        earlier = new.prefilter(store.scan(HITS), SEARCH).withColumn("changed", F.lit(False))
+        changed = F.bool_or("changed").alias("changed")
         answers = (
-            _add_hits(earlier.unionByName(new))
+            _add_hits(earlier.unionByName(new.df.withColumn("changed", F.lit(True))), changed)
             .groupBy(*SEARCH)
             .agg(
                 F.sum("n").alias("total"),
                 F.count("*").alias("cells"),
                 F.max("last_minute").alias("last_minute"),
+                changed,
             )
         )
-        return {HITS: new, ANSWERS: answers}
+        return {HITS: new.df, ANSWERS: answers.where("changed").drop("changed")}
 
-    return write_to_store(terms.prefilter(tokens, ["term"]), store, changes, every)
+    return write_to_store(tokens, store, changes, every)
 
 
 def read_standing_searches(spark: SparkSession, path: str) -> DataFrame:
     """The current ``total``, ``cells`` and ``last_minute`` of every saved request."""
     store = Store.open(spark, path, STANDING_SEARCHES)
     answers = lookup_join(store.scan(REQUESTS), store.read(ANSWERS), SEARCH, "left")
-    return answers.fillna(0, ["total", "cells"]).select("request_id", "total", "cells", "last_minute")
+    return answers.select("request_id", "total", "cells", "last_minute").fillna(0)
