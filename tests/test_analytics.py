@@ -49,11 +49,14 @@ def assert_medians(found: list, tokens: list) -> None:
         assert row.mean_km - least <= max(0.001 * least, 0.01)
 
 
-def test_medians_of_the_archive(spark, tables):
+def test_medians_of_the_archive(spark, tables, monkeypatch):
+    monkeypatch.setattr(medians, "FEW_POSITIONS", 30)
     assert_medians(rows(place_queries.word_median_centers(spark, tables.folder)), tables.tokens)
 
 
-def test_medians_of_awkward_shapes(spark):
+@pytest.mark.parametrize("few_positions", [0, 1000])
+def test_medians_of_awkward_shapes(spark, monkeypatch, few_positions):
+    monkeypatch.setattr(medians, "FEW_POSITIONS", few_positions)
     draw = random.Random(0)
 
     def cloud(lat: float, lon: float, size: int, degrees: float) -> list:

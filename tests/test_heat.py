@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.support import rows
-from wordatlas.jobs.maps import read_heat_pyramid, write_heat_pyramid
+from wordatlas.jobs.maps import TILES, read_heat_pyramid, write_heat_pyramid
 from wordatlas.operators.heat import HeatStyle, View, heat_grid, heat_intensity, heat_map
 from wordatlas.operators.maps import expand_points
 from wordatlas.operators.tiles import heat_tiles
@@ -56,7 +56,9 @@ def test_centroids_are_weighted_and_halves_go_up(spark):
 
 def test_a_pyramid_is_replaced_and_read_level_by_level(spark, tmp_path):
     for lat in (10.0, 0.0):
-        write_heat_pyramid(spark.createDataFrame([(lat, 0.0)], ["lat", "lon"]), str(tmp_path))
+        points = spark.createDataFrame([(lat, 0.0)], ["lat", "lon"])
+        write_heat_pyramid(points, str(tmp_path), with_tiles=True)
+    assert read_heat_pyramid(spark, str(tmp_path), table=TILES).count() == 1 + 19 * 4
     level = read_heat_pyramid(spark, str(tmp_path), zoom=1)
     assert rows(level.select("zoom", "points", "x", "y")) == [(1, 1, 256, 256)]
     assert all("/zoom=1/" in file for file in level.inputFiles())

@@ -129,10 +129,11 @@ def test_statuses_are_selected_by_term_and_exact_language(spark):
 def test_a_topic_is_read_from_its_earliest_message():
     topic = Channel.parse("kafka://one.example:9092,two.example:9092/posts")
     assert (topic.format, topic.options["topic"]) == ("kafka", "posts")
-    assert topic.read_options() == {
+    assert topic.read_options(cores=2) == {
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
         "subscribe": "posts",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "1000000",
     }
     assert Channel.parse("/data/messages") == Channel("text", {"path": "/data/messages"})
     with pytest.raises(ValueError, match="TOPIC"):

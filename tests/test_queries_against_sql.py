@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table
@@ -8,14 +10,26 @@ from wordatlas.queries.catalog import all_queries, statement_of
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
+@pytest.fixture(scope="module")
+def runs(spark, tables, request):
+    """The rows and plans of the selected queries. They run side by side in the one session."""
+
+    def run(name: str):
+        result = STATED[name](spark, tables.folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = (item for item in request.session.items if "runs" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, tables, name):
-    result = STATED[name](spark, tables.folder)
+def test_query_matches_its_statement(tables, runs, name):
+    result, plan = runs[name].result()
     expected = tables.sql(statement_of(STATED[name]))
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert_same_table(result, expected)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
 

@@ -19,6 +19,7 @@ from wordatlas.operators.timelines import answer_timelines, word_timeline
 from wordatlas.queries.catalog import all_queries
 from wordatlas.session import build_session
 from wordatlas.sources.index import read_index
+from wordatlas.sources.points import read_points_csv
 from wordatlas.sources.statuses import read_statuses
 from wordatlas.sources.store import Store
 from wordatlas.sources.tables import read_text_table
@@ -62,7 +63,7 @@ _REQUIRED = {
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish landed statuses that have no position, each at a stand-in site."""
     statuses = read_statuses(spark, args.statuses, streaming=True)
-    sites, sink = spark.read.parquet(args.sites), Channel.parse(args.sink)
+    sites, sink = spark.read.parquet(args.sites), Channel.parse(args.sink, **dict(args.option))
     start_producer(
         statuses, sites, sink, args.checkpoint, args.contains, args.lang, args.seed, args.every
     ).awaitTermination()
@@ -147,6 +148,17 @@ def heat_map(spark: SparkSession, args: Namespace) -> DataFrame:
     return maps.heat_map_from_csv(spark, args.points, view, style)
 
 
+def heat_pyramid(spark: SparkSession, args: Namespace) -> None:
+    """Store the heat grids of point files at every zoom level, and optionally their tiles."""
+    points = read_points_csv(spark, args.points)
+    maps.write_heat_pyramid(points, args.output, _from_options(HeatStyle, args), args.tiles)
+
+
+def store_by_cell(spark: SparkSession, args: Namespace) -> None:
+    """Store an archive of posts in spatial order."""
+    maps.store_posts_by_cell(spark.read.parquet(args.archive), args.output)
+
+
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish landed statuses, ingest the messages and answer a log of timeline searches."""
     sites, log = spark.read.parquet(args.sites), spark.read.parquet(args.requests)
@@ -172,15 +184,15 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = command(publish, "statuses sites sink checkpoint", _pace_options, _seed_option)
+    sub = command(publish, "statuses sites sink checkpoint", _stream_options, _seed_option)
     sub.add_argument("--contains", default=SEARCH_TERM, help="text that a status must contain")
     sub.add_argument("--lang", default=LANGUAGE, help="language that a status must have")
     sub.set_defaults(every=POLL_INTERVAL)
-    sub = command(ingest, "source index", _pace_options, _index_options)
+    sub = command(ingest, "source index", _stream_options, _index_options)
     sub.add_argument("--sketch", action="store_true", help="keep a sketch, not exact counts")
     _field_options(sub, SketchSpec)
-    command(watch, "source output", _pace_options).add_argument("table", choices=_LIVE_TABLES)
-    command(standing_searches, "source requests output", _pace_options)
+    command(watch, "source output", _stream_options).add_argument("table", choices=_LIVE_TABLES)
+    command(standing_searches, "source requests output", _stream_options)
     command(build_index, "archive index", _index_options)
     command(backfill, "archive index")
     sub = command(roll_up, "index output")
@@ -194,6 +206,10 @@ def build_parser() -> ArgumentParser:
     sub = command(heat_map, "points", _result_options)
     _field_options(sub, View)
     _field_options(sub, HeatStyle)
+    sub = command(heat_pyramid, "points output")
+    sub.add_argument("--tiles", action="store_true", help="also draw and store PNG tiles")
+    _field_options(sub, HeatStyle)
+    command(store_by_cell, "archive output")
     command(run_all, "statuses sites requests work", _seed_option, _result_options)
     sub = command(query, "tables", _result_options)
     sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
@@ -214,14 +230,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_wire_stream(spark, Channel.parse(args.source))
+    return read_wire_stream(spark, Channel.parse(args.source, **dict(args.option)))
 
 
-def _pace_options(parser: ArgumentParser) -> None:
+def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", default=BATCH_INTERVAL, help="interval between batches")
     parser.add_argument(
         "--drain", dest="every", action="store_const", help="take in what is there now and stop"
     )
+    parser.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark option for the topic or folder of messages",
+    )
 
 
 def _seed_option(parser: ArgumentParser) -> None:

@@ -1,6 +1,7 @@
 """The spherical Mercator projection of web maps."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +24,37 @@ def unit_y(lat: Column) -> Column:
     """Distance from the map's top edge as a share of its side, with the poles clamped."""
     clamped = F.when(F.abs(lat) > MAX_LATITUDE, F.signum(lat) * MAX_LATITUDE).otherwise(lat)
     return 0.5 - F.log(F.tan(math.pi / 4 + clamped * math.pi / 360)) / (2 * math.pi)
+
+
+class Screen(NamedTuple):
+    """The part of the map that a screen shows, reduced to what placing a point on it needs."""
+
+    side: Column
+    center_x: Column
+    center_y: Column
+    width: Column
+    height: Column
+
+    @classmethod
+    def of(cls, lat: Column, lon: Column, zoom: Column, width: Column, height: Column) -> "Screen":
+        return cls(world_pixels(zoom), unit_x(lon), unit_y(lat), width, height)
+
+    @classmethod
+    def unpack(cls, packed: Column) -> "Screen":
+        return cls(*(packed[name] for name in cls._fields))
+
+    def pack(self) -> Column:
+        """The screen as a struct, so that a table of views computes it once per view."""
+        return F.struct(*(value.alias(name) for name, value in zip(self._fields, self)))
+
+    def pixels(self, x: Column, y: Column) -> dict[str, Column]:
+        """Unrounded pixels from the top left corner, given :func:`unit_x` and :func:`unit_y`."""
+        return {
+            "x": self.side * (x - self.center_x) + self.width / 2,
+            "y": self.side * (y - self.center_y) + self.height / 2,
+        }
+
+    def shows(self, x: Column, y: Column, padding: float = 0) -> Column:
+        """Whether pixels lie on the screen or within ``padding`` of it, borders included."""
+        across = x.between(-padding, self.width + padding)
+        return across & y.between(-padding, self.height + padding)

@@ -1,5 +1,7 @@
 """Jobs that store what maps are drawn from."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wordatlas.functions.geohash import ALPHABET, MAX_PRECISION
 from wordatlas.operators.cells import from_cell_key, with_point_key
 from wordatlas.operators.heat import HeatStyle, View, heat_map, heat_pyramid
 from wordatlas.operators.maps import expand_points, word_map
+from wordatlas.operators.tiles import TILE_SCHEMA, heat_tiles
 from wordatlas.operators.validation import validate_points
 from wordatlas.sources.index import read_index
 from wordatlas.sources.points import read_points_csv, write_points_csv
@@ -22,6 +25,7 @@ GRIDS = Table(
     partition="zoom",
     order=("gx", "gy"),
 )
+TILES = Table("tiles", TILE_SCHEMA, partition="zoom", order=("tile_x", "tile_y"))
 POSTS = Table("posts", order=("cell_key",))
 
 
@@ -37,16 +41,23 @@ def heat_map_from_csv(
     return heat_map(read_points_csv(spark, path), view, style)
 
 
-def write_heat_pyramid(points: DataFrame, path: str, style: HeatStyle = HeatStyle()) -> None:
-    """Store the world's grid at every zoom level, in place of an earlier pyramid."""
+def write_heat_pyramid(
+    points: DataFrame, path: str, style: HeatStyle = HeatStyle(), with_tiles: bool = False
+) -> None:
+    """Store the world's grid at every zoom, and its tiles if asked, in place of earlier ones."""
     store = Store.at(points.sparkSession, path).expecting(kind=PYRAMID)
-    store.replace({GRIDS: GRIDS.clustered(heat_pyramid(points, style))}, kind=PYRAMID)
+    added = store.stage({GRIDS: GRIDS.clustered(heat_pyramid(points, style))})
+    if with_tiles:
+        added += store.stage({TILES: heat_tiles(store.scan(GRIDS, added), style)})
+    store.commit(added, replaced=store.folders, settings={"kind": PYRAMID, **asdict(style)})
 
 
-def read_heat_pyramid(spark: SparkSession, path: str, zoom: int | None = None) -> DataFrame:
-    """All levels of a stored pyramid, or only the files of one ``zoom``."""
+def read_heat_pyramid(
+    spark: SparkSession, path: str, zoom: int | None = None, table: Table = GRIDS
+) -> DataFrame:
+    """The ``GRIDS`` or ``TILES`` of a stored pyramid: all levels, or the files of one ``zoom``."""
     store = Store.open(spark, path, PYRAMID)
-    return store.scan(GRIDS, store.folders_of(GRIDS, None if zoom is None else [str(zoom)]))
+    return store.scan(table, store.folders_of(table, None if zoom is None else [str(zoom)]))
 
 
 def store_posts_by_cell(posts: DataFrame, path: str) -> None:

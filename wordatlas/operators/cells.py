@@ -101,14 +101,14 @@ def _with_bounds(df: DataFrame, key: Column, chars: Column) -> DataFrame:
 def _with_shuffled(
     df: DataFrame, name: str, word: Column, steps: Iterable[tuple[int, int]]
 ) -> DataFrame:
-    """Each step names its input three times, so each is a projection of its own.
+    """Each step names its input three times, so steps are kept in projections of their own.
 
     Code generation still fuses them into a few machine instructions per row.
     """
-    df = df.withColumn("_bits", word)
     for distance, mask in steps:
+        df = df.withColumn("_bits", word)
         still = f"_bits & {~(mask | mask << distance)}L"
         up = f"shiftleft(_bits & {mask}L, {distance})"
         down = f"shiftright(_bits, {distance}) & {mask}L"
-        df = df.withColumn("_bits", F.expr(f"({still}) | {up} | ({down})"))
-    return with_column_once(df, name, F.col("_bits")).drop("_bits")
+        word = F.expr(f"({still}) | {up} | ({down})")
+    return with_column_once(df, name, word).drop("_bits")

@@ -6,8 +6,6 @@ its own words in memory and lets out only the best. So the pairs within a post a
 shuffle, and a very long post is shared among many tasks.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,13 +15,13 @@ from pyspark.sql import functions as F
 from wordatlas.functions.text import words
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup
-from wordatlas.plans.layout import ship_with_tasks, spread, task_slots
+from wordatlas.plans.layout import ship_with_tasks, task_count
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.plans.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# A word's work is the summed length of its posts.
+# A word's work is the summed length of the word sets that it is in.
 WORK_PER_BLOCK = 4_000_000
 WORK_PER_LANE = 500_000
 
@@ -34,33 +32,41 @@ _PAIRS = "word string, companion string, together bigint, both_posts bigint"
 def companion_words(posts: DataFrame, k: int = 5, min_together: int = 3) -> DataFrame:
     """For each word, the exact ``k`` companions with the highest Jaccard similarity.
 
-    Each distinct post counts once, and a word once per post. Words in fewer than ``min_together``
-    posts cannot qualify and are dropped first. A word with too much work for one block is split
-    into lanes by post, and the lanes' partial counts are added afterwards.
+    Each distinct post counts once, and a word once per post. Posts with the same words travel as
+    one, and words in fewer than ``min_together`` posts cannot qualify and are dropped first. A word
+    with too much work for one block is split into lanes, whose partial counts are added afterwards.
     """
-    own_words = F.array_distinct(words("text")).alias("words")
-    word_sets = materialize(usable_posts(posts).select("post_id", own_words).distinct())
+    own_words = F.sort_array(F.array_distinct(words("text"))).alias("words")
+    word_sets = materialize(
+        usable_posts(posts)
+        .select("post_id", own_words)
+        .distinct()
+        .groupBy("words")
+        .agg(F.min("post_id").alias("set_id"), F.count("*").alias("copies"))
+    )
     uses = word_sets.withColumn("length", F.array_size("words")).select(
-        "post_id", "length", F.explode("words").alias("word")
+        "set_id", "copies", "length", F.explode("words").alias("word")
     )
     vocabulary = Lookup(
         uses.groupBy("word")
-        .agg(F.count("*").alias("posts"), F.sum("length").alias("work"))
+        .agg(F.sum("copies").alias("posts"), F.sum("length").alias("work"))
         .where(F.col("posts") >= min_together)
     )
     work = vocabulary.df.agg(F.zeroifnull(F.sum("work"))).first()[0]
-    blocks = max(task_slots(posts.sparkSession), math.ceil(work / WORK_PER_BLOCK))
+    tasks = task_count(posts.sparkSession)
+    blocks = tasks * (work // (tasks * WORK_PER_BLOCK) + 1)
 
     lanes = F.ceil(F.col("work") / WORK_PER_LANE)
-    home = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("post_id"), lanes)), F.lit(blocks))
+    home = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("set_id"), lanes)), F.lit(blocks))
     routed = (
         vocabulary.join(uses.drop("length"), ["word"])
-        .withColumns({"split": lanes > 1, "home": home})
-        .groupBy("post_id")
+        .withColumns({"split": lanes > 1, "home": home.cast("int")})
+        .groupBy("set_id", "copies")
         .agg(F.collect_list(F.struct(*_FIELDS)).alias("uses"))
         .where(F.array_size("uses") > 1)
-        .select(*(F.col("uses")[field].alias(field) for field in _FIELDS))
+        .select("copies", *(F.col("uses")[field].alias(field) for field in _FIELDS))
         .withColumn("block", F.explode(F.array_distinct("home")))
+        .withColumn("task", F.col("block") % tasks)
     )
 
     def count_block(block: pa.Table) -> pa.Table:
@@ -68,8 +74,8 @@ def companion_words(posts: DataFrame, k: int = 5, min_together: int = 3) -> Data
 
     together = F.col("together")
     pairs = (
-        spread(routed, "block")
-        .groupBy("block")
+        routed.repartitionById(tasks, "task")
+        .groupBy("block", "task")
         .applyInArrow(count_block, _PAIRS)
         .groupBy("word", "companion", "both_posts")
         .agg(F.sum(together).alias("together"))
@@ -93,7 +99,9 @@ def _count_block(block: pa.Table, k: int, min_together: int) -> pa.Table:
     length, end = np.repeat(lengths, lengths)[own], np.repeat(lengths.cumsum(), lengths)[own]
     same_post = np.repeat(end - length.cumsum(), length) + np.arange(length.sum())
     codes = np.repeat(ids[own], length) * len(names) + ids[same_post]
-    codes, together = np.unique(codes, return_counts=True)
+    copies = np.repeat(np.repeat(block["copies"].to_numpy(), lengths)[own], length)
+    summed = pa.table({"code": codes, "n": copies}).group_by("code", use_threads=False)
+    codes, together = (column.to_numpy() for column in summed.aggregate([("n", "sum")]).columns)
     word, companion = np.divmod(codes, len(names))
     both_posts = posts[word] + posts[companion]
 

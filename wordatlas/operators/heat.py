@@ -4,37 +4,34 @@ Points may carry a ``weight`` (1 if it is missing or null) and a number ``n`` of
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordatlas.functions.clock import MINUTE, period_number
 from wordatlas.functions.geohash import MAX_PRECISION
-from wordatlas.functions.mercator import unit_x, unit_y, world_pixels
+from wordatlas.functions.mercator import Screen, unit_x, unit_y, world_pixels
 from wordatlas.operators.cells import with_key_center, with_point_key
 from wordatlas.operators.tokens import split_words, with_minute
 from wordatlas.operators.validation import usable_posts
-from wordatlas.plans.joins import lookup_join
+from wordatlas.plans.layout import with_column_once
 
 GRID_COLUMNS = ("gx", "gy", "points", "x", "y", "weight", "intensity")
 
-_VIEW_TILES = 64
-
 
 @dataclass(frozen=True)
 class View:
-    """What a screen shows. The defaults are the page's. Fields may be columns, one view per row."""
+    """What a screen shows. The defaults are the page's."""
 
-    center_lat: float | Column = 51.5
-    center_lon: float | Column = -0.1
-    zoom: int | Column = 10
-    width: int | Column = 1920
-    height: int | Column = 1080
+    center_lat: float = 51.5
+    center_lon: float = -0.1
+    zoom: int = 10
+    width: int = 1920
+    height: int = 1080
 
-    @classmethod
-    def from_columns(cls) -> "View":
-        return cls(*map(F.col, ("center_lat", "center_lon", "zoom", "width", "height")))
+    def screen(self) -> Screen:
+        return Screen.of(*map(F.lit, astuple(self)))
 
 
 @dataclass(frozen=True)
@@ -86,18 +83,19 @@ def heat_map(
 
 def project_points(points: DataFrame, view: View = View()) -> DataFrame:
     """Add ``x`` and ``y``, the unrounded pixels from the top left corner of the view."""
-    side = world_pixels(view.zoom)
-    x = side * unit_x(F.col("lon")) - side * unit_x(F.lit(view.center_lon))
-    y = side * unit_y(F.col("lat")) - side * unit_y(F.lit(view.center_lat))
-    return points.withColumns({"x": x + view.width / 2, "y": y + view.height / 2})
+    pixels = view.screen().pixels(F.col("unit_x"), F.col("unit_y"))
+    return with_map_position(points).withColumns(pixels).drop("unit_x", "unit_y")
+
+
+def with_map_position(points: DataFrame) -> DataFrame:
+    """Add ``unit_x`` and ``unit_y``, the place on a map of the world whose side is 1."""
+    across = points.withColumn("unit_x", unit_x(F.col("lon")))
+    return with_column_once(across, "unit_y", unit_y(F.col("lat")))
 
 
 def clip_to_viewport(pixels: DataFrame, view: View = View(), padding: float = 0) -> DataFrame:
     """The points inside the view or within ``padding`` pixels of it, borders included."""
-    return pixels.where(
-        F.col("x").between(-padding, view.width + padding)
-        & F.col("y").between(-padding, view.height + padding)
-    )
+    return pixels.where(view.screen().shows(F.col("x"), F.col("y"), padding))
 
 
 def with_zoom_weight(
@@ -176,40 +174,6 @@ def word_heat_frames(
     return frames.withColumn("gain", F.col("points") - F.coalesce(before, F.lit(0)))
 
 
-def view_heat_grids(
-    points: DataFrame, views: DataFrame, style: HeatStyle = HeatStyle()
-) -> DataFrame:
-    """The heat grid of the points for every row of a table of views."""
-    near = _near_views(points, views, style.reach)
-    return heat_map(near, View.from_columns(), style, per=["view_id"])
-
-
-def points_in_views(points: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per point and ``view_id`` that shows it."""
-    view = View.from_columns()
-    shown = clip_to_viewport(project_points(_near_views(points, views, 0), view), view)
-    return shown.select("view_id", *points.columns)
-
-
-def _near_views(points: DataFrame, views: DataFrame, padding: float) -> DataFrame:
-    """Join each point to the views that overlap its tile of a coarse grid of the map."""
-    view = View.from_columns()
-
-    def tile(unit: Column) -> Column:
-        return F.greatest(F.least(F.floor(unit * _VIEW_TILES), F.lit(_VIEW_TILES)), F.lit(0))
-
-    def covered(centre: Column, pixels: Column) -> Column:
-        half = (pixels / 2 + padding + 1) / world_pixels(view.zoom)
-        return F.explode(F.sequence(tile(centre - half), tile(centre + half)))
-
-    tiles = views.withColumn("_tx", covered(unit_x(view.center_lon), view.width))
-    tiles = tiles.withColumn("_ty", covered(unit_y(view.center_lat), view.height))
-    tiled = points.withColumns(
-        {"_tx": tile(unit_x(F.col("lon"))), "_ty": tile(unit_y(F.col("lat")))}
-    )
-    return lookup_join(tiled, tiles, ["_tx", "_ty"]).drop("_tx", "_ty")
-
-
 def _merge_spots(spots: DataFrame, per: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     weight = F.sum("weight")
     return spots.groupBy(*per, "gx", "gy").agg(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.functions.clock import utc_date
+from wordatlas.functions.geohash import MAX_PRECISION
 from wordatlas.functions.text import CLASSIC
+from wordatlas.operators.counts import COUNT_KEY, distinct_cells
 from wordatlas.operators.requests import probe_grid
 from wordatlas.operators.sketch import Sketch, estimate_counts
-from wordatlas.operators.tokens import with_count_key
+from wordatlas.operators.tokens import post_tokens, with_count_key
 from wordatlas.plans.joins import fits_broadcast
 
 _TERM_OVERHEAD_BYTES = 24
@@ -23,6 +25,14 @@ class ExactIndex:
     cells: DataFrame
     profile: str = CLASSIC
 
+    @classmethod
+    def of(
+        cls, posts: DataFrame, precision: int = MAX_PRECISION, profile: str = CLASSIC
+    ) -> "ExactIndex":
+        """An index that is not stored. Each search reads the posts and counts only its terms."""
+        tokens = post_tokens(posts, precision, profile).select(*COUNT_KEY, F.lit(1).alias("n"))
+        return cls(tokens, distinct_cells(posts, precision).select("geohash"), profile)
+
     def hits(self, requests: DataFrame) -> DataFrame:
         """Rows of ``term``, ``geohash``, ``minute`` and ``n`` that cover all that is requested.
 

@@ -7,12 +7,9 @@ from wordatlas.functions.clock import MINUTE, period_number, utc_hour
 from wordatlas.functions.geohash import geohash_of
 from wordatlas.functions.ratios import lift_reaches, share_sort_key, smoothed_lift
 from wordatlas.functions.sphere import distance_km
-from wordatlas.functions.text import words
 from wordatlas.operators.cells import from_cell_key, with_cell_center, with_key_center
 from wordatlas.operators.counts import FREQUENT_TOKENS, commonest, count_by, grand_total, sum_by
-from wordatlas.operators.heat import points_in_views
 from wordatlas.operators.tokens import post_tokens
-from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.products import dot_products
 from wordatlas.plans.ranking import top_per_group
@@ -164,15 +161,6 @@ def similar_cells(
     )
 
 
-def view_top_words(posts: DataFrame, views: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most used words inside each row of a table of map views."""
-    split = usable_posts(posts).select("lat", "lon", words("text").alias("words"))
-    tokens = points_in_views(split, views).select("view_id", F.explode_outer("words").alias("word"))
-    counts = count_by(tokens.dropna(subset="word"), "view_id", "word")
-    top = top_per_group(counts, ["view_id"], [F.desc("n"), "word"], k)
-    return top.select("view_id", "rank", "word", "n")
-
-
 def _cell_words(posts: DataFrame, precision: int) -> DataFrame:
     """Counts per word and cell, computed once for the several passes over them."""
     return materialize(count_by(post_tokens(posts, precision), "word", "cell_key"))

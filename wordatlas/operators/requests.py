@@ -55,7 +55,7 @@ def single_request(
         "string(:first) AS start_label, string(:last) AS end_label",
         args={"word": word, "first": start, "last": end},
     )
-    request = parse_requests(typed, profile, normalize)
+    request = parse_requests(typed.coalesce(1), profile, normalize)
     unreadable = request.select(F.isnull("start_minute"), F.isnull("end_minute")).first()
     for label, failed in zip((start, end), unreadable):
         if failed:

@@ -74,8 +74,10 @@ class SketchSpec:
         """A 64-bit hash of a key. The text is hashed once, and all depths start from this."""
         return F.xxhash64(F.lit(self.seed).cast("long"), key)
 
-    def bucket(self, digest: Column | str, depth: Column | int) -> Column:
-        return F.pmod(F.xxhash64(digest, F.lit(depth)), F.lit(self.width))
+    def slot(self, digest: str, depth: int) -> Column:
+        """A key's counter at one depth, numbered through all depths, from its digest's column."""
+        bucket = f"pmod(xxhash64({digest}, {depth}), {self.width}L)"
+        return F.expr(f"{depth * self.width}L + {bucket}")
 
 
 @dataclass(frozen=True)
@@ -96,11 +98,13 @@ def build_sketch(
 
     With ``per``, each group of those columns gets a sketch of its own. ``keys`` may be a stream.
     """
+    slots = F.array(*(spec.slot("_digest", depth) for depth in range(spec.depth)))
     counters = (
         keys.withColumn("_digest", spec.digest("count_key"))
-        .withColumn("depth", F.explode(F.lit(list(range(spec.depth)))))
-        .groupBy(*per, "depth", spec.bucket("_digest", F.col("depth")).alias("bucket"))
+        .withColumn("slot", F.explode(slots))
+        .groupBy(*per, "slot")
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+        .selectExpr(*per, f"int(slot div {spec.width}) depth", f"slot % {spec.width} bucket", "n")
     )
     return Sketch(counters, spec)
 
@@ -117,25 +121,31 @@ def merge_sketches(sketches: Sequence[Sketch]) -> Sketch:
 def estimate_counts(sketch: Sketch, probes: DataFrame, name: str = "estimate") -> DataFrame:
     """Add the estimate for each row's ``count_key``: the least of its counters, or 0 if it is null.
 
-    A small sketch is broadcast once and the probes are not shuffled. A wide one is joined depth by
-    depth. Either way a probe stays one row, so nothing has to be regrouped.
+    A small sketch is broadcast, whole or depth by depth, and the probes are not shuffled. A wide
+    one takes a shuffle per depth. Either way a probe stays one row, so nothing is regrouped.
     """
     spec = sketch.spec
     slot = F.col("depth").cast("long") * spec.width + F.col("bucket")
-    small = fits_broadcast(spec.depth * spec.width * _COUNTER_BYTES)
+    depth_bytes = spec.width * _COUNTER_BYTES
+
+    def counters_at(depth: int) -> DataFrame:
+        counters = sketch.counters
+        if not fits_broadcast(spec.depth * depth_bytes):
+            counters = counters.where(F.col("depth") == depth)
+        numbered = counters.select(slot.alias("_slot"), F.col("n").alias("_counter"))
+        return F.broadcast(numbered) if fits_broadcast(depth_bytes) else numbered.hint("merge")
+
     found = probes.withColumns(
         {"_digest": spec.digest("count_key"), name: F.when(F.isnull("count_key"), 0).cast("long")}
     )
+    lowest = F.least(name, F.zeroifnull("_counter")).alias(name)
     for depth in range(spec.depth):
-        counters = sketch.counters if small else sketch.counters.where(F.col("depth") == depth)
-        counters = counters.select(slot.alias("_slot"), F.col("n").alias("_counter"))
         found = (
-            found.withColumn("_slot", depth * spec.width + spec.bucket("_digest", depth))
-            .join(F.broadcast(counters) if small else counters.hint("merge"), "_slot", "left")
-            .withColumn(name, F.least(name, F.zeroifnull("_counter")))
-            .drop("_counter")
+            found.withColumn("_slot", spec.slot("_digest", depth))
+            .join(counters_at(depth), "_slot", "left")
+            .select(*probes.columns, "_digest", lowest)
         )
-    return found.select(*probes.columns, name)
+    return found.drop("_digest")
 
 
 def dense_counters(sketch: Sketch, per: Sequence[str] = ()) -> DataFrame:

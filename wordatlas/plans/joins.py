@@ -3,9 +3,9 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wordatlas.plans.layout import spread
 from wordatlas.plans.workspace import materialize
@@ -21,9 +21,9 @@ class Lookup:
 
     def __init__(self, df: DataFrame):
         self.df = materialize(df)
-        row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(8))
-        self.count, size = self.df.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-        self.small = fits_broadcast(size)
+        row_bytes = F.expr(_bytes("side", df.schema))
+        self.count, size = self.df.alias("side").agg(F.count("*"), F.sum(row_bytes)).first()
+        self.small = fits_broadcast(size or 0)
 
     def hinted(self) -> DataFrame:
         """The rows, marked for a broadcast or for a shuffle. For keys that are known to be even."""
@@ -106,9 +106,13 @@ def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     return asking.join(lookup.hinted().withColumn("_chunk", chunk), "_chunk").drop("_chunk")
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 24 + 48 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
-    return F.lit(8)
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + zeroifnull(octet_length({value}))"
+    if isinstance(kind, ArrayType):
+        each = _bytes("item", kind.elementType)
+        return f"24L + zeroifnull(aggregate({value}, 0L, (total, item) -> total + {each}))"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    return "8L"

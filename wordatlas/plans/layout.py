@@ -11,15 +11,18 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession) -> int:
+    """One task per core, or the session's shuffle partitions if it asks for more."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores ahead of work that is heavy for their size.
 
     Adaptive execution sizes tasks by bytes, so it would leave few rows in one task even if each
     is about to be multiplied a thousandfold. A fixed number of partitions prevents that.
     """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return df.repartition(max(task_slots(spark), shuffle_partitions), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordatlas.jobs import maps
-from wordatlas.operators import heat, tiles
+from wordatlas.operators import heat, tiles, views
+from wordatlas.operators.index import ExactIndex
+from wordatlas.operators.maps import answer_maps
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.workspace import new_folder
-from wordatlas.queries import inputs, searches, sql
+from wordatlas.queries import inputs, sql
 from wordatlas.sources.points import parse_point_lines
 from wordatlas.sources.tables import read_table
 
@@ -33,7 +35,8 @@ HEAT_MAP_FROM_CSV_SQL = sql.heat_grid(_POINTS)
 
 def map_request_heat(spark: SparkSession, folder: str) -> DataFrame:
     """The heat grid of every map search, with counts as weights and no point file between."""
-    return heat.heat_map(searches.answer_map_requests(spark, folder), per=["request_id"])
+    index = ExactIndex.of(inputs.message_posts(spark, folder))
+    return heat.heat_map(answer_maps(index, inputs.map_requests(spark, folder)), per=["request_id"])
 
 
 MAP_REQUEST_HEAT_SQL = f"""
@@ -44,7 +47,7 @@ MAP_REQUEST_HEAT_SQL = f"""
 def view_heat_grids(spark: SparkSession, folder: str) -> DataFrame:
     """The heat grid of all posts in every saved map view."""
     points = usable_posts(read_table(spark, folder, "posts")).select("lat", "lon")
-    return heat.view_heat_grids(points, read_table(spark, folder, "map_views"))
+    return views.view_heat_grids(points, read_table(spark, folder, "map_views"))
 
 
 VIEW_HEAT_GRIDS_SQL = f"""

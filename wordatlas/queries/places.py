@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordatlas.operators import medians, places, regions
+from wordatlas.operators import medians, places, regions, views
 from wordatlas.queries import inputs, sql
 from wordatlas.sources.tables import read_table
 
@@ -145,8 +145,8 @@ SIMILAR_CELLS_SQL = f"""
 
 def view_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most used words inside each saved map view."""
-    views = read_table(spark, folder, "map_views")
-    return places.view_top_words(inputs.archive(spark, folder), views)
+    saved = read_table(spark, folder, "map_views")
+    return views.view_top_words(inputs.archive(spark, folder), saved)
 
 
 VIEW_TOP_WORDS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Queries that answer timeline and map searches from the stored exact index of the messages."""
+"""Queries that answer timeline and map searches from the exact counts of the messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from wordatlas.jobs import maps as map_jobs
 from wordatlas.operators import maps, timelines
 from wordatlas.operators.index import ExactIndex
 from wordatlas.operators.tokens import post_words
-from wordatlas.plans.workspace import new_folder
+from wordatlas.plans.workspace import materialize, new_folder
 from wordatlas.queries import inputs, sql
 from wordatlas.sources.index import read_index
 from wordatlas.sources.points import read_points_csv
@@ -34,7 +34,7 @@ def word_timeline(
     end: str = "2024-01-01-00-10",
 ) -> DataFrame:
     """How often one word was used in each minute of a range, and in all."""
-    return timelines.word_timeline(_index(spark, folder), word, start, end)
+    return timelines.word_timeline(_stored_index(spark, folder), word, start, end)
 
 
 WORD_TIMELINE_SQL = f"""
@@ -55,7 +55,7 @@ def word_total(
     end: str = "9999-12-31-23-59",
 ) -> DataFrame:
     """How often one word was used over a range, which is all of time unless it is given."""
-    return timelines.word_total(_index(spark, folder), word, start, end)
+    return timelines.word_total(_stored_index(spark, folder), word, start, end)
 
 
 WORD_TOTAL_SQL = f"WITH {sql.MESSAGES} SELECT count(*) AS total FROM tokens WHERE word = 'cheer'"
@@ -63,7 +63,9 @@ WORD_TOTAL_SQL = f"WITH {sql.MESSAGES} SELECT count(*) AS total FROM tokens WHER
 
 def answer_timeline_requests(spark: SparkSession, folder: str) -> DataFrame:
     """A count for every minute of every valid timeline search in the log."""
-    return _timelines(spark, folder).select("request_id", "minute", "n")
+    requests = inputs.timeline_requests(spark, folder)
+    answers = timelines.answer_timelines(_stored_index(spark, folder), requests)
+    return answers.select("request_id", "minute", "n")
 
 
 ANSWER_TIMELINE_REQUESTS_SQL = f"{_TIMELINES} FROM timelines"
@@ -71,7 +73,9 @@ ANSWER_TIMELINE_REQUESTS_SQL = f"{_TIMELINES} FROM timelines"
 
 def timeline_charts(spark: SparkSession, folder: str) -> DataFrame:
     """Each timeline search as the label and count arrays of a bar chart."""
-    return timelines.timeline_arrays(_timelines(spark, folder))
+    index = ExactIndex.of(inputs.message_posts(spark, folder))
+    requests = inputs.timeline_requests(spark, folder)
+    return timelines.timeline_arrays(timelines.answer_timelines(index, requests))
 
 
 TIMELINE_CHARTS_SQL = f"""
@@ -88,7 +92,7 @@ TIMELINE_CHARTS_SQL = f"""
 def smoothed_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """Timelines with a running total, a five-minute mean and the word's share of all traffic."""
     requests = inputs.timeline_requests(spark, folder)
-    return timelines.smoothed_timelines(_index(spark, folder), requests)
+    return timelines.smoothed_timelines(_parsed_index(spark, folder), requests)
 
 
 SMOOTHED_TIMELINES_SQL = f"""
@@ -104,7 +108,8 @@ SMOOTHED_TIMELINES_SQL = f"""
 
 def word_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each timeline search's total, for its cleaned term and for its word exactly as typed."""
-    return timelines.request_totals(_index(spark, folder), inputs.timeline_requests(spark, folder))
+    index = ExactIndex.of(inputs.message_posts(spark, folder))
+    return timelines.request_totals(index, inputs.timeline_requests(spark, folder))
 
 
 WORD_TOTALS_SQL = f"""
@@ -139,7 +144,7 @@ def word_map(
     spark: SparkSession, folder: str, word: str = "Cheering", minute: str = "2024-01-01-00-00"
 ) -> DataFrame:
     """Where one word was used in one minute, and how often in each cell."""
-    return maps.word_map(_index(spark, folder), word, minute)
+    return maps.word_map(_stored_index(spark, folder), word, minute)
 
 
 WORD_MAP_SQL = f"""
@@ -151,7 +156,7 @@ WORD_MAP_SQL = f"""
 
 def answer_map_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Where, and how often, the word of every valid map search was used in its minute."""
-    return maps.answer_maps(_index(spark, folder), inputs.map_requests(spark, folder))
+    return maps.answer_maps(_stored_index(spark, folder), inputs.map_requests(spark, folder))
 
 
 ANSWER_MAP_REQUESTS_SQL = f"WITH {sql.MESSAGES}, {sql.MAPS} FROM maps"
@@ -176,7 +181,7 @@ EXPORT_MAP_POINTS_SQL = f"""
 def distinct_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each timeline search and minute, the different counts that the seen cells have."""
     requests = inputs.timeline_requests(spark, folder)
-    return maps.distinct_minute_counts(_index(spark, folder), requests)
+    return maps.distinct_minute_counts(_parsed_index(spark, folder), requests)
 
 
 DISTINCT_MINUTE_COUNTS_SQL = f"{_PROBES} SELECT DISTINCT request_id, minute, n FROM probes"
@@ -185,7 +190,7 @@ DISTINCT_MINUTE_COUNTS_SQL = f"{_PROBES} SELECT DISTINCT request_id, minute, n F
 def distinct_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each timeline search and seen cell, the different counts that its minutes have."""
     requests = inputs.timeline_requests(spark, folder)
-    return maps.distinct_location_counts(_index(spark, folder), requests)
+    return maps.distinct_location_counts(_parsed_index(spark, folder), requests)
 
 
 DISTINCT_LOCATION_COUNTS_SQL = f"""
@@ -197,7 +202,8 @@ DISTINCT_LOCATION_COUNTS_SQL = f"""
 
 def search_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON response to each timeline search."""
-    return maps.search_summary(_index(spark, folder), inputs.timeline_requests(spark, folder))
+    requests = inputs.timeline_requests(spark, folder)
+    return maps.search_summary(_parsed_index(spark, folder), requests)
 
 
 def statuses_to_timelines(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,10 +227,11 @@ STATUSES_TO_TIMELINES_SQL = f"""
 """
 
 
-def _index(spark: SparkSession, folder: str) -> ExactIndex:
+def _stored_index(spark: SparkSession, folder: str) -> ExactIndex:
     return read_index(spark, inputs.store_message_index(spark, folder))
 
 
-def _timelines(spark: SparkSession, folder: str) -> DataFrame:
-    requests = inputs.timeline_requests(spark, folder)
-    return timelines.answer_timelines(_index(spark, folder), requests)
+def _parsed_index(spark: SparkSession, folder: str) -> ExactIndex:
+    """An unstored index for searches that read the posts twice. Messages are parsed only once."""
+    posts = inputs.message_posts(spark, folder).select("ts", "lat", "lon", "text")
+    return ExactIndex.of(materialize(posts))

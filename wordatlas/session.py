@@ -1,9 +1,9 @@
 """Creating a Spark session, and changing its settings for a limited time."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # These only make jobs faster or tidier. No result depends on them.
@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.app.name": "wordatlas",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,24 +20,35 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_overridden: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings inside the block.
+
+    The caller's own values come back when the last thread that needs a setting has left its block.
+    """
+    with _lock:
+        for key, value in settings.items():
+            users, original = _overridden.get((spark, key), (0, spark.conf.get(key, None)))
+            _overridden[spark, key] = users + 1, original
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                users, original = _overridden.pop((spark, key))
+                if users > 1:
+                    _overridden[spark, key] = users - 1, original
+                elif original is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, original)

@@ -24,9 +24,9 @@ COUNTS = Table(
     order=("word", "minute", "geohash"),
     combine=lambda rows: sum_by(rows, *COUNT_KEY, "day"),
 )
-COUNTERS = Table("counters", "depth int, bucket bigint, n bigint", order=("depth", "bucket"))
+COUNTERS = Table("counters", "depth int, bucket bigint, n bigint", order=("depth",))
 CELLS = Table("cells", "geohash string", order=("geohash",), combine=lambda rows: rows.distinct())
-REJECTS = Table("rejects", "status string, value string", order=("status", "value"))
+REJECTS = Table("rejects", "status string, value string")
 
 
 def index_settings(kind: str, precision: int = MAX_PRECISION, profile: str = CLASSIC) -> dict:

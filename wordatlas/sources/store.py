@@ -59,7 +59,10 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange a bulk write so that files are even in size and their key ranges are apart."""
-        return rows.repartitionByRange(*filter(None, [self.partition]), *self.order)
+        folders = [self.partition] if self.partition else []
+        if not self.order:
+            return rows.hint("rebalance", *folders)
+        return rows.repartitionByRange(*folders, *self.order)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Reduce the rows of several writes to one row per key."""

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wordatlas.plans.layout import task_slots
+
+BATCH_MESSAGES_PER_CORE = 500_000
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
 _KAFKA_PREFIX = "kafka://"
 
 
@@ -28,26 +33,31 @@ class Channel:
         return cls(format, {"path": str(path), **options})
 
     @classmethod
-    def parse(cls, address: str, format: str = "text") -> "Channel":
+    def parse(cls, address: str, **options: str) -> "Channel":
         """``kafka://SERVERS/TOPIC`` names a topic, and anything else a folder."""
         if not address.startswith(_KAFKA_PREFIX):
-            return cls.folder(address, format)
+            return cls.folder(address, **options)
         servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
         if not servers or not name:
             raise ValueError(f"expected kafka://SERVERS/TOPIC, not {address!r}")
-        return cls.topic(servers, name)
+        return cls.topic(servers, name, **options)
 
-    def read_options(self) -> dict[str, str]:
+    def read_options(self, cores: int) -> dict[str, str]:
+        """Unless told otherwise, start at the earliest message and keep batches bounded."""
         options = dict(self.options)
         if self.format == "kafka":
             options["subscribe"] = options.pop("topic")
             options.setdefault("startingOffsets", "earliest")
+            options.setdefault("maxOffsetsPerTrigger", str(cores * BATCH_MESSAGES_PER_CORE))
+        elif "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", str(cores * BATCH_BYTES_PER_CORE))
         return options
 
 
 def read_wire_stream(spark: SparkSession, channel: Channel) -> DataFrame:
     """Stream the message values of a channel, from the earliest on."""
-    reader = spark.readStream.format(channel.format).options(**channel.read_options())
+    options = channel.read_options(task_slots(spark))
+    reader = spark.readStream.format(channel.format).options(**options)
     if channel.format != "kafka":
         reader = reader.schema("value string")
     return reader.load().select(F.col("value").cast("string"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordatlas.functions.clock import utc_date
 from wordatlas.functions.geohash import MAX_PRECISION
-from wordatlas.operators.counts import count_by
+from wordatlas.operators.counts import count_by, word_counts
 from wordatlas.operators.sketch import Sketch, SketchSpec, build_sketch
 from wordatlas.operators.tokens import post_tokens, post_words, with_count_key
 from wordatlas.plans.ranges import time_span
@@ -42,15 +42,16 @@ RANKS = Table(
 
 
 def stream_word_counts(tokens: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Counts per word and cell in one-minute windows. Without a watermark no post is too late."""
+    """Counts per word and cell in one-minute windows.
+
+    Without a ``watermark`` no post is too late, and the state keeps every key on disk. With one, a
+    minute is forgotten once a minute that much later has been seen.
+    """
     if watermark:
-        tokens = tokens.withWatermark("ts", watermark)
-    return count_by(tokens, "word", "geohash", F.window("ts", "1 minute")).select(
-        "word",
-        "geohash",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "n",
+        tokens = tokens.withWatermark("minute", watermark)
+    end = F.col("minute") + F.make_dt_interval(mins=F.lit(1))
+    return word_counts(tokens).select(
+        "word", "geohash", F.col("minute").alias("window_start"), end.alias("window_end"), "n"
     )
 
 
@@ -65,7 +66,7 @@ def start_word_counts(
     counts = stream_word_counts(post_tokens(posts, precision), watermark)
     store = Store.ensure(posts.sparkSession, path, kind=RUNNING_COUNTS, precision=precision)
     changed = counts.withColumn("day", utc_date("window_start"))
-    return write_to_store(changed, store, lambda _, rows: {WINDOW_COUNTS: rows}, every, "update")
+    return write_to_store(changed, store, WINDOW_COUNTS, every, "update")
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -83,7 +84,7 @@ def start_sketch(
     """Upsert the counters that each batch changed, which suits a sketch too wide to rewrite."""
     store = Store.ensure(posts.sparkSession, path, kind=RUNNING_SKETCH, **spec.settings)
     counters = stream_sketch(post_tokens(posts), spec)
-    return write_to_store(counters, store, lambda _, rows: {LIVE_COUNTERS: rows}, every, "update")
+    return write_to_store(counters, store, LIVE_COUNTERS, every, "update")
 
 
 def read_running_sketch(spark: SparkSession, path: str) -> Sketch:

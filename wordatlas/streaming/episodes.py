@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordatlas.functions.clock import utc_date
 from wordatlas.operators.counts import sum_by, word_counts
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.operators.validation import usable_posts
@@ -21,12 +22,14 @@ WORD_EPISODES = "table of word episodes"
 _PLACE = ("word", "geohash")
 _EPISODE = (*_PLACE, "first_minute", "last_minute")
 
-# A replaced episode is cancelled by a row with the opposite count.
+# An episode lies under the day on which it ends. A row with the opposite count cancels it.
 EPISODES = Table(
     "episodes",
-    "word string, geohash string, first_minute timestamp, last_minute timestamp, n bigint",
+    "word string, geohash string, first_minute timestamp, last_minute timestamp, n bigint, "
+    "day date",
+    partition="day",
     order=("last_minute", *_PLACE),
-    combine=lambda rows: sum_by(rows, *_EPISODE).where(F.col("n") != 0),
+    combine=lambda rows: sum_by(rows, *_EPISODE, "day").where(F.col("n") != 0),
 )
 
 
@@ -45,7 +48,8 @@ def start_episodes(
         counts = Lookup(word_counts(post_tokens(batch, precision)))
         first, last = time_span(counts.df, "minute")
         in_reach = (F.col("last_minute") >= first - gap) & (F.col("first_minute") <= last + gap)
-        touched = counts.prefilter(store.scan(EPISODES).where(in_reach), _PLACE)
+        recent = store.scan(EPISODES).where(in_reach & (F.col("day") >= utc_date(first - gap)))
+        touched = counts.prefilter(recent, _PLACE)
         return {EPISODES: episode_changes(touched, counts.df, gap)}
 
     store = Store.ensure(posts.sparkSession, path, **settings)
@@ -82,9 +86,10 @@ def episode_changes(stored: DataFrame, counts: DataFrame, gap: Column) -> DataFr
         .withColumn("end", end)
         .select(*_PLACE, F.inline(F.array(joined, cancelled)))
     )
-    return EPISODES.merge(entries.where(n != 0))
+    return EPISODES.merge(entries.where(n != 0).withColumn("day", utc_date(last)))
 
 
 def read_episodes(spark: SparkSession, path: str, min_tokens: int = 3) -> DataFrame:
     """The current episodes. Smaller ones are stored too, since a late post may enlarge them."""
-    return Store.open(spark, path, WORD_EPISODES).read(EPISODES).where(F.col("n") >= min_tokens)
+    stored = Store.open(spark, path, WORD_EPISODES).read(EPISODES)
+    return stored.where(F.col("n") >= min_tokens).drop("day")

@@ -74,7 +74,7 @@ def index_writes(store: Store, checked: DataFrame) -> dict[Table, DataFrame]:
     tokens = split_words(checked.where(ok), store.settings["profile"])
     writes = {
         CELLS: checked.where(ok).select("geohash").distinct(),
-        REJECTS: checked.where(~ok).select("status", "value").hint("rebalance"),
+        REJECTS: REJECTS.clustered(checked.where(~ok).select("status", "value")),
     }
     if store.settings["kind"] == WORD_INDEX:
         return {COUNTS: by_day(word_counts(tokens)), **writes}

@@ -49,7 +49,7 @@ def start_cells(
     """Append the new cells of each batch to the table at ``path``."""
     cells = stream_cells(posts, precision)
     store = Store.ensure(posts.sparkSession, path, kind=SEEN_CELLS, precision=precision)
-    return write_to_store(cells, store, lambda _, rows: {NEW_CELLS: rows}, every, "update")
+    return write_to_store(cells, store, NEW_CELLS, every, "update")
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +68,7 @@ def start_heat_grid(
     points = usable_posts(posts).select("lat", "lon", "ts")
     grid = heat_map(points, view, style, extra=[F.max("ts").alias("last_ts")])
     store = Store.ensure(posts.sparkSession, path, **settings)
-    return write_to_store(grid, store, lambda _, rows: {SQUARES: rows}, every, "update")
+    return write_to_store(grid, store, SQUARES, every, "update")
 
 
 def read_heat_grid(spark: SparkSession, path: str) -> DataFrame:

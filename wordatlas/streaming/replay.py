@@ -14,7 +14,7 @@ from wordatlas.sources.files import Location
 
 DELIVERIES = 3
 
-_INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
+_INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
 
 
 class Replay:

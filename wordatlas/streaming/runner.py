@@ -26,8 +26,9 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Given the store as it stands and a batch, the rows to write to each table.
-BatchWrites = Callable[[Store, DataFrame], Mapping[Table, DataFrame]]
+# The table that takes a batch as it is, or a function from the store as it stands and a batch to
+# the rows for each table.
+BatchWrites = Table | Callable[[Store, DataFrame], Mapping[Table, DataFrame]]
 
 
 def start_stream(
@@ -82,12 +83,12 @@ def commit_batch(
         # A stateful stream only saves its state if the batch is consumed.
         batch.write.format("noop").mode("append").save()
         return store
-    batch.persist()
     try:
+        planned = {writes: batch} if isinstance(writes, Table) else writes(store, batch.persist())
         stamp = F.lit(number).cast("long")
         stamped = {
             table: rows.withColumn("batch", stamp) if table.upsert_key else rows
-            for table, rows in writes(store, batch).items()
+            for table, rows in planned.items()
         }
         replaced = [folder for table in replacing for folder in store.folders_of(table)]
         return store.commit(store.stage(stamped), replaced, applied={source: number})
