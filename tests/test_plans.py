@@ -30,12 +30,24 @@ def test_salted_join_equals_a_plain_join(spark, no_broadcasts, monkeypatch, how,
     assert Counter(rows(joined)) == Counter(rows(left.join(right, "key", how)))
 
 
-def test_salted_join_spreads_a_hot_key(spark, no_broadcasts):
-    lookup = spark.range(1000).withColumnRenamed("id", "key")
-    joined = joins.salted_join(skewed(spark, 9000, 1000, "a"), lookup, ["key"])
+def task_shares(spark, df) -> list[float]:
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert max(sizes.values()) < sizes.total() / 5
+        sizes = Counter(row[0] for row in df.select(F.spark_partition_id()).collect())
+    return [size / sizes.total() for size in sizes.values()]
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcasts, hot_key):
+    left = skewed(spark, 9000, 1000, "a").replace(0, hot_key, "key")
+    joined = joins.lookup_join(left, spark.range(1000).toDF("key"), ["key"], "left")
+    assert max(task_shares(spark, joined)) < 0.2
+
+
+def test_a_key_that_is_hot_on_both_sides_is_spread_too(spark, no_broadcasts):
+    left, right = skewed(spark, 30, 11, "a"), skewed(spark, 900, 7, "b")
+    joined = joins.Lookup(right).fan_out(left, ["key"])
+    assert Counter(rows(joined)) == Counter(rows(left.join(right, "key")))
+    assert max(task_shares(spark, joined)) < 0.2
 
 
 def test_only_a_measured_small_lookup_is_broadcast(spark, monkeypatch):

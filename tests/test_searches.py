@@ -6,14 +6,15 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import plain
-from tests.support import SITE_A, SITE_B, at, make_log, rows
+from tests.support import SITE_A, SITE_B, at, make_log, make_posts, rows
 from wordatlas.jobs.maps import export_map_points
 from wordatlas.operators import maps, timelines
+from wordatlas.operators.index import ExactIndex
 from wordatlas.operators.requests import single_request, valid_requests
 from wordatlas.operators.sketch import SketchSpec
 from wordatlas.queries import searches
 from wordatlas.sources.index import read_index
-from wordatlas.sources.points import read_points_csv
+from wordatlas.sources.points import read_points_csv, write_points_csv
 from wordatlas.streaming.ingest import index_messages
 
 MESSAGES = [
@@ -28,6 +29,22 @@ START, END = "2022-12-20-18-58", "2022-12-20-19-01"
 CENTER_A = (51.55220001004636, 0.15362100675702095)
 CENTER_B = (51.34750002063811, -0.19649913534522057)
 
+# A known map result: each site, its number of uses, and the line that is exported for each use.
+KNOWN_MAP = [
+    ((51.605284, -0.174721), 1, "51.60528394393623,-0.17472093924880028"),
+    ((51.603441, -0.253957), 1, "51.60344093106687,-0.2539570815861225"),
+    ((51.529235, 0.104454), 2, "51.52923493646085,0.10445410385727882"),
+    ((51.5522, 0.153621), 3, "51.55220001004636,0.15362100675702095"),
+    ((51.54511, 0.165546), 2, "51.54510992579162,0.16554610803723335"),
+    ((51.537106, 0.077044), 2, "51.53710604645312,0.07704393938183784"),
+    ((51.48758, -0.139138), 2, "51.48758006282151,-0.1391380839049816"),
+    ((51.535612, 0.079154), 1, "51.53561205603182,0.07915416732430458"),
+    ((51.592176, -0.212927), 1, "51.59217598848045,-0.21292699500918388"),
+    ((51.488704, 0.046034), 1, "51.48870407603681,0.046033915132284164"),
+    ((51.536207, -0.033004), 4, "51.53620700351894,-0.03300407901406288"),
+    ((51.3475, -0.196499), 2, "51.34750002063811,-0.19649913534522057"),
+]
+
 
 @pytest.fixture(scope="module")
 def paths(spark, tmp_path_factory) -> dict[str, str]:
@@ -130,3 +147,11 @@ def test_summary_is_json_of_the_totals_and_location_counts(spark, tables):
         ]
         assert (name, total, size) == ("data", totals[request_id], len(data))
         assert Counter((e["lat"], e["lon"], e["n"]) for e in data) == entries[request_id]
+
+
+def test_a_known_map_from_posts_to_the_exported_lines(spark, tmp_path):
+    posts = [("2022-12-20 18:58", site, "#rain") for site, n, _ in KNOWN_MAP for _ in range(n)]
+    found = maps.word_map(ExactIndex.of(make_posts(spark, *posts)), "rain", START)
+    write_points_csv(maps.expand_points(found), str(tmp_path))
+    lines = [line for file in tmp_path.glob("*.csv") for line in file.read_text().splitlines()]
+    assert Counter(lines) == {line: n for _, n, line in KNOWN_MAP}

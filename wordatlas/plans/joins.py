@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,61 +35,67 @@ class Lookup:
         """Join ``rows``, whose keys may be very skewed: ``inner``, ``left`` or ``left_semi``."""
         if self.small:
             return rows.join(self.hinted(), list(keys), how)
-        return salted_join(rows, self.df, keys, how)
+        lanes = F.ceil(F.count("*") / ROWS_PER_LANE)
+        splits = rows.groupBy(*keys).agg(lanes.alias("_lane"), F.lit(1).alias("_chunk"))
+        return self._salted_join(rows, list(keys), how, splits)
 
     def fan_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Inner join in which a key may be hot on both sides, so that few rows give very many."""
-        return self.join(spread(rows) if self.small else rows, keys)
+        if self.small:
+            return self.join(spread(rows), keys)
+        chunks = F.ceil(F.col("_matches") / ROWS_PER_CHUNK)
+        lanes = F.ceil(F.col("_rows") * (F.col("_matches") / chunks) / ROWS_PER_LANE)
+        splits = (
+            rows.groupBy(*keys)
+            .agg(F.count("*").alias("_rows"))
+            .join(self.df.groupBy(*keys).agg(F.count("*").alias("_matches")), list(keys))
+            .select(*keys, lanes.alias("_lane"), chunks.alias("_chunk"))
+        )
+        return self._salted_join(rows, list(keys), "inner", splits)
 
     def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Drop the rows that have no match if that takes no shuffle; otherwise keep them all."""
         return self.join(rows, keys, "left_semi") if self.small else rows
 
+    def _salted_join(
+        self, rows: DataFrame, keys: list[str], how: str, splits: DataFrame
+    ) -> DataFrame:
+        """Shuffle join in which the work of each hot key is cut into pieces of equal size.
+
+        ``splits`` says into how many lanes a key's ``rows`` are dealt, and into how many chunks its
+        rows on this side. Every lane meets every chunk. The list of split keys is broadcast, so it
+        stops at the ``SALTED_KEYS`` largest; any other key holds too small a share to matter and
+        is joined in one piece.
+        """
+        pieces = F.col("_lane") * F.col("_chunk")
+        hot = materialize(splits.where(pieces > 1).orderBy(pieces.desc()).limit(SALTED_KEYS))
+        if hot.isEmpty():
+            return rows.join(self.hinted(), keys, how)
+
+        def salted(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+            # The partition number separates rows that are exact copies of one another.
+            salt = F.xxhash64(F.spark_partition_id(), *side.columns)
+            # A row with a null key matches nothing, so it may go anywhere.
+            unmatched = reduce(or_, map(F.isnull, keys))
+            return (
+                side.join(F.broadcast(hot), keys, "left")
+                .fillna(1, [dealt, copied])
+                .withColumn(dealt, F.when(unmatched, salt).otherwise(F.pmod(salt, F.col(dealt))))
+                .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+            )
+
+        left, right = salted(rows, "_lane", "_chunk"), salted(self.df, "_chunk", "_lane")
+        joined = left.join(right.hint("merge"), [*keys, "_lane", "_chunk"], how)
+        return joined.drop("_lane", "_chunk")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join by broadcast if ``lookup`` proves to be small, and by :func:`salted_join` if not."""
+    """Join by broadcast if ``lookup`` proves to be small, and with salted hot keys if not."""
     return Lookup(lookup).join(rows, keys, how)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Shuffle join in which the work of each hot key is split into pieces of equal size.
-
-    One extra pass over both sides finds the hot keys. Their ``rows`` are dealt into lanes, and each
-    lane gets a copy of their ``lookup`` rows. In an inner join, a key with many ``lookup`` rows has
-    those cut into chunks in the same way. The list of hot keys is broadcast, so it stops at the
-    ``SALTED_KEYS`` largest; any other key holds too small a share to matter and is joined whole.
-    """
-    keys = list(keys)
-    matches = F.coalesce("_matches", F.lit(1)) if how == "inner" else F.lit(1)
-    lanes = F.ceil(F.col("_rows") * F.least(matches, F.lit(ROWS_PER_CHUNK)) / ROWS_PER_LANE)
-    chunks = F.ceil(matches / ROWS_PER_CHUNK)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(
-        sizes.join(lookup.groupBy(*keys).agg(F.count("*").alias("_matches")), keys, "left")
-        .where(lanes * chunks > 1)
-        .orderBy((lanes * chunks).desc(), *keys)
-        .limit(SALTED_KEYS)
-        .select(*keys, lanes.alias("_lane"), chunks.alias("_chunk"))
-    )
-
-    def salted(side: DataFrame, dealt: str, copied: str) -> DataFrame:
-        # The partition number separates rows that are exact copies of one another.
-        salt = F.xxhash64(F.spark_partition_id(), *side.columns)
-        return (
-            side.join(hot, keys, "left")
-            .fillna(1, [dealt, copied])
-            .withColumn(dealt, F.pmod(salt, F.col(dealt)))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-        )
-
-    left, right = salted(rows, "_lane", "_chunk"), salted(lookup, "_chunk", "_lane")
-    return left.join(right.hint("merge"), [*keys, "_lane", "_chunk"], how).drop("_lane", "_chunk")
-
-
 def fits_broadcast(size: int) -> bool:
     return size <= BROADCAST_BYTES
 
@@ -99,6 +107,7 @@ def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     is then an equi-join in even pieces, whichever side is the large one.
     """
     lookup = Lookup(members)
+    # A single chunk would be a constant key, which Spark turns into a nested loop.
     chunks = max(2, math.ceil(lookup.count / ROWS_PER_CHUNK))
     chunk = F.pmod(F.xxhash64(*members.columns), F.lit(chunks))
     asking = rows.withColumn("_chunk", F.explode(F.expr(f"sequence(0L, {chunks - 1})")))

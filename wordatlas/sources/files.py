@@ -1,6 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,12 @@ class Location:
         """Bytes in the file, or in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups of a Parquet file."""
+        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(parquet.open(self._fs.getConf(), self._path)) as reader:
+            return reader.getRowGroups().size()
+
     def names(self) -> list[str]:
         """Sorted names of the entries of a folder; empty if there is no such folder."""
         if not self.exists():
@@ -42,18 +49,12 @@ class Location:
         return not target.exists() and self._fs.rename(self._path, target._path)
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> bool:
         """Make this file appear whole, unless it exists already, and say whether it did."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
-        try:
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         return draft.move_to(self)

@@ -24,12 +24,8 @@ from pyspark.sql import functions as F
 from wordatlas.session import session_settings
 from wordatlas.sources.files import Location
 
-_WRITE_SETTINGS = {
-    # Spark's default, INT96, has no statistics, so time filters could not skip anything.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # With a file open per partition, rows need not be sorted by that nearly constant column first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
-}
+# Spark's default, INT96, has no statistics, so time filters could not skip anything.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class ConcurrentChange(RuntimeError):
@@ -54,15 +50,18 @@ class Table:
     combine: Callable[[DataFrame], DataFrame] | None = None
     upsert_key: tuple[str, ...] = ()
 
+    @property
+    def sort_columns(self) -> tuple[str, ...]:
+        return (self.partition, *self.order) if self.partition else self.order
+
     def owns(self, folder: str) -> bool:
         return folder.startswith(f"{self.name}/")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange a bulk write so that files are even in size and their key ranges are apart."""
-        folders = [self.partition] if self.partition else []
         if not self.order:
-            return rows.hint("rebalance", *folders)
-        return rows.repartitionByRange(*folders, *self.order)
+            return rows.hint("rebalance", *self.sort_columns)
+        return rows.repartitionByRange(*self.sort_columns)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Reduce the rows of several writes to one row per key."""
@@ -218,7 +217,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
-        ordered = rows.sortWithinPartitions(*table.order) if table.order else rows
+        ordered = rows.sortWithinPartitions(*table.sort_columns) if table.order else rows
         ordered.write.parquet(f"{self.root.path}/{folder}", partitionBy=table.partition)
         return self._subfolders(folder) if table.partition else [folder]
 

@@ -1,5 +1,8 @@
 """The input tables: their schemas, and how to read them from a folder of Parquet tables."""
 
+import math
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordatlas.plans.layout import task_slots
@@ -25,7 +28,7 @@ SCHEMAS = {
     ),
 }
 
-_ROW_GROUP_BYTES = 128 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,8 +47,13 @@ def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     cores idle during that work. Only such a small table is dealt out first.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    slots, files = task_slots(spark), table.inputFiles()
-    if len(files) > slots // 2:
+    # The JVM's own list, which need not be copied name by name just to be counted.
+    files, few = table._jdf.inputFiles(), task_slots(spark) // 2
+    tasks = (_scan_tasks(Location(spark, unquote(file))) for file in files)
+    if len(files) > few or sum(tasks) > few:
         return table
-    row_groups = sum(Location(spark, file).size() // _ROW_GROUP_BYTES + 1 for file in files)
-    return table.repartition(slots) if row_groups <= slots // 2 else table
+    return table.repartition(task_slots(spark))
+
+
+def _scan_tasks(file: Location) -> int:
+    return min(file.row_groups(), math.ceil(file.size() / _SMALLEST_SPLIT_BYTES))

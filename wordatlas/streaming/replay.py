@@ -58,10 +58,10 @@ class Replay:
         """
         needed = math.ceil(self._waiting.size() / _INPUT_BYTES_PER_STATE_PARTITION)
         partitions = {"spark.sql.shuffle.partitions": str(max(needed, task_slots(self._spark)))}
-        with session_settings(self._spark, partitions):
-            for _ in self.deliveries():
-                stream = self._spark.readStream.load(self.inbox, self._format, self._schema)
-                start(stream).awaitTermination()
+        for _ in self.deliveries():
+            with session_settings(self._spark, partitions):
+                running = start(self._spark.readStream.load(self.inbox, self._format, self._schema))
+            running.awaitTermination()
 
 
 def _delivery(table: DataFrame, in_order_of: str | None, deliveries: int) -> Column:
