@@ -4,6 +4,7 @@ import dataclasses
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wordatlas.functions.geohash import MAX_PRECISION
@@ -221,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as refusal:
         parser.error(str(refusal))
     if result is not None and args.output:
         result.write.parquet(args.output)

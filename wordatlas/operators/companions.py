@@ -1,18 +1,20 @@
 """Related words: those that most often share a post, relative to their use.
 
-This is the product of the sparse post-by-word matrix with itself, computed row by row. A post is
-sent, as one array, to each block of words that it has a word of. A block counts the companions of
-its own words in memory and lets out only the best. So the pairs within a post are never rows of a
-shuffle, and a very long post is shared among many tasks.
+This is the product of the sparse post-by-word matrix with itself, computed row by row. Each pair
+belongs to its rarer word, which leaves the commonest words with little to do. Words are hashed into
+blocks, and a post is sent as one array to each block that it has a word of. A block counts the
+pairs of its own words in memory and lets out only the best. So the pairs within a post are never
+rows of a shuffle, and a very long post is shared among many tasks.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordatlas.functions.text import words
+from wordatlas.operators.counts import grand_total
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup
 from wordatlas.plans.layout import ship_with_tasks, task_count
@@ -25,8 +27,8 @@ ship_with_tasks(__name__)
 WORK_PER_BLOCK = 4_000_000
 WORK_PER_LANE = 500_000
 
-_FIELDS = ("word", "posts", "split", "home")
-_PAIRS = "word string, companion string, together bigint, both_posts bigint"
+_FIELDS = ("posts", "word", "split", "home")
+_PAIRS = "rarer string, commoner string, together bigint, both_posts bigint"
 
 
 def companion_words(posts: DataFrame, k: int = 5, min_together: int = 3) -> DataFrame:
@@ -36,6 +38,25 @@ def companion_words(posts: DataFrame, k: int = 5, min_together: int = 3) -> Data
     one, and words in fewer than ``min_together`` posts cannot qualify and are dropped first. A word
     with too much work for one block is split into lanes, whose partial counts are added afterwards.
     """
+    together = F.col("together")
+    pairs = (
+        _posts_by_block(posts, min_together)
+        .applyInArrow(lambda block: _count_block(block, k, min_together), _PAIRS)
+        .groupBy("rarer", "commoner", "both_posts")
+        .agg(F.sum(together).alias("together"))
+        .where(together >= min_together)
+    )
+    both_ways = pairs.select(
+        F.stack(F.lit(2), "rarer", "commoner", "commoner", "rarer").alias("word", "companion"),
+        together,
+        (together / (F.col("both_posts") - together)).alias("jaccard"),
+    )
+    best = top_per_group(both_ways, ["word"], [F.desc("jaccard"), together.desc(), "companion"], k)
+    return best.select("word", "rank", "companion", "together", "jaccard")
+
+
+def _posts_by_block(posts: DataFrame, min_posts: int) -> GroupedData:
+    """Each block's word sets, from its own rarest word in them up to their commonest word."""
     own_words = F.sort_array(F.array_distinct(words("text"))).alias("words")
     word_sets = materialize(
         usable_posts(posts)
@@ -50,72 +71,57 @@ def companion_words(posts: DataFrame, k: int = 5, min_together: int = 3) -> Data
     vocabulary = Lookup(
         uses.groupBy("word")
         .agg(F.sum("copies").alias("posts"), F.sum("length").alias("work"))
-        .where(F.col("posts") >= min_together)
+        .where(F.col("posts") >= min_posts)
     )
-    work = vocabulary.df.agg(F.zeroifnull(F.sum("work"))).first()[0]
     tasks = task_count(posts.sparkSession)
-    blocks = tasks * (work // (tasks * WORK_PER_BLOCK) + 1)
+    blocks = tasks * (grand_total(vocabulary.df, "work") // (tasks * WORK_PER_BLOCK) + 1)
 
     lanes = F.ceil(F.col("work") / WORK_PER_LANE)
     home = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("set_id"), lanes)), F.lit(blocks))
-    routed = (
+    first, length = F.array_position("home", F.col("block")).cast("int"), F.array_size("home")
+    return (
         vocabulary.join(uses.drop("length"), ["word"])
         .withColumns({"split": lanes > 1, "home": home.cast("int")})
         .groupBy("set_id", "copies")
-        .agg(F.collect_list(F.struct(*_FIELDS)).alias("uses"))
-        .where(F.array_size("uses") > 1)
+        .agg(F.sort_array(F.collect_list(F.struct(*_FIELDS))).alias("uses"))
         .select("copies", *(F.col("uses")[field].alias(field) for field in _FIELDS))
         .withColumn("block", F.explode(F.array_distinct("home")))
+        .where(first < length)
+        .select("block", "copies", *(F.slice(f, first, length).alias(f) for f in _FIELDS))
         .withColumn("task", F.col("block") % tasks)
-    )
-
-    def count_block(block: pa.Table) -> pa.Table:
-        return _count_block(block, k, min_together)
-
-    together = F.col("together")
-    pairs = (
-        routed.repartitionById(tasks, "task")
+        .repartitionById(tasks, "task")
         .groupBy("block", "task")
-        .applyInArrow(count_block, _PAIRS)
-        .groupBy("word", "companion", "both_posts")
-        .agg(F.sum(together).alias("together"))
-        .where(together >= min_together)
-        .withColumn("jaccard", together / (F.col("both_posts") - together))
     )
-    best = top_per_group(pairs, ["word"], [F.desc("jaccard"), together.desc(), "companion"], k)
-    return best.select("word", "rank", "companion", "together", "jaccard")
 
 
 def _count_block(block: pa.Table, k: int, min_together: int) -> pa.Table:
-    """The best companions of a block's whole words, and all partial counts of its split ones."""
+    """A block's complete pairs that are among the best of either word, and all its partial ones."""
     use = {field: pc.list_flatten(block[field]) for field in _FIELDS}
     names = pc.unique(use["word"]).sort()
-    ids = pc.index_in(use["word"], names).to_numpy().astype(np.int64)
+    ids = pc.index_in(use["word"], names).to_numpy()
     posts, split = np.zeros(len(names), np.int64), np.zeros(len(names), bool)
     posts[ids], split[ids] = use["posts"].to_numpy(), use["split"].to_numpy()
 
-    own = use["home"].to_numpy() == block["block"][0].as_py()
-    lengths = pc.list_value_length(block["word"]).to_numpy().astype(np.int64)
-    length, end = np.repeat(lengths, lengths)[own], np.repeat(lengths.cumsum(), lengths)[own]
-    same_post = np.repeat(end - length.cumsum(), length) + np.arange(length.sum())
-    codes = np.repeat(ids[own], length) * len(names) + ids[same_post]
-    copies = np.repeat(np.repeat(block["copies"].to_numpy(), lengths)[own], length)
-    summed = pa.table({"code": codes, "n": copies}).group_by("code", use_threads=False)
-    codes, together = (column.to_numpy() for column in summed.aggregate([("n", "sum")]).columns)
-    word, companion = np.divmod(codes, len(names))
-    both_posts = posts[word] + posts[companion]
-
-    partial = np.flatnonzero((word != companion) & split[word])
-    whole = np.flatnonzero((word != companion) & ~split[word] & (together >= min_together))
-    jaccard = together[whole] / (both_posts[whole] - together[whole])
-    whole = whole[np.lexsort((companion[whole], -together[whole], -jaccard, word[whole]))]
-    place = np.arange(len(whole)) - np.searchsorted(word[whole], word[whole])
-    kept = np.concatenate([whole[place < k], partial])
-    return pa.table(
-        {
-            "word": names.take(word[kept]),
-            "companion": names.take(companion[kept]),
-            "together": together[kept],
-            "both_posts": both_posts[kept],
-        }
-    )
+    own = np.flatnonzero(use["home"].to_numpy() == block["block"][0].as_py())
+    ends = pc.list_value_length(block["word"]).to_numpy().cumsum()
+    row = np.searchsorted(ends, own, side="right")
+    later = ends[row] - own - 1
+    met = {
+        "rarer": np.repeat(ids[own], later),
+        "commoner": ids[np.repeat(ends[row] - later.cumsum(), later) + np.arange(later.sum())],
+        "copies": np.repeat(block["copies"].to_numpy()[row], later),
+    }
+    grouped = pa.table(met).group_by(["rarer", "commoner"], use_threads=False)
+    a, b, together = (c.to_numpy() for c in grouped.aggregate([("copies", "sum")]).columns)
+    both_posts = posts[a] + posts[b]
+
+    kept = split[a]
+    complete = np.flatnonzero(~kept & (together >= min_together))
+    pair = np.tile(complete, 2)
+    word, companion = np.append(a[complete], b[complete]), np.append(b[complete], a[complete])
+    jaccard = together[pair] / (both_posts[pair] - together[pair])
+    order = np.lexsort((companion, -together[pair], -jaccard, word))
+    place = np.arange(len(order)) - np.searchsorted(word[order], word[order])
+    kept[pair[order[place < k]]] = True
+    columns = names.take(a[kept]), names.take(b[kept]), together[kept], both_posts[kept]
+    return pa.table(list(columns), names=["rarer", "commoner", "together", "both_posts"])

@@ -53,9 +53,9 @@ def commonest(column: str, count: str = "n") -> Column:
     return F.min(F.struct(-F.col(count), column))[column]
 
 
-def grand_total(counts: DataFrame) -> int:
-    """The sum of ``n`` over a whole table; 0 if it is empty."""
-    return counts.agg(F.zeroifnull(F.sum("n"))).first()[0]
+def grand_total(counts: DataFrame, column: str = "n") -> int:
+    """The sum of a column over a whole table; 0 if it is empty."""
+    return counts.agg(F.zeroifnull(F.sum(column))).first()[0]
 
 
 def with_word_total(counts: DataFrame, at_least: float = FREQUENT_TOKENS) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from wordatlas.functions.clock import HOUR, MINUTE, period_number, period_start, utc_hour_of_day
 from wordatlas.functions.ratios import lift_reaches, smoothed_lift
-from wordatlas.operators.counts import FREQUENT_TOKENS, count_by, sum_by, with_word_total
+from wordatlas.operators.counts import (
+    FREQUENT_TOKENS,
+    count_by,
+    grand_total,
+    sum_by,
+    with_word_total,
+)
 from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.products import dot_products
 from wordatlas.plans.ranking import top_per_group
@@ -120,7 +126,7 @@ def correlated_words(
     """
     hourly = _hourly(tokens)
     traffic = Lookup(sum_by(hourly, "hour", name="traffic"))
-    hours, total = traffic.count, traffic.df.agg(F.zeroifnull(F.sum("traffic"))).first()[0]
+    hours, total = traffic.count, grand_total(traffic.df, "traffic")
     frequent = with_word_total(hourly, max(min_tokens, total / one_in))
     shares = materialize(
         traffic.join(frequent, ["hour"]).select(

@@ -4,13 +4,12 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # These only make jobs faster or tidier. No result depends on them.
 DEFAULT_SETTINGS = {
-    "spark.app.name": "wordatlas",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -26,8 +25,13 @@ _overridden: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults, overridden by ``settings``."""
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with ``settings``, and the library's defaults for what nobody has configured."""
+    settings = dict(settings or {})
+    # What spark-submit and spark-defaults.conf have set can only be seen once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+    configured = SparkConf()
+    defaults = {key: v for key, v in DEFAULT_SETTINGS.items() if not configured.contains(key)}
+    return SparkSession.builder.config(map=defaults | settings).getOrCreate()
 
 
 @contextmanager
