@@ -6,14 +6,17 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import SITE_A, at, make_posts, rows
 from wordatlas.models import forecast, locator, rhythms, sites, topics
 from wordatlas.models.clustering import use_all_centers
 from wordatlas.operators.cells import with_cell_center
+from wordatlas.operators.counts import count_by
 from wordatlas.operators.tokens import post_words
 from wordatlas.queries import models
+from wordatlas.sources.tables import read_table
 
 NOON = "2024-01-01 12:00"
 
@@ -75,6 +78,15 @@ def test_texts_without_evidence_get_the_commonest_area(spark):
     assert [row.predicted_cell for row in predicted] == ["u10", "u10", "u10", "s00"]
 
 
+def test_repeating_every_text_does_not_mislead_the_area_model(spark, tables):
+    posts, statuses = (read_table(spark, tables.folder, name) for name in ("posts", "statuses"))
+    copy = F.explode(F.sequence(F.col("post_id") * 10, F.col("post_id") * 10 + 9))
+    model = locator.train_area_model(posts.withColumn("post_id", copy))
+    known = rows(locator.predict_status_cells(model, statuses).dropna())
+    baseline = Counter(row.true_cell for row in known).most_common(1)[0][1] / len(known)
+    assert np.mean([row.true_cell == row.predicted_cell for row in known]) >= baseline + 0.2
+
+
 def test_the_forecast_beats_each_words_mean(spark, tables):
     hourly = Counter((token.word, token.minute.replace(minute=0)) for token in tables.tokens)
     test_day, first_full_day = at("2024-01-02"), at("2023-12-31")
@@ -90,6 +102,16 @@ def test_the_forecast_beats_each_words_mean(spark, tables):
     assert sum(abs(row.actual - row.predicted) for row in found) < baseline
 
 
+def test_one_extreme_hour_does_not_spoil_the_forecast(spark, tables):
+    posts = read_table(spark, tables.folder, "posts")
+    surge = F.when(F.rand(0) < 1 / 3, F.lit(at("2024-01-01 23:00"))).otherwise(F.col("ts"))
+    tokens = post_words(posts.withColumn("ts", surge))
+    earlier = dict(rows(count_by(tokens.where(F.col("minute") < at("2024-01-02")), "word")))
+    found = rows(forecast.forecast_word_counts(tokens))
+    baseline = sum(abs(row.actual - earlier[row.word] / 48) for row in found)
+    assert sum(abs(row.actual - row.predicted) for row in found) < baseline
+
+
 def test_a_forecast_ignores_its_own_and_later_hours(spark):
     def predictions(*more) -> list[float]:
         hours = [(day, hour) for day in (1, 2, 3) for hour in range(24)]

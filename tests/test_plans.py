@@ -130,6 +130,15 @@ def test_dot_products_over_several_tiles_and_slabs(spark, monkeypatch):
     assert sorted(rows(found)) == expected
 
 
+def test_materialized_rows_outlive_what_executors_hold(spark):
+    rows_once = workspace.materialize(spark.range(100).repartition(3).selectExpr("uuid() AS id"))
+    before = sorted(rows(rows_once))
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(rows(rows_once.select("id"))) == before
+    assert "ReliableCheckpointRDD" in rows_once.rdd.toDebugString().decode()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

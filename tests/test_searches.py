@@ -50,8 +50,8 @@ KNOWN_MAP = [
 def paths(spark, tmp_path_factory) -> dict[str, str]:
     messages = spark.createDataFrame([(value,) for value in MESSAGES], "value string")
     found = {kind: str(tmp_path_factory.mktemp(kind)) for kind in ("exact", "sketch")}
-    index_messages(messages, found["exact"])
-    index_messages(messages, found["sketch"], sketch=SketchSpec())
+    index_messages(messages, found["exact"], "first")
+    index_messages(messages, found["sketch"], "first", sketch=SketchSpec())
     return found
 
 

@@ -93,7 +93,7 @@ def test_a_rebuild_replaces_the_index_and_its_word_rule(spark, tmp_path):
 def test_backfill_survives_interruption_and_repetition(spark, tmp_path, monkeypatch):
     path, archive = str(tmp_path / "index"), str(tmp_path / "archive")
     values = [(plain.message(f"2024-01-0{day} 00:00:00", SITE_A, "rain"),) for day in (1, 2)]
-    index_messages(spark.createDataFrame(values, "value string"), path)
+    index_messages(spark.createDataFrame(values, "value string"), path, "first")
     posts = make_posts(spark, ("2024-01-01", SITE_A, "rain sun"), ("2024-01-01", SITE_B, None))
     posts.write.parquet(archive)
 

@@ -1,7 +1,8 @@
 """Forecasting each frequent word's count one hour ahead.
 
 One linear model serves all words. Its features are simple forecasts in their own right, each from
-earlier hours only, and it learns the blend of them with the least absolute error.
+earlier hours only, and it learns the blend of them with the least absolute error. Surges are
+damped before they enter the features, so that one extreme hour does not echo through the next day.
 """
 
 from itertools import combinations_with_replacement
@@ -18,6 +19,10 @@ from wordatlas.plans.workspace import materialize
 FEATURES = ("usual", "seasonal", "yesterday", "last_hour", "last_hours", "following_traffic")
 TRAINING_DAYS = 28
 
+# How many times its typical level an hour may count for: all traffic, and a single word.
+TRAFFIC_SURGE = 3
+WORD_SURGE = 20
+
 _REWEIGHTINGS = 6
 # Errors below this many tokens weigh alike while reweighting, which keeps the steps stable.
 _SMALL_ERROR = 0.25
@@ -80,18 +85,27 @@ def _with_features(hourly: DataFrame, known: DataFrame, first: int, last: int) -
     by_word = Window.partitionBy("word").orderBy("hour")
     earlier = by_word.rowsBetween(Window.unboundedPreceding, -1)
 
+    def damped(column: str, surge: int) -> Column:
+        typical = F.exp(F.avg(F.when(F.col("traffic") > 0, F.log1p(column))).over(earlier))
+        return F.least(F.col(column), surge * typical)
+
     def mean(column: str, oldest: int, newest: int) -> Column:
         return F.avg(column).over(by_word.rowsBetween(-oldest, -newest))
 
-    usual = F.avg("n").over(earlier)
-    share = F.try_divide(F.sum("n").over(earlier), F.sum("traffic").over(earlier))
+    series = (
+        series.withColumn("all", damped("traffic", TRAFFIC_SURGE))
+        .withColumn("own", F.col("n") * F.col("all") / F.greatest("traffic", F.lit(1)))
+        .withColumn("own", damped("own", WORD_SURGE))
+    )
+    usual = F.avg("own").over(earlier)
+    share = F.try_divide(F.sum("own").over(earlier), F.sum("all").over(earlier))
     features = {
         "usual": usual,
-        "seasonal": share * F.coalesce(mean("traffic", 25, 23), mean("traffic", 1, 1)),
-        "yesterday": mean("n", 25, 23),
-        "last_hour": mean("n", 1, 1),
-        "last_hours": mean("n", 4, 1),
-        "following_traffic": share * mean("traffic", 1, 1),
+        "seasonal": share * F.coalesce(mean("all", 25, 23), mean("all", 1, 1)),
+        "yesterday": mean("own", 25, 23),
+        "last_hour": mean("own", 1, 1),
+        "last_hours": mean("own", 4, 1),
+        "following_traffic": share * mean("all", 1, 1),
     }
     filled = (F.coalesce(features[name], usual, F.lit(0.0)).alias(name) for name in FEATURES)
     return series.select("word", "hour", "n", *filled)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordatlas.functions.text import words
 from wordatlas.operators.cells import from_cell_key, with_geohash, with_point_key
-from wordatlas.operators.counts import commonest, count_by, grand_total, sum_by, with_word_total
+from wordatlas.operators.counts import commonest, grand_total, sum_by, with_word_total
 from wordatlas.operators.statuses import own_position
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup, lookup_join
@@ -22,8 +22,8 @@ from wordatlas.sources.store import Store, Table
 AREA_MODEL = "area model"
 EVIDENCE = Table("evidence", "word string, cell_key bigint, weight bigint, prior bigint")
 
-# A word is evidence for a cell if it is in this many of the cell's posts, and that is this many
-# times, and this many standard deviations, above expectation.
+# A word is evidence for a cell if it is in this many of the cell's posts and this many times above
+# expectation. Unless it occurs nowhere else, that must also be this many standard deviations.
 MIN_POSTS = 2
 MIN_LIFT = 1.5
 MIN_Z = 3.0
@@ -53,19 +53,31 @@ class AreaModel:
 
 
 def train_area_model(posts: DataFrame, precision: int = 3) -> AreaModel:
-    """Learn from all usable posts which words point to which cells."""
-    located = with_point_key(usable_posts(posts), precision)
-    cells = Lookup(located.groupBy("cell_key").agg(F.count("*").alias("posts")))
-    default_key, most_posts = cells.df.orderBy(F.desc("posts"), "cell_key").first() or (None, 1)
-    counts = materialize(count_by(located.select("cell_key", _each_word()), "word", "cell_key"))
+    """Learn from all usable posts which words point to which cells.
+
+    A text that is repeated within a cell is one observation. Otherwise copies and automatic feeds
+    would claim common words for their own cells.
+    """
+    texts = materialize(
+        with_point_key(usable_posts(posts), precision)
+        .groupBy("cell_key", "text")
+        .agg(F.count("*").alias("posts"))
+    )
+    sizes = F.count("*").alias("n"), F.sum("posts").alias("posts")
+    cells = Lookup(texts.groupBy("cell_key").agg(*sizes).toDF("cell_key", "texts", "rows"))
+    fullest = cells.df.orderBy(F.desc("texts"), F.desc("rows"), "cell_key").first()
+    default_key, most_texts, _ = fullest or (None, 1, 1)
+    uses = texts.select("cell_key", "posts", _each_word())
+    counts = materialize(uses.groupBy("word", "cell_key").agg(*sizes))
 
     n, word_n = F.col("n"), F.col("word_n")
     share = F.col("traffic") / grand_total(counts)
     expected = word_n * share
-    candidates = with_word_total(counts, MIN_POSTS).where(n >= MIN_POSTS)
+    stands_out = (n >= MIN_POSTS) & (n - expected >= MIN_Z * F.sqrt(expected * (1 - share)))
+    candidates = with_word_total(counts, 1).where(F.col("posts") >= MIN_POSTS)
     traffic = sum_by(counts, "cell_key", name="traffic")
     telling = lookup_join(candidates, traffic, ["cell_key"]).where(
-        (n >= MIN_LIFT * expected) & (n - expected >= MIN_Z * F.sqrt(expected * (1 - share)))
+        (n >= MIN_LIFT * expected) & (stands_out | (n == word_n))
     )
     # The cells that a word is no evidence for are pooled, and weights are relative to them.
     same_word = Window.partitionBy("word")
@@ -74,7 +86,7 @@ def train_area_model(posts: DataFrame, precision: int = 3) -> AreaModel:
         "word",
         "cell_key",
         _log_score((n / share + SMOOTHING) / (elsewhere + SMOOTHING)).alias("weight"),
-        _log_score(F.col("posts") / most_posts).alias("prior"),
+        _log_score(F.col("texts") / most_texts).alias("prior"),
     )
     return AreaModel(evidence, default_key, precision)
 

@@ -167,8 +167,10 @@ def word_heat_frames(
     Tokens stand at the centres of their finest cells, as they would in a map search.
     """
     centred = with_key_center(with_point_key(usable_posts(posts)), MAX_PRECISION)
-    uses = split_words(with_minute(centred)).where(F.col("word") == term)
-    frames = heat_map(uses.select("minute", "lat", "lon"), view, style, per=["minute"])
+    shown = clip_to_viewport(project_points(centred, view), view, style.reach)
+    uses = split_words(with_minute(shown)).where(F.col("word") == term).select("minute", "x", "y")
+    grids = heat_grid(with_zoom_weight(uses, view.zoom, style), style, per=["minute"])
+    frames = heat_intensity(grids, style)
     by_square = Window.partitionBy("gx", "gy").orderBy(period_number("minute", MINUTE))
     before = F.sum("points").over(by_square.rangeBetween(-1, -1))
     return frames.withColumn("gain", F.col("points") - F.coalesce(before, F.lit(0)))

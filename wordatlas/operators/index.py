@@ -36,7 +36,8 @@ class ExactIndex:
     def hits(self, requests: DataFrame) -> DataFrame:
         """Rows of ``term``, ``geohash``, ``minute`` and ``n`` that cover all that is requested.
 
-        There may be more rows than that, and a key may come in several parts that add up.
+        A key may come in several parts that add up. A single request gets exactly its own rows;
+        several requests may also get rows that lie between theirs.
         """
         return requested_part(self.counts, requests).select("term", "geohash", "minute", "n")
 

@@ -37,7 +37,7 @@ def map_requests(spark: SparkSession, folder: str) -> DataFrame:
 def store_message_index(spark: SparkSession, folder: str, sketch: SketchSpec | None = None) -> str:
     """Store the index of all messages in a new folder, and return its path."""
     path = new_folder(spark, "index")
-    index_messages(messages(spark, folder), path, sketch=sketch)
+    index_messages(messages(spark, folder), path, "wire_messages", sketch=sketch)
     return path
 
 

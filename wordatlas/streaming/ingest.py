@@ -50,10 +50,10 @@ def start_index(
 def index_messages(
     messages: DataFrame,
     path: str,
+    name: str,
     precision: int = MAX_PRECISION,
     profile: str = CLASSIC,
     sketch: SketchSpec | None = None,
-    name: str = "messages",
 ) -> None:
     """Add a table of messages to an index in one batch, unless ``name`` has been added before."""
     store = _open(messages, path, precision, profile, sketch)
