@@ -14,6 +14,7 @@ from wordatlas.operators.sketch import Sketch, estimate_counts
 from wordatlas.operators.tokens import post_tokens, with_count_key
 from wordatlas.plans.joins import fits_broadcast
 
+_LISTED_TERMS = 50
 _TERM_OVERHEAD_BYTES = 24
 
 
@@ -63,25 +64,27 @@ WordIndex = ExactIndex | SketchIndex
 def requested_part(facts: DataFrame, requests: DataFrame) -> DataFrame:
     """Narrow rows with a ``word`` and a ``minute`` to those that could match a request.
 
-    The outer bounds of the requests become plain filters, which skip days, files and row groups
-    of a stored index. If the terms are few enough to broadcast, all other words are dropped too,
-    before any shuffle. ``word`` is renamed to ``term``.
+    The outer bounds of the requests and a handful of terms become plain filters, which skip days,
+    files and row groups of a stored index. More terms, as long as they can be broadcast, still drop
+    all other words before any shuffle. ``word`` is renamed to ``term``.
     """
-    terms = requests.where(F.col("term").isNotNull()).groupBy(F.col("term").alias("word"))
-    terms = terms.agg(F.min("start_minute").alias("start"), F.max("end_minute").alias("end"))
-    start, end, first_word, last_word, size = terms.agg(
+    terms = (
+        requests.dropna(subset="term")
+        .groupBy(F.col("term").alias("word"))
+        .agg(F.min("start_minute").alias("start"), F.max("end_minute").alias("end"))
+    )
+    start, end, count, size = terms.agg(
         F.unix_seconds(F.min("start")),
         F.unix_seconds(F.max("end")),
-        F.min("word"),
-        F.max("word"),
+        F.count("*"),
         F.zeroifnull(F.sum(F.octet_length("word") + _TERM_OVERHEAD_BYTES)),
     ).first()
     start, end = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in (start, end))
     part = facts.where(F.col("minute").between(start, end))
     if "day" in facts.columns:
         part = part.where(F.col("day").between(utc_date(start), utc_date(end)))
-    if first_word == last_word:
-        part = part.where(F.col("word") == first_word)
+    if count <= _LISTED_TERMS:
+        part = part.where(F.col("word").isin([row.word for row in terms.select("word").collect()]))
     elif fits_broadcast(size):
         part = part.join(F.broadcast(terms.select("word")), "word", "left_semi")
     return part.withColumnRenamed("word", "term")
