@@ -1,6 +1,7 @@
 """Streaming jobs, batch by batch, with a restart before each. All messages here are made up."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -186,3 +187,28 @@ def test_a_status_is_passed_on_once(spark, tmp_path):
     job.feed(one, one)
     job.feed(two, one)
     assert sorted(row.status_id for row in spark.read.parquet(job.path).collect()) == [1, 2]
+
+
+def test_an_optional_watermark_drops_what_comes_too_late(spark, tmp_path):
+    job = Job(spark, tmp_path, partial(counts.start_word_counts, watermark="1 hour"))
+    job.feed(post("10:00", "rain"), post("12:00", "sun"))
+    job.feed(post("10:00", "rain"), post("11:30", "fog"))
+    found = counts.read_word_counts(spark, job.path).select("word", "n")
+    assert dict(rows(found)) == {"rain": 1, "sun": 1, "fog": 1}
+
+
+@pytest.mark.parametrize(
+    "start, read",
+    [
+        (counts.start_top_words, counts.read_top_words),
+        (places.start_heat_grid, places.read_heat_grid),
+        (episodes.start_episodes, episodes.read_episodes),
+    ],
+)
+def test_a_batch_without_a_usable_post_changes_nothing(spark, tmp_path, start, read):
+    job = Job(spark, tmp_path, start)
+    job.feed(post("10:00", "rain rain rain"))
+    before = sorted(rows(read(spark, job.path)))
+    job.feed("not JSON")
+    compact_store(spark, job.path)
+    assert before and sorted(rows(read(spark, job.path))) == before
