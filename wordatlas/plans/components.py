@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while count := edges.count():
         busy = min(task_slots(edges.sparkSession), math.ceil(count / MIN_EDGES_PER_TASK))
         tasks = max(busy, math.ceil(count / MAX_EDGES_PER_TASK))
-        pieces = edges.repartitionByRange(tasks, "a", "b")
+        pieces = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
         roots = pieces.mapInArrow(_contract, "node bigint, component bigint")
         if tasks == 1:
             merges.append(roots)
@@ -55,17 +55,23 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the components of one range of edges, by hooking roots and shortening paths."""
+    """Find the components of one range of edges."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, numbered = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-    a, b = numbered.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while len(a):
+    root = merge_roots(np.arange(len(nodes)), *numbered.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges ``a``, ``b`` to a forest in which ``root`` is each node's smallest relative.
+
+    Works inside one task, by hooking roots onto smaller ones and shortening the paths.
+    """
+    while (apart := root[a] != root[b]).any():
+        a, b, root = root[a[apart]], root[b[apart]], root.copy()
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(shorter := root[root], root):
             root = shorter
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
