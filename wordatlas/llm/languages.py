@@ -17,14 +17,14 @@ from wordatlas.plans.workspace import materialize
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-# The model has half a megabyte per language, however much text it was learned from.
+# The model has under a megabyte per language, however much text it was learned from.
 MAX_LANGUAGES = 256
-_BIN_BITS = 17
-_BINS = 2**_BIN_BITS
+# Each n-gram of two bytes has a bin of its own. Those of four bytes are hashed into further bins.
+_PAIR_BINS, _HASH_BITS, _HASH_MULTIPLIER = 2**16, 17, 0x9E3779B1
+_BINS = _PAIR_BINS + 2**_HASH_BITS
+_BLANK_BINS = [0, _PAIR_BINS]
 _SEGMENT_BYTES = 32
 _SEGMENTS_PER_STEP = 4096
-# For the n-grams of two and of four bytes: the mask that selects them, and their hash multiplier.
-_NGRAMS = ((0x0000FFFF, 0x85EBCA6B), (0xFFFFFFFF, 0x9E3779B1))
 # The n-grams overlap, so their summed log-likelihoods count each piece of evidence several times.
 _OVERLAP = 3.0
 _SMOOTHING = 0.05
@@ -82,6 +82,7 @@ def identify_languages(
     A text is read as segments of 32 bytes, each written in one language. Expectation-maximisation
     estimates the languages' shares, and the set with the best penalised likelihood is chosen.
     ``score`` is the largest share of a mixed text, and otherwise the probability of its one language.
+    It never exceeds the share of letter pairs seen in training, so an unknown script scores low.
 
     Only the text decides, so repeated rows agree; it is read whole, however long. Ties go to the
     first language in alphabetical order. A text that is null or has no letter gets ``und``, score 0
@@ -113,7 +114,9 @@ def _identified(spark: SparkSession, text: Column, model: LanguageModel, spec: M
 
     @F.arrow_udf(_RESULT)
     def identify(texts: pa.Array) -> pa.Array:
-        found = [_infer(*_segments(chunk, weights.value), spec) for chunk in text_chunks(texts)]
+        pairs = weights.value[:, :_PAIR_BINS].max(axis=0)
+        seen = pairs > pairs[0]
+        found = [_identify(chunk, weights.value, seen, spec) for chunk in text_chunks(texts)]
         ranked, shares, scores = (np.concatenate(part) for part in zip(*found))
         known = texts.is_valid().to_numpy(zero_copy_only=False)
         listed = (shares > 0) & known[:, None]
@@ -146,14 +149,13 @@ def _lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.array([len(text) // _SEGMENT_BYTES for text in padded])
 
 
-def _bins(codes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The hashed n-grams of a few segments at a time. Those without a letter fall into bin 0."""
+def _bins(codes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The bins of the short and the long n-grams, a few segments at a time."""
     for first in range(0, len(codes), _SEGMENTS_PER_STEP):
         rows = slice(first, first + _SEGMENTS_PER_STEP)
         step = np.ascontiguousarray(codes[rows])
-        for mask, multiplier in _NGRAMS:
-            hashed = (step & np.uint32(mask)) * np.uint32(multiplier) >> np.uint32(32 - _BIN_BITS)
-            yield rows, hashed.astype(np.intp)
+        hashed = step * np.uint32(_HASH_MULTIPLIER) >> np.uint32(32 - _HASH_BITS)
+        yield rows, (step & (_PAIR_BINS - 1)).astype(np.intp), (hashed + _PAIR_BINS).astype(np.intp)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,22 +163,36 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
             counts = np.zeros(_BINS, np.int64)
             for chunk in text_chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                for _, bins in _bins(_lay_out(chunk)[0]):
-                    counts += np.bincount(bins.ravel(), minlength=_BINS)
-            used = np.flatnonzero(counts[1:]).astype(np.int32) + 1
-            yield pa.record_batch({"lang": pa.repeat(lang, len(used)), "bin": used, "n": counts[used]})
+                for _, short, long in _bins(_lay_out(chunk)[0]):
+                    counts[:_PAIR_BINS] += np.bincount(short.ravel(), minlength=_PAIR_BINS)
+                    counts += np.bincount(long.ravel(), minlength=_BINS)
+            counts[_BLANK_BINS] = 0
+            used = np.flatnonzero(counts).astype(np.int32)
+            columns = {"lang": pa.repeat(lang, len(used)), "bin": used, "n": counts[used]}
+            yield pa.record_batch(columns)
 
 
-def _segments(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _identify(
+    texts: list[bytes], weights: np.ndarray, seen_pairs: np.ndarray, spec: MixtureSpec
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: its languages by falling share, those shares, and its score."""
+    codes, counts = _lay_out(texts)
+    logs, pairs = np.zeros((len(weights), len(codes))), np.zeros((2, len(codes)))
+    for rows, short, long in _bins(codes):
+        for own, table in zip(logs, weights):
+            own[rows] = np.einsum("ij->i", table.take(short) + table.take(long))
+        for own, marks in zip(pairs, (seen_pairs.take(short), short > 0)):
+            own[rows] = np.einsum("ij->i", marks.view(np.uint8))
+    ranked, shares, scores = _infer(*_telling_segments(logs, counts), spec)
+    seen, written = np.add.reduceat(pairs, np.cumsum(counts) - counts, axis=1)
+    return ranked, shares, np.minimum(scores, seen / np.maximum(written, 1))
+
+
+def _telling_segments(logs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-likelihoods by language and segment, relative to each segment's best; segments per text.
 
     Segments that favour no language are left out, but every text keeps at least one.
     """
-    codes, counts = _lay_out(texts)
-    logs = np.zeros((len(weights), len(codes)))
-    for rows, bins in _bins(codes):
-        for own, table in zip(logs, weights):
-            own[rows] += np.einsum("ij->i", table.take(bins))
     logs = np.maximum(logs - logs.max(axis=0), _LEAST_LOG_RATIO)
     firsts = np.cumsum(counts) - counts
     telling = logs.any(axis=0)
@@ -187,7 +203,7 @@ def _segments(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.n
 def _infer(
     logs: np.ndarray, counts: np.ndarray, spec: MixtureSpec
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text: its languages by falling share, those shares, and its score."""
+    """Fit mixtures of each text's one, two, ... likeliest languages, and keep the best."""
     firsts, most = np.cumsum(counts) - counts, min(spec.max_languages, len(logs))
     alone = np.add.reduceat(logs, firsts, axis=1)
     best = alone.max(axis=0)
@@ -204,7 +220,7 @@ def _infer(
         best, chosen = np.maximum(fit, best), np.where(better, shares, chosen)
         scores = np.where(better, shares.max(axis=0), scores)
     ranked = np.argsort(-chosen, axis=0, kind="stable")[:most]
-    return ranked.T, np.take_along_axis(chosen, ranked, axis=0).T, np.minimum(scores, 1.0)
+    return ranked.T, np.take_along_axis(chosen, ranked, axis=0).T, scores
 
 
 def _fit_shares(
