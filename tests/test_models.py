@@ -123,6 +123,16 @@ def test_a_forecast_ignores_its_own_and_later_hours(spark):
     assert calm[:13] == stormy[:13] and calm[13:] != stormy[13:]
 
 
+@pytest.mark.parametrize("days", [range(61), [*range(10), 39], [-19_000, *range(10)]])
+def test_the_forecast_learns_from_long_paused_and_stray_histories(spark, days):
+    times = [f"{at('2024-01-01') + timedelta(day):%F}" for day in days]
+    posts = make_posts(spark, *((time, SITE_A, "rain " * 100) for time in times))
+    found = rows(forecast.forecast_word_counts(post_words(posts)))
+    mean = 100 * (len(days) - 1) / (24 * (days[-1] - days[0]))
+    baseline = sum(abs(row.actual - mean) for row in found)
+    assert len(found) == 24 and sum(abs(row.actual - row.predicted) for row in found) < baseline
+
+
 def test_rhythm_clusters_are_tighter_than_one_cluster(spark, tables):
     counts = defaultdict(lambda: np.zeros(24))
     for token in tables.tokens:
@@ -161,3 +171,15 @@ def test_topics_recover_planted_vocabularies(spark):
     for row in found:
         assert row.strongest == (sorted(row.topic_words.split()) == expected[row.geohash])
         assert row.strongest == (row.share > 0.9)
+
+
+def test_topics_cover_every_token_of_every_area_and_hour(spark, tables):
+    sizes = Counter((t.geohash[:4], t.minute.replace(minute=0)) for t in tables.tokens)
+    found = rows(models.place_time_topics(spark, tables.folder))
+    assert sorted((*r[:2], r.tokens) for r in found if r.strongest) == sorted(
+        (*document, n) for document, n in sizes.items()
+    )
+    assert len(found) == 8 * len(sizes)
+    assert sum(row.share for row in found) == pytest.approx(len(sizes))
+    labels = {word for row in found for word in row.topic_words.split(" ")}
+    assert len(labels) > 24 and labels <= {token.word for token in tables.tokens}

@@ -11,13 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordatlas.functions.arrays import long_array
 from wordatlas.functions.clock import HOUR, period_number, period_start
 from wordatlas.operators.counts import FREQUENT_TOKENS, count_by, sum_by
 from wordatlas.plans.joins import lookup_join
 from wordatlas.plans.workspace import materialize
 
 FEATURES = ("usual", "seasonal", "yesterday", "last_hour", "last_hours", "following_traffic")
-TRAINING_DAYS = 28
 
 # How many times its typical level an hour may count for: all traffic, and a single word.
 TRAFFIC_SURGE = 3
@@ -31,16 +31,16 @@ _SMALL_ERROR = 0.25
 def forecast_word_counts(tokens: DataFrame, min_tokens: int = FREQUENT_TOKENS) -> DataFrame:
     """The ``actual`` and ``predicted`` count for every hour of the last day that has tokens.
 
-    The model is trained on the ``TRAINING_DAYS`` before that day, and never sees the day itself.
+    The model is trained on all earlier days, and never sees the day itself. Days without any token
+    are pauses of the source and are skipped, so a stray old timestamp adds only its own day.
     """
     hour = F.col("hour")
     hourly = materialize(count_by(tokens, "word", period_number("minute", HOUR).alias("hour")))
     days = sorted(hourly.agg(F.collect_set(F.floor(hour / 24))).first()[0]) or [0]
-    test_start = days[-1] * 24
-    start = next(day for day in days if day >= days[-1] - TRAINING_DAYS) * 24
+    start, test_start = days[0] * 24, days[-1] * 24
 
     known = sum_by(hourly.where(hour < test_start), "word").where(F.col("n") >= min_tokens)
-    examples = materialize(_with_features(hourly, known.select("word"), start, test_start + 23))
+    examples = materialize(_with_features(hourly, known.select("word"), days))
     coefficients = fit_blend(examples.where((hour > start) & (hour < test_start)))
     return examples.where(hour >= test_start).select(
         "word",
@@ -76,10 +76,11 @@ def _blend(coefficients: np.ndarray) -> Column:
     return sum(F.col(name) * float(value) for name, value in zip(FEATURES, coefficients))
 
 
-def _with_features(hourly: DataFrame, known: DataFrame, first: int, last: int) -> DataFrame:
-    """One row per known word and hour, with its count ``n`` and the ``FEATURES``."""
-    hours = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last)))
-    series = known.withColumn("hour", hours).join(hourly, ["word", "hour"], "left")
+def _with_features(hourly: DataFrame, known: DataFrame, days: list[int]) -> DataFrame:
+    """One row per known word and hour of the ``days``, with its count ``n`` and the ``FEATURES``."""
+    hours = F.transform(long_array(days), lambda day: F.sequence(24 * day, 24 * day + 23))
+    series = known.withColumn("hour", F.explode(F.flatten(hours)))
+    series = series.join(hourly, ["word", "hour"], "left")
     series = lookup_join(series, sum_by(hourly, "hour", name="traffic"), ["hour"], "left").fillna(0)
 
     by_word = Window.partitionBy("word").orderBy("hour")

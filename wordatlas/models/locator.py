@@ -60,14 +60,15 @@ def train_area_model(posts: DataFrame, precision: int = 3) -> AreaModel:
     """
     texts = materialize(
         with_point_key(usable_posts(posts), precision)
-        .groupBy("cell_key", "text")
+        .groupBy("cell_key", F.xxhash64("text"), _distinct_words().alias("words"))
         .agg(F.count("*").alias("posts"))
+        .select("cell_key", "words", "posts")
     )
     sizes = F.count("*").alias("n"), F.sum("posts").alias("posts")
     cells = Lookup(texts.groupBy("cell_key").agg(*sizes).toDF("cell_key", "texts", "rows"))
     fullest = cells.df.orderBy(F.desc("texts"), F.desc("rows"), "cell_key").first()
     default_key, most_texts, _ = fullest or (None, 1, 1)
-    uses = texts.select("cell_key", "posts", _each_word())
+    uses = texts.select("cell_key", "posts", F.explode("words").alias("word"))
     counts = materialize(uses.groupBy("word", "cell_key").agg(*sizes))
 
     n, word_n = F.col("n"), F.col("word_n")
@@ -95,7 +96,8 @@ def predict_cells(model: AreaModel, texts: DataFrame, key: str) -> DataFrame:
     """Add the ``predicted_cell`` of each row's ``text``. ``key`` must identify the rows."""
     if model.default_key is None and not texts.isEmpty():
         raise ValueError("the model knows no area, since it was trained without a usable post")
-    clues = lookup_join(texts.select(key, _each_word()), model.evidence, ["word"])
+    uses = texts.select(key, F.explode(_distinct_words()).alias("word"))
+    clues = lookup_join(uses, model.evidence, ["word"])
     scores = clues.groupBy(key, "cell_key").agg((F.sum("weight") + F.max("prior")).alias("score"))
     # Without evidence the commonest cell scores 0, and no other cell scores more.
     winner = commonest("cell_key", "score").alias("cell_key")
@@ -113,8 +115,8 @@ def predict_status_cells(model: AreaModel, statuses: DataFrame) -> DataFrame:
     return predicted.select("status_id", "predicted_cell", "true_cell")
 
 
-def _each_word() -> Column:
-    return F.explode(F.array_distinct(words("text"))).alias("word")
+def _distinct_words() -> Column:
+    return F.array_distinct(words("text"))
 
 
 def _log_score(ratio: Column) -> Column:

@@ -1,17 +1,19 @@
 """Topics of places and hours, by latent Dirichlet allocation."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordatlas.functions.clock import utc_hour
 from wordatlas.operators.cells import from_cell_key
-from wordatlas.operators.counts import count_by, grand_total, sum_by
+from wordatlas.operators.counts import count_by, sum_by
 from wordatlas.operators.tokens import post_tokens
-from wordatlas.plans.joins import Lookup
+from wordatlas.plans.joins import lookup_join
 from wordatlas.plans.layout import spread
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.plans.workspace import materialize
@@ -22,63 +24,74 @@ TOPIC_SCHEMA = (
 )
 
 _DOCUMENT = ("cell_key", "hour")
-_LABEL_CANDIDATES = 200
 
 
 def place_time_topics(
     posts: DataFrame,
     topics: int = 8,
     precision: int = 4,
-    min_tokens: int = 5,
-    one_in: int = 50_000,
+    features: int = 2**15,
     label_words: int = 8,
     iterations: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """The ``share`` of every topic in every cell and hour, with the words that name the topic.
 
-    A document is the word counts of one cell and hour. Its vocabulary is the words that are at
-    least one token in ``one_in``, which bounds both a document and the model whatever the data.
+    A document is all the tokens of one cell and hour. Words are hashed into a fixed number of
+    ``features``, which bounds both a document and the model without leaving any word out.
     """
     tokens = post_tokens(posts, precision)
     counts = materialize(count_by(tokens, "cell_key", utc_hour("minute").alias("hour"), "word"))
-    total = grand_total(counts)
-    vocabulary = Lookup(
-        sum_by(counts, "word", name="word_n")
-        .where(F.col("word_n") >= max(min_tokens, total / one_in))
-        .withColumn("term", F.row_number().over(Window.orderBy("word")) - 1)
-    )
-    if not vocabulary.count:
+    if counts.isEmpty():
         return posts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
+    counts = counts.withColumn("term", F.pmod(F.hash("word"), F.lit(features)))
     bag = F.sort_array(F.collect_list(F.struct("term", "n")))
     documents = materialize(
-        spread(vocabulary.join(counts, ["word"]), *_DOCUMENT)
+        spread(sum_by(counts, *_DOCUMENT, "term"), *_DOCUMENT)
         .groupBy(*_DOCUMENT)
-        .agg(F.sum("n").alias("tokens"), _sparse_vector(bag, vocabulary.count).alias("features"))
+        .agg(F.sum("n").alias("tokens"), _sparse_vector(bag, features).alias("features"))
         .sortWithinPartitions(*_DOCUMENT)
     )
     model = LDA(
         k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0
     ).fit(documents)
 
-    labels = _labels(model.describeTopics(_LABEL_CANDIDATES), vocabulary, total, label_words)
+    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = materialize(model.transform(documents).select(*_DOCUMENT, "tokens", mix))
+    labels = _labels(_word_masses(counts, mixes, model.topicsMatrix().toArray()), label_words)
     shares = (
-        model.transform(documents)
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .select(*_DOCUMENT, "tokens", "mix", F.posexplode_outer("mix").alias("topic", "share"))
+        mixes.select("*", F.posexplode("mix").alias("topic", "share"))
         .withColumn("strongest", F.array_position("mix", F.array_max("mix")) == F.col("topic") + 1)
         .join(F.broadcast(labels), "topic")
     )
     return from_cell_key(shares, precision).select(StructType.fromDDL(TOPIC_SCHEMA).names)
 
 
-def _labels(described: DataFrame, vocabulary: Lookup, total: int, size: int) -> DataFrame:
+def _word_masses(counts: DataFrame, mixes: DataFrame, term_weights: np.ndarray) -> DataFrame:
+    """How many of each real word's ``word_n`` tokens a ``topic`` explains, as its ``mass``."""
+    likelihoods = term_weights / term_weights.sum(axis=0)
+    terms = pa.table({"term": np.arange(len(likelihoods)), "likelihood": list(likelihoods)})
+    joint = F.zip_with("mix", "likelihood", lambda share, likelihood: share * likelihood)
+    scale = F.col("n") / F.aggregate("joint", F.lit(0.0), lambda total, part: total + part)
+    masses = (F.sum(F.col("joint")[topic] * F.col("scale")) for topic in range(likelihoods.shape[1]))
+    words = (
+        lookup_join(counts, mixes.drop("tokens"), _DOCUMENT)
+        .join(F.broadcast(counts.sparkSession.createDataFrame(terms)), "term")
+        .withColumn("joint", joint)
+        .withColumn("scale", scale)
+        .groupBy("word")
+        .agg(F.sum("n").alias("word_n"), F.array(*masses).alias("masses"))
+    )
+    return materialize(words).select("word", "word_n", F.posexplode("masses").alias("topic", "mass"))
+
+
+def _labels(masses: DataFrame, size: int) -> DataFrame:
     """Name each topic by the words that are both likely in it and likelier than elsewhere."""
-    terms = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("term", "p")
-    relevance = F.col("p") * F.log(F.col("p") * total / F.col("word_n"))
-    words = vocabulary.join(described.select("topic", terms), ["term"])
+    shares = masses.groupBy("topic").agg((F.sum("mass") / F.sum("word_n")).alias("share"))
+    relevance = F.col("mass") * F.log(F.col("mass") / F.col("word_n") / F.col("share"))
+    words = masses.join(F.broadcast(shares), "topic")
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return (
+    return materialize(
         top_per_group(words, ["topic"], [relevance.desc(), "word"], size)
         .groupBy("topic")
         .agg(F.array_join(ranked, " ").alias("topic_words"))

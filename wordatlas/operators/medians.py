@@ -4,8 +4,7 @@ Each pass sums a word's tokens into cubes that are small near the guesses so far
 them, which gives a summary of bounded size however common the word is. Moving tokens to their
 cube's centroid never lengthens the mean distance to any point, so the summary's optimum is both the
 next guess and a lower bound. A word is done once the exact mean distance from its guess is within
-the tolerance of that bound. Words with few positions need no summary and one pass; two or three
-passes settle almost all others.
+the tolerance of that bound. Two or three passes settle almost every word.
 """
 
 from functools import reduce
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.functions.sphere import AXES, EARTH_RADIUS_KM, cartesian, geographic
-from wordatlas.operators.counts import FREQUENT_TOKENS, count_by
+from wordatlas.operators.counts import FREQUENT_TOKENS, count_by, sum_by
 from wordatlas.operators.tokens import split_words
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup
@@ -27,7 +26,6 @@ ship_with_tasks(__name__)
 
 RELATIVE_TOLERANCE = 0.001
 ABSOLUTE_TOLERANCE_KM = 0.01
-FEW_POSITIONS = 50_000
 
 # A cube is at most 2^-5 of its distance wide, which keeps a summary's error at its own guess below
 # 0.04%, and never narrower than a metre.
@@ -43,11 +41,7 @@ def word_median_centers(posts: DataFrame, min_tokens: int = FREQUENT_TOKENS) ->
     """For each frequent word, the point in space with the least mean distance to its tokens."""
     located = usable_posts(posts).withColumns(cartesian("lat", "lon", EARTH_RADIUS_KM))
     points = materialize(count_by(split_words(located), "word", *AXES))
-    frequent = (
-        points.groupBy("word")
-        .agg(F.sum("n").alias("word_n"), (F.count("*") <= FEW_POSITIONS).alias("few"))
-        .where(F.col("word_n") >= min_tokens)
-    )
+    frequent = sum_by(points, "word", name="word_n").where(F.col("word_n") >= min_tokens)
     pending = Lookup(frequent.withColumn("guesses", F.lit([[0.0, 0.0, 0.0]])))
     settled = []
     for guessed in range(1, _MAX_PASSES + 1):
@@ -57,7 +51,7 @@ def word_median_centers(posts: DataFrame, min_tokens: int = FREQUENT_TOKENS) ->
         settled.append(outcome.dropna(subset="mean_km"))
         unsettled = outcome.where(F.isnull("mean_km"))
         guesses = F.array_append("guesses", F.col("guess")).alias("guesses")
-        pending = Lookup(unsettled.select("word", "word_n", "few", guesses))
+        pending = Lookup(unsettled.select("word", "word_n", guesses))
         if not pending.count:
             break
     else:
@@ -83,10 +77,10 @@ def _summarize(points: DataFrame, guessed: int) -> DataFrame:
 
     nearest = reduce(F.least, map(distance, range(guessed)))
     level = F.greatest(F.floor(F.log2(nearest)) - _CUBE_SHIFT, F.lit(_SMALLEST_CUBE_LEVEL))
-    cube = (F.coalesce(F.floor(F.col(axis) / F.col("side")), axis) for axis in AXES)
+    cube = (F.floor(F.col(axis) / F.col("side")) for axis in AXES)
     n = F.col("n")
     return (
-        points.withColumn("side", F.when(~F.col("few"), F.pow(F.lit(2.0), level)))
+        points.withColumn("side", F.pow(F.lit(2.0), level))
         .groupBy("word", "side", *cube)
         .agg(
             F.sum(n).alias("n"),
