@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -49,14 +49,11 @@ def assert_medians(found: list, tokens: list) -> None:
         assert row.mean_km - least <= max(0.001 * least, 0.01)
 
 
-def test_medians_of_the_archive(spark, tables, monkeypatch):
-    monkeypatch.setattr(medians, "FEW_POSITIONS", 30)
+def test_medians_of_the_archive(spark, tables):
     assert_medians(rows(place_queries.word_median_centers(spark, tables.folder)), tables.tokens)
 
 
-@pytest.mark.parametrize("few_positions", [0, 1000])
-def test_medians_of_awkward_shapes(spark, monkeypatch, few_positions):
-    monkeypatch.setattr(medians, "FEW_POSITIONS", few_positions)
+def test_medians_of_awkward_shapes(spark):
     draw = random.Random(0)
 
     def cloud(lat: float, lon: float, size: int, degrees: float) -> list:
@@ -74,9 +71,8 @@ def test_medians_of_awkward_shapes(spark, monkeypatch, few_positions):
     assert_medians(rows(medians.word_median_centers(posts)), plain.tokens(rows(posts)))
 
 
-def test_companions_are_exact_when_words_are_split_over_blocks(spark, monkeypatch):
-    monkeypatch.setattr(companions, "WORK_PER_LANE", 300)
-    monkeypatch.setattr(companions, "WORK_PER_BLOCK", 1000)
+def test_companions_are_exact_when_posts_are_cut_into_strips(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(companions, "PAIRS_PER_STRIP", 20)
     draw = random.Random(0)
     names = [f"w{a}{b}" for a in "abcfhk" for b in "abcfhkmopq"]
     weights = [1 / (place + 1) for place in range(len(names))]
@@ -97,6 +93,15 @@ def test_companions_are_exact_when_words_are_split_over_blocks(spark, monkeypatc
     assert sorted(rows(companions.companion_words(posts.union(posts)))) == sorted(expected)
 
 
+def test_companions_of_posts_with_thousands_of_distinct_words(spark):
+    names = ["".join(letters) for letters in product("abcfhkmopqrsuvw", repeat=3)]
+    texts = [" ".join(names)] * 3 + [f"{names[0]} {names[-1]}"]
+    found = companions.companion_words(make_posts(spark, *((NOON, SITE_A, t) for t in texts)), k=1)
+    expected = [(word, 1, names[2 if word == names[1] else 1], 3, 1.0) for word in names[1:-1]]
+    ends = [(names[0], 1, names[-1], 4, 1.0), (names[-1], 1, names[0], 4, 1.0)]
+    assert sorted(rows(found)) == sorted(expected + ends)
+
+
 def test_regions_cross_the_date_line_but_not_a_pole(spark):
     points = [(0.001, 179.999), (-0.001, -179.999), (90, 10), (90, -170), (-90, 10)]
     found = regions.busy_regions(make_posts(spark, *((NOON, at, None) for at in points * 3)))

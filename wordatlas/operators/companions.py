@@ -1,62 +1,29 @@
 """Related words: those that most often share a post, relative to their use.
 
-This is the product of the sparse post-by-word matrix with itself, computed row by row. Each pair
-belongs to its rarer word, which leaves the commonest words with little to do. Words are hashed into
-blocks, and a post is sent as one array to each block that it has a word of. A block counts the
-pairs of its own words in memory and lets out only the best. So the pairs within a post are never
-rows of a shuffle, and a very long post is shared among many tasks.
+Words are replaced by numbers, and each task lists and sums the pairs of its own posts, so what is
+shuffled is one row of three integers per task and distinct pair. The work is still the sum of the
+squared post lengths, but a long post is cut into strips that go to different tasks.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.functions.text import words
-from wordatlas.operators.counts import grand_total
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup
-from wordatlas.plans.layout import ship_with_tasks, task_count
+from wordatlas.plans.layout import spread
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.plans.workspace import materialize
 
-ship_with_tasks(__name__)
-
-# A word's work is the summed length of the word sets that it is in.
-WORK_PER_BLOCK = 4_000_000
-WORK_PER_LANE = 500_000
-
-_FIELDS = ("posts", "word", "split", "home")
-_PAIRS = "rarer string, commoner string, together bigint, both_posts bigint"
+PAIRS_PER_STRIP = 20_000
 
 
 def companion_words(posts: DataFrame, k: int = 5, min_together: int = 3) -> DataFrame:
     """For each word, the exact ``k`` companions with the highest Jaccard similarity.
 
     Each distinct post counts once, and a word once per post. Posts with the same words travel as
-    one, and words in fewer than ``min_together`` posts cannot qualify and are dropped first. A word
-    with too much work for one block is split into lanes, whose partial counts are added afterwards.
+    one, and words in fewer than ``min_together`` posts cannot qualify and are dropped first.
     """
-    together = F.col("together")
-    pairs = (
-        _posts_by_block(posts, min_together)
-        .applyInArrow(lambda block: _count_block(block, k, min_together), _PAIRS)
-        .groupBy("rarer", "commoner", "both_posts")
-        .agg(F.sum(together).alias("together"))
-        .where(together >= min_together)
-    )
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "rarer", "commoner", "commoner", "rarer").alias("word", "companion"),
-        together,
-        (together / (F.col("both_posts") - together)).alias("jaccard"),
-    )
-    best = top_per_group(both_ways, ["word"], [F.desc("jaccard"), together.desc(), "companion"], k)
-    return best.select("word", "rank", "companion", "together", "jaccard")
-
-
-def _posts_by_block(posts: DataFrame, min_posts: int) -> GroupedData:
-    """Each block's word sets, from its own rarest word in them up to their commonest word."""
     own_words = F.sort_array(F.array_distinct(words("text"))).alias("words")
     word_sets = materialize(
         usable_posts(posts)
@@ -65,63 +32,48 @@ def _posts_by_block(posts: DataFrame, min_posts: int) -> GroupedData:
         .groupBy("words")
         .agg(F.min("post_id").alias("set_id"), F.count("*").alias("copies"))
     )
-    uses = word_sets.withColumn("length", F.array_size("words")).select(
-        "set_id", "copies", "length", F.explode("words").alias("word")
-    )
+    uses = word_sets.select("set_id", "copies", F.explode("words").alias("word"))
     vocabulary = Lookup(
         uses.groupBy("word")
-        .agg(F.sum("copies").alias("posts"), F.sum("length").alias("work"))
-        .where(F.col("posts") >= min_posts)
+        .agg(F.sum("copies").alias("posts"))
+        .where(F.col("posts") >= min_together)
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    tasks = task_count(posts.sparkSession)
-    blocks = tasks * (grand_total(vocabulary.df, "work") // (tasks * WORK_PER_BLOCK) + 1)
+    together = F.col("together")
+    pairs = _count_pairs(vocabulary.join(uses, ["word"])).where(together >= min_together)
+    pairs = materialize(pairs)
+    for end in ("a", "b"):
+        named = vocabulary.join(pairs.withColumnRenamed(end, "number"), ["number"])
+        pairs = named.drop("number").withColumnsRenamed({"word": end, "posts": f"{end}_posts"})
 
-    lanes = F.ceil(F.col("work") / WORK_PER_LANE)
-    home = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("set_id"), lanes)), F.lit(blocks))
-    first, length = F.array_position("home", F.col("block")).cast("int"), F.array_size("home")
-    return (
-        vocabulary.join(uses.drop("length"), ["word"])
-        .withColumns({"split": lanes > 1, "home": home.cast("int")})
-        .groupBy("set_id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct(*_FIELDS))).alias("uses"))
-        .select("copies", *(F.col("uses")[field].alias(field) for field in _FIELDS))
-        .withColumn("block", F.explode(F.array_distinct("home")))
-        .where(first < length)
-        .select("block", "copies", *(F.slice(f, first, length).alias(f) for f in _FIELDS))
-        .withColumn("task", F.col("block") % tasks)
-        .repartitionById(tasks, "task")
-        .groupBy("block", "task")
+    both_ways = pairs.select(
+        F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "companion"),
+        together,
+        (together / (F.col("a_posts") + F.col("b_posts") - together)).alias("jaccard"),
     )
+    best = top_per_group(both_ways, ["word"], [F.desc("jaccard"), together.desc(), "companion"], k)
+    return best.select("word", "rank", "companion", "together", "jaccard")
 
 
-def _count_block(block: pa.Table, k: int, min_together: int) -> pa.Table:
-    """A block's complete pairs that are among the best of either word, and all its partial ones."""
-    use = {field: pc.list_flatten(block[field]) for field in _FIELDS}
-    names = pc.unique(use["word"]).sort()
-    ids = pc.index_in(use["word"], names).to_numpy()
-    posts, split = np.zeros(len(names), np.int64), np.zeros(len(names), bool)
-    posts[ids], split[ids] = use["posts"].to_numpy(), use["split"].to_numpy()
-
-    own = np.flatnonzero(use["home"].to_numpy() == block["block"][0].as_py())
-    ends = pc.list_value_length(block["word"]).to_numpy().cumsum()
-    row = np.searchsorted(ends, own, side="right")
-    later = ends[row] - own - 1
-    met = {
-        "rarer": np.repeat(ids[own], later),
-        "commoner": ids[np.repeat(ends[row] - later.cumsum(), later) + np.arange(later.sum())],
-        "copies": np.repeat(block["copies"].to_numpy()[row], later),
-    }
-    grouped = pa.table(met).group_by(["rarer", "commoner"], use_threads=False)
-    a, b, together = (c.to_numpy() for c in grouped.aggregate([("copies", "sum")]).columns)
-    both_posts = posts[a] + posts[b]
+def _count_pairs(uses: DataFrame) -> DataFrame:
+    """In how many posts the word numbers ``a`` < ``b`` stand ``together``.
 
-    kept = split[a]
-    complete = np.flatnonzero(~kept & (together >= min_together))
-    pair = np.tile(complete, 2)
-    word, companion = np.append(a[complete], b[complete]), np.append(b[complete], a[complete])
-    jaccard = together[pair] / (both_posts[pair] - together[pair])
-    order = np.lexsort((companion, -together[pair], -jaccard, word))
-    place = np.arange(len(order)) - np.searchsorted(word[order], word[order])
-    kept[pair[order[place < k]]] = True
-    columns = names.take(a[kept]), names.take(b[kept]), together[kept], both_posts[kept]
-    return pa.table(list(columns), names=["rarer", "commoner", "together", "both_posts"])
+    A strip pairs some consecutive words of a sorted set with all the words after each of them.
+    """
+    numbers = F.sort_array(F.collect_list("number")).alias("numbers")
+    length = F.array_size("numbers")
+    width = F.ceil(PAIRS_PER_STRIP / length).cast("int")
+    strips = (
+        uses.groupBy("set_id", "copies")
+        .agg(numbers)
+        .where(length > 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), length - 1, width)))
+        .select("copies", width.alias("width"), F.slice("numbers", "first", length).alias("numbers"))
+    )
+    return (
+        spread(strips)
+        .select("*", F.posexplode(F.slice("numbers", 1, "width")).alias("place", "a"))
+        .select("copies", "a", F.explode(F.slice("numbers", F.col("place") + 2, length)).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.sum("copies").alias("together"))
+    )
