@@ -1,3 +1,4 @@
+import math
 import struct
 import zlib
 
@@ -5,15 +6,22 @@ import numpy as np
 import pytest
 
 from tests.support import rows
-from wordatlas.jobs.maps import TILES, read_heat_pyramid, write_heat_pyramid
-from wordatlas.operators.heat import HeatStyle, View, heat_grid, heat_intensity, heat_map
+from wordatlas.jobs.maps import TILES, draw_heat_view, read_heat_pyramid, write_heat_pyramid
+from wordatlas.operators.heat import (
+    HeatStyle,
+    View,
+    heat_grid,
+    heat_intensity,
+    heat_map,
+    heat_pyramid,
+)
 from wordatlas.operators.maps import expand_points
-from wordatlas.operators.tiles import heat_tiles
+from wordatlas.operators.tiles import Ramp, heat_tiles
 from wordatlas.queries import heat
 from wordatlas.sources.points import parse_point_lines
 
 
-def decode(png: bytes) -> np.ndarray:
+def decode(png: bytes, width: int = 256, height: int = 256) -> np.ndarray:
     """The RGBA pixels of a palette PNG, after checking its framing."""
     assert png.startswith(b"\x89PNG\r\n\x1a\n")
     chunks, rest = {}, png[8:]
@@ -22,8 +30,8 @@ def decode(png: bytes) -> np.ndarray:
         body, checksum, rest = rest[4 : 8 + size], rest[8 + size : 12 + size], rest[12 + size :]
         assert zlib.crc32(body) == int.from_bytes(checksum, "big")
         chunks[body[:4]] = body[4:]
-    assert struct.unpack(">IIBB", chunks[b"IHDR"][:10]) == (256, 256, 8, 3)
-    lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(256, 257)
+    assert struct.unpack(">IIBB", chunks[b"IHDR"][:10]) == (width, height, 8, 3)
+    lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, width + 1)
     assert not lines[:, 0].any()
     palette = np.column_stack([np.reshape(list(chunks[b"PLTE"]), (-1, 3)), list(chunks[b"tRNS"])])
     return palette[lines[:, 1:]]
@@ -85,3 +93,49 @@ def test_every_square_of_the_pyramid_is_drawn(spark, data_dir):
         tile = square.zoom, square.x // 256, square.y // 256
         if 0 <= tile[1] < 2**square.zoom:
             assert tiles[tile].peak_opacity >= square.intensity - 0.002
+
+
+def test_huge_longitudes_are_clamped_only_where_they_do_not_fit(spark):
+    points = spark.createDataFrame([(0.0, lon) for lon in (1e16, 2e16, -1.7e308)], ["lat", "lon"])
+    found = rows(heat_pyramid(points).select("zoom", "gx", "points"))
+    apart = [(0, math.floor(256 * (lon / 360 + 0.5) / 57.5), 1) for lon in (1e16, 2e16)]
+    expected = [(0, -(2**63), 1), *apart, (19, -(2**63), 1), (19, 2**63 - 1, 2)]
+    assert sorted(row for row in found if row.zoom in (0, 19)) == expected
+
+
+def test_a_drawn_view_blends_its_spots_and_follows_the_ramp(spark, tables):
+    points = parse_point_lines(spark.read.parquet(f"{tables.folder}/point_lines.parquet"))
+    y, x = np.indices((480, 640)) + 0.5
+    clear, reached = np.ones(x.shape), np.zeros(x.shape, bool)
+    for spot in rows(heat_map(points, View(width=640, height=480))):
+        near = (abs(x - spot.x) <= 115) & (abs(y - spot.y) <= 115)
+        depths = (100 - np.hypot(x[near] - spot.x, y[near] - spot.y)) / 7.5
+        clear[near] *= [1 - spot.intensity * math.erfc(-depth / 2**0.5) / 2 for depth in depths.tolist()]
+        reached |= near
+
+    found = heat.draw_heat_view(spark, tables.folder).orderBy("py", "px").toPandas()
+    alpha = found.alpha.to_numpy().reshape(480, 640)
+    assert abs(alpha - 255 * (1 - clear)).max() <= 0.51 and not alpha[~reached].any()
+    ramp = {"red": (0, 255, 255), "green": (0, 0, 255), "blue": (128, 255, 0)}
+    for channel, stops in ramp.items():
+        expected = np.interp((found.alpha + 0.5) / 256, (0.2, 0.6, 1), stops) * (found.alpha > 0)
+        assert abs(found[channel] - expected).max() <= 0.51
+
+
+def test_the_image_file_holds_the_returned_pixels(spark, tmp_path):
+    (tmp_path / "points.csv").write_text("51.5,-0.1\n" * 300)
+    arguments = str(tmp_path / "points.csv"), str(tmp_path / "heat.png"), View(width=900, height=7)
+    pixels = draw_heat_view(spark, *arguments).orderBy("py", "px").drop("px", "py").toPandas()
+    image = decode((tmp_path / "heat.png").read_bytes(), 900, 7)
+    assert (image.reshape(-1, 4) == pixels.to_numpy()).all() and image[3, 450, 3] == 149
+    with pytest.raises(FileExistsError):
+        draw_heat_view(spark, *arguments)
+
+
+def test_tiles_take_a_ramp_and_bad_ramps_are_refused(spark):
+    spot = spark.sql("SELECT 0 AS zoom, 0D AS x, 0D AS y, 1D AS intensity")
+    (tile,) = rows(heat_tiles(spot, ramp=Ramp.parse("0.5:010203")))
+    assert list(decode(tile.png)[0, 0]) == [1, 2, 3, 255]
+    for text in ("", "0.5:0102", "2:010203", "0.5:010203,0.4:010203"):
+        with pytest.raises(ValueError):
+            Ramp.parse(text)

@@ -2,6 +2,7 @@
 
 from dataclasses import asdict
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +10,18 @@ from wordatlas.functions.geohash import ALPHABET, MAX_PRECISION
 from wordatlas.operators.cells import from_cell_key, with_point_key
 from wordatlas.operators.heat import HeatStyle, View, heat_map, heat_pyramid
 from wordatlas.operators.maps import expand_points, word_map
-from wordatlas.operators.tiles import TILE_SCHEMA, heat_tiles
+from wordatlas.operators.tiles import TILE_SCHEMA, Ramp, heat_pixels, heat_tiles, png_image
 from wordatlas.operators.validation import validate_points
+from wordatlas.plans.workspace import materialize
+from wordatlas.sources.files import Location
 from wordatlas.sources.index import read_index
 from wordatlas.sources.points import read_points_csv, write_points_csv
 from wordatlas.sources.store import Store, Table
 
 PYRAMID = "heat pyramid"
 POSTS_BY_CELL = "table of posts by cell"
+# One image file is assembled in memory. Larger pictures are what tiles are for.
+MAX_VIEW_PIXELS = 4096 * 4096
 
 GRIDS = Table(
     "grids",
@@ -41,14 +46,41 @@ def heat_map_from_csv(
     return heat_map(read_points_csv(spark, path), view, style)
 
 
+def draw_heat_view(
+    spark: SparkSession,
+    path: str,
+    image: str,
+    view: View = View(),
+    style: HeatStyle = HeatStyle(),
+    ramp: Ramp = Ramp(),
+) -> DataFrame:
+    """Draw the point files at ``path`` into the new PNG file ``image``, and return its pixels."""
+    if min(view.width, view.height) < 1 or view.width * view.height > MAX_VIEW_PIXELS:
+        raise ValueError(f"a picture must have from 1 to {MAX_VIEW_PIXELS} pixels")
+    target = Location(spark, image)
+    if target.exists():
+        raise FileExistsError(f"{image} exists already")
+    pixels = materialize(heat_pixels(heat_map_from_csv(spark, path, view, style), view, style, ramp))
+    shown = pixels.where(F.col("alpha") > 0).select("py", "px", "alpha").toArrow()
+    opacity = np.zeros((view.height, view.width), np.uint8)
+    opacity[shown["py"].to_numpy(), shown["px"].to_numpy()] = shown["alpha"].to_numpy()
+    if not target.publish(png_image(opacity, ramp.palette())):
+        raise OSError(f"could not write {image}")
+    return pixels
+
+
 def write_heat_pyramid(
-    points: DataFrame, path: str, style: HeatStyle = HeatStyle(), with_tiles: bool = False
+    points: DataFrame,
+    path: str,
+    style: HeatStyle = HeatStyle(),
+    with_tiles: bool = False,
+    ramp: Ramp = Ramp(),
 ) -> None:
     """Store the world's grid at every zoom, and its tiles if asked, in place of earlier ones."""
     store = Store.at(points.sparkSession, path).expecting(kind=PYRAMID)
     added = store.stage({GRIDS: GRIDS.clustered(heat_pyramid(points, style))})
     if with_tiles:
-        added += store.stage({TILES: heat_tiles(store.scan(GRIDS, added), style)})
+        added += store.stage({TILES: heat_tiles(store.scan(GRIDS, added), style, ramp)})
     store.commit(added, replaced=store.folders, settings={"kind": PYRAMID, **asdict(style)})
 
 

@@ -140,19 +140,26 @@ def heat_pyramid(points: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame
     """The grid of the whole world at every ``zoom``, with unrounded centroids in world pixels.
 
     Points are binned once, at the finest level. A square is exactly four squares of the next zoom,
-    so all other levels are sums of that one.
+    so all other levels are sums of that one. Longitudes are not checked; where a ``gx`` does not fit
+    a bigint, it is the nearest bigint at that zoom.
     """
     side = world_pixels(style.max_zoom)
     pixels = points.withColumns(
         {"x": side * unit_x(F.col("lon")), "y": side * unit_y(F.col("lat"))}
     )
-    finest = heat_grid(with_zoom_weight(pixels, style.max_zoom, style), style)
+    # Columns beyond the range of bigints are told apart by their number as a double.
+    across = F.col("x") / style.square
+    pixels = pixels.withColumn("far", F.when(F.abs(across) >= 2.0**63, across))
+    finest = heat_grid(with_zoom_weight(pixels, style.max_zoom, style), style, per=["far"])
     levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(style.max_zoom))))
     steps = style.max_zoom - F.col("zoom")
+    scale = F.pow(F.lit(0.5), steps)
+    gx, gy = (F.call_function("shiftright", F.col(name), steps) for name in ("gx", "gy"))
     spots = levels.withColumns(
         {
-            **{name: F.call_function("shiftright", F.col(name), steps) for name in ("gx", "gy")},
-            **{name: F.col(name) * F.pow(F.lit(0.5), steps) for name in ("x", "y")},
+            "gx": F.coalesce(F.floor(F.col("far") * scale), gx),
+            "gy": gy,
+            **{name: F.col(name) * scale for name in ("x", "y")},
         }
     )
     grids = with_zoom_weight(_merge_spots(spots, ["zoom"]), F.col("zoom"), style)

@@ -1,61 +1,83 @@
-"""Heat map tiles: the grids of a pyramid drawn as PNG images, for any web map to show."""
+"""Heat pictures: grids drawn as PNG tiles for any web map to show, or as the pixels of one view.
+
+Each spot is a blurred disc with its intensity as opacity. Discs are laid over one another, and the
+resulting opacity picks the colour. A spot goes to every tile that it reaches, so tiles meet without
+seams. A tile has at most one spot per grid square, however many points lie in it.
+"""
 
 import math
 import struct
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.functions.mercator import TILE_PIXELS, world_pixels
-from wordatlas.operators.heat import HeatStyle
+from wordatlas.operators.heat import HeatStyle, View
 from wordatlas.plans.layout import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
-# The colour ramp, by opacity: blue, cyan, lime, yellow and red.
-GRADIENT = {
-    0.4: (0, 0, 255),
-    0.6: (0, 255, 255),
-    0.7: (0, 255, 0),
-    0.8: (255, 255, 0),
-    1.0: (255, 0, 0),
-}
-
 TILE = ("zoom", "tile_x", "tile_y")
 TILE_SCHEMA = "zoom int, tile_x bigint, tile_y bigint, spots int, peak_opacity double, png binary"
+PIXEL_SCHEMA = "px int, py int, red int, green int, blue int, alpha int"
 
 
-def heat_tiles(pyramid: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame:
-    """One 256-pixel ``png`` for every map tile that a spot of the pyramid reaches.
+@dataclass(frozen=True)
+class Ramp:
+    """Colours at rising opacities from 0 to 1; linear between these stops and constant outside."""
+
+    # The page's colours: blue, cyan, lime, yellow and red.
+    stops: tuple[tuple[float, tuple[int, int, int]], ...] = (
+        (0.4, (0, 0, 255)),
+        (0.6, (0, 255, 255)),
+        (0.7, (0, 255, 0)),
+        (0.8, (255, 255, 0)),
+        (1.0, (255, 0, 0)),
+    )
 
-    Each spot is a blurred disc with its intensity as opacity. Discs are laid over one another, and
-    the resulting opacity picks the colour. A spot goes to every tile that it reaches, so tiles meet
-    without seams. A tile has at most one spot per grid square, however many points lie in it.
-    """
-    reach, radius, blur = math.ceil(style.reach), style.radius, style.blur
+    def __post_init__(self):
+        places = [place for place, _ in self.stops]
+        rising = places and places == sorted(set(places)) and 0 <= places[0] <= places[-1] <= 1
+        if not rising or any(len(bytes(colour)) != 3 for _, colour in self.stops):
+            raise ValueError("a ramp needs rising stops from 0 to 1, each with red, green and blue")
+
+    @classmethod
+    def parse(cls, text: str) -> "Ramp":
+        """Read stops such as ``0.2:000080,1:ffff00``."""
+        stops = (stop.split(":") for stop in text.split(","))
+        return cls(tuple((float(place), tuple(bytes.fromhex(colour))) for place, colour in stops))
+
+    def palette(self, centred: bool = True) -> np.ndarray:
+        """The colour of each opacity from 0 to 255. What is fully clear is black.
+
+        The ramp is read at the centres of 256 equal steps, or else so that 255 is its very end.
+        """
+        places, colours = zip(*self.stops)
+        levels = (np.arange(256) + 0.5) / 256 if centred else np.linspace(0, 1, 256)
+        table = np.column_stack([np.interp(levels, places, channel) for channel in zip(*colours)])
+        table[0] = 0
+        return np.rint(table).astype(np.uint8)
+
+
+def heat_tiles(pyramid: DataFrame, style: HeatStyle = HeatStyle(), ramp: Ramp = Ramp()) -> DataFrame:
+    """One 256-pixel ``png`` for every map tile that a spot of the pyramid reaches."""
+    shape, palette = (style.radius, style.blur, math.ceil(style.reach)), ramp.palette(centred=False)
     side = world_pixels(F.col("zoom"))
-    spots = pyramid
-    for axis in ("x", "y"):
-        pixel, tile = F.floor(F.col(axis) + 0.5), F.col(f"tile_{axis}")
-        first, last = (F.floor(edge / TILE_PIXELS) for edge in (pixel - reach, pixel + reach - 1))
-        spots = (
-            spots.where(F.col(axis).between(-reach, side + reach))
-            .withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
-            .where((tile >= 0) & (tile * TILE_PIXELS < side))
-            .withColumn(axis, (pixel - reach - tile * TILE_PIXELS).cast("int"))
-        )
-    corners = F.sort_array(F.collect_list(F.struct("x", "y", "intensity")))
-    tiles = spread(spots, *TILE).groupBy(*TILE).agg(corners.alias("spots"))
+    tiles = _spots_by_tile(pyramid, style, side, side, "zoom")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        brush, palette = _Brush(radius, blur, reach), _palette()
+        brush = _Brush(*shape)
         for batch in batches:
-            drawn = [_png(brush.paint(spots), palette) for spots in batch["spots"].to_pylist()]
+            drawn = [
+                (int(opacity.max()), png_image(opacity, palette))
+                for opacity in map(brush.paint, batch["spots"].to_pylist())
+            ]
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in TILE},
@@ -68,6 +90,51 @@ def heat_tiles(pyramid: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame:
     return tiles.mapInArrow(draw, TILE_SCHEMA).where(F.col("peak_opacity") > 0)
 
 
+def heat_pixels(
+    grid: DataFrame, view: View = View(), style: HeatStyle = HeatStyle(), ramp: Ramp = Ramp()
+) -> DataFrame:
+    """The colour and ``alpha`` of every pixel ``px``, ``py`` of a view, given its heat grid."""
+    shape, palette = (style.radius, style.blur, math.ceil(style.reach)), ramp.palette()
+    width, height = view.width, view.height
+    across, down = math.ceil(width / TILE_PIXELS), math.ceil(height / TILE_PIXELS)
+    every_tile = grid.sparkSession.range(across * down).select(
+        (F.col("id") % across).alias("tile_x"), F.floor(F.col("id") / across).alias("tile_y")
+    )
+    reached = _spots_by_tile(grid, style, F.lit(width), F.lit(height))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        brush = _Brush(*shape)
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            left, top = tile["tile_x"] * TILE_PIXELS, tile["tile_y"] * TILE_PIXELS
+            alpha = brush.paint(tile["spots"] or [])[: height - top, : width - left]
+            y, x = np.indices(alpha.shape)
+            columns = left + x, top + y, *(channel[alpha] for channel in palette.T), alpha
+            names = ["px", "py", "red", "green", "blue", "alpha"]
+            yield pa.record_batch([column.ravel().astype(np.int32) for column in columns], names)
+
+    tiles = every_tile.join(reached, ["tile_x", "tile_y"], "left")
+    return spread(tiles).mapInArrow(draw, PIXEL_SCHEMA)
+
+
+def _spots_by_tile(
+    spots: DataFrame, style: HeatStyle, width: Column, height: Column, *per: str
+) -> DataFrame:
+    """For each tile of a picture, the ``spots`` that reach it, by the corners of their discs."""
+    reach = math.ceil(style.reach)
+    for axis, side in (("x", width), ("y", height)):
+        pixel, tile = F.floor(F.col(axis) + 0.5), F.col(f"tile_{axis}")
+        first, last = (F.floor(edge / TILE_PIXELS) for edge in (pixel - reach, pixel + reach - 1))
+        spots = (
+            spots.where(F.col(axis).between(-reach, side + reach))
+            .withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+            .where((tile >= 0) & (tile * TILE_PIXELS < side))
+            .withColumn(axis, (pixel - reach - tile * TILE_PIXELS).cast("int"))
+        )
+    corners = F.sort_array(F.collect_list(F.struct("x", "y", "intensity")))
+    keys = (*per, "tile_x", "tile_y")
+    return spread(spots, *keys).groupBy(*keys).agg(corners.alias("spots"))
+
+
 class _Brush:
     """Paints discs on a tile. Few intensities occur, so the disc of each is prepared once."""
 
@@ -102,33 +169,25 @@ def _levels(clearness: np.ndarray) -> np.ndarray:
 
 
 def _blurred_disc(radius: float, blur: float, reach: int) -> np.ndarray:
-    """Coverage of a disc after a Gaussian blur whose deviation is half of ``blur``."""
+    """Coverage of a disc whose edge is a Gaussian with a deviation of half of ``blur``."""
     offsets = np.arange(-reach, reach) + 0.5
-    disc = (np.hypot(offsets[:, None], offsets) <= radius).astype(np.float32)
+    inside = radius - np.hypot(offsets[:, None], offsets)
     if not blur:
-        return disc
-    kernel = np.exp(-2 * ((offsets[:, None] - offsets) / blur) ** 2)
-    kernel /= kernel[reach].sum()
-    return (kernel @ disc @ kernel).astype(np.float32)
-
-
-def _palette() -> bytes:
-    levels, colours = np.arange(256) / 255, np.array(list(GRADIENT.values()))
-    channels = [np.interp(levels, list(GRADIENT), channel) for channel in colours.T]
-    return np.rint(np.column_stack(channels)).astype(np.uint8).tobytes()
+        return (inside >= 0).astype(np.float32)
+    return (0.5 + 0.5 * np.vectorize(math.erf)(inside * math.sqrt(2) / blur)).astype(np.float32)
 
 
-def _png(opacity: np.ndarray, palette: bytes) -> tuple[int, bytes]:
-    """The highest opacity, and a palette image in which a pixel's index is also its opacity."""
-    peak = int(opacity.max())
-    scanlines = np.zeros((TILE_PIXELS, TILE_PIXELS + 1), np.uint8)
+def png_image(opacity: np.ndarray, palette: np.ndarray) -> bytes:
+    """A palette image in which a pixel's index is also its opacity."""
+    (height, width), peak = opacity.shape, int(opacity.max())
+    scanlines = np.zeros((height, width + 1), np.uint8)
     scanlines[:, 1:] = opacity
     chunks = (
-        b"IHDR" + struct.pack(">IIBBBBB", TILE_PIXELS, TILE_PIXELS, 8, 3, 0, 0, 0),
-        b"PLTE" + palette[: 3 * (peak + 1)],
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 3, 0, 0, 0),
+        b"PLTE" + palette[: peak + 1].tobytes(),
         b"tRNS" + bytes(range(peak + 1)),
         b"IDAT" + zlib.compress(scanlines, 1),
         b"IEND",
     )
     framed = (struct.pack(f">I{len(c)}sI", len(c) - 4, c, zlib.crc32(c)) for c in chunks)
-    return peak, b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)

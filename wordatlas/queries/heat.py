@@ -23,16 +23,23 @@ _POINTS = f"""(
 
 def heat_map_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The page's heat grid of the exported points, read from CSV files."""
-    files = new_folder(spark, "points")
-    lines = read_table(spark, folder, "point_lines").select("line")
-    # A value with a line break is no point, but in a file it would turn into several lines.
-    lines.where(~F.col("line").rlike(r"[\r\n]")).write.text(files)
-    return maps.heat_map_from_csv(spark, files)
+    return maps.heat_map_from_csv(spark, _point_files(spark, folder))
 
 
 HEAT_MAP_FROM_CSV_SQL = sql.heat_grid(_POINTS)
 
 
+def draw_heat_view(
+    spark: SparkSession,
+    folder: str,
+    view: heat.View = heat.View(width=640, height=480),
+    ramp: tiles.Ramp = tiles.Ramp.parse("0.2:000080,0.6:ff00ff,1:ffff00"),
+) -> DataFrame:
+    """The pixels of the finished heat picture of the exported points, also written as an image."""
+    image = f"{new_folder(spark, 'picture')}/heat.png"
+    return maps.draw_heat_view(spark, _point_files(spark, folder), image, view, ramp=ramp)
+
+
 def map_request_heat(spark: SparkSession, folder: str) -> DataFrame:
     """The heat grid of every map search, with counts as weights and no point file between."""
     index = ExactIndex.of(inputs.message_posts(spark, folder))
@@ -74,10 +81,10 @@ HEAT_PYRAMID_SQL = f"""
 """
 
 
-def heat_tiles(spark: SparkSession, folder: str) -> DataFrame:
+def heat_tiles(spark: SparkSession, folder: str, ramp: tiles.Ramp = tiles.Ramp()) -> DataFrame:
     """The heat of the exported points drawn as PNG map tiles, at every zoom level."""
     points = parse_point_lines(read_table(spark, folder, "point_lines"))
-    return tiles.heat_tiles(heat.heat_pyramid(points))
+    return tiles.heat_tiles(heat.heat_pyramid(points), ramp=ramp)
 
 
 def word_heat_frames(spark: SparkSession, folder: str, term: str = "cheer") -> DataFrame:
@@ -93,3 +100,11 @@ WORD_HEAT_FRAMES_SQL = f"""
     FROM frames f LEFT JOIN frames before
         ON (before.minute + INTERVAL 1 MINUTE, before.gx, before.gy) = (f.minute, f.gx, f.gy)
 """
+
+
+def _point_files(spark: SparkSession, folder: str) -> str:
+    files = new_folder(spark, "points")
+    lines = read_table(spark, folder, "point_lines").select("line")
+    # A value with a line break is no point, but in a file it would turn into several lines.
+    lines.where(~F.col("line").rlike(r"[\r\n]")).write.text(files)
+    return files

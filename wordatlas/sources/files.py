@@ -53,8 +53,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, text: str) -> bool:
+        return self.publish(text.encode())
+
+    def publish(self, content: bytes) -> bool:
         """Make this file appear whole, unless it exists already, and say whether it did."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         return draft.move_to(self)
