@@ -118,6 +118,7 @@ SEARCHES = [
 
 LINES = ["1.,.5", "1e999,0", "0x1p3,2", "1d,2f", "1_0,2", "\t1,2", "1,2\n3,4", '"1","2"', "95,-400"]
 LOOKUPS = ["0", "000000000000", "z", "zzzzzzzzzzzz", "s00000000000", "7zzzzzzzzzzz", "s\n", "1e5"]
+AREAS = [None, "u10", "u10j72", "u10\n"]
 
 
 def write_tables(source: Path, target: Path) -> None:
@@ -137,6 +138,7 @@ def write_tables(source: Path, target: Path) -> None:
         "sites": [(91.0, 0.0), (math.nan, 0.0), (10.0, 179.99), (89.99, 77.0)],
         "timeline_requests": [(at(f"{NOON}.0005"), *search) for search in SEARCHES],
         "map_requests": [(noon, start, word) for start, _, word in SEARCHES],
+        "area_requests": [(noon, *search, area) for search in SEARCHES for area in AREAS],
         "point_lines": [(line,) for line in LINES],
         "cell_lookups": [(geohash,) for geohash in LOOKUPS],
         "map_views": [(0.0, 0.0, 0, 257, 257), (90.0, 180.0, 21, 3, 1), (10.0, -180.0, 9, 0, 0)],

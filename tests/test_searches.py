@@ -74,6 +74,38 @@ def test_map_gives_the_centres_of_cells_with_hits(index):
     assert found == [(*CENTER_B, 1), (*CENTER_A, 2)]
 
 
+def test_distinct_counts_and_summaries_on_both_kinds_of_index(spark, index):
+    log = make_log(spark, (START, END, "rain"), (START, START, "rain"), (START, START, None))
+    requests = valid_requests(log)
+    by_minute = [[[1, 2], [0], [0, 1], [0, 1]], [[1, 2]], [[0]]]
+    by_cell = [([0, 1], [0, 1, 2]), ([1], [2]), ([0], [0])]
+    entries = [[(*CENTER_B, n) for n in b] + [(*CENTER_A, n) for n in a] for b, a in by_cell]
+
+    minutes = sorted(rows(maps.distinct_minute_counts(index, requests)))
+    assert [row.n for row in minutes] == [n for own in by_minute for counts in own for n in counts]
+    locations = sorted(rows(maps.distinct_location_counts(index, requests).drop("geohash")))
+    assert locations == [(number, *entry) for number, own in enumerate(entries) for entry in own]
+    summaries = sorted(rows(maps.detailed_summary(index, requests)))
+    assert [(row.probes, row.total, row.entries) for row in summaries] == [(8, 5, 5), (2, 3, 2), (2, 0, 2)]
+    assert [list(json.loads(row.by_minute).values()) for row in summaries] == by_minute
+    assert [[tuple(e.values()) for e in json.loads(r.summary)["data"]] for r in summaries] == entries
+
+
+def test_one_search_in_full(index):
+    (found,) = rows(maps.search_response(index, "Sun", "2022-12-20-19-00", END))
+    assert found[:5] == ("Sun", f'["2022-12-20-19-00", "{END}"]', "[0, 1]", 1, 3)
+    data = [dict(zip(("lat", "lon", "n"), e)) for e in [(*CENTER_B, 0), (*CENTER_B, 1), (*CENTER_A, 0)]]
+    expected = {"start": "2022-12-20-19-00", "end": END, "word": "Sun", "count": 1, "data": data}
+    assert list(json.loads(found.summary).items()) == list(expected.items())
+
+
+def test_a_search_lists_only_the_files_of_its_own_days(spark, paths):
+    index = read_index(spark, paths["exact"])
+    files = index.hits(single_request(spark, "rain", START, END, "classic")).inputFiles()
+    assert files and all("day=2022-12-20" in file for file in files)
+    assert len(files) < len(index.counts.inputFiles())
+
+
 def test_searches_that_match_nothing(spark, paths):
     index = read_index(spark, paths["exact"])
     assert timelines.word_timeline(index, "rain", END, START).count() == 0

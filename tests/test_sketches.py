@@ -1,14 +1,20 @@
 """Approximate answers keep their guarantees, measured against exact counts in plain Python."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import SITE_A, make_posts, rows
+from tests.support import SITE_A, make_log, make_posts, rows
 from wordatlas.jobs import sketches as jobs
+from wordatlas.operators import maps
+from wordatlas.operators.cells import from_cell_key
+from wordatlas.operators.index import SketchIndex
+from wordatlas.operators.requests import valid_requests
 from wordatlas.operators.sketch import (
     Sketch,
     SketchSpec,
@@ -18,6 +24,7 @@ from wordatlas.operators.sketch import (
 )
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.queries import intake, searches, sketches, streams
+from wordatlas.session import session_settings
 
 
 def key_table(spark, tokens):
@@ -183,3 +190,42 @@ def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, tables):
         for q, lag in zip((0.5, 0.95, 0.99), row[2:5]):
             first = max(1, math.floor((q - 0.002) * row.messages))
             assert lag in ordered[first - 1 : math.ceil((q + 0.002) * row.messages)]
+
+
+def test_sketched_summaries_agree_with_the_sketched_timelines(spark, tables):
+    timelines = defaultdict(list)
+    for row in sorted(rows(sketches.sketch_timeline_requests(spark, tables.folder))):
+        timelines[row.request_id].append(row)
+    found = rows(sketches.sketch_search_summary(spark, tables.folder))
+    assert sorted(row.request_id for row in found) == sorted(timelines)
+    for row in found:
+        own, by_minute, summary = timelines[row.request_id], *map(json.loads, (row.by_minute, row.summary))
+        assert row.total == summary["count"] == sum(minute.estimate for minute in own)
+        assert (row.probes, row.entries) == (len(own) * own[0].cells, len(summary["data"]))
+        assert list(by_minute) == [f"{minute.minute:%Y-%m-%d-%H-%M}" for minute in own]
+        assert all(counts == sorted(set(counts)) for counts in by_minute.values())
+        assert set().union(*by_minute.values()) == {entry["n"] for entry in summary["data"]}
+
+
+def test_tasks_stay_even_with_null_terms_and_a_hot_search(spark, monkeypatch, no_broadcasts):
+    def assert_even(table, total: int) -> None:
+        sizes = [row[1] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == total and max(sizes) < 1.5 * total / 8
+
+    def watched(sketch, probes):
+        probed.append(estimate_counts(sketch, probes))
+        return probed[0]
+
+    minute, probed = "2024-01-01-12-00", []
+    words = [None] * 10 + ["rain"] * 10 + [f"w{letter}w" for letter in "abcdefghij"]
+    requests = valid_requests(make_log(spark, *((minute, minute, word) for word in words)))
+    cells = from_cell_key(spark.range(2000).toDF("cell_key"), 12).select("geohash")
+    keys = spark.sql(f"SELECT 'rain_000000000000_{minute}' AS count_key")
+    sketch = build_sketch(keys, SketchSpec.of_width(10**8))
+    monkeypatch.setattr(maps, "estimate_counts", watched)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = maps.estimate_maps(SketchIndex(sketch, cells), requests)
+        assert_even(found, 30 * 2000)
+        assert_even(probed[0], 11 * 2000)
+        assert_even(estimate_counts(sketch, cells.withColumn("count_key", F.lit(None).cast("string"))), 2000)
+    assert found.agg(F.sum("estimate")).first()[0] == 10

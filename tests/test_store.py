@@ -1,6 +1,9 @@
 """Stored tables stay whole under replays, interruptions and jobs that run at the same time."""
 
+import math
 from collections import Counter
+from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +11,15 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.support import SITE_A, SITE_B, make_posts, rows
 from wordatlas.jobs import index as jobs
-from wordatlas.jobs.compaction import compact
+from wordatlas.jobs.compaction import FOLDERS_PER_TIER, compact, fold_tiers
 from wordatlas.jobs.rollups import LEVELS, read_roll_up, roll_up_index
 from wordatlas.operators.counts import grand_total, sum_by
 from wordatlas.operators.timelines import word_total
+from wordatlas.sources.files import Location
 from wordatlas.sources.index import read_counts, read_index
 from wordatlas.sources.store import ConcurrentChange, Store, Table
 from wordatlas.streaming.ingest import index_messages
+from wordatlas.streaming.runner import commit_batch
 
 SUMS = Table("sums", "key int, n bigint", order=("key",), combine=lambda df: sum_by(df, "key"))
 
@@ -74,6 +79,48 @@ def test_a_compaction_that_changes_the_totals_is_not_published(store):
     assert rows(store.latest().read(SUMS)) == [(1, 2)]
 
 
+def test_a_stream_folds_its_own_batches_and_still_ignores_replays(spark, store):
+    row = spark.sql("SELECT 1 AS key, 1L AS n")
+    for number in [*range(2 * FOLDERS_PER_TIER), 3]:
+        store = commit_batch(store, row, number, SUMS)
+        assert len(store.folders) < FOLDERS_PER_TIER
+    assert rows(store.latest().read(SUMS)) == [(1, 2 * FOLDERS_PER_TIER)]
+
+
+def test_an_interrupted_or_overtaken_fold_changes_nothing(store, monkeypatch):
+    for _ in range(FOLDERS_PER_TIER):
+        store = add(store, 1)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Store, "commit", interrupted)
+        fold_tiers(store, [SUMS])
+    assert store.latest() is store
+    compacted = compact(store, [SUMS])
+    assert fold_tiers(store, [SUMS]).folders == compacted.folders
+    assert rows(store.latest().scan(SUMS)) == [(1, FOLDERS_PER_TIER)]
+
+
+def test_folders_and_manifests_stay_logarithmic_over_hundreds_of_commits(store, tmp_path, monkeypatch):
+    """The commits are real. In place of rows, each batch only claims to hold a megabyte."""
+    sizes, names, batches = {}, count(), 520
+
+    def write(megabytes: int) -> list[str]:
+        sizes[name := f"write={next(names)}"] = megabytes
+        return [f"sums/{name}"]
+
+    def scan(_store, _table, folders):
+        return Mock(**{"hint.return_value": sum(sizes[folder[5:]] for folder in folders)})
+
+    monkeypatch.setattr(Location, "size", lambda own: sizes[own.path.rpartition("/")[2]] * 2**20)
+    monkeypatch.setattr(Store, "scan", scan)
+    monkeypatch.setattr(Store, "stage", lambda _, writes: write(*writes.values()))
+    tiers = math.ceil(math.log(batches, FOLDERS_PER_TIER))
+    for number in range(batches):
+        store = fold_tiers(store.commit(write(1), applied={"stream": number}), [Table("sums")])
+        assert len(store.folders) < FOLDERS_PER_TIER * tiers
+    assert sum(store.sizes.values()) == batches * 2**20 and sum(sizes.values()) <= tiers * batches
+    assert max(file.stat().st_size for file in tmp_path.glob("_manifests/*.json")) < 2000
+
+
 def test_other_settings_are_refused(spark, store):
     with pytest.raises(ValueError, match="was made with"):
         Store.ensure(spark, store.root.path, kind="something else")
@@ -115,6 +162,20 @@ def test_backfill_survives_interruption_and_repetition(spark, tmp_path, monkeypa
         jobs.build_index(posts, path)
 
 
+def test_backfill_skips_files_that_it_has_seen_under_another_path(spark, tmp_path):
+    path, archive = str(tmp_path / "index"), tmp_path / "an archive"
+    jobs.build_index(make_posts(spark, ("2024-01-01", SITE_A, "rain")), path)
+    make_posts(spark, ("2024-01-01", SITE_A, "rain")).coalesce(1).write.parquet(str(archive))
+    (file,) = archive.glob("*.parquet")
+    assert jobs.backfill_index(spark, str(file), path)
+    assert not jobs.backfill_index(spark, str(archive), path)
+    assert word_sums(spark, path) == {"rain": 2}
+
+    make_posts(spark, ("2024-01-01", SITE_A, "sun")).write.mode("append").parquet(str(archive))
+    assert jobs.backfill_index(spark, f"file://{archive}", path)
+    assert word_sums(spark, path) == {"rain": 2, "sun": 1}
+
+
 def test_a_roll_up_replaces_only_the_days_it_covers(spark, tmp_path):
     index, path = str(tmp_path / "index"), str(tmp_path / "roll-ups")
     for text, days in (("old", None), ("new new", ["2024-01-02"])):

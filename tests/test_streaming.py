@@ -8,13 +8,13 @@ import pytest
 from tests import plain
 from tests.support import SITE_A, SITE_B, at, make_log, rows
 from wordatlas.jobs.index import compact_index, storage_report
-from wordatlas.jobs.maintenance import compact_store
+from wordatlas.jobs.maintenance import compact_store, read_live_table
 from wordatlas.operators.messages import parse_posts
 from wordatlas.operators.requests import valid_requests
 from wordatlas.queries import streams
 from wordatlas.sources.index import read_counts, read_index, read_rejects
 from wordatlas.sources.statuses import read_statuses
-from wordatlas.sources.store import Store
+from wordatlas.sources.store import Store, partition_of
 from wordatlas.sources.wire import Channel, read_wire_stream
 from wordatlas.streaming import counts, episodes, ingest, places, producer, searches
 from wordatlas.streaming.runner import commit_batch
@@ -69,7 +69,9 @@ def test_ingest_with_late_rows_replays_and_compaction(spark, tmp_path):
     job.feed(post("10:00", "rain"))
     assert dict(rows(read_counts(spark, job.path).select("word", "n"))) == {"rain": 4, "sun": 1}
     assert read_index(spark, job.path).cells.count() == 2
-    assert rows(read_rejects(spark, job.path)) == [("bad_record", "not JSON")]
+    (reject,) = rows(read_rejects(spark, job.path))
+    assert reject[:2] == ("bad_record", "not JSON")
+    assert reject.origin.endswith("inbox/0.txt") and reject.arrived_at is not None
 
 
 def test_searches_see_batches_while_ingest_runs(spark, tmp_path):
@@ -122,6 +124,7 @@ def test_a_minute_closes_ten_minutes_after_its_end(spark, tmp_path):
     job.feed(post("10:00:59", "rain"), post("10:11", "sun"))
     assert closed() == [("rain", at("2024-01-01 10:00"), 2)]
     job.feed(post("10:00", "rain too late"))
+    assert rows(read_live_table(spark, job.path)) == closed()
     assert closed() == [("rain", at("2024-01-01 10:00"), 2)]
 
 
@@ -211,4 +214,45 @@ def test_a_batch_without_a_usable_post_changes_nothing(spark, tmp_path, start, r
     before = sorted(rows(read(spark, job.path)))
     job.feed("not JSON")
     compact_store(spark, job.path)
-    assert before and sorted(rows(read(spark, job.path))) == before
+    assert before and sorted(rows(read_live_table(spark, job.path))) == before
+
+
+def start_daily_searches(posts, path, every):
+    days = [(f"2024-01-{day}-00-00", f"2024-01-{day}-23-59", "rain") for day in range(10, 20)]
+    requests = valid_requests(make_log(posts.sparkSession, *days))
+    return searches.start_standing_searches(posts, requests, path, every)
+
+
+@pytest.mark.parametrize(
+    "start, column, per_day, opened",
+    [
+        (start_daily_searches, "total", 1, {"2024-01-10", "2024-01-19"}),
+        (counts.start_top_words, "n", 3, {"2024-01-10", "2024-01-19"}),
+        (episodes.start_episodes, "n", 1, set()),
+    ],
+)
+def test_a_batch_reads_no_day_between_its_posts(
+    spark, tmp_path, monkeypatch, no_broadcasts, start, column, per_day, opened
+):
+    def noon(day: int) -> str:
+        return plain.message(f"2024-01-{day} 12:00:00", SITE_A, "rain rain rain")
+
+    def watched(store, table, folders=None):
+        scanned.update(map(partition_of, store.folders_of(table) if folders is None else folders))
+        return scan(store, table, folders)
+
+    job, scan, scanned = Job(spark, tmp_path, start), Store.scan, set()
+    job.feed(*map(noon, range(10, 20)))
+    with monkeypatch.context() as patched:
+        patched.setattr(Store, "scan", watched)
+        job.feed(noon(19), noon(10))
+    assert scanned - {""} == opened
+    found = sorted(row[column] for row in rows(read_live_table(spark, job.path)))
+    assert found == [3] * 8 * per_day + [6] * 2 * per_day
+
+
+def test_an_episode_runs_on_over_midnight(spark, tmp_path):
+    job = Job(spark, tmp_path, episodes.start_episodes)
+    job.feed(post("23:55", "fog fog"), plain.message("2024-01-02 00:05:00", SITE_A, "fog"))
+    (episode,) = rows(episodes.read_episodes(spark, job.path))
+    assert episode[2:] == (at("2024-01-01 23:55"), at("2024-01-02 00:05"), 3)

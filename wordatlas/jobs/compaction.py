@@ -1,31 +1,67 @@
 """Folding the many small writes of a running stream into one row per key."""
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wordatlas.sources.store import Store, Table
+from wordatlas.sources.store import ConcurrentChange, Store, Table, partition_of
 
+FOLDERS_PER_TIER = 8
+SMALLEST_TIER_BYTES = 2**20
 
-def compact(
-    store: Store,
-    tables: Sequence[Table],
-    checks: Mapping[Table, Callable[[DataFrame], object]] | None = None,
-) -> Store:
+Checks = Mapping[Table, Callable[[DataFrame], object]]
+
+
+def compact(store: Store, tables: Sequence[Table], checks: Checks | None = None) -> Store:
     """Rewrite the partitions of ``tables`` that hold several writes, and publish them together.
 
     A check gives a small summary of a table's rows, which must be the same before and after.
     Readers go on seeing the old rows until the commit, so an interruption changes no answer.
     """
     old = {table: store.folders_of(table, store.fragmented(table)) for table in tables}
+    return _rewrite(store, old, checks or {})
+
+
+def fold_tiers(store: Store, tables: Iterable[Table]) -> Store:
+    """Merge the folders of a partition once ``FOLDERS_PER_TIER`` of them are of like size.
+
+    Each tier's folders are that many times larger than those of the tier below. So a partition has
+    a logarithmic number of folders, a row is rewritten a logarithmic number of times, and a few late
+    rows never cause a large folder to be rewritten. If another job gets there first, that stands.
+    """
+    try:
+        return _rewrite(store, {table: _full_tiers(store, table) for table in tables}, {})
+    except ConcurrentChange:
+        return store.latest()
+
+
+def _full_tiers(store: Store, table: Table) -> list[str]:
+    tiers = defaultdict(list)
+    for folder in store.folders_of(table):
+        size = max(store.sizes.get(folder, 0) / SMALLEST_TIER_BYTES, 1)
+        tiers[partition_of(folder), math.ceil(math.log(size, FOLDERS_PER_TIER))].append(folder)
+    return [folder for tier in tiers.values() if len(tier) >= FOLDERS_PER_TIER for folder in tier]
+
+
+def _rewrite(store: Store, old: Mapping[Table, Sequence[str]], checks: Checks) -> Store:
     old = {table: folders for table, folders in old.items() if folders}
     if not old:
         return store
     added = store.stage({t: t.clustered(t.merge(store.scan(t, old[t]))) for t in old})
-    for table, summarize in (checks or {}).items():
-        if table in old:
-            before = summarize(store.scan(table, old[table]))
-            after = summarize(store.scan(table, [f for f in added if table.owns(f)]))
-            if before != after:
-                raise RuntimeError(f"compacting {table.name} would change {before} to {after}")
-    return store.commit(added, replaced=[f for folders in old.values() for f in folders])
+    new = {table: list(filter(table.owns, added)) for table in old}
+    for table in checks.keys() & old.keys():
+        before, after = (checks[table](store.scan(table, side[table])) for side in (old, new))
+        if before != after:
+            raise RuntimeError(f"compacting {table.name} would change {before} to {after}")
+
+    # A partition that the stream has folded meanwhile is left as it is now.
+    live, added, replaced = set(store.latest().folders), [], []
+    for table in old:
+        lost = {partition_of(folder) for folder in old[table] if folder not in live}
+        added += [folder for folder in new[table] if partition_of(folder) not in lost]
+        replaced += [folder for folder in old[table] if partition_of(folder) not in lost]
+    if not replaced:
+        raise ConcurrentChange(f"{store.root.path} was compacted by another job")
+    return store.commit(added, replaced)

@@ -1,18 +1,41 @@
 """Building and maintaining the exact word index."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordatlas.functions.clock import utc_date
 from wordatlas.functions.geohash import MAX_PRECISION
 from wordatlas.functions.text import CLASSIC
 from wordatlas.jobs.compaction import compact
-from wordatlas.operators.counts import distinct_cells, sum_by, word_counts
+from wordatlas.operators.counts import (
+    COUNT_KEY,
+    count_by,
+    distinct_cells,
+    grand_total,
+    net_counts,
+    sum_by,
+    word_counts,
+)
+from wordatlas.operators.index import RetiredMinutes
+from wordatlas.operators.messages import parse_posts
 from wordatlas.operators.tokens import post_tokens
+from wordatlas.plans.joins import Lookup
+from wordatlas.plans.workspace import materialize
 from wordatlas.sources.files import Location
-from wordatlas.sources.index import CELLS, COUNTS, REJECTS, WORD_INDEX, by_day, index_settings
-from wordatlas.sources.store import Store
-from wordatlas.sources.tables import read_text_table
+from wordatlas.sources.index import (
+    CELLS,
+    COUNTS,
+    MERGED_FILES,
+    REJECTS,
+    RETIRED,
+    RETRACTED,
+    WORD_INDEX,
+    by_day,
+    index_settings,
+)
+from wordatlas.sources.store import Store, partition_of
+from wordatlas.sources.tables import SCHEMAS, read_text_table
 
 
 def build_index(
@@ -31,8 +54,9 @@ def build_index(
 def backfill_index(spark: SparkSession, archive: str, path: str) -> bool:
     """Upsert the counts of the Parquet posts at ``archive`` into an index, exactly once.
 
-    Only the days that the archive touches are rewritten, with the index's own precision and
-    profile. Returns false, having changed nothing, if this archive is in the index already.
+    The index remembers every data file that it has taken in, and skips those under whatever folder
+    they are offered again. The rest is counted with the index's own precision and profile, and adds
+    to the stored counts as a batch does. Returns false, having changed nothing, if no file is new.
     """
     store = Store.open(spark, path, WORD_INDEX)
     location = Location(spark, archive)
@@ -42,28 +66,72 @@ def backfill_index(spark: SparkSession, archive: str, path: str) -> bool:
             raise ValueError(f"{archive} has changed since it was merged; backfill only new posts")
         return False
 
+    offered = spark.read.schema(SCHEMAS["posts"]).parquet(archive)
+    offered = offered.select("_metadata.file_path", "_metadata.file_size").toDF("file", "bytes")
+    offered = offered.withColumn("file", F.regexp_replace("file", "^file:/+", "file:/")).distinct()
+    files = materialize(offered.join(store.scan(MERGED_FILES).toDF("file", "before"), "file", "left"))
+    if altered := files.where("bytes != before").first():
+        raise ValueError(f"{altered.file} has changed since it was merged; backfill only new posts")
+    files = files.where(F.isnull("before")).drop("before")
+    # No longer than the listing that the scan of the archive holds anyway.
+    if not (names := [unquote(row.file) for row in files.collect()]):
+        return False
+
     precision, profile = store.settings["precision"], store.settings["profile"]
-    posts = read_text_table(spark, archive, "posts")
-    days = posts.agg(F.collect_set(utc_date("ts")).cast("array<string>")).first()[0]
-    touched = store.folders_of(COUNTS, set(days))
-    tokens = by_day(post_tokens(posts, precision, profile).withColumn("n", F.lit(1)))
-    counts = COUNTS.merge(store.scan(COUNTS, touched).unionByName(tokens))
+    posts = read_text_table(spark, names, "posts")
+    counts = by_day(word_counts(post_tokens(posts, precision, profile)))
     cells = distinct_cells(posts, precision).select("geohash")
-    added = store.stage({COUNTS: COUNTS.clustered(counts), CELLS: cells})
-    store.commit(added, replaced=touched, applied={source: size})
+    added = store.stage({COUNTS: COUNTS.clustered(counts), CELLS: cells, MERGED_FILES: files})
+    store.commit(added, applied={source: size}, relying_on=MERGED_FILES)
     return True
 
 
+def prolific_authors(posts: DataFrame, one_in: int = 100) -> DataFrame:
+    """The ``user_id`` of each author of more than one post in ``one_in``, such as automatic feeds."""
+    written = materialize(count_by(posts, "user_id"))
+    return written.where(F.col("n") * one_in > grand_total(written)).select("user_id").dropna()
+
+
+def retract_authors(messages: DataFrame, path: str, authors: DataFrame) -> int:
+    """Take the tokens of ``authors`` (``user_id``) out of an index; return how many were new to it.
+
+    ``messages`` must be those that the index has taken in. Only the authors' own posts are counted,
+    and their negative counts are published together with their ids. So readers see all or nothing,
+    no author is subtracted twice, and ingest skips these authors from then on. Seen cells stay.
+    Nothing changes if a count would fall below zero or lies on a retired day.
+    """
+    store = Store.open(messages.sparkSession, path, WORD_INDEX)
+    named = authors.select(F.col("user_id").cast("string")).dropna()
+    new = Lookup(named.subtract(store.scan(RETRACTED)))
+    if not new.count:
+        return 0
+    posts = new.join(parse_posts(messages), ["user_id"], "left_semi")
+    tokens = post_tokens(posts, store.settings["precision"], store.settings["profile"])
+    negative = by_day(word_counts(tokens).withColumn("n", -F.col("n")))
+    added = store.stage({COUNTS: COUNTS.clustered(negative), RETRACTED: new.df})
+
+    taken = list(filter(COUNTS.owns, added))
+    days = set(map(partition_of, taken))
+    if retired := days & store.partitions(RETIRED):
+        raise RetiredMinutes(retired)
+    keys = Lookup(store.scan(COUNTS, taken).select(*COUNT_KEY))
+    both = keys.prefilter(store.scan(COUNTS, store.folders_of(COUNTS, days) + taken), COUNT_KEY)
+    if not sum_by(both, *COUNT_KEY).where(F.col("n") < 0).isEmpty():
+        raise ValueError(f"the messages hold posts of these authors that {path} has not counted")
+    store.commit(added, relying_on=RETRACTED)
+    return new.count
+
+
 def compact_index(spark: SparkSession, path: str) -> list[str]:
     """Rewrite each day that holds several batches as one row per key, and return those days.
 
     The rewrite is published only if every day keeps its number of tokens. Ingest may go on
-    meanwhile: batches that it commits are neither rewritten nor lost.
+    meanwhile: batches that it commits are neither rewritten nor lost, and a day that it folds in
+    the meantime is left to it.
     """
     store = Store.open(spark, path, WORD_INDEX)
-    days = store.fragmented(COUNTS)
-    compact(store, [COUNTS, CELLS, REJECTS], checks={COUNTS: _day_totals})
-    return days
+    after = compact(store, [COUNTS, CELLS, REJECTS], checks={COUNTS: _day_totals})
+    return sorted({partition_of(f) for f in set(store.folders_of(COUNTS)) - set(after.folders)})
 
 
 def storage_report(spark: SparkSession, path: str) -> DataFrame:
@@ -82,4 +150,4 @@ def storage_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _day_totals(counts: DataFrame) -> dict[str, int]:
-    return dict(sum_by(counts, "day").select(F.col("day").cast("string"), "n").collect())
+    return dict(net_counts(counts, "day").select(F.col("day").cast("string"), "n").collect())

@@ -1,6 +1,6 @@
-"""Housekeeping for any store that a stream writes to."""
+"""Reading and compacting any table that a stream writes to, given only its folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wordatlas.jobs.compaction import compact
 from wordatlas.jobs.index import compact_index
@@ -16,9 +16,32 @@ _GROWING_TABLES = {
     counts.TOP_WORDS: (counts.RANKS,),
     places.SEEN_CELLS: (places.NEW_CELLS,),
     places.LIVE_GRID: (places.SQUARES,),
-    searches.STANDING_SEARCHES: (searches.HITS, searches.ANSWERS),
-    episodes.WORD_EPISODES: (episodes.EPISODES,),
+    searches.STANDING_SEARCHES: (searches.FOUND_CELLS, searches.ANSWERS),
 }
+_READERS = {
+    index.WORD_INDEX: index.read_counts,
+    index.SKETCH_INDEX: lambda spark, path: index.read_index(spark, path).sketch.counters,
+    counts.RUNNING_COUNTS: counts.read_word_counts,
+    counts.RUNNING_SKETCH: lambda spark, path: counts.read_running_sketch(spark, path).counters,
+    counts.TOP_WORDS: counts.read_top_words,
+    places.SEEN_CELLS: places.read_cells,
+    places.LIVE_GRID: places.read_heat_grid,
+    searches.STANDING_SEARCHES: searches.read_standing_searches,
+    episodes.WORD_EPISODES: episodes.read_episodes,
+}
+
+
+def read_live_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stream's table: whole batches only, and no superseded rows.
+
+    The stream may keep running. Batches that it commits later do not change the result.
+    """
+    store = Store.at(spark, path)
+    if read := _READERS.get(store.settings.get("kind")):
+        return read(spark, path)
+    if (store.root / "_spark_metadata").exists():
+        return spark.read.parquet(store.root.path)
+    raise ValueError(f"{path} is not a table that a stream writes to")
 
 
 def compact_store(spark: SparkSession, path: str) -> None:
@@ -27,6 +50,8 @@ def compact_store(spark: SparkSession, path: str) -> None:
     kind = store.settings.get("kind")
     if kind == index.WORD_INDEX:
         compact_index(spark, path)
+    elif kind == episodes.WORD_EPISODES:
+        compact(store, [episodes.episode_table(store.settings["gap_minutes"])])
     elif kind in _GROWING_TABLES:
         compact(store, _GROWING_TABLES[kind])
     else:

@@ -1,14 +1,22 @@
 """Coarser copies of the word index, which keep searches over wide areas and long ranges cheap."""
 
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordatlas.functions.clock import DAY, HOUR, utc_date
-from wordatlas.operators.counts import roll_up
-from wordatlas.sources.index import COUNTS, WORD_INDEX
+from wordatlas.functions.clock import DAY, HOUR, MINUTE, utc_date
+from wordatlas.operators.counts import net_counts, roll_up
+from wordatlas.operators.index import RetiredMinutes
+from wordatlas.operators.periods import area_requests, count_pieces, cut_into_periods
+from wordatlas.plans.workspace import materialize
+from wordatlas.sources.index import COUNTS, RETIRED, WORD_INDEX
 from wordatlas.sources.store import Store, Table, partition_of
 
+MINUTE_LEVEL = "minute"
 ROLL_UPS = "roll-up store"
 
 
@@ -19,8 +27,7 @@ class Level(NamedTuple):
 
     @property
     def table(self) -> Table:
-        schema = "word string, geohash string, period_start timestamp, n bigint, day date"
-        return Table(self.name, schema, partition="day", order=("word", "period_start", "geohash"))
+        return Table(self.name, RETIRED.schema, RETIRED.partition, RETIRED.order)
 
 
 # From fine to coarse: each level is summed from the one before it.
@@ -30,24 +37,27 @@ LEVELS = (Level("p5_hour", 5, HOUR), Level("p5_day", 5, DAY), Level("p3_day", 3,
 def roll_up_index(
     spark: SparkSession, index: str, path: str, days: list[str] | None = None
 ) -> None:
-    """Roll up the stored index at ``index``: the given ``yyyy-MM-dd`` days, or all of it."""
+    """Roll up the stored index at ``index``: the given ``yyyy-MM-dd`` days, or all of it.
+
+    A retired day keeps its counts, and gains those of the posts that have come late since.
+    """
     store = Store.open(spark, index, WORD_INDEX)
     if store.settings["precision"] < LEVELS[0].precision:
         raise ValueError(f"the cells of {index} are coarser than those of {LEVELS[0].name}")
-    write_roll_ups(store.scan(COUNTS, store.folders_of(COUNTS, days)), path)
+    covered = {day for day in _days(store) if days is None or day in days}
+    write_roll_ups(_all_counts(store, covered), path, covered)
 
 
-def write_roll_ups(counts: DataFrame, path: str) -> None:
-    """Sum minute counts to every level. The days that they cover are replaced; others stay."""
+def write_roll_ups(counts: DataFrame, path: str, days: Collection[str] = ()) -> None:
+    """Sum minute counts to every level, in place of the days they cover and any further ``days``."""
     store = Store.at(counts.sparkSession, path).expecting(kind=ROLL_UPS)
     finer, time = counts, "minute"
     added, replaced = [], []
     for level in LEVELS:
-        rows = roll_up(finer, time, level.precision, level.seconds)
-        rows = rows.withColumn("day", utc_date("period_start"))
+        rows = _by_day(roll_up(finer, time, level.precision, level.seconds))
         folders = store.stage({level.table: level.table.clustered(rows)})
         added += folders
-        replaced += store.folders_of(level.table, set(map(partition_of, folders)))
+        replaced += store.folders_of(level.table, {*days, *map(partition_of, folders)})
         finer, time = store.scan(level.table, folders), "period_start"
     store.commit(added, replaced, settings={"kind": ROLL_UPS})
 
@@ -55,3 +65,80 @@ def write_roll_ups(counts: DataFrame, path: str) -> None:
 def read_roll_up(spark: SparkSession, path: str, level: Level) -> DataFrame:
     """One level. A filter on ``day`` reads only that day's files."""
     return Store.open(spark, path, ROLL_UPS).scan(level.table)
+
+
+def search_roll_ups(log: DataFrame, index: str, path: str) -> DataFrame:
+    """Answer a log of area searches piece by piece, each from the coarsest ``level`` that fits.
+
+    A range is cut into whole days, whole hours and single minutes. Only the levels and days that
+    some piece needs are opened. Roll-ups answer as of their last run. The job refuses to report 0
+    for a day that has not been rolled up, or whose minutes it needs and are retired.
+    """
+    spark = log.sparkSession
+    minutes, coarser = Store.open(spark, index, WORD_INDEX), Store.open(spark, path, ROLL_UPS)
+    level = F.lit(MINUTE_LEVEL)
+    for own in LEVELS:
+        fits = (F.col("minutes") * MINUTE == own.seconds) & (F.length("area") <= own.precision)
+        level = F.when(fits, own.name).otherwise(level)
+    requests = area_requests(log, minutes.settings["profile"])
+    pieces = materialize(cut_into_periods(requests).withColumn("level", level))
+
+    days = F.collect_set(utc_date("period_start")).cast("array<string>")
+    needed = dict(pieces.dropna(subset="term").groupBy("level").agg(days).collect())
+    own_days = set(needed.get(MINUTE_LEVEL, ()))
+    if retired := own_days & minutes.partitions(RETIRED):
+        raise RetiredMinutes(retired)
+    counts = minutes.scan(COUNTS, minutes.folders_of(COUNTS, own_days))
+    levels = {MINUTE_LEVEL: counts.withColumnRenamed("minute", "period_start")}
+    for own in LEVELS:
+        own_days = set(needed.get(own.name, ()))
+        missing = (own_days & _days(minutes)) - coarser.partitions(own.table)
+        if missing and not net_counts(_all_counts(minutes, missing), "day").isEmpty():
+            raise ValueError(f"{path} lacks the roll-ups of {', '.join(sorted(missing))}")
+        levels[own.name] = coarser.scan(own.table, coarser.folders_of(own.table, own_days))
+    return count_pieces(pieces, levels).select("request_id", "period_start", "minutes", "level", "n")
+
+
+def expire_index(spark: SparkSession, index: str, path: str, cut_off: str) -> list[str]:
+    """Retire the minute rows of the days before the ``yyyy-MM-dd`` day ``cut_off``; return those.
+
+    A day is retired only if every level at ``path`` agrees with it row for row, so days with missing
+    or stale roll-ups stay. All days go in one commit, and roll-ups are not touched. The index keeps
+    a retired day's hourly sums, from which later roll-up runs start. The folders of its minute rows
+    are released: they appear in :meth:`Store.unused_folders`.
+    """
+    cut_off = date.fromisoformat(cut_off).isoformat()
+    store, coarser = Store.open(spark, index, WORD_INDEX), Store.open(spark, path, ROLL_UPS)
+    days = {day for day in store.partitions(COUNTS) if day < cut_off}
+    days = days.intersection(*(coarser.partitions(level.table) for level in LEVELS))
+    if not days:
+        return []
+    finest = LEVELS[0]
+    sums = _by_day(roll_up(_all_counts(store, days), "minute", finest.precision, finest.seconds))
+    staged = store.stage({RETIRED: RETIRED.clustered(sums)})
+
+    def differences(level: Level) -> DataFrame:
+        stored = coarser.scan(level.table, coarser.folders_of(level.table, days))
+        both = store.scan(RETIRED, staged).union(stored.withColumn("n", -F.col("n")))
+        return _by_day(roll_up(both, "period_start", level.precision, level.seconds))
+
+    stale = reduce(DataFrame.union, map(differences, LEVELS)).select(F.col("day").cast("string"))
+    days -= {row.day for row in stale.distinct().collect()}
+    if days:
+        replaced = store.folders_of(COUNTS, days) + store.folders_of(RETIRED, days)
+        store.commit([folder for folder in staged if partition_of(folder) in days], replaced)
+    return sorted(days)
+
+
+def _days(index: Store) -> set[str]:
+    return index.partitions(COUNTS) | index.partitions(RETIRED)
+
+
+def _all_counts(index: Store, days: Collection[str]) -> DataFrame:
+    """The minute rows of some days, with the sums of their retired ones."""
+    kept, retired = (index.scan(t, index.folders_of(t, days)) for t in (COUNTS, RETIRED))
+    return kept.unionByName(retired.withColumnRenamed("period_start", "minute"))
+
+
+def _by_day(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("day", utc_date("period_start"))

@@ -30,6 +30,11 @@ def sum_by(counts: DataFrame, *keys, name: str = "n") -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n").alias(name))
 
 
+def net_counts(counts: DataFrame, *keys, name: str = "n") -> DataFrame:
+    """As :func:`sum_by`, without the groups whose tokens have all been taken back."""
+    return sum_by(counts, *keys, name=name).where(F.col(name) != 0)
+
+
 def distinct_cells(posts: DataFrame, precision: int = MAX_PRECISION) -> DataFrame:
     """Every cell with a usable post, wordless ones too, and when it was first and last active."""
     cells = (
@@ -45,7 +50,7 @@ def distinct_cells(posts: DataFrame, precision: int = MAX_PRECISION) -> DataFram
 def roll_up(counts: DataFrame, time: str, precision: int, seconds: int) -> DataFrame:
     """Sum counts to a coarser ``geohash`` and to the ``period_start`` of a longer period."""
     geohash = F.substring("geohash", 1, precision).alias("geohash")
-    return sum_by(counts, "word", geohash, utc_floor(time, seconds).alias("period_start"))
+    return net_counts(counts, "word", geohash, utc_floor(time, seconds).alias("period_start"))
 
 
 def commonest(column: str, count: str = "n") -> Column:

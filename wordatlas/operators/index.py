@@ -1,5 +1,6 @@
 """The two kinds of word index. Every search works on either."""
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,29 @@ _LISTED_TERMS = 50
 _TERM_OVERHEAD_BYTES = 24
 
 
+class RetiredMinutes(ValueError):
+    """A search needs the minutes of a day of which only the roll-ups are left."""
+
+    def __init__(self, days: Collection[str]):
+        super().__init__(f"the minutes of {', '.join(sorted(days))} have been retired")
+
+
 @dataclass(frozen=True)
 class ExactIndex:
-    """Exact ``counts`` by word, geohash and minute, and the ``cells`` of all posts."""
+    """Exact counts by word, geohash and minute, and the ``cells`` of all posts.
+
+    ``counts_between`` opens at least the counts from one ``yyyy-MM-dd`` day to another, so that a
+    search does not even list the files of other days.
+    """
 
-    counts: DataFrame
+    counts_between: Callable[[str, str], DataFrame]
     cells: DataFrame
     profile: str = CLASSIC
+    retired_days: frozenset[str] = frozenset()
+
+    @property
+    def counts(self) -> DataFrame:
+        return self.counts_between("", "9999-12-31")
 
     @classmethod
     def of(
@@ -32,15 +49,24 @@ class ExactIndex:
     ) -> "ExactIndex":
         """An index that is not stored. Each search reads the posts and counts only its terms."""
         tokens = post_tokens(posts, precision, profile).select(*COUNT_KEY, F.lit(1).alias("n"))
-        return cls(tokens, distinct_cells(posts, precision).select("geohash"), profile)
+        return cls(lambda *_: tokens, distinct_cells(posts, precision).select("geohash"), profile)
 
     def hits(self, requests: DataFrame) -> DataFrame:
         """Rows of ``term``, ``geohash``, ``minute`` and ``n`` that cover all that is requested.
 
         A key may come in several parts that add up. A single request gets exactly its own rows;
-        several requests may also get rows that lie between theirs.
+        several requests may also get rows that lie between theirs. Requests for a term on a retired
+        day are refused, since 0 would be a wrong answer.
         """
-        return requested_part(self.counts, requests).select("term", "geohash", "minute", "n")
+        scope = Scope(requests)
+        if retired := [d for d in self.retired_days if scope.first_day <= d <= scope.last_day]:
+            ends = (utc_date(f"{end}_minute").cast("string").alias(end) for end in ("start", "end"))
+            spans = requests.dropna(subset="term").select(*ends).distinct()
+            days = F.filter(F.lit(retired), lambda day: day.between(F.col("start"), F.col("end")))
+            if needed := spans.select(F.explode(days)).distinct().collect():
+                raise RetiredMinutes([day for (day,) in needed])
+        counts = scope.narrow(self.counts_between(scope.first_day, scope.last_day))
+        return counts.select("term", "geohash", "minute", "n")
 
 
 @dataclass(frozen=True)
@@ -61,30 +87,37 @@ class SketchIndex:
 WordIndex = ExactIndex | SketchIndex
 
 
-def requested_part(facts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Narrow rows with a ``word`` and a ``minute`` to those that could match a request.
-
-    The outer bounds of the requests and a handful of terms become plain filters, which skip days,
-    files and row groups of a stored index. More terms, as long as they can be broadcast, still drop
-    all other words before any shuffle. ``word`` is renamed to ``term``.
-    """
-    terms = (
-        requests.dropna(subset="term")
-        .groupBy(F.col("term").alias("word"))
-        .agg(F.min("start_minute").alias("start"), F.max("end_minute").alias("end"))
-    )
-    start, end, count, size = terms.agg(
-        F.unix_seconds(F.min("start")),
-        F.unix_seconds(F.max("end")),
-        F.count("*"),
-        F.zeroifnull(F.sum(F.octet_length("word") + _TERM_OVERHEAD_BYTES)),
-    ).first()
-    start, end = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in (start, end))
-    part = facts.where(F.col("minute").between(start, end))
-    if "day" in facts.columns:
-        part = part.where(F.col("day").between(utc_date(start), utc_date(end)))
-    if count <= _LISTED_TERMS:
-        part = part.where(F.col("word").isin([row.word for row in terms.select("word").collect()]))
-    elif fits_broadcast(size):
-        part = part.join(F.broadcast(terms.select("word")), "word", "left_semi")
-    return part.withColumnRenamed("word", "term")
+class Scope:
+    """The terms that some requests ask for, and the outer bounds of their ranges."""
+
+    def __init__(self, requests: DataFrame):
+        terms = (
+            requests.dropna(subset="term")
+            .groupBy(F.col("term").alias("word"))
+            .agg(F.min("start_minute").alias("start"), F.max("end_minute").alias("end"))
+        )
+        bounds = F.min("start"), F.max("end")
+        self.first_day, self.last_day, *self._seconds, self._count, self._size = terms.agg(
+            *(F.coalesce(utc_date(bound).cast("string"), F.lit("")) for bound in bounds),
+            *map(F.unix_seconds, bounds),
+            F.count("*"),
+            F.zeroifnull(F.sum(F.octet_length("word") + _TERM_OVERHEAD_BYTES)),
+        ).first()
+        self._terms = terms.select("word")
+
+    def narrow(self, facts: DataFrame, time: str = "minute") -> DataFrame:
+        """The rows with a ``word`` and a ``time`` that could match, with ``word`` renamed ``term``.
+
+        The bounds and a handful of terms become plain filters, which skip files and row groups of a
+        stored index. More terms, as long as they can be broadcast, still drop all other words
+        before any shuffle.
+        """
+        start, end = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in self._seconds)
+        part = facts.where(F.col(time).between(start, end))
+        if "day" in facts.columns:
+            part = part.where(F.col("day").between(utc_date(start), utc_date(end)))
+        if self._count <= _LISTED_TERMS:
+            part = part.where(F.col("word").isin([row.word for row in self._terms.collect()]))
+        elif fits_broadcast(self._size):
+            part = part.join(F.broadcast(self._terms), "word", "left_semi")
+        return part.withColumnRenamed("word", "term")

@@ -3,30 +3,34 @@
 ``requests`` are valid requests as :func:`wordatlas.operators.requests.valid_requests` gives them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordatlas.functions.clock import minute_label
 from wordatlas.operators.cells import with_cell_center
-from wordatlas.operators.counts import sum_by
+from wordatlas.operators.counts import net_counts
 from wordatlas.operators.index import SketchIndex, WordIndex
 from wordatlas.operators.requests import (
     SEARCH,
     minute_spine,
+    requested_minutes,
     single_request,
     with_minute_blocks,
     with_requested_blocks,
 )
 from wordatlas.operators.sketch import estimate_counts
+from wordatlas.operators.timelines import answer_timelines, timeline_arrays
 from wordatlas.operators.tokens import count_key
 from wordatlas.plans.joins import Lookup, for_each_member, lookup_join
 from wordatlas.plans.ranges import BLOCK, expand_range
+from wordatlas.plans.workspace import materialize
 
 
 def word_map(index: WordIndex, word: str, minute: str, normalize: bool = True) -> DataFrame:
     """The count ``n`` of one word in each cell where it was used in one minute, at its centre."""
     spark = index.cells.sparkSession
     request = single_request(spark, word, minute, minute, index.profile, normalize)
-    counts = sum_by(index.hits(request), "geohash")
+    counts = net_counts(index.hits(request), "geohash")
     return with_cell_center(counts).select("geohash", "lat", "lon", "n")
 
 
@@ -38,11 +42,17 @@ def answer_maps(index: WordIndex, requests: DataFrame) -> DataFrame:
 
 
 def estimate_maps(index: SketchIndex, requests: DataFrame) -> DataFrame:
-    """The sketch's ``estimate`` for each map request in every seen cell, zeros included."""
+    """The sketch's ``estimate`` for each map request in every seen cell, zeros included.
+
+    Each distinct search is probed once, and a request without a term not at all.
+    """
     asked = requests.select("request_id", "term", F.col("start_minute").alias("minute"))
-    probes = for_each_member(asked, with_cell_center(index.cells))
+    asked, cells = Lookup(asked), with_cell_center(index.cells)
+    probes = for_each_member(asked.df.select("term", "minute").dropna().distinct(), cells)
     found = estimate_counts(index.sketch, probes.withColumn("count_key", count_key("term")))
-    return found.select("request_id", "geohash", "lat", "lon", "estimate")
+    answered = asked.fan_out(materialize(found.drop("count_key")), ["term", "minute"])
+    zeros = for_each_member(asked.df.where(F.isnull("term")).withColumn("estimate", F.lit(0)), cells)
+    return answered.unionByName(zeros).select("request_id", "geohash", "lat", "lon", "estimate")
 
 
 def expand_points(cell_counts: DataFrame) -> DataFrame:
@@ -51,78 +61,143 @@ def expand_points(cell_counts: DataFrame) -> DataFrame:
 
 
 def distinct_minute_counts(index: WordIndex, requests: DataFrame) -> DataFrame:
-    """The different counts ``n`` that the seen cells have in each ``minute`` of a request.
-
-    Empty cells are not listed one by one: a zero occurs exactly if fewer cells have the term than
-    have been seen. A set of k different counts needs k * k / 2 tokens, so the sets stay small.
-    """
-    minutes = (
-        _cell_minutes(index, requests)
-        .groupBy("term", "minute")
-        .agg(F.collect_set("n").alias("counts"), F.count("*").alias("cells"))
-    )
-    found = lookup_join(minute_spine(requests), minutes, ["term", "minute"], "left")
-    counts = F.coalesce("counts", F.array())
-    has_gap = F.zeroifnull("cells") < index.cells.count()
-    listed = F.when(has_gap, F.array_append(counts, 0)).otherwise(counts)
-    return found.select("request_id", "minute", F.explode(listed).alias("n"))
+    """The different counts ``n`` that the seen cells have in each ``minute`` of a request."""
+    found = _minute_counts(_cell_minutes(index, requests), requests, index.cells.count())
+    return found.select("request_id", "minute", F.explode("counts").alias("n"))
 
 
 def distinct_location_counts(index: WordIndex, requests: DataFrame) -> DataFrame:
-    """The different counts ``n`` that each seen cell has over the minutes of a request."""
-    return _location_counts(index, requests).select("request_id", "geohash", "lat", "lon", "n")
+    """The different counts ``n`` that each seen cell has over the minutes of a request.
+
+    Zeros are added last: every seen cell has one, unless it has a hit in each requested minute.
+    """
+    asked = Lookup(requests.select("request_id", *SEARCH))
+    found = materialize(_location_counts(_cell_minutes(index, asked.df), asked.df))
+    counts = found.select(*SEARCH, "geohash", F.explode("counts").alias("n"))
+    grid = for_each_member(asked.df.withColumn("n", F.lit(0)), with_cell_center(index.cells))
+    unbroken = found.where("unbroken").select(*SEARCH, "geohash", "unbroken")
+    zeros = lookup_join(grid, unbroken, [*SEARCH, "geohash"], "left").where(F.isnull("unbroken"))
+    both = asked.fan_out(with_cell_center(counts), SEARCH).unionByName(zeros.drop("unbroken"))
+    return both.select("request_id", "geohash", "lat", "lon", "n")
 
 
 def search_summary(index: WordIndex, requests: DataFrame) -> DataFrame:
     """Each request's JSON response: its range, word, total and distinct location counts."""
-    answers = (
-        _location_counts(index, requests)
+    return _summaries(_cell_minutes(index, requests), index.cells, requests)
+
+
+def detailed_summary(index: WordIndex, requests: DataFrame) -> DataFrame:
+    """:func:`search_summary` with the number of cell-minutes that a request ``probes``.
+
+    ``by_minute`` is a JSON object from each requested minute to its different counts, ascending.
+    """
+    hits, cells = materialize(_cell_minutes(index, requests)), index.cells.count()
+    minutes = F.sort_array(F.collect_list(F.struct(minute_label("minute"), "counts")))
+    details = (
+        _minute_counts(hits, requests, cells)
         .groupBy("request_id")
         .agg(
-            F.sum(F.col("n") * F.col("times")).alias("total"),
-            F.sort_array(F.collect_list(F.struct("lat", "lon", "n"))).alias("data"),
+            (F.count("*") * cells).alias("probes"),
+            F.to_json(F.map_from_entries(minutes)).alias("by_minute"),
         )
     )
-    total, data = F.zeroifnull("total"), F.coalesce("data", F.array())
-    response = F.struct(
-        F.col("start_label").alias("start"),
-        F.col("end_label").alias("end"),
-        "word",
-        total.alias("count"),
-        data.alias("data"),
-    )
-    return requests.join(answers, "request_id", "left").select(
-        "request_id",
-        total.alias("total"),
-        F.array_size(data).cast("long").alias("entries"),
-        F.to_json(response, {"ignoreNullFields": "false"}).alias("summary"),
-    )
+    both = _summaries(hits, index.cells, requests).join(details, "request_id")
+    return both.select("request_id", "probes", "total", "by_minute", "entries", "summary")
+
+
+def search_response(
+    index: WordIndex, word: str, start: str, end: str, normalize: bool = True
+) -> DataFrame:
+    """All that a page shows of one timeline search: the chart's arrays, the total and the JSON.
+
+    This is one row, also without hits, unless ``start`` is after ``end``.
+    """
+    request = single_request(index.cells.sparkSession, word, start, end, index.profile, normalize)
+    chart = timeline_arrays(answer_timelines(index, request))
+    return chart.join(search_summary(index, request).drop("total"), "request_id").drop("request_id")
 
 
 def _cell_minutes(index: WordIndex, requests: DataFrame) -> DataFrame:
-    return sum_by(index.hits(requests), "term", "geohash", "minute")
+    return net_counts(index.hits(requests), "term", "geohash", "minute")
+
 
+def _minute_counts(hits: DataFrame, requests: DataFrame, seen_cells: int) -> DataFrame:
+    """For each request and ``minute``, the ascending different ``counts`` of the seen cells.
 
-def _location_counts(index: WordIndex, requests: DataFrame) -> DataFrame:
-    """How many ``times`` each seen cell has each count ``n`` among the minutes of a request.
+    Empty cells are not listed one by one: a zero occurs exactly if fewer cells have the term than
+    have been seen. A set of k different counts needs k * k / 2 tokens, so the sets stay small.
+    """
+    minutes = hits.groupBy("term", "minute").agg(
+        F.collect_set("n").alias("counts"), F.count("*").alias("cells")
+    )
+    found = lookup_join(minute_spine(requests), minutes, ["term", "minute"], "left")
+    counts = F.sort_array(_or_empty("counts"))
+    listed = F.when(F.zeroifnull("cells") < seen_cells, F.array_prepend(counts, 0)).otherwise(counts)
+    return found.select("request_id", "minute", listed.alias("counts"))
+
+
+def _location_counts(hits: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each distinct search and cell with a hit: its different ``counts`` and their ``total``.
 
-    Every cell starts with all requested minutes at zero, and each minute with a hit moves one of
-    them to its count. So the work follows the hits, and empty minutes are never listed.
+    The cell is ``unbroken`` if it has a hit in every minute of the search. The work follows the
+    hits; empty minutes and empty cells are never listed.
     """
     blocks = (
-        with_minute_blocks(_cell_minutes(index, requests))
+        with_minute_blocks(hits)
         .groupBy("term", *BLOCK, "geohash", "n")
         .agg(F.count("*").alias("times"))
     )
-    asked = with_requested_blocks(requests.select("request_id", *SEARCH))
-    hits = Lookup(asked.select("request_id", "term", *BLOCK)).fan_out(blocks, ["term", *BLOCK])
-    zero = F.lit(0).cast("long").alias("n")
-    moves = F.array(F.struct("n", "times"), F.struct(zero, (-F.col("times")).alias("times")))
-    empty = for_each_member(requests.select("request_id", "minutes"), index.cells)
-    counted = (
-        hits.select("request_id", "geohash", F.inline(moves))
-        .union(empty.select("request_id", "geohash", zero, "minutes"))
-        .groupBy("request_id", "geohash", "n")
-        .agg(F.sum("times").alias("times"))
+    searches = with_requested_blocks(requests.select(*SEARCH).dropna().distinct())
+    return (
+        Lookup(searches)
+        .fan_out(blocks, ["term", *BLOCK])
+        .groupBy(*SEARCH, "geohash")
+        .agg(
+            F.collect_set("n").alias("counts"),
+            F.sum(F.col("n") * F.col("times")).alias("total"),
+            (F.sum("times") == requested_minutes()).alias("unbroken"),
+        )
+    )
+
+
+def _summaries(hits: DataFrame, cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Hits are gathered once per distinct search. All responses take their zeros from one list."""
+
+    def entry(n: Column) -> Column:
+        return F.struct("lat", "lon", n.cast("long").alias("n"))
+
+    zero = entry(F.lit(0))
+    answers = (
+        with_cell_center(_location_counts(hits, requests))
+        .groupBy(*SEARCH)
+        .agg(
+            F.sum("total").alias("total"),
+            F.flatten(F.collect_list(F.transform("counts", entry))).alias("found"),
+            F.collect_list(F.when(F.col("unbroken"), zero)).alias("unbroken"),
+        )
+    )
+    zeros = with_cell_center(cells).agg(F.collect_list(zero).alias("zeros"))
+    total = F.zeroifnull("total")
+    gaps = F.filter("zeros", lambda cell: ~F.array_contains(_or_empty("unbroken"), cell))
+    data = F.concat(_or_empty("found"), gaps)
+    response = F.struct(
+        F.col("start_label").alias("start"),
+        F.col("end_label").alias("end"),
+        "word",
+        total.alias("count"),
+        "data",
+    )
+    return (
+        for_each_member(lookup_join(requests, answers, SEARCH, "left"), zeros)
+        .withColumn("data", F.sort_array(data))
+        .select(
+            "request_id",
+            total.alias("total"),
+            F.array_size("data").cast("long").alias("entries"),
+            F.to_json(response, {"ignoreNullFields": "false"}).alias("summary"),
+        )
     )
-    return with_cell_center(counted.where(F.col("times") > 0))
+
+
+def _or_empty(array: str) -> Column:
+    return F.coalesce(array, F.array())

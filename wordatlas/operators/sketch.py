@@ -122,7 +122,8 @@ def estimate_counts(sketch: Sketch, probes: DataFrame, name: str = "estimate") -
     """Add the estimate for each row's ``count_key``: the least of its counters, or 0 if it is null.
 
     A small sketch is broadcast, whole or depth by depth, and the probes are not shuffled. A wide
-    one takes a shuffle per depth. Either way a probe stays one row, so nothing is regrouped.
+    one takes a shuffle per depth. Either way a probe stays one row, so nothing is regrouped. Equal
+    keys share their counters, so a key that is asked for very often should be probed only once.
     """
     spec = sketch.spec
     slot = F.col("depth").cast("long") * spec.width + F.col("bucket")
@@ -135,8 +136,14 @@ def estimate_counts(sketch: Sketch, probes: DataFrame, name: str = "estimate") -
         numbered = counters.select(slot.alias("_slot"), F.col("n").alias("_counter"))
         return F.broadcast(numbered) if fits_broadcast(depth_bytes) else numbered.hint("merge")
 
+    # Null keys match nothing, so each gets a digest of its own and they never meet in one task.
+    absent = F.isnull("count_key")
+    anywhere = F.xxhash64(F.spark_partition_id(), *probes.columns)
     found = probes.withColumns(
-        {"_digest": spec.digest("count_key"), name: F.when(F.isnull("count_key"), 0).cast("long")}
+        {
+            "_digest": F.when(absent, anywhere).otherwise(spec.digest("count_key")),
+            name: F.when(absent, 0).cast("long"),
+        }
     )
     lowest = F.least(name, F.zeroifnull("_counter")).alias(name)
     for depth in range(spec.depth):

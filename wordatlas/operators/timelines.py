@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordatlas.functions.clock import minute_label
-from wordatlas.operators.counts import sum_by
-from wordatlas.operators.index import ExactIndex, WordIndex, requested_part
+from wordatlas.operators.counts import net_counts, sum_by
+from wordatlas.operators.index import ExactIndex, Scope, WordIndex
 from wordatlas.operators.requests import (
     SEARCH,
     minute_spine,
@@ -29,7 +29,7 @@ def word_timeline(
     request = single_request(index.cells.sparkSession, word, start, end, index.profile, normalize)
     series = sum_by(index.hits(request), "minute")
     timeline = minute_spine(request).join(series, "minute", "left").fillna(0, "n")
-    total = F.sum("n").over(Window.partitionBy("term"))
+    total = series.agg(F.zeroifnull(F.sum("n"))).scalar()
     return timeline.select("minute", "n", total.alias("total")).orderBy("minute")
 
 
@@ -72,7 +72,7 @@ def timeline_arrays(timelines: DataFrame) -> DataFrame:
 
 def smoothed_timelines(index: ExactIndex, requests: DataFrame, span: int = 5) -> DataFrame:
     """Timelines with a running total, a mean over ``span`` minutes and a share of all traffic."""
-    traffic = sum_by(index.counts, "minute", name="traffic")
+    traffic = net_counts(index.counts, "minute", name="traffic")
     timelines = lookup_join(answer_timelines(index, requests), traffic, ["minute"], "left")
     in_order = Window.partitionBy("request_id").orderBy("minute")
     return timelines.select(
@@ -120,7 +120,7 @@ def totals_as_of(tokens: DataFrame, requests: DataFrame) -> DataFrame:
             "request_id", *block, F.col("requested_at").alias("instant")
         )
     )
-    relevant = asked.prefilter(with_minute_blocks(requested_part(tokens, requests)), block)
+    relevant = asked.prefilter(with_minute_blocks(Scope(requests).narrow(tokens)), block)
     arrivals = relevant.select(*block, F.col("arrived_at").alias("instant"), F.lit(1).alias("n"))
     questions = asked.df.dropna(subset="term").select(*block, "instant", F.lit(0).alias("n"))
     events = materialize(
@@ -133,10 +133,10 @@ def totals_as_of(tokens: DataFrame, requests: DataFrame) -> DataFrame:
     ends = events.groupBy(*block).agg(
         F.sum("n").alias("final"), F.max(F.when(F.col("n") > 0, F.col("instant"))).alias("last")
     )
-    answers = lookup_join(asked.df, so_far.drop("n", "asked"), [*block, "instant"], "left")
+    answers = so_far.drop("n", "asked").join(ends, block)
     then, final = F.zeroifnull(F.sum("then")), F.zeroifnull(F.sum("final"))
     return (
-        lookup_join(answers, ends, block, "left")
+        lookup_join(asked.df, answers, [*block, "instant"], "left")
         .groupBy("request_id")
         .agg(
             then.alias("total_then"),

@@ -101,7 +101,7 @@ def fits_broadcast(size: int) -> bool:
 
 
 def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat every row once per member, for results that are defined on such a full grid.
+    """The cross product of rows and members, for results that are defined on such a full grid.
 
     Members are hashed into small chunks and each row asks for every chunk by its number. The work
     is then an equi-join in even pieces, whichever side is the large one.

@@ -24,12 +24,6 @@ def expand_range(df: DataFrame, first: Column, last: Column, name: str) -> DataF
     return pieces.withColumn(name, F.explode(numbers)).drop("_from")
 
 
-def time_span(df: DataFrame, column: str) -> tuple[Column, Column]:
-    """The earliest and latest time in a column, as literals that a scan can skip data by."""
-    first, last = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return tuple(F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
-
-
 def with_enclosing_blocks(df: DataFrame, number: Column) -> DataFrame:
     """One row per block size, naming the ``block`` of that ``block_size`` that holds ``number``."""
     sized = df.withColumn("block_size", F.explode(F.lit(list(BLOCK_SIZES))))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordatlas.functions.text import CLEAN
-from wordatlas.jobs.index import backfill_index, build_index, compact_index, storage_report
-from wordatlas.jobs.rollups import LEVELS, read_roll_up, write_roll_ups
+from wordatlas.jobs import index as index_jobs
+from wordatlas.jobs import rollups
 from wordatlas.operators.counts import COUNT_KEY
 from wordatlas.operators.tokens import post_tokens, with_count_key
 from wordatlas.plans.workspace import new_folder
 from wordatlas.queries import inputs, sql
-from wordatlas.sources.index import read_counts, read_rejects
+from wordatlas.sources.index import COUNTS, read_counts, read_rejects
+from wordatlas.sources.store import Store
 from wordatlas.sources.tables import table_path
 
 _COUNTS = "SELECT word, geohash, minute, count(*) AS n FROM tokens GROUP BY ALL"
@@ -20,8 +21,7 @@ _COUNTS = "SELECT word, geohash, minute, count(*) AS n FROM tokens GROUP BY ALL"
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the archive, built in one run, with the text key of each count."""
-    path = new_folder(spark, "index")
-    build_index(inputs.archive(spark, folder), path)
+    path = inputs.store_archive_index(spark, folder)
     return with_count_key(read_counts(spark, path)).select(*COUNT_KEY, "count_key", "n")
 
 
@@ -36,7 +36,7 @@ WORD_COUNTS_SQL = f"""
 def clean_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the archive under the clean word profile, in cells of about a kilometre."""
     path = new_folder(spark, "index")
-    build_index(inputs.archive(spark, folder), path, precision=6, profile=CLEAN)
+    index_jobs.build_index(inputs.archive(spark, folder), path, precision=6, profile=CLEAN)
     return read_counts(spark, path)
 
 
@@ -62,11 +62,13 @@ INGEST_WORD_INDEX_SQL = f"WITH {sql.MESSAGES} {_COUNTS}"
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that ingest set aside, each with the reason, for repair and resending."""
-    return read_rejects(spark, inputs.store_message_index(spark, folder))
+    rejects = read_rejects(spark, inputs.store_message_index(spark, folder))
+    return rejects.select("message_id", "arrived_at", "status", "value")
 
 
 REJECTED_MESSAGES_SQL = f"""
-    WITH {sql.PARSED_MESSAGES} SELECT status, value FROM parsed WHERE status <> 'ok'
+    WITH {sql.PARSED_MESSAGES}
+    SELECT message_id, arrived_at, status, value FROM parsed WHERE status <> 'ok'
 """
 
 
@@ -74,7 +76,7 @@ def backfill_word_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the messages with the archive merged in. Repeating the merge changes nothing."""
     path = inputs.store_message_index(spark, folder)
     for _ in range(2):
-        backfill_index(spark, table_path(folder, "posts"), path)
+        index_jobs.backfill_index(spark, table_path(folder, "posts"), path)
     return read_counts(spark, path)
 
 
@@ -85,11 +87,30 @@ BACKFILL_WORD_INDEX_SQL = f"""
 """
 
 
+def retract_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """The index without the authors of over 1% of all posts. Retracting again changes nothing."""
+    path = inputs.store_message_index(spark, folder)
+    authors = index_jobs.prolific_authors(inputs.message_posts(spark, folder))
+    for _ in range(2):
+        index_jobs.retract_authors(inputs.messages(spark, folder), path, authors)
+    return read_counts(spark, path)
+
+
+RETRACT_AUTHORS_SQL = f"""
+    WITH {sql.MESSAGES},
+    prolific AS (
+        SELECT user_id FROM usable GROUP BY 1 HAVING 100 * count(*) > (SELECT count(*) FROM usable)
+    )
+    SELECT word, geohash, minute, count(*) AS n
+    FROM tokens ANTI JOIN prolific USING (user_id) GROUP BY ALL
+"""
+
+
 def compact_word_index(spark: SparkSession, folder: str) -> DataFrame:
     """What lies on disk per day once a streamed index has been compacted."""
     path = inputs.stream_message_index(spark, folder)
-    compact_index(spark, path)
-    return storage_report(spark, path)
+    index_jobs.compact_index(spark, path)
+    return index_jobs.storage_report(spark, path)
 
 
 COMPACT_WORD_INDEX_SQL = f"""
@@ -102,15 +123,9 @@ COMPACT_WORD_INDEX_SQL = f"""
 def roll_up_word_index(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's counts at every stored level of coarser cells and longer periods."""
     path = new_folder(spark, "roll-ups")
-    tokens = post_tokens(inputs.archive(spark, folder), LEVELS[0].precision)
-    write_roll_ups(tokens.withColumn("n", F.lit(1)), path)
-    levels = (
-        read_roll_up(spark, path, level).select(
-            F.lit(level.name).alias("level"), "word", "geohash", "period_start", "n"
-        )
-        for level in LEVELS
-    )
-    return reduce(DataFrame.union, levels)
+    tokens = post_tokens(inputs.archive(spark, folder), rollups.LEVELS[0].precision)
+    rollups.write_roll_ups(tokens.withColumn("n", F.lit(1)), path)
+    return _all_levels(spark, path)
 
 
 ROLL_UP_WORD_INDEX_SQL = f"""
@@ -122,3 +137,36 @@ ROLL_UP_WORD_INDEX_SQL = f"""
         count(*) AS n
     FROM tokens, levels GROUP BY ALL
 """
+
+
+def expire_word_index(
+    spark: SparkSession, folder: str, cut_off: str = "2024-01-02", missed_day: str = "2024-01-01"
+) -> DataFrame:
+    """All that is stored once the days before ``cut_off`` have expired, twice over.
+
+    The roll-up run of ``missed_day`` is left out, so that day keeps its minutes.
+    """
+    index, path = inputs.store_archive_index(spark, folder), new_folder(spark, "roll-ups")
+    days = Store.at(spark, index).partitions(COUNTS) - {missed_day}
+    rollups.roll_up_index(spark, index, path, sorted(days))
+    for _ in range(2):
+        rollups.expire_index(spark, index, path, cut_off)
+    minutes = read_counts(spark, index).select(F.lit(rollups.MINUTE_LEVEL), *COUNT_KEY, "n")
+    return _all_levels(spark, path).union(minutes)
+
+
+EXPIRE_WORD_INDEX_SQL = f"""
+    FROM ({ROLL_UP_WORD_INDEX_SQL}) WHERE period_start::DATE <> '2024-01-01'
+    UNION ALL
+    SELECT 'minute', * FROM (WITH {sql.ARCHIVE} {_COUNTS}) WHERE minute >= '2024-01-01'
+"""
+
+
+def _all_levels(spark: SparkSession, path: str) -> DataFrame:
+    levels = (
+        rollups.read_roll_up(spark, path, level).select(
+            F.lit(level.name).alias("level"), "word", "geohash", "period_start", "n"
+        )
+        for level in rollups.LEVELS
+    )
+    return reduce(DataFrame.union, levels)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordatlas.jobs.index import build_index
 from wordatlas.operators.messages import parse_posts
 from wordatlas.operators.requests import valid_requests
 from wordatlas.operators.sketch import SketchSpec
@@ -34,6 +35,13 @@ def map_requests(spark: SparkSession, folder: str) -> DataFrame:
     return valid_requests(read_table(spark, folder, "map_requests"))
 
 
+def store_archive_index(spark: SparkSession, folder: str) -> str:
+    """Store the index of the table of posts in a new folder, and return its path."""
+    path = new_folder(spark, "index")
+    build_index(archive(spark, folder), path)
+    return path
+
+
 def store_message_index(spark: SparkSession, folder: str, sketch: SketchSpec | None = None) -> str:
     """Store the index of all messages in a new folder, and return its path."""
     path = new_folder(spark, "index")

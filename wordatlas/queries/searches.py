@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordatlas.jobs import chain
+from wordatlas.jobs import chain, rollups
 from wordatlas.jobs import maps as map_jobs
-from wordatlas.operators import maps, timelines
+from wordatlas.operators import evidence, maps, timelines
 from wordatlas.operators.index import ExactIndex
 from wordatlas.operators.tokens import post_words
-from wordatlas.plans.workspace import materialize, new_folder
+from wordatlas.plans.workspace import new_folder
 from wordatlas.queries import inputs, sql
 from wordatlas.sources.index import read_index
 from wordatlas.sources.points import read_points_csv
@@ -25,6 +25,15 @@ _PROBES = f"""{_TIMELINES},
         GROUP BY ALL
     )"""
 
+_WHOLE_PERIOD = "(period_start >= start_minute AND period_start + to_minutes(minutes) <= stop)"
+
+
+def _split_periods(periods: str, minutes: int) -> str:
+    """SQL that cuts the periods which reach out of their range into shorter ones."""
+    starts = f"range(period_start, period_start + to_minutes(p.minutes), to_minutes({minutes}))"
+    return f"""SELECT * REPLACE ({minutes} AS minutes, unnest({starts}) AS period_start)
+        FROM (FROM {periods} WHERE NOT {_WHOLE_PERIOD}) p"""
+
 
 def word_timeline(
     spark: SparkSession,
@@ -73,8 +82,7 @@ ANSWER_TIMELINE_REQUESTS_SQL = f"{_TIMELINES} FROM timelines"
 
 def timeline_charts(spark: SparkSession, folder: str) -> DataFrame:
     """Each timeline search as the label and count arrays of a bar chart."""
-    index = ExactIndex.of(inputs.message_posts(spark, folder))
-    requests = inputs.timeline_requests(spark, folder)
+    index, requests = _stored_index(spark, folder), inputs.timeline_requests(spark, folder)
     return timelines.timeline_arrays(timelines.answer_timelines(index, requests))
 
 
@@ -92,7 +100,7 @@ TIMELINE_CHARTS_SQL = f"""
 def smoothed_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """Timelines with a running total, a five-minute mean and the word's share of all traffic."""
     requests = inputs.timeline_requests(spark, folder)
-    return timelines.smoothed_timelines(_parsed_index(spark, folder), requests)
+    return timelines.smoothed_timelines(_stored_index(spark, folder), requests)
 
 
 SMOOTHED_TIMELINES_SQL = f"""
@@ -181,7 +189,7 @@ EXPORT_MAP_POINTS_SQL = f"""
 def distinct_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each timeline search and minute, the different counts that the seen cells have."""
     requests = inputs.timeline_requests(spark, folder)
-    return maps.distinct_minute_counts(_parsed_index(spark, folder), requests)
+    return maps.distinct_minute_counts(_stored_index(spark, folder), requests)
 
 
 DISTINCT_MINUTE_COUNTS_SQL = f"{_PROBES} SELECT DISTINCT request_id, minute, n FROM probes"
@@ -190,7 +198,7 @@ DISTINCT_MINUTE_COUNTS_SQL = f"{_PROBES} SELECT DISTINCT request_id, minute, n F
 def distinct_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each timeline search and seen cell, the different counts that its minutes have."""
     requests = inputs.timeline_requests(spark, folder)
-    return maps.distinct_location_counts(_parsed_index(spark, folder), requests)
+    return maps.distinct_location_counts(_stored_index(spark, folder), requests)
 
 
 DISTINCT_LOCATION_COUNTS_SQL = f"""
@@ -203,7 +211,69 @@ DISTINCT_LOCATION_COUNTS_SQL = f"""
 def search_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON response to each timeline search."""
     requests = inputs.timeline_requests(spark, folder)
-    return maps.search_summary(_parsed_index(spark, folder), requests)
+    return maps.search_summary(_stored_index(spark, folder), requests)
+
+
+def word_search_response(
+    spark: SparkSession,
+    folder: str,
+    word: str = "Cheering",
+    start: str = "2023-12-31-23-50",
+    end: str = "2024-01-01-00-10",
+) -> DataFrame:
+    """One timeline search in full: the chart's arrays, the total and the JSON response."""
+    return maps.search_response(_stored_index(spark, folder), word, start, end)
+
+
+def search_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each timeline search, how many posts hold all its words, and the ten latest of them."""
+    posts, requests = inputs.message_posts(spark, folder), inputs.timeline_requests(spark, folder)
+    return evidence.search_posts(posts, requests)
+
+
+SEARCH_POSTS_SQL = f"""
+    {_TIMELINES}
+    SELECT request_id,
+        (row_number() OVER (PARTITION BY request_id ORDER BY ts DESC, message_id DESC))::INT AS rank,
+        count(*) OVER (PARTITION BY request_id) AS matches, message_id, ts, lat, lon, text
+    FROM requests JOIN usable ON minute BETWEEN start_minute AND end_minute
+    WHERE len(typed) > 0 AND list_has_all(words, typed)
+    QUALIFY rank <= 10
+"""
+
+
+def search_roll_ups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area search in whole days, hours and minutes, from the coarsest level that fits."""
+    index, path = inputs.store_archive_index(spark, folder), new_folder(spark, "roll-ups")
+    rollups.roll_up_index(spark, index, path)
+    return rollups.search_roll_ups(read_table(spark, folder, "area_requests"), index, path)
+
+
+SEARCH_ROLL_UPS_SQL = f"""
+    WITH {sql.ARCHIVE},
+    requests AS (
+        SELECT request_id, term, start_minute, end_minute + INTERVAL 1 MINUTE AS stop,
+            coalesce(geohash, '') AS area
+        FROM {sql.parsed_requests("area_requests", "start_label", "end_label")}
+        WHERE valid AND regexp_full_match(area, '[0-9b-hjkmnp-z]{{0,12}}')
+    ),
+    days AS (
+        SELECT *, 1440 AS minutes,
+            unnest(range(date_trunc('day', start_minute), stop, INTERVAL 1 DAY)) AS period_start
+        FROM requests
+    ),
+    hours AS ({_split_periods("days", 60)}),
+    single AS ({_split_periods("hours", 1)}),
+    pieces AS (FROM (FROM days UNION ALL FROM hours UNION ALL FROM single) WHERE {_WHOLE_PERIOD})
+    SELECT request_id, period_start, minutes,
+        CASE WHEN minutes = 1440 AND length(area) <= 3 THEN 'p3_day'
+             WHEN minutes = 1440 AND length(area) <= 5 THEN 'p5_day'
+             WHEN minutes = 60 AND length(area) <= 5 THEN 'p5_hour' ELSE 'minute' END AS level,
+        (SELECT count(*) FROM tokens t
+         WHERE t.word = term AND starts_with(t.geohash, area)
+            AND t.ts >= period_start AND t.ts < period_start + to_minutes(minutes)) AS n
+    FROM pieces
+"""
 
 
 def statuses_to_timelines(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,9 +299,3 @@ STATUSES_TO_TIMELINES_SQL = f"""
 
 def _stored_index(spark: SparkSession, folder: str) -> ExactIndex:
     return read_index(spark, inputs.store_message_index(spark, folder))
-
-
-def _parsed_index(spark: SparkSession, folder: str) -> ExactIndex:
-    """An unstored index for searches that read the posts twice. Messages are parsed only once."""
-    posts = inputs.message_posts(spark, folder).select("ts", "lat", "lon", "text")
-    return ExactIndex.of(materialize(posts))

@@ -7,7 +7,7 @@ from wordatlas.jobs import sketches
 from wordatlas.operators import approximate
 from wordatlas.operators.counts import COUNT_KEY, word_counts
 from wordatlas.operators.index import SketchIndex
-from wordatlas.operators.maps import estimate_maps
+from wordatlas.operators.maps import detailed_summary, estimate_maps
 from wordatlas.operators.sketch import SketchSpec, dense_counters, error_report, estimate_counts
 from wordatlas.operators.timelines import answer_timelines
 from wordatlas.operators.tokens import post_tokens, post_words, with_count_key
@@ -37,6 +37,11 @@ def sketch_map_requests(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_maps(_index(spark, folder), inputs.map_requests(spark, folder))
 
 
+def sketch_search_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each timeline search's total, distinct counts and JSON response, all from the sketch."""
+    return detailed_summary(_index(spark, folder), inputs.timeline_requests(spark, folder))
+
+
 def merge_daily_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sketch of each day of the archive, and their merge as the period ``all``."""
     path = new_folder(spark, "daily-sketches")

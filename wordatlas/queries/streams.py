@@ -1,12 +1,18 @@
 """Queries that replay a table through a streaming job and return what the job has stored.
 
-The rows come in several deliveries, and the job is stopped and started again between them.
+The rows come in several deliveries, and most jobs are stopped and started again between them.
 """
 
+from contextlib import closing
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from wordatlas.jobs.maintenance import read_live_table
 from wordatlas.operators.messages import parse_posts
-from wordatlas.plans.workspace import new_folder
+from wordatlas.plans.workspace import materialize, new_folder
 from wordatlas.queries import inputs, sql
 from wordatlas.sources.tables import read_table
 from wordatlas.streaming import counts, episodes, places, producer, searches
@@ -79,6 +85,40 @@ STREAM_STANDING_SEARCHES_SQL = f"""
 """
 
 
+def read_live_answers(
+    spark: SparkSession,
+    folder: str,
+    pauses: tuple[str, ...] = ("2024-01-01T00:00:30Z", "2024-01-02T00:00:00Z"),
+) -> DataFrame:
+    """The standing answers as a reader finds them while the stream runs: at each pause and the end."""
+    path, requests = new_folder(spark, "searches"), inputs.timeline_requests(spark, folder)
+    replay = Replay(inputs.messages(spark, folder), in_order_of="arrived_at", cuts=pauses)
+
+    def start(wire: DataFrame) -> StreamingQuery:
+        return searches.start_standing_searches(parse_posts(wire), requests, path, "0.2 seconds")
+
+    with closing(replay.feeding(start)) as portions:
+        readings = [
+            materialize(read_live_table(spark, path)).select(F.lit(number + 1).alias("reading"), "*")
+            for number in portions
+        ]
+    return reduce(DataFrame.union, readings)
+
+
+READ_LIVE_ANSWERS_SQL = f"""
+    WITH {sql.MESSAGES}, {sql.TIMELINES},
+    readings (reading, fed_until) AS (
+        VALUES (1, TIMESTAMP '2024-01-01 00:00:30'), (2, '2024-01-02'), (3, 'infinity')
+    )
+    SELECT reading, request_id, count(t.word) AS total, count(DISTINCT geohash) AS cells,
+        max(minute) AS last_minute
+    FROM (FROM requests, readings) r
+    LEFT JOIN tokens t
+        ON t.word = r.term AND t.minute BETWEEN start_minute AND end_minute AND arrived_at < fed_until
+    GROUP BY reading, request_id
+"""
+
+
 def stream_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell in the stream of posts, announced once."""
     path, replay = new_folder(spark, "cells"), Replay(_positions(spark, folder))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordatlas.functions.clock import utc_date
 from wordatlas.functions.geohash import MAX_PRECISION, check_precision
 from wordatlas.functions.text import CLASSIC, check_profile
-from wordatlas.operators.counts import COUNT_KEY, sum_by
+from wordatlas.operators.counts import COUNT_KEY, net_counts
 from wordatlas.operators.index import ExactIndex, SketchIndex, WordIndex
 from wordatlas.operators.sketch import Sketch, SketchSpec
 from wordatlas.sources.store import Store, Table
@@ -17,16 +17,28 @@ from wordatlas.sources.store import Store, Table
 WORD_INDEX = "word index"
 SKETCH_INDEX = "sketch index"
 
+# A retraction is a write of negative counts, and a key whose counts cancel is gone.
 COUNTS = Table(
     "counts",
     "word string, geohash string, minute timestamp, n bigint, day date",
     partition="day",
     order=("word", "minute", "geohash"),
-    combine=lambda rows: sum_by(rows, *COUNT_KEY, "day"),
+    combine=lambda rows: net_counts(rows, *COUNT_KEY, "day"),
 )
 COUNTERS = Table("counters", "depth int, bucket bigint, n bigint", order=("depth",))
 CELLS = Table("cells", "geohash string", order=("geohash",), combine=lambda rows: rows.distinct())
-REJECTS = Table("rejects", "status string, value string")
+REJECTS = Table(
+    "rejects", "status string, value string, origin string, message_id bigint, arrived_at timestamp"
+)
+MERGED_FILES = Table("merged_files", "file string, bytes bigint")
+RETRACTED = Table("retracted", "user_id string")
+# What is left of a day's expired minute rows: their sums at the finest level of the roll-ups.
+RETIRED = Table(
+    "retired",
+    "word string, geohash string, period_start timestamp, n bigint, day date",
+    partition="day",
+    order=("word", "period_start", "geohash"),
+)
 
 
 def index_settings(kind: str, precision: int = MAX_PRECISION, profile: str = CLASSIC) -> dict:
@@ -49,7 +61,13 @@ def read_index(spark: SparkSession, path: str) -> WordIndex:
         sketch = Sketch(store.scan(COUNTERS), SketchSpec.from_settings(store.settings))
         return SketchIndex(sketch, store.read(CELLS), store.settings["profile"])
     store = Store.open(spark, path, WORD_INDEX)
-    return ExactIndex(store.scan(COUNTS), store.read(CELLS), store.settings["profile"])
+
+    def counts_between(first_day: str, last_day: str) -> DataFrame:
+        days = {day for day in store.partitions(COUNTS) if first_day <= day <= last_day}
+        return store.scan(COUNTS, store.folders_of(COUNTS, days))
+
+    retired = frozenset(store.partitions(RETIRED))
+    return ExactIndex(counts_between, store.read(CELLS), store.settings["profile"], retired)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -58,5 +76,8 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """The messages that ingest set aside, each with the ``status`` that says why."""
+    """The messages that ingest set aside, each with the ``status`` that says why.
+
+    ``origin``, ``message_id`` and ``arrived_at`` are filled as far as the source gave them.
+    """
     return Store.at(spark, path).read(REJECTS)

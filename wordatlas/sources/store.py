@@ -83,7 +83,8 @@ class Store:
     """One version of a store. Later commits do not change what it reads.
 
     ``settings`` are the parameters that the data was made with, ``applied`` is the last position
-    taken from each input, and ``folders`` are the writes that make up the tables.
+    taken from each input, and ``folders`` are the writes that make up the tables, with their
+    ``sizes`` in bytes.
     """
 
     root: Location
@@ -91,6 +92,7 @@ class Store:
     settings: Mapping = field(default_factory=dict)
     applied: Mapping[str, int] = field(default_factory=dict)
     folders: Sequence[str] = ()
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Store":
@@ -140,6 +142,9 @@ class Store:
         own = filter(table.owns, self.folders)
         return [f for f in own if partitions is None or partition_of(f) in partitions]
 
+    def partitions(self, table: Table) -> set[str]:
+        return set(map(partition_of, self.folders_of(table)))
+
     def fragmented(self, table: Table) -> list[str]:
         """The partitions that hold more than one write, and so may hold a key more than once."""
         writes = Counter(partition_of(folder) for folder in self.folders_of(table))
@@ -150,7 +155,7 @@ class Store:
         spark, root = self.root.spark, self.root.path
         folders = self.folders_of(table) if folders is None else folders
         if not folders:
-            return spark.createDataFrame([], table.schema).limit(0)
+            return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.schema}>>)) LIMIT 0")
         reader = spark.read.schema(table.schema) if table.schema else spark.read
         paths = [f"{root}/{folder}" for folder in folders]
         return reader.option("basePath", f"{root}/{table.name}").parquet(*paths).drop("write")
@@ -176,25 +181,33 @@ class Store:
         replaced: Collection[str] = (),
         applied: Mapping[str, int] | None = None,
         settings: Mapping | None = None,
+        relying_on: Table | None = None,
     ) -> "Store":
         """Publish the ``added`` folders in place of the ``replaced`` ones, in one step.
 
         If ``applied`` names a position that has been taken already, nothing changes. What other
-        jobs have committed since this version is kept, unless it conflicts.
+        jobs have committed since this version is kept, unless it conflicts or changes the table
+        that this job is ``relying_on``.
         """
         applied, replaced, base = applied or {}, set(replaced), self
+        measured = {folder: (self.root / folder).size() for folder in added}
         while not any(base.has_applied(*entry) for entry in applied.items()):
+            sizes = {f: base.sizes.get(f, 0) for f in base.folders if f not in replaced} | measured
             content = {
                 "settings": settings or base.settings,
                 "applied": {**base.applied, **applied},
-                "folders": [*(f for f in base.folders if f not in replaced), *added],
+                "folders": list(sizes),
+                "sizes": sizes,
             }
             if self._manifest(base.version + 1).publish_text(json.dumps(content)):
                 return dataclasses.replace(base, version=base.version + 1, **content)
             tried, base = base, base.latest()
             if base is tried:
                 raise OSError(f"could not publish a manifest in {self.root.path}")
-            if settings or base.settings != self.settings or not replaced <= set(base.folders):
+            overtaken = not replaced <= set(base.folders) or (
+                relying_on and base.folders_of(relying_on) != self.folders_of(relying_on)
+            )
+            if overtaken or settings or base.settings != self.settings:
                 raise ConcurrentChange(f"{self.root.path} was changed by another job")
         return base
 

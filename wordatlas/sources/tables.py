@@ -21,6 +21,10 @@ SCHEMAS = {
         "word string"
     ),
     "map_requests": "request_id bigint, requested_at timestamp, minute_label string, word string",
+    "area_requests": (
+        "request_id bigint, requested_at timestamp, start_label string, end_label string, "
+        "word string, geohash string"
+    ),
     "point_lines": "line_id bigint, line string",
     "cell_lookups": "lookup_id bigint, geohash string",
     "map_views": (
@@ -40,15 +44,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
     """Read a table whose texts are about to be parsed or split into words.
 
     A scan cannot be divided below a row group, so a table of a few row groups would leave most
     cores idle during that work. Only such a small table is dealt out first.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    # The JVM's own list, which need not be copied name by name just to be counted.
-    files, few = table._jdf.inputFiles(), task_slots(spark) // 2
+    table = spark.read.load(path, "parquet", SCHEMAS[name])
+    files, few = table.inputFiles(), task_slots(spark) // 2
     tasks = (_scan_tasks(Location(spark, unquote(file))) for file in files)
     if len(files) > few or sum(tasks) > few:
         return table

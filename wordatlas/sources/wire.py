@@ -12,6 +12,9 @@ from wordatlas.plans.layout import task_slots
 BATCH_MESSAGES_PER_CORE = 500_000
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# The columns by which a message can be found again at its source.
+TRACE = {"origin": "string", "message_id": "bigint", "arrived_at": "timestamp"}
+
 _KAFKA_PREFIX = "kafka://"
 
 
@@ -55,12 +58,19 @@ class Channel:
 
 
 def read_wire_stream(spark: SparkSession, channel: Channel) -> DataFrame:
-    """Stream the message values of a channel, from the earliest on."""
+    """Stream each message ``value`` of a channel, from the earliest on, with what can trace it.
+
+    For a topic, ``origin`` is the partition, ``message_id`` the offset and ``arrived_at`` the
+    broker's time. For a folder they are the file, null and the file's time.
+    """
     options = channel.read_options(task_slots(spark))
     reader = spark.readStream.format(channel.format).options(**options)
-    if channel.format != "kafka":
+    if channel.format == "kafka":
+        trace = F.concat_ws("-", "topic", "partition"), "offset", "timestamp"
+    else:
         reader = reader.schema("value string")
-    return reader.load().select(F.col("value").cast("string"))
+        trace = "_metadata.file_path", F.lit(None).cast("long"), "_metadata.file_modification_time"
+    return reader.load().select(F.col("value").cast("string"), *trace).toDF("value", *TRACE)
 
 
 def wire_writer(messages: DataFrame, channel: Channel) -> DataFrameWriter | DataStreamWriter:

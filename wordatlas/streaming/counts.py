@@ -9,10 +9,9 @@ from wordatlas.functions.geohash import MAX_PRECISION
 from wordatlas.operators.counts import count_by, word_counts
 from wordatlas.operators.sketch import Sketch, SketchSpec, build_sketch
 from wordatlas.operators.tokens import post_tokens, post_words, with_count_key
-from wordatlas.plans.ranges import time_span
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.sources.store import Store, Table
-from wordatlas.streaming.runner import BATCH_INTERVAL, append_to_files, write_to_store
+from wordatlas.streaming.runner import BATCH_INTERVAL, append_to_files, touched_days, write_to_store
 
 RUNNING_COUNTS = "table of running counts"
 RUNNING_SKETCH = "running sketch"
@@ -35,9 +34,10 @@ LIVE_COUNTERS = Table(
 )
 RANKS = Table(
     "ranks",
-    "window_start timestamp, rank int, word string, n bigint, batch bigint",
+    "window_start timestamp, rank int, word string, n bigint, batch bigint, day date",
+    partition="day",
     order=("window_start", "rank"),
-    upsert_key=("window_start", "rank"),
+    upsert_key=("window_start", "rank", "day"),
 )
 
 
@@ -118,6 +118,7 @@ def start_top_words(
 
     Counts only grow, so a word can enter a top list only in a batch that changes its count. The new
     list is therefore found among the stored list and the changed words, and never gets shorter.
+    A batch reads the stored lists of only those days that it has a post of.
     """
     settings = {"kind": TOP_WORDS, "k": k, "length": length, "slide": slide}
     counts = count_by(post_words(posts), F.window("ts", length, slide), "word")
@@ -126,15 +127,15 @@ def start_top_words(
 
     def new_lists(store: Store, changed: DataFrame) -> dict[Table, DataFrame]:
         leaders = top_per_group(changed, ["window_start"], order, k).drop("rank")
-        recent = F.col("window_start").between(*time_span(changed, "window_start"))
-        stored = store.scan(RANKS).where(recent)
+        stored = store.scan(RANKS, store.folders_of(RANKS, touched_days(changed, "window_start")))
         listed = stored.join(leaders, "window_start", "left_semi").select(leaders.columns)
         best = listed.union(leaders).groupBy("window_start", "word").agg(F.max("n").alias("n"))
-        return {RANKS: top_per_group(best, ["window_start"], order, k)}
+        lists = top_per_group(best, ["window_start"], order, k)
+        return {RANKS: lists.withColumn("day", utc_date("window_start"))}
 
     store = Store.ensure(posts.sparkSession, path, **settings)
     return write_to_store(counts, store, new_lists, every, "update")
 
 
 def read_top_words(spark: SparkSession, path: str) -> DataFrame:
-    return Store.open(spark, path, TOP_WORDS).read(RANKS).drop("batch")
+    return Store.open(spark, path, TOP_WORDS).read(RANKS).drop("batch", "day")

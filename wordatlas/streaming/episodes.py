@@ -1,36 +1,36 @@
 """Episodes: stretches in which a word is used in an area with no long pause.
 
 Spark's session windows need a watermark to emit anything, and then drop late rows. Here a post of
-any age still counts and may join two episodes, so the episodes themselves are the stored state.
+any age still counts and may join two episodes. Joining gives the same episodes in any order, so each
+batch stores only its own, and reads nothing. They are joined when writes are folded and on reading.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordatlas.functions.clock import utc_date
-from wordatlas.operators.counts import sum_by, word_counts
+from wordatlas.operators.counts import word_counts
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.operators.validation import usable_posts
-from wordatlas.plans.joins import Lookup
-from wordatlas.plans.ranges import time_span
 from wordatlas.sources.store import Store, Table
 from wordatlas.streaming.runner import BATCH_INTERVAL, write_to_store
 
 WORD_EPISODES = "table of word episodes"
 
 _PLACE = ("word", "geohash")
-_EPISODE = (*_PLACE, "first_minute", "last_minute")
 
-# An episode lies under the day on which it ends. A row with the opposite count cancels it.
-EPISODES = Table(
-    "episodes",
-    "word string, geohash string, first_minute timestamp, last_minute timestamp, n bigint, "
-    "day date",
-    partition="day",
-    order=("last_minute", *_PLACE),
-    combine=lambda rows: sum_by(rows, *_EPISODE, "day").where(F.col("n") != 0),
-)
+
+def episode_table(gap_minutes: int) -> Table:
+    """Episodes are stored cut at midnight, so that each day can be folded by itself."""
+    return Table(
+        "episodes",
+        "word string, geohash string, first_minute timestamp, last_minute timestamp, n bigint, "
+        "day date",
+        partition="day",
+        order=(*_PLACE, "first_minute"),
+        combine=lambda parts: join_episodes(parts, gap_minutes, "day"),
+    )
 
 
 def start_episodes(
@@ -42,54 +42,41 @@ def start_episodes(
 ) -> StreamingQuery:
     """Keep the episodes at ``path`` current. A pause of more than ``gap_minutes`` ends one."""
     settings = {"kind": WORD_EPISODES, "precision": precision, "gap_minutes": gap_minutes}
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    table, minute = episode_table(gap_minutes), F.col("minute")
 
-    def changes(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
-        counts = Lookup(word_counts(post_tokens(batch, precision)))
-        first, last = time_span(counts.df, "minute")
-        in_reach = (F.col("last_minute") >= first - gap) & (F.col("first_minute") <= last + gap)
-        recent = store.scan(EPISODES).where(in_reach & (F.col("day") >= utc_date(first - gap)))
-        touched = counts.prefilter(recent, _PLACE)
-        return {EPISODES: episode_changes(touched, counts.df, gap)}
+    def own_episodes(_: Store, batch: DataFrame) -> dict[Table, DataFrame]:
+        span = {"first_minute": minute, "last_minute": minute, "day": utc_date(minute)}
+        return {table: table.merge(word_counts(post_tokens(batch, precision)).withColumns(span))}
 
     store = Store.ensure(posts.sparkSession, path, **settings)
     usable = usable_posts(posts).select("ts", "lat", "lon", "text")
-    return write_to_store(usable, store, changes, every)
+    return write_to_store(usable, store, own_episodes, every)
 
 
-def episode_changes(stored: DataFrame, counts: DataFrame, gap: Column) -> DataFrame:
-    """The rows to add to ``stored`` so that its episodes include the minute ``counts``.
+def join_episodes(parts: DataFrame, gap_minutes: int, *per: str) -> DataFrame:
+    """Join the episodes of a word and cell that overlap or are at most ``gap_minutes`` apart.
 
-    A word and cell have at most two rows per minute, however many tokens they have, so they can be
-    sorted in one task. Everything after the one shuffle by word and cell stays in that task.
+    Each write has at most one row per minute for a word and cell, however many tokens they have, so
+    these can be sorted in one task.
     """
-    first, last, n = F.col("first_minute"), F.col("last_minute"), F.col("n")
-    new = counts.select(*_PLACE, "minute", "minute", "n", F.lit(0))
-    parts = (
-        stored.select(*_EPISODE, "n", n.alias("stored_n"))
-        .union(new)
-        .repartition(*_PLACE)
-        .groupBy(*_EPISODE)
-        .agg(F.sum(n).alias("n"), F.sum("stored_n").alias("stored_n"))
-        .where(n != 0)
-    )
-    in_order = Window.partitionBy(*_PLACE).orderBy(first, last)
+    first, last = F.col("first_minute"), F.col("last_minute")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    in_order = Window.partitionBy(*_PLACE, *per).orderBy(first, last)
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.coalesce(first > reached + gap, F.lit(True)), first)
-    start = F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    end = F.max(last).over(Window.partitionBy(*_PLACE, "start"))
-    joined = F.struct(F.col("start").alias("first_minute"), F.col("end").alias("last_minute"), n)
-    cancelled = F.struct(first, last, (-F.col("stored_n")).alias("n"))
-    entries = (
+    extent = F.min(first).alias("first_minute"), F.max(last).alias("last_minute")
+    return (
         parts.withColumn("opens", opens)
-        .withColumn("start", start)
-        .withColumn("end", end)
-        .select(*_PLACE, F.inline(F.array(joined, cancelled)))
+        .withColumn("start", F.max("opens").over(in_order))
+        .groupBy(*_PLACE, *per, "start")
+        .agg(*extent, F.sum("n").alias("n"))
+        .select(*_PLACE, first, last, "n", *per)
     )
-    return EPISODES.merge(entries.where(n != 0).withColumn("day", utc_date(last)))
 
 
 def read_episodes(spark: SparkSession, path: str, min_tokens: int = 3) -> DataFrame:
     """The current episodes. Smaller ones are stored too, since a late post may enlarge them."""
-    stored = Store.open(spark, path, WORD_EPISODES).read(EPISODES)
-    return stored.where(F.col("n") >= min_tokens).drop("day")
+    store = Store.open(spark, path, WORD_EPISODES)
+    gap_minutes = store.settings["gap_minutes"]
+    episodes = join_episodes(store.scan(episode_table(gap_minutes)), gap_minutes)
+    return episodes.where(F.col("n") >= min_tokens)

@@ -16,17 +16,20 @@ from wordatlas.operators.messages import parse_posts
 from wordatlas.operators.sketch import Sketch, SketchSpec, build_sketch, merge_sketches
 from wordatlas.operators.tokens import split_words, with_count_key, with_minute
 from wordatlas.operators.validation import OK
+from wordatlas.plans.joins import lookup_join
 from wordatlas.sources.index import (
     CELLS,
     COUNTERS,
     COUNTS,
     REJECTS,
+    RETRACTED,
     SKETCH_INDEX,
     WORD_INDEX,
     by_day,
     index_settings,
 )
 from wordatlas.sources.store import Store, Table
+from wordatlas.sources.wire import TRACE
 from wordatlas.streaming.runner import BATCH_INTERVAL, commit_batch, write_to_store
 
 
@@ -40,7 +43,8 @@ def start_index(
 ) -> StreamingQuery:
     """Keep the index at ``path`` current: exact counts, or a ``sketch`` of fixed size.
 
-    Bad messages are set aside with their status, and stop nothing.
+    Bad messages are set aside with their status, and stop nothing. The words of authors who have
+    been retracted from the index are not counted.
     """
     store = _open(messages, path, precision, profile, sketch)
     checked = checked_messages(messages, precision)
@@ -62,19 +66,26 @@ def index_messages(
 
 
 def checked_messages(messages: DataFrame, precision: int) -> DataFrame:
-    """Each message's ``status``: with its cell, minute and text if it is ok, else its ``value``."""
-    value = F.when(F.col("status") != OK, F.col("value")).alias("value")
+    """Each message's ``status``, with its post if it is ok, and else its ``value`` and trace."""
+    lacking = {name: F.lit(None).cast(TRACE[name]) for name in TRACE if name not in messages.columns}
+    rejected = (F.when(F.col("status") != OK, F.col(name)).alias(name) for name in ("value", *TRACE))
     placed = with_geohash(with_minute(parse_posts(messages, "flag")), precision)
-    return placed.select("status", "geohash", "minute", "text", value)
+    return placed.withColumns(lacking).select(
+        "status", "user_id", "geohash", "minute", "text", *rejected
+    )
 
 
 def index_writes(store: Store, checked: DataFrame) -> dict[Table, DataFrame]:
     """What one batch of checked messages writes to each table of an index."""
     ok = F.col("status") == OK
-    tokens = split_words(checked.where(ok), store.settings["profile"])
+    posts = checked.where(ok)
+    if store.folders_of(RETRACTED):
+        authors = store.scan(RETRACTED).withColumn("retracted", F.lit(True))
+        posts = lookup_join(posts, authors, ["user_id"], "left").where(F.isnull("retracted"))
+    tokens = split_words(posts, store.settings["profile"])
     writes = {
         CELLS: checked.where(ok).select("geohash").distinct(),
-        REJECTS: REJECTS.clustered(checked.where(~ok).select("status", "value")),
+        REJECTS: REJECTS.clustered(checked.where(~ok).select("status", "value", *TRACE)),
     }
     if store.settings["kind"] == WORD_INDEX:
         return {COUNTS: by_day(word_counts(tokens)), **writes}

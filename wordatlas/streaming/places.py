@@ -11,7 +11,7 @@ from wordatlas.operators.cells import from_cell_key, with_key_center, with_point
 from wordatlas.operators.heat import HeatStyle, View, heat_map
 from wordatlas.operators.validation import usable_posts
 from wordatlas.sources.store import Store, Table
-from wordatlas.streaming.runner import BATCH_INTERVAL, write_to_store
+from wordatlas.streaming.runner import BATCH_INTERVAL, first_of_each, write_to_store
 
 SEEN_CELLS = "table of seen cells"
 LIVE_GRID = "live heat grid"
@@ -27,18 +27,9 @@ SQUARES = Table(
 
 
 def stream_cells(posts: DataFrame, precision: int = MAX_PRECISION) -> DataFrame:
-    """Each cell with its centre, once, in the batch where it first appears. For update mode.
-
-    This is an aggregation, which unlike deduplication collapses a crowded cell before the shuffle.
-    All rows of a batch share one clock reading, so a cell is new while it has only a single one.
-    """
-    cells = (
-        with_point_key(usable_posts(posts), precision)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("cell_key")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
-        .where("new")
-    )
+    """Each cell with its centre, once, in the batch where it first appears."""
+    keys = with_point_key(usable_posts(posts), precision).select("cell_key")
+    cells = first_of_each(keys, "cell_key")
     named = with_key_center(from_cell_key(cells, precision), precision)
     return named.select("geohash", "lat", "lon")
 
@@ -49,7 +40,7 @@ def start_cells(
     """Append the new cells of each batch to the table at ``path``."""
     cells = stream_cells(posts, precision)
     store = Store.ensure(posts.sparkSession, path, kind=SEEN_CELLS, precision=precision)
-    return write_to_store(cells, store, NEW_CELLS, every, "update")
+    return write_to_store(cells, store, NEW_CELLS, every)
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:

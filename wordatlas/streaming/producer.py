@@ -6,13 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordatlas.operators.statuses import LANGUAGE, SEARCH_TERM, status_messages
 from wordatlas.sources.wire import Channel, wire_writer
-from wordatlas.streaming.runner import append_to_files, start_stream
+from wordatlas.streaming.runner import append_to_files, first_of_each, start_stream
 
 POLL_INTERVAL = "10 seconds"
 FIRST_FETCHES_SCHEMA = "status_id bigint, user_id string, created_at timestamp, text string"
 
-_COPY_LANES = 1024
-
 
 def start_producer(
     statuses: DataFrame,
@@ -33,14 +31,8 @@ def start_producer(
 
 
 def first_fetches(statuses: DataFrame) -> DataFrame:
-    """Pass each status of a stream on once, however much later a poll returns it again.
-
-    Streaming deduplication has no partial step, so all copies of a status would meet in one task.
-    They are first thinned out lane by lane, which leaves at most one per lane.
-    """
-    lane = F.pmod(F.spark_partition_id(), F.lit(_COPY_LANES))
-    thinned = statuses.withColumn("_lane", lane).dropDuplicates(["status_id", "_lane"])
-    return thinned.drop("_lane").dropDuplicates(["status_id"])
+    """Pass each status of a stream on once, however much later a poll returns it again."""
+    return first_of_each(statuses, "status_id")
 
 
 def start_first_fetches(

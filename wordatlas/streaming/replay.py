@@ -1,7 +1,7 @@
 """Replaying a stored table through a streaming job, as if its rows were arriving now."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ _INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
 class Replay:
     """A table's rows, unchanged, written as files that appear in ``inbox`` one delivery at a time.
 
-    Deliveries follow the timestamp column ``in_order_of``. Without one the rows are dealt out at
-    random, so most of them arrive late.
+    Deliveries follow the timestamp column ``in_order_of``, and are of even size unless ``cuts`` name
+    the instants at which a new one begins. Without such a column the rows are dealt out at random,
+    so most of them arrive late.
     """
 
     def __init__(
@@ -30,44 +31,69 @@ class Replay:
         in_order_of: str | None = None,
         deliveries: int = DELIVERIES,
         format: str = "parquet",
+        cuts: Sequence[str] = (),
         **options: str,
     ):
         self._spark, self._schema, self._format = table.sparkSession, table.schema, format
         root = Location(self._spark, new_folder(self._spark, "replay"))
         self._waiting, self._delivered = root / "waiting", root / "delivered"
         self.inbox = f"{self._delivered.path}/*"
-        dealt = table.withColumn("delivery", _delivery(table, in_order_of, deliveries))
+        self._planned = len(cuts) + 1 if cuts else 0
+        dealt = table.withColumn("delivery", _delivery(table, in_order_of, deliveries, cuts))
         dealt.write.save(self._waiting.path, format, partitionBy="delivery", **options)
+        self._size = self._waiting.size()
 
     def deliveries(self) -> Iterator[int]:
-        """Make the next delivery appear at each step. An empty table makes one empty delivery."""
+        """Make the next delivery appear at each step.
+
+        Empty ones are skipped, unless they lie between ``cuts`` or the whole table is empty.
+        """
         names = [name for name in self._waiting.names() if name.startswith("delivery=")]
+        filled = {int(name.partition("=")[2]) for name in names}
         (self._delivered / "empty").make_folder()
-        if not names:
-            yield 0
-        for number in sorted(int(name.partition("=")[2]) for name in names):
-            if not (self._waiting / f"delivery={number}").move_to(self._delivered / str(number)):
+        for number in sorted(filled.union(range(self._planned)) or [0]):
+            waiting = self._waiting / f"delivery={number}"
+            if number in filled and not waiting.move_to(self._delivered / str(number)):
                 raise OSError(f"could not deliver to {self._delivered.path}")
             yield number
 
     def through(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """After each delivery, start a job that drains the stream, and wait until it has stopped.
+        """After each delivery, start a job that drains the stream, and wait until it has stopped."""
+        for _ in self.deliveries():
+            self._start(start).awaitTermination()
 
-        A stream's number of state partitions is fixed at its first start, so it is sized here from
-        the whole table.
-        """
-        needed = math.ceil(self._waiting.size() / _INPUT_BYTES_PER_STATE_PARTITION)
+    def feeding(self, start: Callable[[DataFrame], StreamingQuery]) -> Iterator[int]:
+        """Keep one job running, and yield each delivery's number once the job has taken it in."""
+        running = None
+        try:
+            for number in self.deliveries():
+                running = running or self._start(start)
+                # The first call may return on a look at the inbox from before this delivery.
+                for _ in range(2):
+                    running.processAllAvailable()
+                yield number
+        finally:
+            if running:
+                running.stop()
+
+    def _start(self, start: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
+        """A stream's number of state partitions is fixed at its first start, so size it for all."""
+        needed = math.ceil(self._size / _INPUT_BYTES_PER_STATE_PARTITION)
         partitions = {"spark.sql.shuffle.partitions": str(max(needed, task_slots(self._spark)))}
-        for _ in self.deliveries():
-            with session_settings(self._spark, partitions):
-                running = start(self._spark.readStream.load(self.inbox, self._format, self._schema))
-            running.awaitTermination()
+        with session_settings(self._spark, partitions):
+            return start(self._spark.readStream.load(self.inbox, self._format, self._schema))
 
 
-def _delivery(table: DataFrame, in_order_of: str | None, deliveries: int) -> Column:
+def _delivery(
+    table: DataFrame, in_order_of: str | None, deliveries: int, cuts: Sequence[str]
+) -> Column:
     if in_order_of is None:
         return F.floor(F.rand(0) * deliveries)
-    time = F.unix_micros(in_order_of)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = table.agg(F.percentile_approx(time, shares)).first()[0] or []
-    return sum((F.when(time > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    if cuts:
+        later = [F.col(in_order_of) >= F.lit(cut).cast("timestamp") for cut in cuts]
+    else:
+        time = F.unix_micros(in_order_of)
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        ends = table.agg(F.percentile_approx(time, shares)).first()[0] or []
+        later = [time > end for end in ends[:-1]]
+    return sum((F.when(passed, 1).otherwise(0) for passed in later), F.lit(0))

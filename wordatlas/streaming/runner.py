@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordatlas.functions.clock import utc_date
+from wordatlas.jobs.compaction import fold_tiers
 from wordatlas.session import session_settings
 from wordatlas.sources.store import Store, Table
 
 BATCH_INTERVAL = "5 seconds"
 STREAM = "stream"
 
+_COPY_LANES = 1024
+
 # State grows with the data, so it is kept on disk, and a batch uploads only what it changed.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -77,7 +81,8 @@ def commit_batch(
     """Publish all the writes of one batch together, unless the store has that batch already.
 
     Rows are added to their tables, or take the place of the table if it is among ``replacing``.
-    Rows for an upserted table are stamped with the ``batch`` number.
+    Rows for an upserted table are stamped with the ``batch`` number. Afterwards the small recent
+    writes are folded, so that the store stays quick to read however long the stream runs.
     """
     if store.has_applied(source, number):
         # A stateful stream only saves its state if the batch is consumed.
@@ -91,6 +96,23 @@ def commit_batch(
             for table, rows in planned.items()
         }
         replaced = [folder for table in replacing for folder in store.folders_of(table)]
-        return store.commit(store.stage(stamped), replaced, applied={source: number})
+        store = store.commit(store.stage(stamped), replaced, applied={source: number})
     finally:
         batch.unpersist()
+    return fold_tiers(store, planned)
+
+
+def touched_days(rows: DataFrame, time: str) -> set[str]:
+    """The UTC days of a time column, as the partitions of a store name them."""
+    return set(rows.agg(F.collect_set(utc_date(time)).cast("array<string>")).first()[0])
+
+
+def first_of_each(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on only the first row of a stream with each ``key``, however much later others come.
+
+    Streaming deduplication has no partial step, so all rows of a key would meet in one task. They
+    are first thinned out lane by lane, which leaves at most one per lane.
+    """
+    lane = F.pmod(F.spark_partition_id(), F.lit(_COPY_LANES))
+    thinned = stream.withColumn("_lane", lane).dropDuplicates([key, "_lane"])
+    return thinned.drop("_lane").dropDuplicates([key])

@@ -1,39 +1,33 @@
 """Standing searches: answers to saved timeline searches that stay current as posts arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordatlas.functions.clock import utc_date
 from wordatlas.operators.requests import SEARCH, with_minute_blocks, with_requested_blocks
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.ranges import BLOCK
+from wordatlas.plans.workspace import materialize
 from wordatlas.sources.store import Store, Table
-from wordatlas.streaming.runner import BATCH_INTERVAL, write_to_store
+from wordatlas.streaming.runner import BATCH_INTERVAL, touched_days, write_to_store
 
 STANDING_SEARCHES = "set of standing searches"
 
 _SEARCH_SCHEMA = "term string, start_minute timestamp, end_minute timestamp"
 
-
-def _add_hits(hits: DataFrame, *extra: Column) -> DataFrame:
-    return hits.groupBy(*SEARCH, "cell_key").agg(
-        F.sum("n").alias("n"), F.max("last_minute").alias("last_minute"), *extra
-    )
-
-
 REQUESTS = Table("requests", f"request_id bigint, {_SEARCH_SCHEMA}")
-HITS = Table(
-    "hits",
-    f"{_SEARCH_SCHEMA}, cell_key bigint, n bigint, last_minute timestamp",
-    order=(*SEARCH, "cell_key"),
-    combine=_add_hits,
+# A search's cells and its answer lie under the day on which its range starts.
+FOUND_CELLS = Table(
+    "cells", f"{_SEARCH_SCHEMA}, cell_key bigint, day date", "day", order=(*SEARCH, "cell_key")
 )
 ANSWERS = Table(
     "answers",
-    f"{_SEARCH_SCHEMA}, total bigint, cells bigint, last_minute timestamp, batch bigint",
+    f"{_SEARCH_SCHEMA}, total bigint, cells bigint, last_minute timestamp, batch bigint, day date",
+    partition="day",
     order=SEARCH,
-    upsert_key=SEARCH,
+    upsert_key=(*SEARCH, "day"),
 )
 
 
@@ -43,7 +37,8 @@ def start_standing_searches(
     """Upsert the answers that each batch changed.
 
     The valid ``requests`` are saved at the first start and stay fixed from then on. Equal searches
-    are answered once. Only a running sum per search and cell is kept, never the posts.
+    are answered once. A batch adds its hits to the stored answers, and looks up only whether its
+    cells are new to a search. It reads nothing of days on which no search that it hits starts.
     """
     store = Store.at(posts.sparkSession, path).expecting(kind=STANDING_SEARCHES)
     if not store.version:
@@ -52,6 +47,7 @@ def start_standing_searches(
     searches = store.scan(REQUESTS).select(*SEARCH).dropna().distinct()
     asked, block = Lookup(with_requested_blocks(searches)), ["term", *BLOCK]
     tokens = post_tokens(posts).select(F.col("word").alias("term"), "cell_key", "minute")
+    latest, day = F.max("last_minute").alias("last_minute"), utc_date("start_minute").alias("day")
 
     def changes(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
         counts = (
@@ -59,20 +55,24 @@ def start_standing_searches(
             .groupBy(*block, "cell_key")
             .agg(F.count("*").alias("n"), F.max("minute").alias("last_minute"))
         )
-        new = Lookup(_add_hits(asked.fan_out(counts, block)))
-        earlier = new.prefilter(store.scan(HITS), SEARCH).withColumn("changed", F.lit(False))
-        changed = F.bool_or("changed").alias("changed")
+        hits = asked.fan_out(counts, block).groupBy(*SEARCH, "cell_key")
+        hits = materialize(hits.agg(F.sum("n").alias("total"), latest))
+        days, changed = touched_days(hits, "start_minute"), Lookup(hits.select(*SEARCH).distinct())
+
+        def stored(table: Table) -> DataFrame:
+            return changed.prefilter(store.scan(table, store.folders_of(table, days)), SEARCH)
+
+        cells = hits.select(*SEARCH, "cell_key")
+        fresh = materialize(cells.join(stored(FOUND_CELLS), cells.columns, "left_anti"))
         answers = (
-            _add_hits(earlier.unionByName(new.df.withColumn("changed", F.lit(True))), changed)
+            ANSWERS.merge(stored(ANSWERS))
+            .join(changed.hinted(), list(SEARCH), "left_semi")
+            .unionByName(hits, allowMissingColumns=True)
+            .unionByName(fresh.withColumn("cells", F.lit(1)), allowMissingColumns=True)
             .groupBy(*SEARCH)
-            .agg(
-                F.sum("n").alias("total"),
-                F.count("*").alias("cells"),
-                F.max("last_minute").alias("last_minute"),
-                changed,
-            )
+            .agg(F.sum("total").alias("total"), F.sum("cells").alias("cells"), latest)
         )
-        return {HITS: new.df, ANSWERS: answers.where("changed").drop("changed")}
+        return {FOUND_CELLS: fresh.select("*", day), ANSWERS: answers.select("*", day)}
 
     return write_to_store(tokens, store, changes, every)
 
