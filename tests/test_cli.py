@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests import plain
 from tests.support import SITE_A, make_log, rows
 from wordatlas.cli import build_parser, main
 from wordatlas.sources.tables import SCHEMAS
@@ -47,6 +48,31 @@ def test_from_statuses_to_the_heat_map(spark, tmp_path, run, capsys):
     assert "'soon' is not a real UTC minute" in capsys.readouterr().err
 
 
+def test_serving_and_keeping_up_an_exact_index(spark, tmp_path, run, capsys):
+    def printed(line: str) -> str:
+        run(line)
+        return capsys.readouterr().out
+
+    lines = [plain.message("2024-01-01 09:05:00", SITE_A, "rain", id=by) for by in ("1", "2")]
+    (tmp_path / "wire").mkdir()
+    (tmp_path / "wire/0.txt").write_text("\n".join(lines))
+    run("ingest --source @wire --index @index --drain")
+    assert "1 new" in printed("retract --messages @wire --format text --index @index --author 2")
+    response = json.loads(printed(f"respond --index @index --start {MINUTE} --end {MINUTE} --word Rain"))
+    assert (response["labels"], response["counts"], response["summary"]["count"]) == ([MINUTE], [1], 1)
+    assert "|rain|" in printed("read --store @index")
+
+    run(f"export-points --index @index --minute {MINUTE} --word rain --output @points")
+    run("draw --points @points --image @heat.png --width 90 --height 60 --ramp 1:ff0000")
+    assert (tmp_path / "heat.png").read_bytes().startswith(b"\x89PNG")
+
+    run("roll-up --index @index --output @sums")
+    assert "2024-01-01" in printed("expire --index @index --roll-ups @sums --before 2024-01-02")
+    log = make_log(spark, ("2024-01-01-09-00", "2024-01-01-09-59", "rain"))
+    log.selectExpr("*", "'u10' AS geohash").write.parquet(f"{tmp_path}/log")
+    assert "|p5_hour|1 " in printed("answer-areas --index @index --roll-ups @sums --requests @log")
+
+
 def test_a_rerun_of_the_chain_takes_in_only_new_statuses(spark, tmp_path, run):
     make_log(spark, (MINUTE, MINUTE, "rain")).write.parquet(f"{tmp_path}/log")
     line = "run-all --statuses @statuses --sites @sites --requests @log --work @work --output @"

@@ -1,6 +1,7 @@
 """Word analytics on located posts. Spark's own settings come from spark-submit or its defaults."""
 
 import dataclasses
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -10,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wordatlas.functions.geohash import MAX_PRECISION
 from wordatlas.functions.text import CLASSIC, PROFILES
 from wordatlas.jobs import chain, index, maintenance, maps, rollups
+from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.heat import HeatStyle, View
-from wordatlas.operators.maps import answer_maps, word_map
+from wordatlas.operators.maps import answer_maps, search_response, word_map
 from wordatlas.operators.messages import parse_posts
 from wordatlas.operators.requests import valid_requests
 from wordatlas.operators.sketch import SketchSpec
 from wordatlas.operators.statuses import LANGUAGE, SEARCH_TERM
+from wordatlas.operators.tiles import Ramp
 from wordatlas.operators.timelines import answer_timelines, word_timeline
 from wordatlas.queries.catalog import all_queries
 from wordatlas.session import build_session
@@ -42,13 +45,17 @@ _LIVE_TABLES = {
 
 _REQUIRED = {
     "archive": "Parquet table of posts",
+    "before": "first day whose minutes are kept, as yyyy-MM-dd in UTC",
     "checkpoint": "folder in which the stream keeps its progress",
     "end": "last minute, as yyyy-MM-dd-HH-mm in UTC",
+    "image": "new PNG file to write",
     "index": "folder of the index",
+    "messages": "stored table of messages",
     "minute": "minute, as yyyy-MM-dd-HH-mm in UTC",
     "output": "folder to write to",
     "points": "folder of lat,lon CSV files without a header",
     "requests": "Parquet log of searches",
+    "roll-ups": "folder of the index's roll-ups",
     "sink": "kafka://SERVERS/TOPIC, or a folder",
     "sites": "Parquet table of stand-in sites",
     "source": "kafka://SERVERS/TOPIC, or a folder of files with one message per line",
@@ -107,6 +114,24 @@ def roll_up(spark: SparkSession, args: Namespace) -> None:
     rollups.roll_up_index(spark, args.index, args.output, args.day)
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Retire the minute rows of old days whose roll-ups agree with them."""
+    days = rollups.expire_index(spark, args.index, args.roll_ups, args.before)
+    print("retired", ", ".join(days) or "nothing")
+
+
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Take all posts of some authors out of an index, and keep them out."""
+    authors = spark.createDataFrame([(author,) for author in args.author], "user_id string")
+    messages = spark.read.load(args.messages, args.format)
+    print("retracted", index.retract_authors(messages, args.index, authors), "new authors")
+
+
+def read(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the current rows of a table that a stream keeps, also while it runs."""
+    return maintenance.read_live_table(spark, args.store)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the batches of a store into one row per key."""
     maintenance.compact_store(spark, args.store)
@@ -124,6 +149,27 @@ def timeline(spark: SparkSession, args: Namespace) -> DataFrame:
     return word_timeline(opened, args.word, args.start, args.end, not args.literal)
 
 
+def respond(spark: SparkSession, args: Namespace) -> None:
+    """Print one timeline search as JSON: the chart's labels and counts, the total and the summary."""
+    opened = read_index(spark, args.index)
+    found = search_response(opened, args.word, args.start, args.end, not args.literal).first()
+    if found is None:
+        raise ValueError("the start is after the end")
+    parts = {name: json.loads(found[name]) for name in ("labels", "counts", "summary")}
+    print(json.dumps({"word": found.word, "total": found.total, **parts}))
+
+
+def posts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the latest posts that hold all the words of each search in a log."""
+    parsed = parse_posts(read_text_table(spark, args.messages, "wire_messages"))
+    return search_posts(parsed, valid_requests(spark.read.parquet(args.requests)), args.latest)
+
+
+def answer_areas(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer a log of searches over areas and long ranges from an index and its roll-ups."""
+    return rollups.search_roll_ups(spark.read.parquet(args.requests), args.index, args.roll_ups)
+
+
 def locate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count one word in every cell where it was used in one minute."""
     return word_map(read_index(spark, args.index), args.word, args.minute, not args.literal)
@@ -149,10 +195,16 @@ def heat_map(spark: SparkSession, args: Namespace) -> DataFrame:
     return maps.heat_map_from_csv(spark, args.points, view, style)
 
 
+def draw(spark: SparkSession, args: Namespace) -> None:
+    """Draw the heat of point files in one view as a PNG image."""
+    view, style = _from_options(View, args), _from_options(HeatStyle, args)
+    maps.draw_heat_view(spark, args.points, args.image, view, style, args.ramp)
+
+
 def heat_pyramid(spark: SparkSession, args: Namespace) -> None:
     """Store the heat grids of point files at every zoom level, and optionally their tiles."""
-    points = read_points_csv(spark, args.points)
-    maps.write_heat_pyramid(points, args.output, _from_options(HeatStyle, args), args.tiles)
+    points, style = read_points_csv(spark, args.points), _from_options(HeatStyle, args)
+    maps.write_heat_pyramid(points, args.output, style, args.tiles, args.ramp)
 
 
 def store_by_cell(spark: SparkSession, args: Namespace) -> None:
@@ -198,16 +250,28 @@ def build_parser() -> ArgumentParser:
     command(backfill, "archive index")
     sub = command(roll_up, "index output")
     sub.add_argument("--day", action="append", help="a yyyy-MM-dd day to roll up; default all")
+    command(expire, "index roll-ups before")
+    sub = command(retract, "messages index")
+    sub.add_argument("--author", action="append", required=True, help="an author's id; repeatable")
+    sub.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    command(read, "store", _result_options)
     command(compact, "store")
     command(unused, "store")
     command(timeline, "index start end word", _search_options)
+    command(respond, "index start end word", _literal_option)
+    sub = command(posts, "messages requests", _result_options)
+    sub.add_argument("--latest", type=int, default=10, help="posts to show for each search")
+    command(answer_areas, "index roll-ups requests", _result_options)
     command(locate, "index minute word", _search_options)
     command(answer, "index requests", _search_options)
     command(export_points, "index minute word output")
     sub = command(heat_map, "points", _result_options)
     _field_options(sub, View)
     _field_options(sub, HeatStyle)
-    sub = command(heat_pyramid, "points output")
+    sub = command(draw, "points image", _ramp_option)
+    _field_options(sub, View)
+    _field_options(sub, HeatStyle)
+    sub = command(heat_pyramid, "points output", _ramp_option)
     sub.add_argument("--tiles", action="store_true", help="also draw and store PNG tiles")
     _field_options(sub, HeatStyle)
     command(store_by_cell, "archive output")
@@ -258,8 +322,17 @@ def _index_options(parser: ArgumentParser) -> None:
     parser.add_argument("--profile", choices=PROFILES, default=CLASSIC, help="word rule")
 
 
-def _search_options(parser: ArgumentParser) -> None:
+def _ramp_option(parser: ArgumentParser) -> None:
+    explained = "colours by opacity, such as 0.2:000080,1:ffff00"
+    parser.add_argument("--ramp", type=Ramp.parse, default=Ramp(), help=explained)
+
+
+def _literal_option(parser: ArgumentParser) -> None:
     parser.add_argument("--literal", action="store_true", help="search for words exactly as typed")
+
+
+def _search_options(parser: ArgumentParser) -> None:
+    _literal_option(parser)
     _result_options(parser)
 
 
