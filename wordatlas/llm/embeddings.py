@@ -53,11 +53,13 @@ def similar_embeddings(
     distinct = materialize(rows.dropna(subset="original").groupBy("original").agg(*totals))
 
     found = materialize(_traverse(distinct, threshold))
-    labels = component_labels(found.select("id", "root").distinct(), "id", "component")
-    facts = found.groupBy("original", "id").agg((F.sum("partners") - 1).alias("n_links"))
-    facts = facts.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    facts = found.groupBy("original").agg(
+        F.min("id").alias("first"), (F.sum("partners") - 1).alias("n_links")
+    )
+    rows = materialize(with_original(rows.select("id", "original"), facts))
+    links = found.select("id", "root").union(rows.select("id", "first").dropna()).distinct()
     component = F.coalesce("component", "id")
-    return with_original(rows.select("id", "original"), facts.drop("id")).select(
+    return rows.join(component_labels(links, "id", "component"), "id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.llm.columns import named, spare_name
-from wordatlas.llm.groups import component_labels, with_group_totals, with_original
+from wordatlas.llm.groups import component_labels, with_group_totals
 from wordatlas.llm.jaccard import confirm_pairs, links_between_components
 from wordatlas.llm.words import scramble, split_words, text_chunks, word_bytes
 from wordatlas.plans.joins import Lookup
@@ -70,19 +70,15 @@ def near_duplicates(
     permutations = docs.sparkSession.sparkContext.broadcast(draw_permutations(spec.seed))
     signed = materialize(texts.mapInArrow(partial(_sign, spec, permutations), _SIGNED))
 
-    linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
-    members = signed.where(linkable).drop("buckets")
-    members = with_group_totals(members, ["digest"], [F.min("id").alias("original")])
-    members = materialize(members.drop("digest"))
-    originals = signed.where(linkable).groupBy("digest")
+    linkable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    ends = [F.min("id").alias("original"), F.max("id").alias("last")]
+    copies = with_group_totals(linkable.select("id", "digest"), ["digest"], ends, F.expr("original < last"))
+    originals = linkable.groupBy("digest")
     originals = originals.agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
 
-    labels = component_labels(_links(texts, originals, spec), "original", "component")
-    rows = with_original(members, labels).unionByName(
-        signed.where(~linkable).select("id", "n_shingles"), allowMissingColumns=True
-    )
-    component = F.coalesce("component", "original", "id")
-    return rows.select(
+    links = _links(texts, originals, spec).union(copies.select("id", "original"))
+    component = F.coalesce("component", "id")
+    return signed.join(component_labels(links, "id", "component"), "id", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
