@@ -43,11 +43,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def long_array(values: Iterable[int]) -> Column:
-    """A constant, non-empty array that reaches the JVM in one call however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
-
 def running_sums(values: Column) -> Column:
     """The inclusive prefix sums of a bigint array, by doubling strides: n log n steps in all."""
 

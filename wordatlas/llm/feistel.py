@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordatlas.llm.columns import let, long_array
+from wordatlas.functions.arrays import long_array
+from wordatlas.llm.columns import let
 
 _ROUNDS = 10
 _CONV_DIGITS = string.digits + string.ascii_uppercase

@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordatlas.llm.columns import let, local_table, long_array, named, spare_name
+from wordatlas.functions.arrays import long_array
+from wordatlas.llm.columns import let, local_table, named, spare_name
 
 ROWS_PER_PIECE = 100_000
 # Beyond this many pieces they grow instead, which bounds the plan that is broadcast.
