@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +68,12 @@ class Ramp:
 
 def heat_tiles(pyramid: DataFrame, style: HeatStyle = HeatStyle(), ramp: Ramp = Ramp()) -> DataFrame:
     """One 256-pixel ``png`` for every map tile that a spot of the pyramid reaches."""
-    shape, palette = (style.radius, style.blur, math.ceil(style.reach)), ramp.palette(centred=False)
+    disc, palette = _blurred_disc(style), ramp.palette(centred=False)
     side = world_pixels(F.col("zoom"))
     tiles = _spots_by_tile(pyramid, style, side, side, "zoom")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        brush = _Brush(*shape)
+        brush = _Brush(disc)
         for batch in batches:
             drawn = [
                 (int(opacity.max()), png_image(opacity, palette))
@@ -94,7 +95,7 @@ def heat_pixels(
     grid: DataFrame, view: View = View(), style: HeatStyle = HeatStyle(), ramp: Ramp = Ramp()
 ) -> DataFrame:
     """The colour and ``alpha`` of every pixel ``px``, ``py`` of a view, given its heat grid."""
-    shape, palette = (style.radius, style.blur, math.ceil(style.reach)), ramp.palette()
+    disc, palette = _soft_edged_disc(style), ramp.palette()
     width, height = view.width, view.height
     across, down = math.ceil(width / TILE_PIXELS), math.ceil(height / TILE_PIXELS)
     every_tile = grid.sparkSession.range(across * down).select(
@@ -103,7 +104,7 @@ def heat_pixels(
     reached = _spots_by_tile(grid, style, F.lit(width), F.lit(height))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        brush = _Brush(*shape)
+        brush = _Brush(disc)
         for tile in (tile for batch in batches for tile in batch.to_pylist()):
             left, top = tile["tile_x"] * TILE_PIXELS, tile["tile_y"] * TILE_PIXELS
             alpha = brush.paint(tile["spots"] or [])[: height - top, : width - left]
@@ -138,8 +139,7 @@ def _spots_by_tile(
 class _Brush:
     """Paints discs on a tile. Few intensities occur, so the disc of each is prepared once."""
 
-    def __init__(self, radius: float, blur: float, reach: int):
-        disc = _blurred_disc(radius, blur, reach)
+    def __init__(self, disc: np.ndarray):
         self._side = len(disc)
         self._clearness = lru_cache(256)(lambda intensity: 1 - intensity * disc)
         self._opacity = lru_cache(256)(lambda intensity: _levels(self._clearness(intensity)))
@@ -168,13 +168,25 @@ def _levels(clearness: np.ndarray) -> np.ndarray:
     return (255.5 - 255 * clearness).astype(np.uint8)
 
 
-def _blurred_disc(radius: float, blur: float, reach: int) -> np.ndarray:
-    """Coverage of a disc whose edge is a Gaussian with a deviation of half of ``blur``."""
+def _blurred_disc(style: HeatStyle) -> np.ndarray:
+    """Coverage of a disc after a Gaussian blur whose deviation is half of ``blur``."""
+    reach = math.ceil(style.reach)
     offsets = np.arange(-reach, reach) + 0.5
-    inside = radius - np.hypot(offsets[:, None], offsets)
-    if not blur:
-        return (inside >= 0).astype(np.float32)
-    return (0.5 + 0.5 * np.vectorize(math.erf)(inside * math.sqrt(2) / blur)).astype(np.float32)
+    disc = (np.hypot(offsets[:, None], offsets) <= style.radius).astype(np.float32)
+    if not style.blur:
+        return disc
+    kernel = np.exp(-2 * ((offsets[:, None] - offsets) / style.blur) ** 2)
+    kernel /= kernel[reach].sum()
+    return (kernel @ disc @ kernel).astype(np.float32)
+
+
+def _soft_edged_disc(style: HeatStyle) -> np.ndarray:
+    """As :func:`_blurred_disc`, but fading across its rim exactly as a normal distribution does."""
+    if not style.blur:
+        return _blurred_disc(style)
+    offsets = np.arange(-math.ceil(style.reach), math.ceil(style.reach)) + 0.5
+    depth = (style.radius - np.hypot(offsets[:, None], offsets)) / (style.blur / 2)
+    return np.vectorize(NormalDist().cdf)(depth).astype(np.float32)
 
 
 def png_image(opacity: np.ndarray, palette: np.ndarray) -> bytes:
