@@ -93,6 +93,27 @@ def test_histories_are_ordered_across_runs_and_ranges(spark, tmp_path, monkeypat
     assert len({row.archive for row in found}) > 6
 
 
+def test_archives_of_another_tool(spark, tmp_path):
+    def record(kind: str, day: int, block: bytes, stated: str = "") -> bytes:
+        head = (
+            f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:uuid:{day}>\r\n{stated}"
+            f"WARC-Date: 2024-01-0{day}T00:00:00Z\r\nWARC-Target-URI: <http://a.test/>\r\n"
+            f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    page, stated = b"HTTP/1.0 200 OK\r\nX: \xff\r\n\r\n", f"WARC-Payload-Digest: sha1:{digest('a')}\r\n"
+    later = record("response", 3, page + b"b") + record("revisit", 2, b"", stated)
+    (tmp_path / "0.warc.gz").write_bytes(later)
+    (tmp_path / "1.warc.gz").write_bytes(record("request", 1, b"GET") + record("response", 1, page + b"a"))
+    found = captures.capture_histories(spark, str(tmp_path))
+    found = found.select("visit_no", "changed", "page_id", "payload_bytes")
+    assert sorted(rows(found)) == [(0, True, None, 1), (1, False, None, None), (2, True, None, 1)]
+    (tmp_path / "2.warc.gz").write_bytes(record("response", 4, page + b"corrupted", stated))
+    with pytest.raises(Exception, match="does not match its digest"):
+        warc.read_archives(spark, str(tmp_path)).count()
+
+
 def test_an_empty_table(spark, tmp_path):
     folder = archive(spark, [], tmp_path)
     assert rows(warc.read_archives(spark, folder)) == rows(captures.capture_histories(spark, folder)) == []

@@ -39,7 +39,7 @@ _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 
 
 def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """All records in a folder from ``write_archives``, without payloads, as the history of each URL.
+    """The records of ``read_archives``, without payloads, as the history of each URL.
 
     Captures are ordered by ``url_key``, time, page id (null first) and payload digest; exact repeats
     follow their places in the archives. ``capture_no`` counts them in that order from 0, and

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -91,7 +92,8 @@ def write_archives(
     target = Location(pages.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    target.make_folder()
+    # Without its listing, the files of a run that failed would pass for archives of another tool.
+    (target / _LISTING).make_folder()
     rows = pages.select(
         named(id_col).cast("bigint").alias("id"),
         named(url).cast("string").alias("url"),
@@ -108,21 +110,30 @@ def write_archives(
     decided = rows.join(revisits.hinted(), ["id", "content"], "left").drop("content")
     write = partial(_write, target.uri(), ARCHIVE_BYTES)
     written = decided.mapInArrow(write, "archive string, records bigint, bytes bigint")
-    written.write.parquet((target / _LISTING).path)
+    written.write.parquet((target / _LISTING).path, mode="append")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``folder`` and name of each complete ``archive``, dealt out to be read in parallel."""
+    """The ``folder`` and name of each ``archive``, dealt out to be read in parallel.
+
+    These are the files that ``write_archives`` has listed, or else all ``*.warc.gz`` of the folder.
+    """
     source = Location(spark, folder)
-    listing = spark.read.parquet((source / _LISTING).path).withColumn("folder", F.lit(source.uri()))
+    if (source / _LISTING).exists():
+        listing = spark.read.parquet((source / _LISTING).path)
+    else:
+        files = spark.read.load(source.path, "binaryFile", pathGlobFilter="*.warc.gz")
+        listing = files.select(F.substring_index("path", "/", -1), "length").toDF("archive", "bytes")
+    listing = listing.withColumn("folder", F.lit(source.uri()))
     size = listing.agg(F.sum("bytes")).first()[0] or 0
     return listing.repartition(max(task_count(spark), size // ARCHIVE_BYTES))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record in a folder from ``write_archives``, with its ``payload``; null for a revisit.
+    """Every response and revisit in a folder of archives, with its ``payload``; null for a revisit.
 
-    A payload that does not match its digest, or an archive that is cut short, fails the job.
+    Archives of other tools can be read if each record is a gzip member; they have no page ids. A
+    payload that does not match its SHA-1 digest, or an archive that is cut short, fails the job.
     """
     return list_archives(spark, folder).mapInArrow(_read, f"{RECORD_SCHEMA}, payload binary")
 
@@ -137,7 +148,7 @@ def scan_archives(listing: Iterable[pa.RecordBatch]) -> Iterator[tuple[Record, b
                 if parsed := _parse(member, entry["archive"], offset, length):
                     count += 1
                     yield parsed
-        if count != entry["records"]:
+        if count != entry.get("records", count):
             raise ValueError(f"{path} holds {count} of {entry['records']} records")
 
 
@@ -203,7 +214,7 @@ def _record_id(page_id: int | None, micros: int, digest: str) -> str:
 
 
 def _page_id(record_id: str) -> int | None:
-    return int(number) if (number := record_id.split(":")[2]) else None
+    return int(match[1]) if (match := re.match(r"<urn:x-page:(-?\d+):", record_id)) else None
 
 
 def _date(micros: int) -> str:
@@ -220,8 +231,10 @@ def _head(first_line: str, headers: dict) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields after the first line, by their names in lower case; and the body."""
     head, _, body = message.partition(b"\r\n\r\n")
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in fields}, body
 
 
 def _member(headers: dict, block: bytes) -> bytes:
@@ -244,28 +257,37 @@ def _members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
         offset += fed
 
 
-def _parse(member: bytes, archive: str, offset: int, length: int) -> tuple[Record, bytes | None] | None:
+def _parse(member: bytes, name: str, offset: int, length: int) -> tuple[Record, bytes | None] | None:
     headers, rest = _split_head(member)
-    kind = headers["WARC-Type"]
+    kind, size = headers["warc-type"], int(headers["content-length"])
+    if rest[size:] != b"\r\n\r\n":
+        raise ValueError(f"the gzip member at offset {offset} of {name} is not one whole record")
     if kind not in ("response", "revisit"):
         return None
-    http, payload = _split_head(rest[: int(headers["Content-Length"])])
-    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    if kind == "response" and _digest(payload) != digest:
-        raise ValueError(f"the payload at offset {offset} of {archive} does not match its digest")
+    is_http = headers.get("content-type", "").startswith("application/http")
+    http, payload = _split_head(rest[:size]) if is_http else ({}, rest[:size])
+    stated = re.fullmatch("sha1:([A-Z2-7]{32})", headers.get("warc-payload-digest", ""))
+    if kind == "revisit":
+        declared = http.get("content-length", "")
+        payload, digest = None, stated[1] if stated else ""
+        size = int(declared) if declared.isdecimal() else None
+    else:
+        digest, size = _digest(payload), len(payload)
+        if stated and stated[1] != digest:
+            raise ValueError(f"the payload at offset {offset} of {name} does not match its digest")
     record = Record(
-        page_id=_page_id(headers["WARC-Record-ID"]),
-        url=headers["WARC-Target-URI"],
-        captured_at=datetime.fromisoformat(headers["WARC-Date"]),
+        page_id=_page_id(headers["warc-record-id"]),
+        url=headers["warc-target-uri"].strip("<>"),
+        captured_at=datetime.fromisoformat(headers["warc-date"]),
         record_type=kind,
-        payload_bytes=len(payload) if kind == "response" else int(http["Content-Length"]),
+        payload_bytes=size,
         payload_digest=digest,
-        refers_to=_page_id(headers["WARC-Refers-To"]) if kind == "revisit" else None,
-        archive=archive,
+        refers_to=_page_id(headers.get("warc-refers-to", "")),
+        archive=name,
         offset=offset,
         length=length,
     )
-    return record, payload if kind == "response" else None
+    return record, payload
 
 
 def _read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +295,7 @@ def _read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for record, payload in scan_archives(listing):
         rows.append(record._asdict() | {"payload": payload})
-        size += record.length + record.payload_bytes
+        size += record.length + len(payload or b"")
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, schema)
             rows, size = [], 0
