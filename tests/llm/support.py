@@ -43,7 +43,9 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").translate(_LOWER)
 
 
-def random_words(draw: random.Random, count: int, letters: str = string.ascii_lowercase) -> list[str]:
+def random_words(
+    draw: random.Random, count: int, letters: str = string.ascii_lowercase
+) -> list[str]:
     return ["".join(draw.choices(letters, k=draw.randint(2, 12))) for _ in range(count)]
 
 

@@ -31,7 +31,9 @@ def plain_hits(words: tuple, items: list[tuple], window: int) -> set[tuple[int,
     for number, item in enumerate(items):
         if size := min(window, len(item)):
             windows = {item[i : i + size] for i in range(len(item) - size + 1)}
-            hits |= {(number, i, i + size) for i in range(len(words)) if words[i : i + size] in windows}
+            hits |= {
+                (number, i, i + size) for i in range(len(words)) if words[i : i + size] in windows
+            }
     return hits
 
 

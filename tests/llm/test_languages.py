@@ -37,10 +37,17 @@ def test_shares_of_mixed_texts(spark, model):
         prose("aa", 2000) + prose("cc", 200_000),
     ]
     found = rows(identify_languages(make_texts(spark, texts), model))
-    expected = [{"aa": 0.7, "bb": 0.3}, {"cc": 0.5, "aa": 0.3, "dd": 0.2}, {"bb": 1}, {"cc": 0.99, "aa": 0.01}]
+    expected = [
+        {"aa": 0.7, "bb": 0.3},
+        {"cc": 0.5, "aa": 0.3, "dd": 0.2},
+        {"bb": 1},
+        {"cc": 0.99, "aa": 0.01},
+    ]
     for row, shares in zip(found, expected):
         assert [part["lang"] for part in row.languages] == list(shares)
-        assert [part["share"] for part in row.languages] == pytest.approx([*shares.values()], abs=0.04)
+        assert [part["share"] for part in row.languages] == pytest.approx(
+            [*shares.values()], abs=0.04
+        )
         assert (row.lang_pred, row.score) == pytest.approx(tuple(row.languages[0].values()))
 
 
@@ -53,7 +60,11 @@ def test_texts_without_letters_ties_and_repeats(spark, model):
     assert found[4] == found[5] == found[6] == ("bb", pytest.approx(1), 1)
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert [(row.doc_id, row.lang) for row in checked_rows(kept)] == [(4, "bb"), (5, "bb"), (6, "bb")]
+    assert [(row.doc_id, row.lang) for row in checked_rows(kept)] == [
+        (4, "bb"),
+        (5, "bb"),
+        (6, "bb"),
+    ]
     twins = languages.LanguageModel(("x", "y"), model.weights[[0, 0]])
     assert rows(identify_languages(make_texts(spark, ["a"]), twins))[0][2:4] == ("x", 0.5)
 
@@ -71,7 +82,9 @@ def test_empty_tables_and_too_many_labels(spark, model, monkeypatch):
 def test_held_out_documents_are_recognised_and_their_labels_unused(spark, data_dir, tmp_path):
     source = f"{data_dir}/sf0.01/documents.parquet"
     wrong = F.when(queries.is_held_out(F.col("doc_id")), "leaked").otherwise(F.col("lang"))
-    spark.read.parquet(source).withColumn("lang", wrong).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(source).withColumn("lang", wrong).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(source).to_pylist()}
     found = rows(queries.document_languages(spark, tmp_path))
     assert sorted(row.doc_id for row in found) == sorted(truth)

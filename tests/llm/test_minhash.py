@@ -47,7 +47,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     made += [passage + random_words(draw, draw.randint(3, 25)) for _ in range(120)]
     made += family(draw, random_words(draw, 80), 200, 4) + [["one", "copy"]] * 170
     texts = [" ".join(words) for words in made]
-    texts += [None, None, "", " \t\n", "ONE\vCopy", "É a", "é a", "no\u00a0break", "a " * 50, "A " * 5]
+    texts += [None, None, "", " \t\n", "ONE\vCopy", "É a", "é a", "no break"]
+    texts += ["a " * 50, "A " * 5]
     ids = draw.sample(range(-500, 500), len(texts))
     sets = dict(zip(ids, map(plain_set, texts)))
     smallest = smallest_reachable(
@@ -83,14 +84,17 @@ def test_tiles_alone_find_every_link(spark, monkeypatch):
     known = [(0, i) for i in range(40)]
     links = [(a, b) for a, b in combinations(range(150), 2) if similar(sets[a], sets[b])]
     found = rows(jaccard.links_between_components(table, 75))
-    assert len(links) > 10 and smallest_reachable(known + found) == smallest_reachable(known + links)
+    assert len(links) > 10
+    assert smallest_reachable(known + found) == smallest_reachable(known + links)
 
 
 @given(st.lists(st.text("aAb\0é \n\x1c", max_size=60), min_size=1, max_size=5))
 def test_shingle_hashes_stand_for_the_shingles(texts):
     hashed = [set(own) for own in minhash.shingle_sets([text.encode() for text in texts], 5)]
     plain = list(map(plain_set, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 def test_signatures_are_minima_under_rotations_and_estimate_the_similarity():
@@ -101,5 +105,7 @@ def test_signatures_are_minima_under_rotations_and_estimate_the_similarity():
         for own in (shingles[:3500], shingles[500:])
     )
     positions = scatter[shingles[:3500] >> np.uint64(44)]
-    assert [a[k] for k in (0, 1, 1999)] == [np.roll(order, -k)[positions].min() for k in (0, 1, 1999)]
+    assert [a[k] for k in (0, 1, 1999)] == [
+        np.roll(order, -k)[positions].min() for k in (0, 1, 1999)
+    ]
     assert np.mean(a == b) == pytest.approx(0.75, abs=0.03)

@@ -41,9 +41,14 @@ def test_weights_by_path_by_wildcard_and_of_zero():
         Mixture({("web",): -1})
 
 
-@given(st.dictionaries(st.tuples(*[st.sampled_from(["x", "y", None])] * 3), st.integers(1, 99)), st.integers(0, 3000))
+@given(
+    st.dictionaries(st.tuples(*[st.sampled_from(["x", "y", None])] * 3), st.integers(1, 99)),
+    st.integers(0, 3000),
+)
 def test_budgets_add_up_and_respect_the_epochs(supply, total):
-    budgets = allocate(supply, Mixture({("x",): 0.3, ("*", "y"): 7}, total_tokens=total, max_epochs=2))
+    budgets = allocate(
+        supply, Mixture({("x",): 0.3, ("*", "y"): 7}, total_tokens=total, max_epochs=2)
+    )
     assert sum(budgets.values()) == min(total, 2 * sum(supply.values()))
     assert all(0 <= budgets[leaf] <= 2 * supply[leaf] for leaf in supply)
 

@@ -46,7 +46,9 @@ def stored(spark, tmp_path_factory) -> dict[str, list]:
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(corpus_pipeline, "new_folder", lambda *_: f"{folder}/stages")
         result = rows(corpus_pipeline.run(spark, tables))
-    stages = {n: rows(spark.read.parquet(f"{folder}/stages/{n}")) for n, _ in corpus_pipeline.STAGES}
+    stages = {
+        n: rows(spark.read.parquet(f"{folder}/stages/{n}")) for n, _ in corpus_pipeline.STAGES
+    }
     assert result == stages["sharding"]
     return stages
 
@@ -75,7 +77,9 @@ def test_an_empty_table(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))) == []
 
 
-@pytest.mark.parametrize("name, kept", [("near_dedup", 3), ("decontamination", 3), ("mixing", 1), ("sharding", 3)])
+@pytest.mark.parametrize(
+    "name, kept", [("near_dedup", 3), ("decontamination", 3), ("mixing", 1), ("sharding", 3)]
+)
 def test_later_stages_also_take_null_and_empty_texts(spark, tmp_path, name, kept):
     folder = write_tables(spark, tmp_path, NO_LANGUAGE)
     docs = spark.read.parquet(f"{folder}/documents.parquet")

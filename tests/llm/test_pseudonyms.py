@@ -35,8 +35,9 @@ VALUES = {
 }
 CLEAN = [
     *(None, "", "No numbers here.", "Version 2.0 of 1999, pi is 3.14159265358979323."),
-    *("2023-02-29", "1899-12-31", "31/12/1999", "666-12-3456", "123-00-4567", "1.2.3.256", "1.02.3.4"),
-    *("1.2.3.4.5", "DE88370400440532013000", "ab4111111111111111cd", "1" * 20, "+12 345", "me@home"),
+    *("2023-02-29", "1899-12-31", "31/12/1999", "666-12-3456", "123-00-4567"),
+    *("1.2.3.256", "1.02.3.4", "1.2.3.4.5", "+12 345", "me@home"),
+    *("DE88370400440532013000", "ab4111111111111111cd", "1" * 20),
 ]
 
 
@@ -75,7 +76,9 @@ def values() -> dict[str, str]:
         drawn[number] = "card" if passes_luhn(number) else "account"
         drawn[str(ipaddress.IPv4Address(draw.getrandbits(32)))] = "ip"
         drawn[str(date(1900, 1, 1) + timedelta(draw.randrange(73_049)))] = "date"
-        drawn[f"{draw.randint(667, 899)}-{draw.randint(1, 99):02}-{draw.randint(1, 9999):04}"] = "ssn"
+        drawn[
+            f"{draw.randint(667, 899)}-{draw.randint(1, 99):02}-{draw.randint(1, 9999):04}"
+        ] = "ssn"
     return VALUES | drawn
 
 
@@ -105,12 +108,16 @@ def test_equal_values_stay_linked_across_documents_and_layouts(values, found):
     day = date.fromisoformat(new["2024-02-29"])
     assert (new["29.02.2024"], new["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
     assert found[-3].text == f"{'🎉 word ' * 100_000}{', '.join(new.values())} at {day}T10:00:00"
-    assert [found[-3].text[span["start"] : span["end"]] for span in found[-3].pii[:-1]] == [*new.values()]
+    assert [found[-3].text[span["start"] : span["end"]] for span in found[-3].pii[:-1]] == [
+        *new.values()
+    ]
     assert found[-1].text == found[-2].text == new["192.0.2.41"]
 
 
 def test_invalid_values_and_clean_texts_are_left_alone(values, found):
-    assert [(row.text, row.pii) for row in found[len(values) : -3]] == [(text, []) for text in CLEAN]
+    assert [(row.text, row.pii) for row in found[len(values) : -3]] == [
+        (text, []) for text in CLEAN
+    ]
 
 
 def test_the_key_restores_every_text(spark, texts, found):
@@ -134,7 +141,9 @@ def test_the_query_takes_its_key_from_the_session(spark, tmp_path, found):
 
 
 def test_the_network_permutes_its_domain_differently_for_each_key(spark):
-    images = [Feistel(key).permute_number(F.col("id"), 17, 31, F.lit("t")).alias(key) for key in "ab"]
+    images = [
+        Feistel(key).permute_number(F.col("id"), 17, 31, F.lit("t")).alias(key) for key in "ab"
+    ]
     one, other = zip(*rows(spark.range(17 * 31).select(*images)))
     assert sorted(one) == sorted(other) == list(range(17 * 31))
     assert sum(a == b for a, b in zip(one, other)) < 10

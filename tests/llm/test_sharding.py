@@ -16,7 +16,9 @@ from wordatlas.llm.sharding import Ring, assign_shards, write_shards
 def assert_gapless(found: list) -> list[int]:
     """The sizes of the shards, each of which must have the slots from 0 on."""
     sizes = Counter(row.shard for row in found)
-    assert sorted((r.shard, r.slot) for r in found) == [(s, i) for s in sorted(sizes) for i in range(sizes[s])]
+    assert sorted((r.shard, r.slot) for r in found) == [
+        (s, i) for s in sorted(sizes) for i in range(sizes[s])
+    ]
     return [sizes[shard] for shard in sorted(sizes)]
 
 
@@ -66,4 +68,6 @@ def test_files_hold_a_shard_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(100).toDF("doc_id"), Ring(2)), f"{tmp_path}/shards")
     for shard in range(2):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(50)]
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [
+            *range(50)
+        ]

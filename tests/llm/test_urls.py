@@ -47,7 +47,12 @@ def plain_verdict(url: str, rules: list) -> tuple:
 
 def test_hand_made_cases_twice_over(spark):
     pages = with_clashes(make_pages(spark, [case[0] for case in HAND_CASES] * 2), "host", "verdict")
-    unusable = [(None, "/", "block"), ("org", "/ES/", None), ("", "", "block"), ("or", "g/ES", "block")]
+    unusable = [
+        (None, "/", "block"),
+        ("org", "/ES/", None),
+        ("", "", "block"),
+        ("or", "g/ES", "block"),
+    ]
     judged = urls.judge_urls(pages, local_table(spark, [*URL_RULES, *unusable], RULES))
     found = [(r.url, r.host, r.path, r.rule, r.verdict) for r in checked_rows(judged)]
     assert found == HAND_CASES * 2
@@ -65,7 +70,9 @@ def test_a_long_list_in_two_passes_agrees_with_trying_every_rule(spark, monkeypa
     rules = [(*place(), draw.choice(urls.VERDICTS)) for _ in range(300)]
     addresses = ["http://" + "".join(place()) for _ in range(2000)]
     monkeypatch.setattr(urls, "RULES_PER_CASCADE", 150)
-    judged = urls.judge_urls(make_pages(spark, addresses), local_table(spark, rules, RULES), "block")
+    judged = urls.judge_urls(
+        make_pages(spark, addresses), local_table(spark, rules, RULES), "block"
+    )
     expected = [(address, *plain_verdict(address, rules)) for address in addresses]
     assert rows(judged.select("url", "rule", "verdict")) == expected
 
@@ -83,6 +90,8 @@ def test_later_levels_take_back_the_false_positives_of_the_first(spark):
 def test_empty_tables(spark):
     pages, rules = make_pages(spark, ["http://org/"]), local_table(spark, URL_RULES, RULES)
     assert rows(urls.judge_urls(pages.limit(0), rules)) == []
-    assert rows(urls.judge_urls(pages, rules.limit(0))) == [("http://org/", "org", "/", None, "allow")]
+    assert rows(urls.judge_urls(pages, rules.limit(0))) == [
+        ("http://org/", "org", "/", None, "allow")
+    ]
     with pytest.raises(ValueError, match="default"):
         urls.judge_urls(pages, rules, "maybe")

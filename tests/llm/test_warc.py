@@ -52,12 +52,18 @@ def test_odd_pages_round_trip(spark, tmp_path, no_broadcasts):
         _, _, html, time = next(page for page in ODD_PAGES if page[0] == row.page_id)
         payload = (html or "").encode()
         assert (row.payload_bytes, row.payload_digest) == (len(payload), digest(html))
-        assert (row.captured_at, row.refers_to) == (time or at("1970-01-01"), refers.get(row.page_id))
-        assert (row.record_type, row.payload) == (("revisit", None) if row.refers_to else ("response", payload))
+        assert row.captured_at == (time or at("1970-01-01"))
+        assert row.refers_to == refers.get(row.page_id)
+        assert (row.record_type, row.payload) == (
+            ("revisit", None) if row.refers_to else ("response", payload)
+        )
         stored = (folder / row.archive).read_bytes()[row.offset : row.offset + row.length]
         head, _, rest = gzip.decompress(stored).partition(b"\r\n\r\n")
-        assert head.startswith(b"WARC/1.1\r\n") and head.endswith(b"Content-Length: %d" % (len(rest) - 4))
-    assert {"about:blank", "http://b.test/%20x%0D%0AWARC-Type:%20%C3%A9"} < {row.url for row in found}
+        assert head.startswith(b"WARC/1.1\r\n")
+        assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
+    assert {"about:blank", "http://b.test/%20x%0D%0AWARC-Type:%20%C3%A9"} < {
+        row.url for row in found
+    }
     with pytest.raises(FileExistsError):
         archive(spark, ODD_PAGES, folder)
 
@@ -77,7 +83,12 @@ def test_histories_are_ordered_across_runs_and_ranges(spark, tmp_path, monkeypat
     draw = random.Random(1)
     hosts = ["hot"] * 20 + [f"www.h{number}" for number in range(30)]
     pages = [
-        (i, f"http://{draw.choice(hosts)}.test/", draw.choice("ab"), NOON + timedelta(draw.randint(0, 30)))
+        (
+            i,
+            f"http://{draw.choice(hosts)}.test/",
+            draw.choice("ab"),
+            NOON + timedelta(draw.randint(0, 30)),
+        )
         for i in range(600)
     ]
     monkeypatch.setattr(warc, "ARCHIVE_BYTES", 20_000)
@@ -102,10 +113,13 @@ def test_archives_of_another_tool(spark, tmp_path):
         )
         return gzip.compress(head.encode() + block + b"\r\n\r\n")
 
-    page, stated = b"HTTP/1.0 200 OK\r\nX: \xff\r\n\r\n", f"WARC-Payload-Digest: sha1:{digest('a')}\r\n"
+    page = b"HTTP/1.0 200 OK\r\nX: \xff\r\n\r\n"
+    stated = f"WARC-Payload-Digest: sha1:{digest('a')}\r\n"
     later = record("response", 3, page + b"b") + record("revisit", 2, b"", stated)
     (tmp_path / "0.warc.gz").write_bytes(later)
-    (tmp_path / "1.warc.gz").write_bytes(record("request", 1, b"GET") + record("response", 1, page + b"a"))
+    (tmp_path / "1.warc.gz").write_bytes(
+        record("request", 1, b"GET") + record("response", 1, page + b"a")
+    )
     found = captures.capture_histories(spark, str(tmp_path))
     found = found.select("visit_no", "changed", "page_id", "payload_bytes")
     assert sorted(rows(found)) == [(0, True, None, 1), (1, False, None, None), (2, True, None, 1)]
@@ -116,7 +130,8 @@ def test_archives_of_another_tool(spark, tmp_path):
 
 def test_an_empty_table(spark, tmp_path):
     folder = archive(spark, [], tmp_path)
-    assert rows(warc.read_archives(spark, folder)) == rows(captures.capture_histories(spark, folder)) == []
+    assert rows(warc.read_archives(spark, folder)) == []
+    assert rows(captures.capture_histories(spark, folder)) == []
 
 
 def test_the_query_reports_what_the_archives_hold(spark, tmp_path):

@@ -52,7 +52,7 @@ class Cascade:
 
     @classmethod
     def of(cls, listed: DataFrame, universe: DataFrame, universe_size: int) -> "Cascade":
-        """Both tables have a column ``key`` and may repeat keys. The size only tunes the first level.
+        """Both tables have a column ``key``, which may repeat. The size only tunes the first level.
 
         The universe is scanned once and not shuffled, but for the keys that pass the first level.
         """

@@ -41,10 +41,10 @@ _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The records of ``read_archives``, without payloads, as the history of each URL.
 
-    Captures are ordered by ``url_key``, time, page id (null first) and payload digest; exact repeats
-    follow their places in the archives. ``capture_no`` counts them in that order from 0, and
-    ``visit_no`` within each URL key. ``changed`` says whether the payload differs from that of the
-    visit before, and is true for a first visit. A folder without archives gives no rows.
+    Captures are ordered by ``url_key``, time, page id (null first) and payload digest; exact
+    repeats follow their places in the archives. ``capture_no`` counts them in that order from 0,
+    and ``visit_no`` within each URL key. ``changed`` says whether the payload differs from that of
+    the visit before, and is true for a first visit. A folder without archives gives no rows.
 
     Each task sorts runs of bounded length as it reads. Evenly spaced keys of the runs give the
     splitters of ranges, which may cut through the history of a very frequent URL. Each range then
@@ -75,8 +75,8 @@ def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
 def url_key(url: str) -> str:
     """The sort-friendly form of a URL: ``http://www.Example.org/a?y&x`` is ``org,example)/a?x&y``.
 
-    Scheme, user, ``www``, a default port and the fragment are dropped. Anything else than a URL with
-    a host is only lower-cased.
+    Scheme, user, ``www``, a default port and the fragment are dropped. Anything else than a URL
+    with a host is only lower-cased.
     """
     if not (match := _URL.fullmatch(url := url.lower())):
         return url
@@ -179,7 +179,8 @@ def _merge(slices: pa.Table) -> pa.Table:
     captures = pa.concat_tables(runs).combine_chunks()
     keys = list(zip(*_key_columns(captures), range(len(captures))))
     bounds = np.cumsum([0, *map(len, runs)])
-    captures = captures.take([key[-1] for key in merge_runs([keys[a:b] for a, b in pairwise(bounds)])])
+    in_order = merge_runs([keys[first:end] for first, end in pairwise(bounds)])
+    captures = captures.take([key[-1] for key in in_order])
 
     urls, position = captures["url_key"].to_numpy(), np.arange(len(captures))
     fresh = np.concatenate([[True], urls[1:] != urls[:-1]])
@@ -193,7 +194,7 @@ def _merge(slices: pa.Table) -> pa.Table:
 
 
 def _carries(merged: DataFrame) -> DataFrame:
-    """For each range: the captures ``before`` it, and the history that the range before left open."""
+    """For each range: the captures ``before`` it, and the history that was left open."""
     last = F.max_by(F.struct("url_key", "visit", "payload_digest"), "position")
     carries, before, key, visits, digest = [], 0, None, 0, None
     for number, size, end in sorted(merged.groupBy("range").agg(F.count("*"), last).collect()):

@@ -42,7 +42,7 @@ class CoverTree:
 
     @classmethod
     def of(cls, names: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> "CoverTree":
-        """The tree of non-zero, finite vectors. Each has a row of ``names`` and a count of copies."""
+        """The tree of non-zero, finite vectors, each with a row of ``names`` and its ``copies``."""
         vectors = rescaled(vectors)
         units, order = unit_vectors(vectors), np.lexsort(names.T)
         nodes, waiting, count = [], deque([(0, len(names))]), 1
@@ -95,7 +95,8 @@ class CoverTree:
         """The children of the nodes, and for each child its parent's position in ``nodes``."""
         counts = self.child_end[nodes] - self.child_first[nodes]
         parents = np.repeat(np.arange(len(nodes)), counts)
-        return np.arange(len(parents)) + (self.child_end[nodes] - np.cumsum(counts))[parents], parents
+        shifts = self.child_end[nodes] - np.cumsum(counts)
+        return np.arange(len(parents)) + shifts[parents], parents
 
     def to_points(self, values: np.ndarray, skip: int = 0) -> np.ndarray:
         """Hand each node's value down to its points, but for the first ``skip``, and sum them."""
@@ -106,7 +107,7 @@ class CoverTree:
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Scale each vector by a power of two, which is exact, so that no square overflows or vanishes."""
+    """Scale each vector exactly, by a power of two, so that no square overflows or vanishes."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors.astype(np.float64), -exponents)
 
@@ -121,7 +122,7 @@ def distance(cosine):
 
 
 def _net(points: np.ndarray, scale: float) -> np.ndarray:
-    """For each point a centre within ``scale``. Centres are farther apart; point 0 is one of them."""
+    """For each point a centre within ``scale``. Centres are farther apart, and point 0 is one."""
     least_cosine = 1 - scale**2 / 2
     centre_of, uncovered = np.empty(len(points), np.intp), np.arange(len(points))
     while len(uncovered):
@@ -143,8 +144,8 @@ class DualTraversal:
     """Finds all pairs of a point of ``left`` and one of ``right`` whose cosine reaches a threshold.
 
     A pair of nodes is dropped if their covering balls are too far apart to hold such a pair, and
-    accepted as a whole if they can hold no other; else both descend. So a tight crowd is counted and
-    connected without listing its pairs. Pairs of points are decided by the cosine in doubles.
+    accepted as a whole if they can hold no other; else both descend. So a tight crowd is counted
+    and connected without listing its pairs. Pairs of points are decided by the cosine in doubles.
     """
 
     def __init__(self, left: CoverTree, right: CoverTree, threshold: float):
@@ -189,7 +190,7 @@ class DualTraversal:
             self._visit(our_children[step], their_children, live[our_parents[step]])
 
     def _accept(self, ours: np.ndarray, theirs: np.ndarray, live: np.ndarray) -> None:
-        """Record the pairs that are linked as a whole; take them and all leaf pairs out of ``live``."""
+        """Record the pairs that are linked as a whole; clear them and leaf pairs in ``live``."""
         left, right = self.left, self.right
         narrow = np.ix_(left.radius[ours] <= self.reach, right.radius[theirs] <= self.reach)
         rows, columns = np.nonzero(live[narrow])

@@ -223,7 +223,8 @@ class _Scanner:
                     while ranges and ranges[-1][1] >= start:
                         start = min(start, ranges.pop()[0])
                     ranges.append((start, end))
-        items = {self.item_ids[item] for at, size in windows for item in automaton.windows[at][size]}
+        numbered = set().union(*(automaton.windows[at][size] for at, size in windows))
+        items = {self.item_ids[number] for number in numbered}
         return ranges, items - {None}, longest
 
 

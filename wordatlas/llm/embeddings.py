@@ -24,6 +24,7 @@ VALUES_PER_TREE = 2**22
 # The top level is chosen from a sample of bounded size. It decides only how the work is divided.
 TOP_SAMPLE, MIN_CELLS, MAX_CELLS = 4096, 8, 1024
 _TREE = ("length", "cell", "block")
+_FOUND = "high bigint, low bigint, id bigint, partners bigint, root bigint"
 
 
 def similar_embeddings(
@@ -32,16 +33,18 @@ def similar_embeddings(
     """One row per input row: its integer id, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows are linked if their cosine, in double precision, is at least ``threshold``. ``n_links``
-    counts the other rows linked directly, ``component_id`` is the smallest id reachable, and the row
-    with that id is kept. Equal vectors and repeated rows are linked like any others, and rows that
-    share an id are in one component. Vectors of different lengths are never linked. A vector that is
-    null, empty or zero, or has a null or non-finite value, is linked with nothing; so is a row without
-    an id, which has no component and is kept. Other columns are ignored; an empty table gives no rows.
-
-    Equal vectors are collapsed. The others go to the nearest centre of a top level, and each cell is
-    cut into cover trees of bounded size. Cells that are too far apart are skipped; the other pairs of
-    trees are traversed in parallel, giving counts and a spanning forest but no pairs. How much the
-    bounds can skip depends on the data: on vectors that fill many dimensions evenly, little.
+    counts the other rows linked directly, ``component_id`` is the smallest id reachable, and the
+    row with that id is kept. Equal vectors and repeated rows are linked like any others, and rows
+    that share an id are in one component. Vectors of different lengths are never linked. A vector
+    that is null, empty or zero, or has a null or non-finite value, is linked with nothing; so is a
+    row without an id, which has no component and is kept. Other columns are ignored; an empty table
+    gives no rows.
+
+    Equal vectors are collapsed. The others go to the nearest centre of a top level, and each cell
+    is cut into cover trees of bounded size. Cells that are too far apart are skipped; the other
+    pairs of trees are traversed in parallel, giving counts and a spanning forest but no pairs. How
+    much the bounds can skip depends on the data: on vectors that fill many dimensions evenly,
+    little.
     """
     if not -1 < threshold < 1:
         raise ValueError("the threshold must lie between -1 and 1")
@@ -49,7 +52,11 @@ def similar_embeddings(
     rows = rows.toDF("id", "vector")
     digest = F.when(_is_usable(F.col("id"), F.col("vector")), _digest(F.col("vector")))
     rows = rows.withColumn("original", digest)
-    totals = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    totals = (
+        F.min("id").alias("id"),
+        F.count("*").alias("copies"),
+        F.first("vector").alias("vector"),
+    )
     distinct = materialize(rows.dropna(subset="original").groupBy("original").agg(*totals))
 
     found = materialize(_traverse(distinct, threshold))
@@ -84,7 +91,8 @@ def _traverse(distinct: DataFrame, threshold: float) -> DataFrame:
     cells = min(MAX_CELLS, max(MIN_CELLS, math.ceil(2 * distinct.count() / VECTORS_PER_TREE)))
     centres = _top_level(sample.combine_chunks(), cells)
     route = partial(_route, spark.sparkContext.broadcast(centres))
-    routed = materialize(distinct.mapInArrow(route, f"{distinct.schema.toDDL()}, cell int, away double"))
+    routed = distinct.mapInArrow(route, f"{distinct.schema.toDDL()}, cell int, away double")
+    routed = materialize(routed)
 
     length = F.size("vector").alias("length")
     capacity = F.least(F.lit(VECTORS_PER_TREE), F.ceil(VALUES_PER_TREE / F.col("length")))
@@ -106,7 +114,7 @@ def _traverse(distinct: DataFrame, threshold: float) -> DataFrame:
     return (
         spread(sides.select("pair", "tree"), "pair")
         .groupBy("pair")
-        .applyInArrow(lambda table: compare(table), "high long, low long, id long, partners long, root long")
+        .applyInArrow(lambda table: compare(table), _FOUND)
         .select(F.struct("high", "low").alias("original"), "id", "partners", "root")
     )
 
@@ -120,7 +128,7 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _projected(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Unit vectors, cut or padded to one width. Cutting shortens distances, so bounds still hold."""
+    """Unit vectors, cut or padded to one width. Cutting shortens distances, so bounds hold."""
     points = np.zeros((len(vectors), width))
     for rows, matrix in _by_length(vectors):
         points[rows, : matrix.shape[1]] = unit_vectors(matrix)[:, :width]
@@ -189,4 +197,5 @@ def _compare(threshold: float, pair: pa.Table) -> pa.Table:
     linked = np.flatnonzero(partners)
     ids, high, low = names[linked].T
     root = names[traversal.roots()[linked], 0]
-    return pa.table({"high": high, "low": low, "id": ids, "partners": partners[linked], "root": root})
+    columns = {"high": high, "low": low, "id": ids, "partners": partners[linked], "root": root}
+    return pa.table(columns)

@@ -46,7 +46,7 @@ class Feistel:
 
         domain = F.concat_ws(":", tweak, left_size, right_size)
         start = F.struct(left, right, left_size, right_size, domain).cast(
-            "struct<left: bigint, right: bigint, left_size: bigint, right_size: bigint, tweak: string>"
+            "struct<left: long, right: long, left_size: long, right_size: long, tweak: string>"
         )
         return F.aggregate(long_array(rounds), start, turn)
 
@@ -56,7 +56,9 @@ class Feistel:
         pair = self.permute(left, number % low, F.lit(high), F.lit(low), tweak)
         return let(pair, lambda halves: halves.left * low + halves.right)
 
-    def permute_symbols(self, symbols: Column, tweak: Column, alphabet: str = string.digits) -> Column:
+    def permute_symbols(
+        self, symbols: Column, tweak: Column, alphabet: str = string.digits
+    ) -> Column:
         """Map a string to another of its length and alphabet: up to 36 digits, or 24 letters."""
         base, digits = len(alphabet), _CONV_DIGITS[: len(alphabet)]
         powers = long_array(base**n for n in range(61) if base**n <= 2**60)
@@ -71,6 +73,7 @@ class Feistel:
             lengths = F.shiftright(F.length(plain), 1), F.shiftright(F.length(plain) + 1, 1)
             halves = number(F.left(plain, lengths[0])), number(F.right(plain, lengths[1]))
             pair = self.permute(*halves, *(F.get(powers, length) for length in lengths), tweak)
-            return let(pair, lambda p: F.concat(written(p.left, lengths[0]), written(p.right, lengths[1])))
+            left, right = lengths
+            return let(pair, lambda p: F.concat(written(p.left, left), written(p.right, right)))
 
         return F.translate(let(F.translate(symbols, alphabet, digits), permuted), digits, alphabet)

@@ -17,7 +17,7 @@ def with_group_totals(
     having: Column | None = None,
     salt: str = "id",
 ) -> DataFrame:
-    """Give each row the aggregates ``totals`` of its group; groups that fail ``having`` are dropped.
+    """Give each row the aggregates ``totals`` of its group, and drop groups that fail ``having``.
 
     A window would bring a whole group into one task. Here the aggregates are combined before the
     shuffle, and a group's rows are dealt by ``salt`` into lanes that each get a copy of the result.

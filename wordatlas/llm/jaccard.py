@@ -84,7 +84,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     The sets outside a cluster's largest component fill its first blocks, and only those are rows.
     """
     share = F.least(F.size("shingles") / SHINGLES_PER_BLOCK, F.lit(1.0))
-    slim = members.select("id", "cluster", "component", F.ceil(share * SETS_PER_BLOCK).alias("load"))
+    load = F.ceil(share * SETS_PER_BLOCK).alias("load")
+    slim = members.select("id", "cluster", "component", load)
     parts = slim.groupBy("cluster", "component").agg(F.sum("load").alias("load"))
     totals = [F.sum("load").alias("total"), F.max(F.struct("load", "component")).alias("main")]
     parts = with_group_totals(parts, ["cluster"], totals, F.expr("total > main.load"), "component")

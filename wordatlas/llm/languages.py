@@ -56,7 +56,8 @@ def train_languages(docs: DataFrame, text: str = "text", label: str = "lang") ->
     Each task sums its own texts first, so a language with most of the corpus is no hot key.
     """
     labelled = docs.select(named(label).cast("string"), _with_letters(named(text)))
-    counts = labelled.toDF("lang", "text").dropna().mapInArrow(_count, "lang string, bin int, n long")
+    labelled = labelled.toDF("lang", "text").dropna()
+    counts = labelled.mapInArrow(_count, "lang string, bin int, n long")
     counts = materialize(counts.groupBy("lang", "bin").agg(F.sum("n").alias("n")))
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -77,12 +78,13 @@ def train_languages(docs: DataFrame, text: str = "text", label: str = "lang") ->
 def identify_languages(
     docs: DataFrame, model: LanguageModel, spec: MixtureSpec = MixtureSpec(), text: str = "text"
 ) -> DataFrame:
-    """Add ``languages`` with their shares, largest first, the first as ``lang_pred``, and ``score``.
+    """Add ``languages`` by falling share, the first of them as ``lang_pred``, and its ``score``.
 
     A text is read as segments of 32 bytes, each written in one language. Expectation-maximisation
     estimates the languages' shares, and the set with the best penalised likelihood is chosen.
-    ``score`` is the largest share of a mixed text, and otherwise the probability of its one language.
-    It never exceeds the share of letter pairs seen in training, so an unknown script scores low.
+    ``score`` is the largest share of a mixed text, and otherwise the probability of its one
+    language. It never exceeds the share of letter pairs seen in training, so an unknown script
+    scores low.
 
     Only the text decides, so repeated rows agree; it is read whole, however long. Ties go to the
     first language in alphabetical order. A text that is null or has no letter gets ``und``, score 0
@@ -99,7 +101,7 @@ def keep_identified(
     text: str = "text",
     label: str = "lang",
 ) -> DataFrame:
-    """The rows that ``identify_languages`` gives a language with ``min_score``, that as ``label``."""
+    """The rows whose language is identified with ``min_score``, with it as their ``label``."""
     name = spare_name(docs, "found")
     docs = with_column_once(docs, name, _identified(docs.sparkSession, named(text), model, spec))
     found = F.col(name)
@@ -107,7 +109,9 @@ def keep_identified(
     return accepted.withColumn(label, found.lang_pred).drop(name)
 
 
-def _identified(spark: SparkSession, text: Column, model: LanguageModel, spec: MixtureSpec) -> Column:
+def _identified(
+    spark: SparkSession, text: Column, model: LanguageModel, spec: MixtureSpec
+) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>")
     weights, names = spark.sparkContext.broadcast(model.weights), model.languages

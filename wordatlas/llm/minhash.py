@@ -34,8 +34,8 @@ _SETS = "id bigint, digest binary, shingles array<bigint>"
 class MinHashSpec:
     """Texts are linked if their sets of word shingles have a Jaccard index of ``percent`` or more.
 
-    A pair with index J shares no band with probability about ``(1 - J**band_rows)**bands``. With the
-    defaults that is 2 in 100,000 at the threshold, and 1 in 8 million at 0.8.
+    A pair with index J shares no band with probability about ``(1 - J**band_rows)**bands``. With
+    the defaults that is 2 in 100,000 at the threshold, and 1 in 8 million at 0.8.
     """
 
     shingle_words: int = 5
@@ -72,7 +72,8 @@ def near_duplicates(
 
     linkable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     ends = [F.min("id").alias("original"), F.max("id").alias("last")]
-    copies = with_group_totals(linkable.select("id", "digest"), ["digest"], ends, F.expr("original < last"))
+    digests = linkable.select("id", "digest")
+    copies = with_group_totals(digests, ["digest"], ends, F.col("original") < F.col("last"))
     originals = linkable.groupBy("digest")
     originals = originals.agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
 
@@ -106,7 +107,8 @@ def _links(texts: DataFrame, originals: DataFrame, spec: MinHashSpec) -> DataFra
     sets = materialize(wanted.mapInArrow(partial(_collect_sets, spec), _SETS))
 
     rank = F.struct("centrality", "id")
-    led = with_group_totals(shared.join(candidates.df, "id"), ["bucket"], [F.max(rank).alias("top")])
+    ranked = shared.join(candidates.df, "id")
+    led = with_group_totals(ranked, ["bucket"], [F.max(rank).alias("top")])
     pairs = led.groupBy("id").agg(F.max("top")["id"].alias("original"))
     confirmed = confirm_pairs(materialize(pairs.where("id != original")), sets, spec.percent)
     labels = materialize(component_labels(confirmed, "id", "component"))
@@ -127,7 +129,7 @@ def draw_permutations(seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rotations(order: np.ndarray, count: int) -> np.ndarray:
-    """A view whose row ``i`` holds ``order[(i + k) mod D]`` for each shift ``k`` below ``count``."""
+    """A view whose row ``i`` holds ``order[(i + k) mod D]`` for each shift k below ``count``."""
     return sliding_window_view(np.concatenate([order, order[: count - 1]]), count)
 
 

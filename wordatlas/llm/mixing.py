@@ -25,9 +25,10 @@ class Mixture:
 
     ``domain_of`` puts sources into domains; the others are in ``default_domain``. ``weights`` are
     relative among siblings, and keyed by a node's path: ``("books",)``, ``("books", "fr")`` or
-    ``("books", "fr", "novels")``. ``"*"`` may stand for all ancestors, as in ``("*", "fr")``. A node
-    without an entry weighs 1, and weight 0 leaves a subtree out. The mix has ``total_tokens`` tokens,
-    or else ``corpus_share`` times those of the corpus, and no document more than ``max_epochs`` times.
+    ``("books", "fr", "novels")``. ``"*"`` may stand for all ancestors, as in ``("*", "fr")``. A
+    node without an entry weighs 1, and weight 0 leaves a subtree out. The mix has ``total_tokens``
+    tokens, or else ``corpus_share`` times those of the corpus, and no document more than
+    ``max_epochs`` times.
     """
 
     weights: Mapping[Path, float] = field(default_factory=dict)
@@ -63,14 +64,14 @@ def mix_sources(
 ) -> DataFrame:
     """One row for each use of a document, with ``domain``, ``epoch``, ``n_tokens`` and ``n_taken``.
 
-    Each leaf of the tree is a stream of epochs, each a seeded shuffle of its documents, and supplies
-    the prefix of that stream that its budget from ``allocate`` pays for. The last document of a leaf
-    is returned whole; ``n_taken`` says how many of its tokens are inside the budget.
+    Each leaf of the tree is a stream of epochs, each a seeded shuffle of its documents, and
+    supplies the prefix of that stream that its budget from ``allocate`` pays for. The last document
+    of a leaf is returned whole; ``n_taken`` says how many of its tokens are inside the budget.
 
-    ``tokens`` counts a row's tokens, by default the words of the whole ``text``. Rows without tokens,
-    such as null and empty texts, are never drawn. A null language or source is a node of its own.
-    Rows of a leaf that share an id, or have none, are drawn together, and share the rest of the
-    budget in proportion if they come last. An empty table gives no rows.
+    ``tokens`` counts a row's tokens, by default the words of the whole ``text``. Rows without
+    tokens, such as null and empty texts, are never drawn. A null language or source is a node of
+    its own. Rows of a leaf that share an id, or have none, are drawn together, and share the rest
+    of the budget in proportion if they come last. An empty table gives no rows.
 
     Texts are not shuffled: only the place where each leaf's prefix ends is worked out, from counts.
     """
@@ -154,7 +155,7 @@ def _draw(key: Column, epoch: Column, seed: int) -> Column:
 
 
 def _budgets(counted: DataFrame, mixture: Mixture) -> DataFrame:
-    """For each leaf, its ``full_epochs``, the tokens ``wanted`` of the next, and a slice ``width``."""
+    """Each leaf's ``full_epochs``, the tokens ``wanted`` of the next, and a slice ``width``."""
     leaves = counted.groupBy("leaf").agg(F.sum("tokens"), F.count("*")).take(MAX_LEAVES + 1)
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"the tree has more than {MAX_LEAVES} leaves; group the sources first")

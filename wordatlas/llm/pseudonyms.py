@@ -22,7 +22,7 @@ _AFTER = r"(?![0-9A-Za-z]|\.[0-9])"
 
 @dataclass(frozen=True)
 class _Format:
-    """How a kind of value is written, and its pseudonym, which is null if the value is not valid."""
+    """How a kind of value is written, and its pseudonym, which is null for an invalid value."""
 
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
@@ -34,7 +34,8 @@ def _digits(value: Column) -> Column:
 
 def _refilled(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in order, and all else in place."""
-    pieces = F.zip_with(F.split(value, "[0-9]"), F.split(digits, ""), lambda a, b: F.concat_ws("", a, b))
+    gaps, fresh = F.split(value, "[0-9]"), F.split(digits, "")
+    pieces = F.zip_with(gaps, fresh, lambda gap, digit: F.concat_ws("", gap, digit))
     return F.array_join(pieces, "")
 
 
@@ -112,7 +113,8 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     octets = F.split(value, r"\.")
 
     def ranked(octet: Column) -> Column:
-        lowest, size = (F.get(F.lit(by), F.length(octet) - 1) for by in ([0, 10, 100], [10, 90, 156]))
+        lowest = F.get(F.lit([0, 10, 100]), F.length(octet) - 1)
+        size = F.get(F.lit([10, 90, 156]), F.length(octet) - 1)
         rank = octet.cast("int") - lowest
         return F.struct(rank.alias("rank"), lowest.alias("lowest"), size.alias("span"))
 
@@ -205,7 +207,8 @@ def pseudonymize(
     - ``email``: the mailbox of an address.
 
     Anything invalid is left alone. Each text is rewritten whole and by itself, with no shuffle, so
-    repeated rows agree. Null and empty texts stay so and have no spans; an empty table gives no rows.
+    repeated rows agree. Null and empty texts stay so and have no spans; an empty table gives no
+    rows.
 
     A hash of the key is part of the query plan and works as well as the key: guard event logs too.
     """

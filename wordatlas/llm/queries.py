@@ -166,7 +166,8 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from which benchmark items, and whether too many."""
-    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs = read_corpus_table(spark, folder, "documents")
+    benchmark = read_corpus_table(spark, folder, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",

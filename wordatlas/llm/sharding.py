@@ -22,8 +22,8 @@ _MOVE = "arc int, piece bigint, first bigint, end bigint, shard int, first_slot
 class Ring:
     """A hash ring on which each shard has ``virtual_nodes`` points.
 
-    A shard takes at most ``1 + slack`` times its fair share of rows. Without slack the counts are at
-    most one apart; with more, fewer rows leave the shard that the ring gives them.
+    A shard takes at most ``1 + slack`` times its fair share of rows. Without slack the counts are
+    at most one apart; with more, fewer rows leave the shard that the ring gives them.
     """
 
     shards: int

@@ -20,7 +20,8 @@ _FIT = "struct<length: int, host_length: int, rule: string, blocked: boolean>"
 def split_url(url: Column) -> Column:
     """The ``host`` after the first ``://``, with A-Z lower-cased, and the ``path`` that follows.
 
-    Both are empty for null or without ``://``. Nothing else is normalised; a port stays in the host.
+    Both are empty for null or without ``://``. Nothing else is normalised; a port stays in the
+    host.
     """
     url = F.coalesce(url.cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _URL, group) for group in (1, 2))
@@ -34,15 +35,16 @@ def judge_urls(
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     page's path starts with the rule's. The longest rule wins, then the one with the longer host; a
-    rule that is listed with both verdicts blocks. A null path is empty, and a rule without a host or
-    a known verdict is ignored. Pages that no rule fits, which includes null, empty and malformed
-    URLs, get a null rule and ``default``. Repeated pages agree, URLs may have any length, and either
-    table may be empty.
+    rule that is listed with both verdicts blocks. A null path is empty, and a rule without a host
+    or a known verdict is ignored. Pages that no rule fits, which includes null, empty and malformed
+    URLs, get a null rule and ``default``. Repeated pages agree, URLs may have any length, and
+    either table may be empty.
 
     Each page names the few keys (host suffix plus path prefix) that could be rules. A Bloom filter
-    cascade over all keys of ``pages`` says exactly which are, and a second one which rules block. So
-    pages are neither joined nor shuffled, and a hot host costs nothing extra. The cascade is only
-    exact for these pages, which must therefore be deterministic. Very long lists take several passes.
+    cascade over all keys of ``pages`` says exactly which are, and a second one which rules block.
+    So pages are neither joined nor shuffled, and a hot host costs nothing extra. The cascade is
+    only exact for these pages, which must therefore be deterministic. Very long lists take several
+    passes.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")

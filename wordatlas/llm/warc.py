@@ -78,12 +78,12 @@ def write_archives(
 ) -> None:
     """Write a record for each row into a new ``folder``, with the HTML in UTF-8 as its payload.
 
-    Among equal payloads of at least ``min_revisit_bytes``, the page with the largest integer id is a
-    ``response`` and the others are ``revisit`` records that refer to it. Repeated rows each get a
+    Among equal payloads of at least ``min_revisit_bytes``, the page with the largest integer id is
+    a ``response`` and the others are ``revisit`` records that refer to it. Repeated rows each get a
     record, and a row without an id is always a response. Null HTML is an empty payload, a null time
     is the start of 1970, and a null or empty URL is ``about:blank``; other URLs are percent-encoded
-    where they must be. Payloads are stored whole. Other columns are ignored, and an empty table gives
-    a folder without archives.
+    where they must be. Payloads are stored whole. Other columns are ignored, and an empty table
+    gives a folder without archives.
 
     Every record is a gzip member of its own, so it can be read by its offset. Each task attempt
     writes files with new names, and only those of attempts that Spark commits are listed in the
@@ -123,7 +123,8 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
         listing = spark.read.parquet((source / _LISTING).path)
     else:
         files = spark.read.load(source.path, "binaryFile", pathGlobFilter="*.warc.gz")
-        listing = files.select(F.substring_index("path", "/", -1), "length").toDF("archive", "bytes")
+        name = F.substring_index("path", "/", -1).alias("archive")
+        listing = files.select(name, F.col("length").alias("bytes"))
     listing = listing.withColumn("folder", F.lit(source.uri()))
     size = listing.agg(F.sum("bytes")).first()[0] or 0
     return listing.repartition(max(task_count(spark), size // ARCHIVE_BYTES))
@@ -257,7 +258,9 @@ def _members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
         offset += fed
 
 
-def _parse(member: bytes, name: str, offset: int, length: int) -> tuple[Record, bytes | None] | None:
+def _parse(
+    member: bytes, name: str, offset: int, length: int
+) -> tuple[Record, bytes | None] | None:
     headers, rest = _split_head(member)
     kind, size = headers["warc-type"], int(headers["content-length"])
     if rest[size:] != b"\r\n\r\n":
