@@ -49,7 +49,7 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mix: a row per use, so scarce leaves repeat documents. Wordless texts are not drawn."""
+    """Draw the mix, a row per use: scarce leaves repeat documents, and wordless texts go."""
     return mix_sources(docs.select(*COLUMNS), MIXTURE).select(*COLUMNS)
 
 
