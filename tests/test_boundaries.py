@@ -192,7 +192,9 @@ CASES = {
         [("fog", 6, time("23:59"), time("00:03", 2), 4, time("00:00", 2), 2, 3)],
     ),
     "word_daily_rhythms": (
-        {"posts": [post("fog " * 15, clock="06:59"), post("fog " * 5 + "sun " * 19, clock="07:00")]},
+        {
+            "posts": [post("fog " * 15, clock="06:59"), post("fog " * 5 + "sun " * 19, clock="07:00")],
+        },
         [
             ("fog", hour, *{6: (15, 0.75, 1.95), 7: (5, 0.25, 0.40625)}.get(hour, (0, 0.0, None)))
             for hour in range(24)
@@ -212,13 +214,17 @@ CASES = {
     ),
     "distinctive_cell_words": (
         {"posts": [post("fog " * 5 + "sun " * 4), post("fog " * 5 + "hat " * 6, NORTH)]},
-        [("s0000", 1, "fog", 5, 10 / 9), ("s0002", 1, "hat", 6, 20 / 11), ("s0002", 2, "fog", 5, 10 / 11)],
+        [
+            ("s0000", 1, "fog", 5, 10 / 9),
+            ("s0002", 1, "hat", 6, 20 / 11),
+            ("s0002", 2, "fog", 5, 10 / 11),
+        ],
     ),
     "local_word_bursts": (
         {
-            "posts": [post("fog", point, user=user) for point in (ZERO, NORTH) for user in (1, 2, 3)]
+            "posts": [post("fog", point, user=by) for point in (ZERO, NORTH) for by in (1, 2, 3)]
             + [post("fog", MIDDLE, user=user) for user in (1, 2, None)]
-            + [post("sun " * n, point, "11:00") for point, n in [(ZERO, 4), (NORTH, 3), (MIDDLE, 9)]]
+            + [post("sun " * n, p, "11:00") for p, n in [(ZERO, 4), (NORTH, 3), (MIDDLE, 9)]]
         },
         [("fog", "s0000", time("10:00"), 3, 3, 0, 5.0)],
     ),

@@ -58,8 +58,11 @@ def test_serving_and_keeping_up_an_exact_index(spark, tmp_path, run, capsys):
     (tmp_path / "wire/0.txt").write_text("\n".join(lines))
     run("ingest --source @wire --index @index --drain")
     assert "1 new" in printed("retract --messages @wire --format text --index @index --author 2")
-    response = json.loads(printed(f"respond --index @index --start {MINUTE} --end {MINUTE} --word Rain"))
-    assert (response["labels"], response["counts"], response["summary"]["count"]) == ([MINUTE], [1], 1)
+    response = json.loads(
+        printed(f"respond --index @index --start {MINUTE} --end {MINUTE} --word Rain")
+    )
+    assert (response["labels"], response["counts"]) == ([MINUTE], [1])
+    assert response["total"] == response["summary"]["count"] == 1
     assert "|rain|" in printed("read --store @index")
 
     run(f"export-points --index @index --minute {MINUTE} --word rain --output @points")

@@ -110,7 +110,9 @@ def test_a_drawn_view_blends_its_spots_and_follows_the_ramp(spark, tables):
     for spot in rows(heat_map(points, View(width=640, height=480))):
         near = (abs(x - spot.x) <= 115) & (abs(y - spot.y) <= 115)
         depths = (100 - np.hypot(x[near] - spot.x, y[near] - spot.y)) / 7.5
-        clear[near] *= [1 - spot.intensity * math.erfc(-depth / 2**0.5) / 2 for depth in depths.tolist()]
+        clear[near] *= [
+            1 - spot.intensity * math.erfc(-depth / 2**0.5) / 2 for depth in depths.tolist()
+        ]
         reached |= near
 
     found = heat.draw_heat_view(spark, tables.folder).orderBy("py", "px").toPandas()

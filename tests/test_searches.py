@@ -86,15 +86,23 @@ def test_distinct_counts_and_summaries_on_both_kinds_of_index(spark, index):
     locations = sorted(rows(maps.distinct_location_counts(index, requests).drop("geohash")))
     assert locations == [(number, *entry) for number, own in enumerate(entries) for entry in own]
     summaries = sorted(rows(maps.detailed_summary(index, requests)))
-    assert [(row.probes, row.total, row.entries) for row in summaries] == [(8, 5, 5), (2, 3, 2), (2, 0, 2)]
+    assert [(row.probes, row.total, row.entries) for row in summaries] == [
+        (8, 5, 5),
+        (2, 3, 2),
+        (2, 0, 2),
+    ]
     assert [list(json.loads(row.by_minute).values()) for row in summaries] == by_minute
-    assert [[tuple(e.values()) for e in json.loads(r.summary)["data"]] for r in summaries] == entries
+    assert [
+        [tuple(e.values()) for e in json.loads(r.summary)["data"]] for r in summaries
+    ] == entries
 
 
 def test_one_search_in_full(index):
     (found,) = rows(maps.search_response(index, "Sun", "2022-12-20-19-00", END))
     assert found[:5] == ("Sun", f'["2022-12-20-19-00", "{END}"]', "[0, 1]", 1, 3)
-    data = [dict(zip(("lat", "lon", "n"), e)) for e in [(*CENTER_B, 0), (*CENTER_B, 1), (*CENTER_A, 0)]]
+    data = [
+        dict(zip(("lat", "lon", "n"), e)) for e in [(*CENTER_B, 0), (*CENTER_B, 1), (*CENTER_A, 0)]
+    ]
     expected = {"start": "2022-12-20-19-00", "end": END, "word": "Sun", "count": 1, "data": data}
     assert list(json.loads(found.summary).items()) == list(expected.items())
 

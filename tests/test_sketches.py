@@ -199,7 +199,8 @@ def test_sketched_summaries_agree_with_the_sketched_timelines(spark, tables):
     found = rows(sketches.sketch_search_summary(spark, tables.folder))
     assert sorted(row.request_id for row in found) == sorted(timelines)
     for row in found:
-        own, by_minute, summary = timelines[row.request_id], *map(json.loads, (row.by_minute, row.summary))
+        own = timelines[row.request_id]
+        by_minute, summary = json.loads(row.by_minute), json.loads(row.summary)
         assert row.total == summary["count"] == sum(minute.estimate for minute in own)
         assert (row.probes, row.entries) == (len(own) * own[0].cells, len(summary["data"]))
         assert list(by_minute) == [f"{minute.minute:%Y-%m-%d-%H-%M}" for minute in own]
@@ -227,5 +228,7 @@ def test_tasks_stay_even_with_null_terms_and_a_hot_search(spark, monkeypatch, no
         found = maps.estimate_maps(SketchIndex(sketch, cells), requests)
         assert_even(found, 30 * 2000)
         assert_even(probed[0], 11 * 2000)
-        assert_even(estimate_counts(sketch, cells.withColumn("count_key", F.lit(None).cast("string"))), 2000)
+        assert_even(
+            estimate_counts(sketch, cells.withColumn("count_key", F.lit(None).cast("string"))), 2000
+        )
     assert found.agg(F.sum("estimate")).first()[0] == 10

@@ -99,7 +99,9 @@ def test_an_interrupted_or_overtaken_fold_changes_nothing(store, monkeypatch):
     assert rows(store.latest().scan(SUMS)) == [(1, FOLDERS_PER_TIER)]
 
 
-def test_folders_and_manifests_stay_logarithmic_over_hundreds_of_commits(store, tmp_path, monkeypatch):
+def test_folders_and_manifests_stay_logarithmic_over_hundreds_of_commits(
+    store, tmp_path, monkeypatch
+):
     """The commits are real. In place of rows, each batch only claims to hold a megabyte."""
     sizes, names, batches = {}, count(), 520
 

@@ -150,7 +150,7 @@ def timeline(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def respond(spark: SparkSession, args: Namespace) -> None:
-    """Print one timeline search as JSON: the chart's labels and counts, the total and the summary."""
+    """Print one timeline search as JSON: the chart's arrays, the total and the summary."""
     opened = read_index(spark, args.index)
     found = search_response(opened, args.word, args.start, args.end, not args.literal).first()
     if found is None:

@@ -28,8 +28,9 @@ def fold_tiers(store: Store, tables: Iterable[Table]) -> Store:
     """Merge the folders of a partition once ``FOLDERS_PER_TIER`` of them are of like size.
 
     Each tier's folders are that many times larger than those of the tier below. So a partition has
-    a logarithmic number of folders, a row is rewritten a logarithmic number of times, and a few late
-    rows never cause a large folder to be rewritten. If another job gets there first, that stands.
+    a logarithmic number of folders, a row is rewritten a logarithmic number of times, and a few
+    late rows never cause a large folder to be rewritten. If another job gets there first, that
+    stands.
     """
     try:
         return _rewrite(store, {table: _full_tiers(store, table) for table in tables}, {})

@@ -69,7 +69,8 @@ def backfill_index(spark: SparkSession, archive: str, path: str) -> bool:
     offered = spark.read.schema(SCHEMAS["posts"]).parquet(archive)
     offered = offered.select("_metadata.file_path", "_metadata.file_size").toDF("file", "bytes")
     offered = offered.withColumn("file", F.regexp_replace("file", "^file:/+", "file:/")).distinct()
-    files = materialize(offered.join(store.scan(MERGED_FILES).toDF("file", "before"), "file", "left"))
+    merged = store.scan(MERGED_FILES).toDF("file", "before")
+    files = materialize(offered.join(merged, "file", "left"))
     if altered := files.where("bytes != before").first():
         raise ValueError(f"{altered.file} has changed since it was merged; backfill only new posts")
     files = files.where(F.isnull("before")).drop("before")
@@ -87,7 +88,7 @@ def backfill_index(spark: SparkSession, archive: str, path: str) -> bool:
 
 
 def prolific_authors(posts: DataFrame, one_in: int = 100) -> DataFrame:
-    """The ``user_id`` of each author of more than one post in ``one_in``, such as automatic feeds."""
+    """The ``user_id`` of each author of more than one post in ``one_in``, such as a feed."""
     written = materialize(count_by(posts, "user_id"))
     return written.where(F.col("n") * one_in > grand_total(written)).select("user_id").dropna()
 

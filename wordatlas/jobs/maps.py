@@ -60,7 +60,8 @@ def draw_heat_view(
     target = Location(spark, image)
     if target.exists():
         raise FileExistsError(f"{image} exists already")
-    pixels = materialize(heat_pixels(heat_map_from_csv(spark, path, view, style), view, style, ramp))
+    grid = heat_map_from_csv(spark, path, view, style)
+    pixels = materialize(heat_pixels(grid, view, style, ramp))
     shown = pixels.where(F.col("alpha") > 0).select("py", "px", "alpha").toArrow()
     opacity = np.zeros((view.height, view.width), np.uint8)
     opacity[shown["py"].to_numpy(), shown["px"].to_numpy()] = shown["alpha"].to_numpy()

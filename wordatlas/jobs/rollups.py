@@ -49,7 +49,7 @@ def roll_up_index(
 
 
 def write_roll_ups(counts: DataFrame, path: str, days: Collection[str] = ()) -> None:
-    """Sum minute counts to every level, in place of the days they cover and any further ``days``."""
+    """Sum minute counts to every level, in place of the days they cover and of ``days``."""
     store = Store.at(counts.sparkSession, path).expecting(kind=ROLL_UPS)
     finer, time = counts, "minute"
     added, replaced = [], []
@@ -96,16 +96,17 @@ def search_roll_ups(log: DataFrame, index: str, path: str) -> DataFrame:
         if missing and not net_counts(_all_counts(minutes, missing), "day").isEmpty():
             raise ValueError(f"{path} lacks the roll-ups of {', '.join(sorted(missing))}")
         levels[own.name] = coarser.scan(own.table, coarser.folders_of(own.table, own_days))
-    return count_pieces(pieces, levels).select("request_id", "period_start", "minutes", "level", "n")
+    answers = count_pieces(pieces, levels)
+    return answers.select("request_id", "period_start", "minutes", "level", "n")
 
 
 def expire_index(spark: SparkSession, index: str, path: str, cut_off: str) -> list[str]:
     """Retire the minute rows of the days before the ``yyyy-MM-dd`` day ``cut_off``; return those.
 
-    A day is retired only if every level at ``path`` agrees with it row for row, so days with missing
-    or stale roll-ups stay. All days go in one commit, and roll-ups are not touched. The index keeps
-    a retired day's hourly sums, from which later roll-up runs start. The folders of its minute rows
-    are released: they appear in :meth:`Store.unused_folders`.
+    A day is retired only if every level at ``path`` agrees with it row for row, so days with
+    missing or stale roll-ups stay. All days go in one commit, and roll-ups are not touched. The
+    index keeps a retired day's hourly sums, from which later roll-up runs start. The folders of its
+    minute rows are released: they appear in :meth:`Store.unused_folders`.
     """
     cut_off = date.fromisoformat(cut_off).isoformat()
     store, coarser = Store.open(spark, index, WORD_INDEX), Store.open(spark, path, ROLL_UPS)

@@ -77,7 +77,7 @@ def _blend(coefficients: np.ndarray) -> Column:
 
 
 def _with_features(hourly: DataFrame, known: DataFrame, days: list[int]) -> DataFrame:
-    """One row per known word and hour of the ``days``, with its count ``n`` and the ``FEATURES``."""
+    """One row per known word and hour of the ``days``, with its count ``n`` and ``FEATURES``."""
     hours = F.transform(long_array(days), lambda day: F.sequence(24 * day, 24 * day + 23))
     series = known.withColumn("hour", F.explode(F.flatten(hours)))
     series = series.join(hourly, ["word", "hour"], "left")

@@ -73,7 +73,8 @@ def _word_masses(counts: DataFrame, mixes: DataFrame, term_weights: np.ndarray)
     terms = pa.table({"term": np.arange(len(likelihoods)), "likelihood": list(likelihoods)})
     joint = F.zip_with("mix", "likelihood", lambda share, likelihood: share * likelihood)
     scale = F.col("n") / F.aggregate("joint", F.lit(0.0), lambda total, part: total + part)
-    masses = (F.sum(F.col("joint")[topic] * F.col("scale")) for topic in range(likelihoods.shape[1]))
+    topics = range(likelihoods.shape[1])
+    masses = (F.sum(F.col("joint")[topic] * F.col("scale")) for topic in topics)
     words = (
         lookup_join(counts, mixes.drop("tokens"), _DOCUMENT)
         .join(F.broadcast(counts.sparkSession.createDataFrame(terms)), "term")
@@ -82,7 +83,8 @@ def _word_masses(counts: DataFrame, mixes: DataFrame, term_weights: np.ndarray)
         .groupBy("word")
         .agg(F.sum("n").alias("word_n"), F.array(*masses).alias("masses"))
     )
-    return materialize(words).select("word", "word_n", F.posexplode("masses").alias("topic", "mass"))
+    by_topic = F.posexplode("masses").alias("topic", "mass")
+    return materialize(words).select("word", "word_n", by_topic)
 
 
 def _labels(masses: DataFrame, size: int) -> DataFrame:

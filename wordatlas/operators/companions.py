@@ -68,7 +68,8 @@ def _count_pairs(uses: DataFrame) -> DataFrame:
         .agg(numbers)
         .where(length > 1)
         .withColumn("first", F.explode(F.sequence(F.lit(1), length - 1, width)))
-        .select("copies", width.alias("width"), F.slice("numbers", "first", length).alias("numbers"))
+        .withColumn("width", width)
+        .select("copies", "width", F.slice("numbers", "first", length).alias("numbers"))
     )
     return (
         spread(strips)

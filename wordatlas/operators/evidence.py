@@ -23,7 +23,8 @@ def search_posts(
 
     A post matches if its minute is in the range and it holds every word that the typed ``word``
     yields. ``message_id`` identifies the posts and breaks ties. Matches are counted and ranked per
-    block of minutes, so they are never paired with requests, and only the winners' texts are joined.
+    block of minutes, so they are never paired with requests, and only the winners' texts are
+    joined.
     """
     terms = F.sort_array(F.array_distinct(words("word", profile))).alias("terms")
     asked = Lookup(requests.select("request_id", terms, *_SEARCH[1:]).where(F.size("terms") > 0))
@@ -57,7 +58,8 @@ def _matching_posts(posts: DataFrame, searches: DataFrame, profile: str) -> Data
     uses = posts.select("message_id", "ts", utc_minute("ts").alias("minute"), own_words)
     uses = materialize(Scope(each_term).narrow(uses))
 
-    counted = lookup_join(each_term.select("terms", "term").distinct(), count_by(uses, "term"), ["term"])
+    members = each_term.select("terms", "term").distinct()
+    counted = lookup_join(members, count_by(uses, "term"), ["term"])
     rarest = counted.groupBy("terms").agg(F.min(F.struct("n", "term"))["term"].alias("term"))
     tried = Lookup(rarest).fan_out(uses, ["term"]).withColumn("term", F.explode("terms"))
     present = tried.join(uses, ["message_id", "term"], "left_semi")

@@ -140,8 +140,8 @@ def heat_pyramid(points: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame
     """The grid of the whole world at every ``zoom``, with unrounded centroids in world pixels.
 
     Points are binned once, at the finest level. A square is exactly four squares of the next zoom,
-    so all other levels are sums of that one. Longitudes are not checked; where a ``gx`` does not fit
-    a bigint, it is the nearest bigint at that zoom.
+    so all other levels are sums of that one. Longitudes are not checked; where a ``gx`` does not
+    fit a bigint, it is the nearest bigint at that zoom.
     """
     side = world_pixels(style.max_zoom)
     pixels = points.withColumns(

@@ -51,7 +51,8 @@ def estimate_maps(index: SketchIndex, requests: DataFrame) -> DataFrame:
     probes = for_each_member(asked.df.select("term", "minute").dropna().distinct(), cells)
     found = estimate_counts(index.sketch, probes.withColumn("count_key", count_key("term")))
     answered = asked.fan_out(materialize(found.drop("count_key")), ["term", "minute"])
-    zeros = for_each_member(asked.df.where(F.isnull("term")).withColumn("estimate", F.lit(0)), cells)
+    termless = asked.df.where(F.isnull("term")).withColumn("estimate", F.lit(0))
+    zeros = for_each_member(termless, cells)
     return answered.unionByName(zeros).select("request_id", "geohash", "lat", "lon", "estimate")
 
 
@@ -132,7 +133,8 @@ def _minute_counts(hits: DataFrame, requests: DataFrame, seen_cells: int) -> Dat
     )
     found = lookup_join(minute_spine(requests), minutes, ["term", "minute"], "left")
     counts = F.sort_array(_or_empty("counts"))
-    listed = F.when(F.zeroifnull("cells") < seen_cells, F.array_prepend(counts, 0)).otherwise(counts)
+    has_gap = F.zeroifnull("cells") < seen_cells
+    listed = F.when(has_gap, F.array_prepend(counts, 0)).otherwise(counts)
     return found.select("request_id", "minute", listed.alias("counts"))
 
 

@@ -38,17 +38,18 @@ def cut_into_periods(requests: DataFrame) -> DataFrame:
     for outer, size in pairwise(_PERIODS[:3]):
         start, stop = F.col(f"start_{outer}"), F.col(f"stop_{outer}")
         first = F.least(F.ceil(start / size) * size, stop)
-        bounds = {f"start_{size}": first, f"stop_{size}": F.greatest(F.floor(stop / size) * size, first)}
-        requests = requests.withColumns(bounds)
+        end = F.greatest(F.floor(stop / size) * size, first)
+        requests = requests.withColumns({f"start_{size}": first, f"stop_{size}": end})
 
     bounds = map(F.col, ("start_1", "start_60", "start_1440", "stop_1440", "stop_60", "stop_1"))
     stretches = (
-        F.struct(F.lit(size).alias("minutes"), a.alias("first"), F.floor((b - a) / size).alias("count"))
+        F.struct(F.lit(size).alias("minutes"), a.alias("first"), b.alias("end"))
         for size, (a, b) in zip(_PERIODS, pairwise(bounds))
     )
     cut = requests.select("request_id", "term", "area", F.inline(F.array(*stretches)))
     begins = period_start(F.col("first") + F.col("number") * F.col("minutes"), MINUTE)
-    pieces = expand_range(cut, F.lit(0), F.col("count") - 1, "number")
+    last = F.floor((F.col("end") - F.col("first")) / F.col("minutes")) - 1
+    pieces = expand_range(cut, F.lit(0), last, "number")
     return pieces.select("request_id", "term", "area", "minutes", begins.alias("period_start"))
 
 

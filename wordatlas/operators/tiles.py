@@ -66,7 +66,9 @@ class Ramp:
         return np.rint(table).astype(np.uint8)
 
 
-def heat_tiles(pyramid: DataFrame, style: HeatStyle = HeatStyle(), ramp: Ramp = Ramp()) -> DataFrame:
+def heat_tiles(
+    pyramid: DataFrame, style: HeatStyle = HeatStyle(), ramp: Ramp = Ramp()
+) -> DataFrame:
     """One 256-pixel ``png`` for every map tile that a spot of the pyramid reaches."""
     disc, palette = _blurred_disc(style), ramp.palette(centred=False)
     side = world_pixels(F.col("zoom"))

@@ -234,7 +234,8 @@ def search_posts(spark: SparkSession, folder: str) -> DataFrame:
 SEARCH_POSTS_SQL = f"""
     {_TIMELINES}
     SELECT request_id,
-        (row_number() OVER (PARTITION BY request_id ORDER BY ts DESC, message_id DESC))::INT AS rank,
+        (row_number() OVER (PARTITION BY request_id ORDER BY ts DESC, message_id DESC))::INT
+            AS rank,
         count(*) OVER (PARTITION BY request_id) AS matches, message_id, ts, lat, lon, text
     FROM requests JOIN usable ON minute BETWEEN start_minute AND end_minute
     WHERE len(typed) > 0 AND list_has_all(words, typed)

@@ -90,7 +90,7 @@ def read_live_answers(
     folder: str,
     pauses: tuple[str, ...] = ("2024-01-01T00:00:30Z", "2024-01-02T00:00:00Z"),
 ) -> DataFrame:
-    """The standing answers as a reader finds them while the stream runs: at each pause and the end."""
+    """The standing answers that a reader finds at each pause of a running stream and at its end."""
     path, requests = new_folder(spark, "searches"), inputs.timeline_requests(spark, folder)
     replay = Replay(inputs.messages(spark, folder), in_order_of="arrived_at", cuts=pauses)
 
@@ -99,7 +99,9 @@ def read_live_answers(
 
     with closing(replay.feeding(start)) as portions:
         readings = [
-            materialize(read_live_table(spark, path)).select(F.lit(number + 1).alias("reading"), "*")
+            materialize(read_live_table(spark, path)).select(
+                F.lit(number + 1).alias("reading"), "*"
+            )
             for number in portions
         ]
     return reduce(DataFrame.union, readings)
@@ -114,7 +116,8 @@ READ_LIVE_ANSWERS_SQL = f"""
         max(minute) AS last_minute
     FROM (FROM requests, readings) r
     LEFT JOIN tokens t
-        ON t.word = r.term AND t.minute BETWEEN start_minute AND end_minute AND arrived_at < fed_until
+        ON t.word = r.term AND t.minute BETWEEN start_minute AND end_minute
+        AND arrived_at < fed_until
     GROUP BY reading, request_id
 """
 

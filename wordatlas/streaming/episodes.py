@@ -1,8 +1,9 @@
 """Episodes: stretches in which a word is used in an area with no long pause.
 
 Spark's session windows need a watermark to emit anything, and then drop late rows. Here a post of
-any age still counts and may join two episodes. Joining gives the same episodes in any order, so each
-batch stores only its own, and reads nothing. They are joined when writes are folded and on reading.
+any age still counts and may join two episodes. Joining gives the same episodes in any order, so
+each batch stores only its own, and reads nothing. They are joined when writes are folded and on
+reading.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

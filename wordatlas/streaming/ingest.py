@@ -67,8 +67,10 @@ def index_messages(
 
 def checked_messages(messages: DataFrame, precision: int) -> DataFrame:
     """Each message's ``status``, with its post if it is ok, and else its ``value`` and trace."""
-    lacking = {name: F.lit(None).cast(TRACE[name]) for name in TRACE if name not in messages.columns}
-    rejected = (F.when(F.col("status") != OK, F.col(name)).alias(name) for name in ("value", *TRACE))
+    absent = (name for name in TRACE if name not in messages.columns)
+    lacking = {name: F.lit(None).cast(TRACE[name]) for name in absent}
+    bad = F.col("status") != OK
+    rejected = (F.when(bad, F.col(name)).alias(name) for name in ("value", *TRACE))
     placed = with_geohash(with_minute(parse_posts(messages, "flag")), precision)
     return placed.withColumns(lacking).select(
         "status", "user_id", "geohash", "minute", "text", *rejected

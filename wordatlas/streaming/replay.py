@@ -20,9 +20,9 @@ _INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
 class Replay:
     """A table's rows, unchanged, written as files that appear in ``inbox`` one delivery at a time.
 
-    Deliveries follow the timestamp column ``in_order_of``, and are of even size unless ``cuts`` name
-    the instants at which a new one begins. Without such a column the rows are dealt out at random,
-    so most of them arrive late.
+    Deliveries follow the timestamp column ``in_order_of``, and are of even size unless ``cuts``
+    name the instants at which a new one begins. Without such a column the rows are dealt out at
+    random, so most of them arrive late.
     """
 
     def __init__(
@@ -58,7 +58,7 @@ class Replay:
             yield number
 
     def through(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """After each delivery, start a job that drains the stream, and wait until it has stopped."""
+        """After each delivery, start a job that drains the stream, and wait until it stops."""
         for _ in self.deliveries():
             self._start(start).awaitTermination()
 
