@@ -54,7 +54,8 @@ def test_shares_of_mixed_texts(spark, model):
 def test_texts_without_letters_ties_and_repeats(spark, model):
     texts = [None, "", " 12 … 🎉 ", "漢字", prose("bb", 9).upper(), prose("bb", 9), prose("bb", 9)]
     docs = with_clashes(make_texts(spark, texts), "score", "lang")
-    found = [(r.lang_pred, r.score, len(r.languages)) for r in checked_rows(identify_languages(docs, model))]
+    identified = checked_rows(identify_languages(docs, model))
+    found = [(row.lang_pred, row.score, len(row.languages)) for row in identified]
     assert found[:3] == [("und", 0, 0)] * 3
     assert found[3][0] in LETTERS and found[3][1] < 0.5
     assert found[4] == found[5] == found[6] == ("bb", pytest.approx(1), 1)

@@ -47,7 +47,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     made += [passage + random_words(draw, draw.randint(3, 25)) for _ in range(120)]
     made += family(draw, random_words(draw, 80), 200, 4) + [["one", "copy"]] * 170
     texts = [" ".join(words) for words in made]
-    texts += [None, None, "", " \t\n", "ONE\vCopy", "É a", "é a", "no break"]
+    texts += [None, None, "", " \t\n", "ONE\vCopy", "É a", "é a", "no\u00a0break"]
     texts += ["a " * 50, "A " * 5]
     ids = draw.sample(range(-500, 500), len(texts))
     sets = dict(zip(ids, map(plain_set, texts)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.llm.bloom import Cascade
-from wordatlas.llm.columns import ascii_lower, let, named, spare_name, with_fields
+from wordatlas.llm.columns import ascii_lower, named, spare_name, with_fields
 from wordatlas.plans.layout import with_column_once
 from wordatlas.plans.workspace import materialize
 
