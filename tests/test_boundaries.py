@@ -193,7 +193,10 @@ CASES = {
     ),
     "word_daily_rhythms": (
         {
-            "posts": [post("fog " * 15, clock="06:59"), post("fog " * 5 + "sun " * 19, clock="07:00")],
+            "posts": [
+                post("fog " * 15, clock="06:59"),
+                post("fog " * 5 + "sun " * 19, clock="07:00"),
+            ]
         },
         [
             ("fog", hour, *{6: (15, 0.75, 1.95), 7: (5, 0.25, 0.40625)}.get(hour, (0, 0.0, None)))
