@@ -12,7 +12,7 @@ from tests.llm.support import checked_rows, make_texts, with_clashes
 from tests.support import rows
 from wordatlas.llm import queries
 from wordatlas.llm.feistel import Feistel
-from wordatlas.llm.pseudonyms import pseudonymize, restore
+from wordatlas.llm.pseudonyms import ALL_KINDS, pseudonymize, restore
 from wordatlas.session import session_settings
 
 KEY = "a key made up for the tests"
@@ -91,7 +91,7 @@ def texts(values) -> list[str | None]:
 @pytest.fixture(scope="module")
 def found(spark, texts) -> list:
     docs = with_clashes(make_texts(spark, texts), "pii").repartition(4)
-    return sorted(checked_rows(pseudonymize(docs, KEY)))
+    return sorted(checked_rows(pseudonymize(docs, KEY, ALL_KINDS)))
 
 
 def test_each_value_becomes_another_valid_one_of_its_format(values, found):
@@ -121,7 +121,8 @@ def test_invalid_values_and_clean_texts_are_left_alone(values, found):
 
 
 def test_the_key_restores_every_text(spark, texts, found):
-    restored = restore(make_texts(spark, (row.text for row in found)).repartition(4), KEY)
+    docs = make_texts(spark, (row.text for row in found)).repartition(4)
+    restored = restore(docs, KEY, ALL_KINDS)
     assert [row.text for row in sorted(rows(restored))] == texts
 
 
@@ -133,11 +134,12 @@ def test_chosen_kinds_and_an_empty_table(spark):
         pseudonymize(docs, KEY, ["name"])
 
 
-def test_the_query_takes_its_key_from_the_session(spark, tmp_path, found):
-    make_texts(spark, ["192.0.2.41"]).write.parquet(f"{tmp_path}/documents.parquet")
+def test_the_query_uses_the_key_of_the_session_and_spares_bad_checksums(spark, tmp_path, found):
+    no_card = " 4111111111111112"
+    make_texts(spark, ["192.0.2.41" + no_card]).write.parquet(f"{tmp_path}/documents.parquet")
     with session_settings(spark, {queries.KEY_SETTING: KEY}):
         (row,) = rows(queries.pseudonymized_documents(spark, tmp_path))
-    assert (row.text, row.n_pii, row.n_ip, row.spans) == (found[-1].text, 1, 1, "ip:0:10")
+    assert (row.text, row.n_pii, row.n_ip, row.spans) == (found[-1].text + no_card, 1, 1, "ip:0:10")
 
 
 def test_the_network_permutes_its_domain_differently_for_each_key(spark):

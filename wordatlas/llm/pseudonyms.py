@@ -188,7 +188,8 @@ _FORMATS = {
     "ip": _Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     "date": _Format(_DATE, _date),
 }
-KINDS = tuple(_FORMATS)
+ALL_KINDS = tuple(_FORMATS)
+KINDS = tuple(kind for kind in ALL_KINDS if kind != "account")
 
 
 def pseudonymize(
@@ -200,7 +201,8 @@ def pseudonymize(
     layout. So equal values get equal pseudonyms in all documents, different values never collide,
     and the offsets (code points, end exclusive) hold for the old and the new text. The kinds are:
 
-    - ``card``: 13 to 19 digits that pass the Luhn check; ``account``: such digits that fail it;
+    - ``card``: 13 to 19 digits that pass the Luhn check;
+    - ``account``, only on request: such digits that fail it, and so may be any number;
     - ``iban``, with right check digits; ``ssn``, in an issued range; ``ip``, an IPv4 address;
     - ``phone``: 8 to 15 digits with a country code, or in the North American layout;
     - ``date``: a real day from 1900 to 2099 as 1999-12-31, 31.12.1999 or 12/31/1999;
@@ -223,8 +225,8 @@ def restore(
 
 
 def _rewrite(docs: DataFrame, cipher: Feistel, kinds: Collection[str], text: str) -> DataFrame:
-    if not kinds or not set(kinds) <= set(KINDS):
-        raise ValueError(f"kinds must be some of {KINDS}")
+    if not kinds or not set(kinds) <= set(ALL_KINDS):
+        raise ValueError(f"kinds must be some of {ALL_KINDS}")
     formats = {kind: one for kind, one in _FORMATS.items() if kind in kinds}
     content, pattern = named(text).cast("string"), _finder(formats)
 
