@@ -96,7 +96,7 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     spec: MixtureSpec = MixtureSpec(),
     text: str = "text",
     label: str = "lang",
