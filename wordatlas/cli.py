@@ -161,8 +161,8 @@ def respond(spark: SparkSession, args: Namespace) -> None:
 
 def posts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the latest posts that hold all the words of each search in a log."""
-    parsed = parse_posts(read_text_table(spark, args.messages, "wire_messages"))
-    return search_posts(parsed, valid_requests(spark.read.parquet(args.requests)), args.latest)
+    messages = read_text_table(spark, args.messages, "wire_messages")
+    return search_posts(messages, valid_requests(spark.read.parquet(args.requests)), args.latest)
 
 
 def answer_areas(spark: SparkSession, args: Namespace) -> DataFrame:

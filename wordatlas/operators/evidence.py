@@ -7,6 +7,7 @@ from wordatlas.functions.clock import utc_minute
 from wordatlas.functions.text import CLASSIC, words
 from wordatlas.operators.counts import count_by, sum_by
 from wordatlas.operators.index import Scope
+from wordatlas.operators.messages import parse_posts
 from wordatlas.operators.requests import with_minute_blocks, with_requested_blocks
 from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.ranges import BLOCK
@@ -17,13 +18,13 @@ _SEARCH = ("terms", "start_minute", "end_minute")
 
 
 def search_posts(
-    posts: DataFrame, requests: DataFrame, k: int = 10, profile: str = CLASSIC
+    messages: DataFrame, requests: DataFrame, k: int = 10, profile: str = CLASSIC
 ) -> DataFrame:
     """For each valid request, its ``k`` latest matching posts and the number of all ``matches``.
 
     A post matches if its minute is in the range and it holds every word that the typed ``word``
-    yields. ``message_id`` identifies the posts and breaks ties. Matches are counted and ranked per
-    block of minutes, so they are never paired with requests, and only the winners' texts are
+    yields. ``message_id`` identifies the messages and breaks ties. Matches are counted and ranked
+    per block of minutes, so they are never paired with requests, and only the winners' texts are
     joined.
     """
     terms = F.sort_array(F.array_distinct(words("word", profile))).alias("terms")
@@ -32,7 +33,7 @@ def search_posts(
     block, latest = ["terms", *BLOCK], [F.desc("ts"), F.desc("message_id")]
 
     wanted = Lookup(with_requested_blocks(searches))
-    matches = materialize(_matching_posts(posts, searches, profile))
+    matches = materialize(_matching_posts(parse_posts(messages), searches, profile))
     matches = wanted.prefilter(with_minute_blocks(matches), block)
     totals = wanted.fan_out(count_by(matches, *block), block)
     leaders = wanted.fan_out(top_per_group(matches, block, latest, k), block)
@@ -43,7 +44,8 @@ def search_posts(
     )
 
     shown = Lookup(winners.select("message_id").distinct()).hinted()
-    details = posts.select("message_id", "ts", "lat", "lon", "text").join(shown, "message_id")
+    details = parse_posts(messages.join(shown, "message_id"))
+    details = details.select("message_id", "ts", "lat", "lon", "text")
     found = lookup_join(asked.fan_out(winners, _SEARCH), details, ["message_id"])
     return found.select("request_id", "rank", "matches", *details.columns)
 

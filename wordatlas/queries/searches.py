@@ -227,8 +227,8 @@ def word_search_response(
 
 def search_posts(spark: SparkSession, folder: str) -> DataFrame:
     """For each timeline search, how many posts hold all its words, and the ten latest of them."""
-    posts, requests = inputs.message_posts(spark, folder), inputs.timeline_requests(spark, folder)
-    return evidence.search_posts(posts, requests)
+    requests = inputs.timeline_requests(spark, folder)
+    return evidence.search_posts(inputs.messages(spark, folder), requests)
 
 
 SEARCH_POSTS_SQL = f"""
