@@ -22,6 +22,7 @@ from wordatlas.operators.sketch import estimate_counts
 from wordatlas.operators.timelines import answer_timelines, timeline_arrays
 from wordatlas.operators.tokens import count_key
 from wordatlas.plans.joins import Lookup, for_each_member, lookup_join
+from wordatlas.plans.layout import task_count
 from wordatlas.plans.ranges import BLOCK, expand_range
 from wordatlas.plans.workspace import materialize
 
@@ -178,7 +179,9 @@ def _summaries(hits: DataFrame, cells: DataFrame, requests: DataFrame) -> DataFr
             F.collect_list(F.when(F.col("unbroken"), zero)).alias("unbroken"),
         )
     )
+    lanes = task_count(cells.sparkSession)
     zeros = with_cell_center(cells).agg(F.collect_list(zero).alias("zeros"))
+    zeros = zeros.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     total = F.zeroifnull("total")
     gaps = F.filter("zeros", lambda cell: ~F.array_contains(_or_empty("unbroken"), cell))
     data = F.concat(_or_empty("found"), gaps)
@@ -190,7 +193,10 @@ def _summaries(hits: DataFrame, cells: DataFrame, requests: DataFrame) -> DataFr
         "data",
     )
     return (
-        for_each_member(lookup_join(requests, answers, SEARCH, "left"), zeros)
+        lookup_join(requests, answers, SEARCH, "left")
+        .withColumn("lane", F.pmod(F.hash("request_id"), F.lit(lanes)))
+        .repartition(lanes, "lane")
+        .join(zeros.hint("merge"), "lane")
         .withColumn("data", F.sort_array(data))
         .select(
             "request_id",
