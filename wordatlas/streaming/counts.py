@@ -11,7 +11,13 @@ from wordatlas.operators.sketch import Sketch, SketchSpec, build_sketch
 from wordatlas.operators.tokens import post_tokens, post_words, with_count_key
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.sources.store import Store, Table
-from wordatlas.streaming.runner import BATCH_INTERVAL, append_to_files, touched_days, write_to_store
+from wordatlas.streaming.runner import (
+    BATCH_INTERVAL,
+    BY_DAY,
+    append_to_files,
+    touched_days,
+    write_to_store,
+)
 
 RUNNING_COUNTS = "table of running counts"
 RUNNING_SKETCH = "running sketch"
@@ -120,7 +126,7 @@ def start_top_words(
     list is therefore found among the stored list and the changed words, and never gets shorter.
     A batch reads the stored lists of only those days that it has a post of.
     """
-    settings = {"kind": TOP_WORDS, "k": k, "length": length, "slide": slide}
+    settings = {"kind": TOP_WORDS, "k": k, "length": length, "slide": slide, **BY_DAY}
     counts = count_by(post_words(posts), F.window("ts", length, slide), "word")
     counts = counts.select(F.col("window.start").alias("window_start"), "word", "n")
     order = [F.desc("n"), "word"]

@@ -15,7 +15,7 @@ from wordatlas.operators.counts import word_counts
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.operators.validation import usable_posts
 from wordatlas.sources.store import Store, Table
-from wordatlas.streaming.runner import BATCH_INTERVAL, write_to_store
+from wordatlas.streaming.runner import BATCH_INTERVAL, BY_DAY, write_to_store
 
 WORD_EPISODES = "table of word episodes"
 
@@ -49,7 +49,7 @@ def start_episodes(
         span = {"first_minute": minute, "last_minute": minute, "day": utc_date(minute)}
         return {table: table.merge(word_counts(post_tokens(batch, precision)).withColumns(span))}
 
-    store = Store.ensure(posts.sparkSession, path, **settings)
+    store = Store.ensure(posts.sparkSession, path, **settings, **BY_DAY)
     usable = usable_posts(posts).select("ts", "lat", "lon", "text")
     return write_to_store(usable, store, own_episodes, every)
 
@@ -77,7 +77,7 @@ def join_episodes(parts: DataFrame, gap_minutes: int, *per: str) -> DataFrame:
 
 def read_episodes(spark: SparkSession, path: str, min_tokens: int = 3) -> DataFrame:
     """The current episodes. Smaller ones are stored too, since a late post may enlarge them."""
-    store = Store.open(spark, path, WORD_EPISODES)
+    store = Store.open(spark, path, WORD_EPISODES).expecting(**BY_DAY)
     gap_minutes = store.settings["gap_minutes"]
     episodes = join_episodes(store.scan(episode_table(gap_minutes)), gap_minutes)
     return episodes.where(F.col("n") >= min_tokens)

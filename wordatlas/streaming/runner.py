@@ -17,6 +17,8 @@ from wordatlas.sources.store import Store, Table
 
 BATCH_INTERVAL = "5 seconds"
 STREAM = "stream"
+# A setting of the stores that are split by day, so that a stream never resumes on an unsplit one.
+BY_DAY = {"layout": "by day"}
 
 _COPY_LANES = 1024
 

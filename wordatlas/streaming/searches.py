@@ -11,7 +11,7 @@ from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.ranges import BLOCK
 from wordatlas.plans.workspace import materialize
 from wordatlas.sources.store import Store, Table
-from wordatlas.streaming.runner import BATCH_INTERVAL, touched_days, write_to_store
+from wordatlas.streaming.runner import BATCH_INTERVAL, BY_DAY, touched_days, write_to_store
 
 STANDING_SEARCHES = "set of standing searches"
 
@@ -40,10 +40,10 @@ def start_standing_searches(
     are answered once. A batch adds its hits to the stored answers, and looks up only whether its
     cells are new to a search. It reads nothing of days on which no search that it hits starts.
     """
-    store = Store.at(posts.sparkSession, path).expecting(kind=STANDING_SEARCHES)
+    store = Store.at(posts.sparkSession, path).expecting(kind=STANDING_SEARCHES, **BY_DAY)
     if not store.version:
         saved = {REQUESTS: requests.select("request_id", *SEARCH)}
-        store = store.replace(saved, kind=STANDING_SEARCHES)
+        store = store.replace(saved, kind=STANDING_SEARCHES, **BY_DAY)
     searches = store.scan(REQUESTS).select(*SEARCH).dropna().distinct()
     asked, block = Lookup(with_requested_blocks(searches)), ["term", *BLOCK]
     tokens = post_tokens(posts).select(F.col("word").alias("term"), "cell_key", "minute")
