@@ -69,8 +69,8 @@ class Tables:
     def __init__(self, folder: Path):
         self.folder = str(folder)
         self._database = duckdb.connect()
-        for name in SCHEMAS:
-            self._database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in folder.glob("*.parquet"):
+            self._database.read_parquet(str(table)).create_view(table.stem)
 
     def sql(self, statement: str) -> pa.Table:
         return self._database.sql(statement).to_arrow_table()
