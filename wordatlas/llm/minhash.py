@@ -109,14 +109,18 @@ def _links(texts: DataFrame, originals: DataFrame, spec: MinHashSpec) -> DataFra
     rank = F.struct("centrality", "id")
     ranked = shared.join(candidates.df, "id")
     led = with_group_totals(ranked, ["bucket"], [F.max(rank).alias("top")])
-    pairs = led.groupBy("id").agg(F.max("top")["id"].alias("original"))
-    confirmed = confirm_pairs(materialize(pairs.where("id != original")), sets, spec.percent)
+    pairs = materialize(led.groupBy("id").agg(F.max("top")["id"].alias("original")))
+    confirmed = confirm_pairs(pairs.where("id != original"), sets, spec.percent)
     labels = materialize(component_labels(confirmed, "id", "component"))
 
-    placed = shared.join(labels, "id", "left")
-    placed = placed.select("id", "bucket", F.coalesce("component", "id").alias("component"))
-    divided = (F.min("component") != F.max("component")).alias("divided")
-    unsettled = with_group_totals(placed, ["bucket"], [divided], F.col("divided"))
+    known = pairs.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    compared = (F.min_by("original", "id") == F.max("id")) | (
+        F.max_by("original", "id") == F.min("id")
+    )
+    settled = (F.min("component") == F.max("component")) | ((F.count("*") == 2) & compared)
+    unsettled = with_group_totals(
+        shared.join(known, "id"), ["bucket"], [settled.alias("settled")], ~F.col("settled")
+    )
     unsettled = materialize(unsettled.select("id", "component").distinct())
     return labels.union(links_between_components(sets.join(unsettled, "id"), spec.percent))
 
