@@ -1,7 +1,5 @@
 """Exact Jaccard checks on shingle sets that never list all pairs of a group."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -39,8 +37,7 @@ def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
     members = materialize(sets.join(_clusters(sets, percent), "id").drop("digest"))
     tile = ["cluster", "row_block", "column_block"]
     tiles = spread(_tiles(members), *tile).groupBy(*tile)
-    compare = partial(_compare_tile, percent)
-    return tiles.applyInArrow(lambda table: compare(table), "a bigint, b bigint")
+    return tiles.applyInArrow(lambda table: _compare_tile(percent, table), "a bigint, b bigint")
 
 
 def _similar(common, summed_sizes, percent: int):
