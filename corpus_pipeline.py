@@ -27,7 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Set ``lang`` to the identified language, and drop the documents that have none.
 
     Those are the null texts, the texts without letters, and those in which no language scores
-    0.65. The model is learned from the documents' own labels, so without any label nothing is kept.
+    0.5. The model is learned from the documents' own labels, so without any label nothing is kept.
     Like every stage, this one drops columns other than ``COLUMNS`` and accepts an empty table.
     """
     docs = docs.select(*COLUMNS)
