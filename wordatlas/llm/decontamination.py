@@ -62,7 +62,8 @@ def find_contamination(
     - ``contaminated``: whether there are hits and they reach ``limits.percent`` of the words.
 
     Rows are judged one by one on their whole text, so repeated rows agree. A null or empty text has
-    no words. Nothing is hit if the benchmark is empty, and an empty corpus gives no rows.
+    no words. Nothing is hit if the benchmark is empty, and an empty corpus gives no rows. Columns
+    named like the added ones are replaced, and all others pass through.
 
     The corpus is not shuffled. A benchmark too large for one automaton takes several passes.
     """

@@ -89,6 +89,7 @@ def identify_languages(
     Only the text decides, so repeated rows agree; it is read whole, however long. Ties go to the
     first language in alphabetical order. A text that is null or has no letter gets ``und``, score 0
     and no languages, as does every text if the model is empty. An empty table gives no rows.
+    Columns named like the added ones are replaced, and all others pass through.
     """
     return with_fields(docs, _identified(docs.sparkSession, named(text), model, spec))
 

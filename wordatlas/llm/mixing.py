@@ -71,7 +71,8 @@ def mix_sources(
     ``tokens`` counts a row's tokens, by default the words of the whole ``text``. Rows without
     tokens, such as null and empty texts, are never drawn. A null language or source is a node of
     its own. Rows of a leaf that share an id, or have none, are drawn together, and share the rest
-    of the budget in proportion if they come last. An empty table gives no rows.
+    of the budget in proportion if they come last. An empty table gives no rows. Columns named like
+    the added ones are replaced, and all others pass through.
 
     Texts are not shuffled: only the place where each leaf's prefix ends is worked out, from counts.
     """

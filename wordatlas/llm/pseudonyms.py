@@ -210,7 +210,8 @@ def pseudonymize(
 
     Anything invalid is left alone. Each text is rewritten whole and by itself, with no shuffle, so
     repeated rows agree. Null and empty texts stay so and have no spans; an empty table gives no
-    rows.
+    rows. A column named ``pii`` is replaced by the new one, and all the other columns pass through
+    unchanged.
 
     A hash of the key is part of the query plan and works as well as the key: guard event logs too.
     """

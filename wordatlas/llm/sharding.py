@@ -77,6 +77,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 
     Every row is placed, whatever its texts. A null key is a key like any other. Repeated keys and
     repeated rows each get a slot, and overflow like other rows. An empty table gives no rows.
+    Columns named like the added ones are replaced, and all others pass through.
 
     Only counts are collected. Crowded arcs are cut into pieces, also where one key fills them.
     ``rows`` is read more than once, so it must be deterministic.

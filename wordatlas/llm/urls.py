@@ -38,7 +38,8 @@ def judge_urls(
     rule that is listed with both verdicts blocks. A null path is empty, and a rule without a host
     or a known verdict is ignored. Pages that no rule fits, which includes null, empty and malformed
     URLs, get a null rule and ``default``. Repeated pages agree, URLs may have any length, and
-    either table may be empty.
+    either table may be empty. Columns named like the added ones are replaced, and all others pass
+    through.
 
     Each page names the few keys (host suffix plus path prefix) that could be rules. A Bloom filter
     cascade over all keys of ``pages`` says exactly which are, and a second one which rules block.
