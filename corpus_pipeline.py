@@ -4,6 +4,10 @@
 
 ``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage takes a session, the
 documents that the stage before it kept, and that folder.
+
+Each stage reads texts whole, treats repeated rows alike, passes on nulls in the columns that it
+does not set, drops columns other than ``COLUMNS`` whatever their names, and keeps an empty table
+empty.
 """
 
 import argparse
@@ -28,7 +32,6 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Those are the null texts, the texts without letters, and those in which no language scores
     0.5. The model is learned from the documents' own labels, so without any label nothing is kept.
-    Like every stage, this one drops columns other than ``COLUMNS`` and accepts an empty table.
     """
     docs = docs.select(*COLUMNS)
     return keep_identified(docs, train_languages(docs.where(~is_held_out(F.col("doc_id")))))
