@@ -59,8 +59,8 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
         "component",
         F.size("shingles").cast("bigint").alias("size"),
         "shingles",
-    ).withColumn("shingles", F.explode("shingles"))
-    uses = uses.withColumnRenamed("shingles", "shingle")
+    )
+    uses = uses.withColumn("shingle", F.explode("shingles")).drop("shingles")
     totals = [F.count("*").alias("frequency"), divided]
     contested = with_group_totals(uses, ["shingle"], totals, F.col("divided"))
 
@@ -69,7 +69,8 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     late = late.where(100 * F.col("reach") >= percent * F.col("size"))
     late = materialize(late.select("id", "component", "size", "shingle", "reach"))
 
-    totals = [F.min("size").alias("smallest"), F.max_by("id", "reach").alias("hub"), divided]
+    hub = F.max(F.struct("reach", "id"))["id"].alias("hub")
+    totals = [F.min("size").alias("smallest"), hub, divided]
     met = with_group_totals(late, ["shingle"], totals, F.col("divided"))
     met = met.where(_similar(F.col("reach"), F.col("size") + F.col("smallest"), percent))
     return component_labels(met.select("id", "hub").distinct(), "id", "cluster")
