@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.llm.automaton import SuffixAutomaton
+from wordatlas.llm.batches import limit_text_batches
 from wordatlas.llm.columns import let, named, spare_name, with_fields
 from wordatlas.llm.words import Words, split_words, text_chunks, word_bytes
 from wordatlas.plans.layout import ship_with_tasks, with_column_once
@@ -119,6 +120,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, text: str) -> tupl
     size = items.agg(F.sum(F.length("text") + 32)).first()[0] or 1
     passes = math.ceil(size / BYTES_PER_AUTOMATON)
 
+    limit_text_batches(docs.sparkSession)
     matches = spare_name(docs, "matches")
     docs = docs.withColumn(matches, F.lit(None).cast(_MATCHES))
     for number in range(passes):

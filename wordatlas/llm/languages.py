@@ -1,5 +1,6 @@
 """Language identification that treats every text as a mixture of languages."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordatlas.llm.batches import limit_text_batches
 from wordatlas.llm.columns import named, spare_name, with_fields
 from wordatlas.llm.words import text_chunks
 from wordatlas.plans.layout import ship_with_tasks, with_column_once
@@ -23,6 +25,7 @@ MAX_LANGUAGES = 256
 _PAIR_BINS, _HASH_BITS, _HASH_MULTIPLIER = 2**16, 17, 0x9E3779B1
 _BINS = _PAIR_BINS + 2**_HASH_BITS
 _BLANK_BINS = [0, _PAIR_BINS]
+_LANGUAGES_PER_TASK = 64
 _SEGMENT_BYTES = 32
 _SEGMENTS_PER_STEP = 4096
 # The n-grams overlap, so their summed log-likelihoods count each piece of evidence several times.
@@ -55,6 +58,7 @@ def train_languages(docs: DataFrame, text: str = "text", label: str = "lang") ->
 
     Each task sums its own texts first, so a language with most of the corpus is no hot key.
     """
+    limit_text_batches(docs.sparkSession)
     labelled = docs.select(named(label).cast("string"), _with_letters(named(text)))
     labelled = labelled.toDF("lang", "text").dropna()
     counts = labelled.mapInArrow(_count, "lang string, bin int, n long")
@@ -115,6 +119,7 @@ def _identified(
 ) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>")
+    limit_text_batches(spark)
     weights, names = spark.sparkContext.broadcast(model.weights), model.languages
 
     @F.arrow_udf(_RESULT)
@@ -164,18 +169,27 @@ def _bins(codes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            counts = np.zeros(_BINS, np.int64)
-            for chunk in text_chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                for _, short, long in _bins(_lay_out(chunk)[0]):
-                    counts[:_PAIR_BINS] += np.bincount(short.ravel(), minlength=_PAIR_BINS)
-                    counts += np.bincount(long.ravel(), minlength=_BINS)
+    """The n-gram counts of a task's texts, by language."""
+
+    def flushed() -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
             counts[_BLANK_BINS] = 0
             used = np.flatnonzero(counts).astype(np.int32)
             columns = {"lang": pa.repeat(lang, len(used)), "bin": used, "n": counts[used]}
             yield pa.record_batch(columns)
 
+    totals = defaultdict(lambda: np.zeros(_BINS, np.int64))
+    for batch in batches:
+        for lang in batch["lang"].unique().to_pylist():
+            for chunk in text_chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                for _, short, long in _bins(_lay_out(chunk)[0]):
+                    totals[lang][:_PAIR_BINS] += np.bincount(short.ravel(), minlength=_PAIR_BINS)
+                    totals[lang] += np.bincount(long.ravel(), minlength=_BINS)
+            if len(totals) >= _LANGUAGES_PER_TASK:
+                yield from flushed()
+    yield from flushed()
+
 
 def _identify(
     texts: list[bytes], weights: np.ndarray, seen_pairs: np.ndarray, spec: MixtureSpec

@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordatlas.llm.batches import limit_text_batches
 from wordatlas.llm.columns import named, spare_name
 from wordatlas.llm.groups import component_labels, with_group_totals
 from wordatlas.llm.jaccard import confirm_pairs, links_between_components
@@ -65,6 +66,7 @@ def near_duplicates(
     most central in its buckets, so a family of near copies costs one comparison per member. Buckets
     that this leaves divided are settled exactly by ``links_between_components``.
     """
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(named(id_col).cast("bigint").alias("id"), named(text).cast("string"))
     texts = texts.toDF("id", "text")
     permutations = docs.sparkSession.sparkContext.broadcast(draw_permutations(spec.seed))

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordatlas.llm.batches import limit_text_batches
 from wordatlas.llm.columns import named
 from wordatlas.llm.groups import with_group_totals
 from wordatlas.plans.joins import Lookup
@@ -108,6 +109,7 @@ def write_archives(
     copies = copies.where("id < original.id").select("id", "content", "original")
     revisits = Lookup(copies.distinct())
     decided = rows.join(revisits.hinted(), ["id", "content"], "left").drop("content")
+    limit_text_batches(pages.sparkSession)
     write = partial(_write, target.uri(), ARCHIVE_BYTES)
     written = decided.mapInArrow(write, "archive string, records bigint, bytes bigint")
     written.write.parquet((target / _LISTING).path, mode="append")
