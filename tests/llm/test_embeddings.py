@@ -64,6 +64,14 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert sorted(rows(embeddings.similar_embeddings(table))) == sorted(expected)
 
 
+def test_a_crowd_of_many_trees_is_linked_without_traversing_any(spark, monkeypatch):
+    crowd = 1 + np.random.default_rng(0).normal(scale=0.02, size=(3000, 16))
+    monkeypatch.setattr(embeddings, "VECTORS_PER_TREE", 100)
+    monkeypatch.setattr(embeddings, "DualTraversal", None)
+    found = embeddings.similar_embeddings(local_table(spark, enumerate(crowd.tolist()), VECTORS))
+    assert sorted(rows(found)) == [(number, 2999, 0, number == 0) for number in range(3000)]
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     cases = [(100 + i, vector, 0, 100 + i) for i, vector in enumerate(unusable)] + [

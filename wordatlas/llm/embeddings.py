@@ -3,10 +3,11 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,16 @@ VALUES_PER_TREE = 2**22
 TOP_SAMPLE, MIN_CELLS, MAX_CELLS = 4096, 8, 1024
 _TREE = ("length", "cell", "block")
 _FOUND = "high bigint, low bigint, id bigint, partners bigint, root bigint"
+_MARGIN = 1e-6
+_ROWS_PER_STEP = 1024
+
+
+class _TopLevel(NamedTuple):
+    """The ``centres`` of the cells. The first ``crowds`` take only what lies within ``tight``."""
+
+    centres: np.ndarray
+    crowds: int
+    tight: float
 
 
 def similar_embeddings(
@@ -40,11 +51,11 @@ def similar_embeddings(
     row without an id, which has no component and is kept. Other columns are ignored; an empty table
     gives no rows.
 
-    Equal vectors are collapsed. The others go to the nearest centre of a top level, and each cell
-    is cut into cover trees of bounded size. Cells that are too far apart are skipped; the other
-    pairs of trees are traversed in parallel, giving counts and a spanning forest but no pairs. How
-    much the bounds can skip depends on the data: on vectors that fill many dimensions evenly,
-    little.
+    Equal vectors are collapsed. The others go to the cells of a top level, and each cell is cut
+    into cover trees of bounded size. A cell that is a tight crowd is linked as a whole, and cells
+    that are too far apart are skipped. The other pairs of trees are traversed in parallel, giving
+    counts and a spanning forest but no pairs. How much the bounds can skip depends on the data: on
+    vectors that fill many dimensions evenly it is little, and the work grows with their square.
     """
     if not -1 < threshold < 1:
         raise ValueError("the threshold must lie between -1 and 1")
@@ -59,7 +70,7 @@ def similar_embeddings(
     )
     distinct = materialize(rows.dropna(subset="original").groupBy("original").agg(*totals))
 
-    found = materialize(_traverse(distinct, threshold))
+    found = _traverse(distinct, threshold)
     facts = found.groupBy("original").agg(
         F.min("id").alias("first"), (F.sum("partners") - 1).alias("n_links")
     )
@@ -85,38 +96,42 @@ def _digest(vector: Column) -> Column:
 
 
 def _traverse(distinct: DataFrame, threshold: float) -> DataFrame:
-    """For each pair of trees and linked vector: its ``partners`` there and a connected ``root``."""
-    spark = distinct.sparkSession
+    """For each linked vector and crowd or pair of trees: its ``partners`` and a ``root`` there."""
+    spark, reach = distinct.sparkSession, distance(threshold)
     sample = distinct.orderBy("original").limit(TOP_SAMPLE).select("vector").toArrow()["vector"]
     cells = min(MAX_CELLS, max(MIN_CELLS, math.ceil(2 * distinct.count() / VECTORS_PER_TREE)))
-    centres = _top_level(sample.combine_chunks(), cells)
-    route = partial(_route, spark.sparkContext.broadcast(centres))
-    routed = distinct.mapInArrow(route, f"{distinct.schema.toDDL()}, cell int, away double")
-    routed = materialize(routed)
+    top = _top_level(sample.combine_chunks(), cells, reach / 2 - _MARGIN)
+    route = partial(_route, spark.sparkContext.broadcast(tuple(top)))
+    routed = distinct.select("original.*", "id", "copies", "vector")
+    routed = routed.mapInArrow(route, f"{routed.schema.toDDL()}, cell int, away double")
+    routed = materialize(routed).withColumn("length", F.size("vector"))
 
-    length = F.size("vector").alias("length")
     capacity = F.least(F.lit(VECTORS_PER_TREE), F.ceil(VALUES_PER_TREE / F.col("length")))
-    layout = routed.groupBy(length, "cell").agg(
-        F.ceil(F.count("*") / capacity).alias("blocks"), F.max("away").alias("radius")
+    layout = materialize(
+        routed.groupBy("length", "cell").agg(
+            F.ceil(F.count("*") / capacity).alias("blocks"),
+            F.max("away").alias("radius"),
+            F.sum("copies").alias("partners"),
+            F.min("id").alias("root"),
+        )
     )
-    layout = materialize(layout)
-    keyed = routed.withColumnRenamed("original", "digest").withColumn("length", length)
     cell = F.struct("length", "cell").alias("original")
-    placed = with_original(keyed.select("*", cell), layout.select(cell, "blocks"))
-    placed = placed.withColumn("block", F.pmod(F.col("digest.high"), F.col("blocks")))
-    trees = spread(placed, *_TREE).groupBy(*_TREE)
+
+    def with_layout(rows: DataFrame, *columns: str) -> DataFrame:
+        return with_original(rows.select("*", cell), layout.select(cell, *columns))
+
+    placed = with_layout(routed, "blocks").withColumn("block", F.pmod("high", "blocks"))
+    trees = spread(placed.drop("original"), *_TREE).groupBy(*_TREE)
     trees = materialize(trees.applyInArrow(_build, "length int, cell int, block long, tree binary"))
 
     radii = dict(layout.groupBy("cell").agg(F.max("radius")).collect())
-    neighbours = spark.createDataFrame(_neighbours(centres, radii, threshold))
+    neighbours = spark.createDataFrame(_neighbours(top, radii, reach))
     sides = _tree_pairs(layout, neighbours).join(trees.hint("merge"), list(_TREE))
-    compare = partial(_compare, threshold)
-    return (
-        spread(sides.select("pair", "tree"), "pair")
-        .groupBy("pair")
-        .applyInArrow(lambda table: compare(table), _FOUND)
-        .select(F.struct("high", "low").alias("original"), "id", "partners", "root")
-    )
+    pairs = spread(sides.select("pair", "tree"), "pair").groupBy("pair")
+    found = materialize(pairs.applyInArrow(lambda pair: _compare(threshold, pair), _FOUND))
+    crowded = with_layout(routed.where(F.col("cell") < top.crowds), "partners", "root")
+    found = found.union(crowded.select(found.columns))
+    return found.select(F.struct("high", "low").alias("original"), "id", "partners", "root")
 
 
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,34 +150,51 @@ def _projected(vectors: pa.ListArray, width: int) -> np.ndarray:
     return points
 
 
-def _top_level(sample: pa.ListArray, count: int) -> np.ndarray:
-    """Well-separated centres: each is the sampled point farthest from all before it."""
+def _top_level(sample: pa.ListArray, count: int, tight: float) -> _TopLevel:
+    """A centre for each crowd that would fill a cell, then ``count`` well-separated ones."""
     if not len(sample):
-        return np.zeros((1, 1))
+        return _TopLevel(np.zeros((1, 1)), 0, tight)
     points = _projected(sample, int(np.median(sample.value_lengths())))
-    chosen, nearest = [0], points @ points[0]
-    while len(chosen) < min(count, len(points)):
-        chosen.append(nearest.argmin())
-        nearest = np.maximum(nearest, points @ points[chosen[-1]])
-    return points[chosen]
-
-
-def _route(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    top = centres.value
-    for batch in batches:
-        points = _projected(batch["vector"], top.shape[1])
-        cells = (points @ top.T - (top**2).sum(axis=1) / 2).argmax(axis=1).astype(np.int32)
-        away = np.linalg.norm(points - top[cells], axis=1)
+    rough = points.astype(np.float32)
+    near, crowds = rough @ rough.T >= 1 - tight**2 / 2, []
+    free = np.ones(len(points), bool)
+    for point in np.argsort(-near.sum(axis=1), kind="stable"):
+        if free[point] and np.count_nonzero(near[point] & free) > len(points) / count / 2 + 1:
+            crowds.append(point)
+            free &= ~near[point]
+    spaced, nearest = [0], points @ points[0]
+    while len(spaced) < min(count, len(points)):
+        spaced.append(nearest.argmin())
+        nearest = np.maximum(nearest, points @ points[spaced[-1]])
+    return _TopLevel(points[crowds + spaced], len(crowds), tight)
+
+
+def _route(top_level: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``cell`` and how far ``away`` its centre is. Crowds have first pick."""
+    centres, crowds, tight = top_level.value
+    steps = (pa.table(batch).to_batches(_ROWS_PER_STEP) for batch in batches)
+    for batch in chain.from_iterable(steps):
+        points = _projected(batch["vector"], centres.shape[1])
+        apart = _distances(points, centres)
+        uncut = batch["vector"].value_lengths().to_numpy() <= centres.shape[1]
+        within = (apart[:, :crowds] < tight) & uncut[:, None]
+        apart[:, :crowds] = np.where(within, -1, np.inf)
+        cells = apart.argmin(axis=1).astype(np.int32)
+        away = np.linalg.norm(points - centres[cells], axis=1)
         yield batch.append_column("cell", pa.array(cells)).append_column("away", pa.array(away))
 
 
-def _neighbours(centres: np.ndarray, radii: dict[int, float], threshold: float) -> pa.Table:
-    """The pairs ``cell`` <= ``other`` of the top level whose covering balls come close enough."""
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    squares = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
+    return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+
+
+def _neighbours(top: _TopLevel, radii: dict[int, float], reach: float) -> pa.Table:
+    """The pairs ``cell`` <= ``other`` that their covering balls leave undecided."""
     cells = np.array(sorted(radii), np.int32)
-    points, radius = centres[cells], np.array([radii[cell] for cell in cells])
-    squares = (points**2).sum(axis=1)
-    apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * points @ points.T, 0))
-    a, b = np.nonzero(np.triu(apart <= distance(threshold) + radius[:, None] + radius + 1e-6))
+    points, radius = top.centres[cells], np.array([radii[cell] for cell in cells])
+    close = _distances(points, points) <= reach + radius[:, None] + radius + _MARGIN
+    a, b = np.nonzero(np.triu(close) & ~np.diag(cells < top.crowds))
     return pa.table({"cell": cells[a], "other": cells[b]})
 
 
@@ -184,8 +216,8 @@ def _tree_pairs(layout: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 def _build(block: pa.Table) -> pa.Table:
     ((_, vectors),) = _by_length(block["vector"].combine_chunks())
-    names = [block["id"], *(pc.struct_field(block["digest"], half) for half in ("high", "low"))]
-    tree = CoverTree.of(np.column_stack(names), block["copies"].to_numpy(), vectors)
+    names = np.column_stack([block[name] for name in ("id", "high", "low")])
+    tree = CoverTree.of(names, block["copies"].to_numpy(), vectors)
     return block.select(_TREE).slice(0, 1).append_column("tree", pa.array([tree.to_bytes()]))
 
 
