@@ -98,7 +98,9 @@ def test_distinct_counts_and_summaries_on_both_kinds_of_index(spark, index):
 
 
 def test_one_search_in_full(index):
-    (found,) = rows(maps.search_response(index, "Sun", "2022-12-20-19-00", END))
+    response = maps.search_response(index, "Sun", "2022-12-20-19-00", END)
+    (found,) = rows(response)
+    assert "NestedLoop" not in response._jdf.queryExecution().executedPlan().toString()
     assert found[:5] == ("Sun", f'["2022-12-20-19-00", "{END}"]', "[0, 1]", 1, 3)
     data = [
         dict(zip(("lat", "lon", "n"), e)) for e in [(*CENTER_B, 0), (*CENTER_B, 1), (*CENTER_A, 0)]

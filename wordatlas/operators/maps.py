@@ -116,7 +116,8 @@ def search_response(
     """
     request = single_request(index.cells.sparkSession, word, start, end, index.profile, normalize)
     chart = timeline_arrays(answer_timelines(index, request))
-    return chart.join(search_summary(index, request).drop("total"), "request_id").drop("request_id")
+    both = chart.join(search_summary(index, request), ["request_id", "total"])
+    return both.select("word", "labels", "counts", "total", "entries", "summary")
 
 
 def _cell_minutes(index: WordIndex, requests: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def _summaries(hits: DataFrame, cells: DataFrame, requests: DataFrame) -> DataFr
     )
     return (
         lookup_join(requests, answers, SEARCH, "left")
-        .withColumn("lane", F.pmod(F.hash("request_id"), F.lit(lanes)))
+        .withColumn("lane", F.pmod(F.hash("request_id", "total"), F.lit(lanes)))
         .repartition(lanes, "lane")
         .join(zeros.hint("merge"), "lane")
         .withColumn("data", F.sort_array(data))
