@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -75,6 +76,18 @@ def test_an_empty_table(spark):
     assert rows(minhash.near_duplicates(make_texts(spark, []))) == []
 
 
+def test_a_large_family_is_confirmed_in_even_lanes(spark):
+    copies = [(i, 0, [*range(9), 100 + i]) for i in range(3000)]
+    # 3000 is too far from its own original, but is itself the original of 3001.
+    others = [(3000, 0, [1, 2, 3]), (3001, 3000, [1, 2, 3, 4]), (3002, 3002, [1, 2, 3])]
+    table = local_table(spark, copies + others, "id long, original long, shingles array<long>")
+    laned = jaccard.with_lanes(table)
+    loads = Counter(row.lane for row in rows(laned))
+    assert loads.pop(None) == 2 and max(loads.values()) < len(copies) / 16
+    confirmed = sorted(rows(jaccard.confirm_pairs(laned, 75)))
+    assert confirmed == [*((i, 0) for i in range(1, 3000)), (3001, 3000)]
+
+
 def test_tiles_alone_find_every_link(spark, monkeypatch):
     draw = random.Random(1)
     sets = [set(draw.sample(range(21), draw.randint(8, 16))) for _ in range(150)]

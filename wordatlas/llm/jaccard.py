@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordatlas.llm.groups import component_labels, with_group_totals, with_original
 from wordatlas.plans.components import merge_roots
-from wordatlas.plans.layout import ship_with_tasks, spread
+from wordatlas.plans.layout import ship_with_tasks, spread, task_count
 from wordatlas.plans.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -15,12 +15,26 @@ ship_with_tasks(__name__)
 SETS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 2**19
 _COLUMNS_PER_STEP = 4096
+_LANES_PER_TASK = 4
 
 
-def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``id``, ``original`` whose ``shingles`` in ``sets`` are similar enough."""
-    theirs = sets.select(F.col("id").alias("original"), F.col("shingles").alias("theirs"))
-    both = with_original(pairs, theirs).join(sets, "id")
+def with_lanes(pairs: DataFrame) -> DataFrame:
+    """Add the ``lane`` where an ``id`` meets its ``original``, and the ``lanes`` that ask for it.
+
+    ``pairs`` has one row per id, originals included; an id that is its own original has no lane.
+    Knowing both before the sets are built, a set can go straight to where it is compared. The
+    number of lanes grows with the cluster, so a very large family keeps all tasks busy.
+    """
+    lane = F.pmod(F.hash("id"), F.lit(_LANES_PER_TASK * task_count(pairs.sparkSession)))
+    laned = pairs.withColumn("lane", F.when(F.col("id") != F.col("original"), lane))
+    asked = laned.groupBy("original").agg(F.collect_set("lane")).toDF("id", "lanes")
+    return laned.join(asked, "id", "left")
+
+
+def confirm_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``id``, ``original`` from ``with_lanes`` whose ``shingles`` are similar enough."""
+    theirs = sets.select("id", "shingles", F.explode("lanes")).toDF("original", "theirs", "lane")
+    both = sets.join(theirs.hint("merge"), ["original", "lane"])
     common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     sizes = F.size("shingles").cast("bigint") + F.size("theirs")
     return both.where(_similar(common, sizes, percent)).select("id", "original")
@@ -34,6 +48,7 @@ def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
     boilerplate fall out there. A cluster is compared in tiles of bounded size, which return a
     spanning forest only. Its largest component is never compared with itself.
     """
+    sets = materialize(sets.select("id", "digest", "shingles", "component"))
     members = materialize(sets.join(_clusters(sets, percent), "id").drop("digest"))
     tile = ["cluster", "row_block", "column_block"]
     tiles = spread(_tiles(members), *tile).groupBy(*tile)

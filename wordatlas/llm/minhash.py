@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordatlas.llm.batches import limit_text_batches
 from wordatlas.llm.columns import named, spare_name
 from wordatlas.llm.groups import component_labels, with_group_totals
-from wordatlas.llm.jaccard import confirm_pairs, links_between_components
+from wordatlas.llm.jaccard import confirm_pairs, links_between_components, with_lanes
 from wordatlas.llm.words import scramble, split_words, text_chunks, word_bytes
 from wordatlas.plans.joins import Lookup
 from wordatlas.plans.layout import ship_with_tasks
@@ -28,7 +28,7 @@ _WORD_BYTES = word_bytes(b" \t\n\v\f\r")
 _DIMENSION_BITS = 20
 _SHINGLES_PER_STEP = 1024
 _SIGNED = "id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
-_SETS = "id bigint, digest binary, shingles array<bigint>"
+_SET = "digest binary, shingles array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -104,17 +104,25 @@ def _links(texts: DataFrame, originals: DataFrame, spec: MinHashSpec) -> DataFra
     banded = originals.select("id", F.explode("buckets").alias("bucket"))
     crowd = F.count("*").alias("crowd")
     shared = materialize(with_group_totals(banded, ["bucket"], [crowd], F.col("crowd") > 1))
-    candidates = Lookup(shared.groupBy("id").agg(F.sum("crowd").alias("centrality")))
-    wanted = texts.join(candidates.hinted(), "id", "left_semi").distinct()
-    sets = materialize(wanted.mapInArrow(partial(_collect_sets, spec), _SETS))
+    pairs = Lookup(with_lanes(_most_central_partners(shared)))
 
-    rank = F.struct("centrality", "id")
-    ranked = shared.join(candidates.df, "id")
-    led = with_group_totals(ranked, ["bucket"], [F.max(rank).alias("top")])
-    pairs = materialize(led.groupBy("id").agg(F.max("top")["id"].alias("original")))
-    confirmed = confirm_pairs(pairs.where("id != original"), sets, spec.percent)
-    labels = materialize(component_labels(confirmed, "id", "component"))
+    wanted = texts.join(pairs.hinted(), "id").distinct()
+    schema = f"{wanted.drop('text').schema.toDDL()}, {_SET}"
+    sets = materialize(wanted.mapInArrow(partial(_texts_to_sets, spec), schema))
+    labels = materialize(component_labels(confirm_pairs(sets, spec.percent), "id", "component"))
+    unsettled = sets.join(_unsettled(shared, pairs.df, labels), "id")
+    return labels.union(links_between_components(unsettled, spec.percent))
 
+
+def _most_central_partners(shared: DataFrame) -> DataFrame:
+    """For each ``id`` its ``original``: of all in its buckets, the one with the fullest buckets."""
+    ranked = shared.withColumn("centrality", F.sum("crowd").over(Window.partitionBy("id")))
+    led = with_group_totals(ranked, ["bucket"], [F.max(F.struct("centrality", "id")).alias("top")])
+    return led.groupBy("id").agg(F.max("top")["id"].alias("original"))
+
+
+def _unsettled(shared: DataFrame, pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``id``, with its ``component`` so far, in a bucket that may hold a further link."""
     known = pairs.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     compared = (F.min_by("original", "id") == F.max("id")) | (
         F.max_by("original", "id") == F.min("id")
@@ -123,8 +131,7 @@ def _links(texts: DataFrame, originals: DataFrame, spec: MinHashSpec) -> DataFra
     unsettled = with_group_totals(
         shared.join(known, "id"), ["bucket"], [settled.alias("settled")], ~F.col("settled")
     )
-    unsettled = materialize(unsettled.select("id", "component").distinct())
-    return labels.union(links_between_components(sets.join(unsettled, "id"), spec.percent))
+    return unsettled.select("id", "component").distinct()
 
 
 def draw_permutations(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,12 +175,12 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 
 def _sets_by_chunk(
     spec: MinHashSpec, batch: pa.RecordBatch
-) -> Iterator[tuple[pa.Array, list[np.ndarray], pa.Array]]:
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], pa.Array]]:
     done = 0
     for chunk in text_chunks(batch["text"]):
         sets = shingle_sets(chunk, spec.shingle_words)
         digests = pa.array([hashlib.sha256(own).digest()[:16] for own in sets], pa.binary())
-        yield batch["id"].slice(done, len(sets)), sets, digests
+        yield batch.drop_columns("text").slice(done, len(sets)), sets, digests
         done += len(sets)
 
 
@@ -184,7 +191,7 @@ def _sign(
     length = spec.bands * spec.band_rows
     rotated = rotations(order, length)
     for batch in batches:
-        for ids, sets, digests in _sets_by_chunk(spec, batch):
+        for rows, sets, digests in _sets_by_chunk(spec, batch):
             signatures = np.zeros((len(sets), length), np.uint64)
             for row, own in enumerate(sets):
                 if len(own):
@@ -194,7 +201,7 @@ def _sign(
                 buckets = scramble(buckets) + coordinate
             yield pa.record_batch(
                 {
-                    "id": ids,
+                    "id": rows["id"],
                     "n_shingles": [len(own) for own in sets],
                     "digest": digests,
                     "buckets": _lists(buckets, [spec.bands] * len(sets)),
@@ -202,11 +209,13 @@ def _sign(
             )
 
 
-def _collect_sets(spec: MinHashSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_to_sets(
+    spec: MinHashSpec, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids, sets, digests in _sets_by_chunk(spec, batch):
+        for rows, sets, digests in _sets_by_chunk(spec, batch):
             shingles = _lists(np.concatenate(sets), [len(own) for own in sets])
-            yield pa.record_batch({"id": ids, "digest": digests, "shingles": shingles})
+            yield rows.append_column("digest", digests).append_column("shingles", shingles)
 
 
 def _lists(values: np.ndarray, lengths: list[int]) -> pa.ListArray:
