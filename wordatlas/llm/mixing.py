@@ -76,6 +76,8 @@ def mix_sources(
 
     Texts are not shuffled: only the place where each leaf's prefix ends is worked out, from counts.
     """
+    # Finding one word is much cheaper than counting all, which a caller may not need again.
+    has_tokens = F.col("text").rlike(r"\S") if tokens is None else tokens.cast("bigint") > 0
     tokens = word_count(F.col("text")) if tokens is None else tokens
     tokens = F.greatest(tokens.cast("bigint"), F.lit(0))
     leaf = _leaf(mixture, named(lang).cast("string"), named(source).cast("string"))
@@ -89,13 +91,13 @@ def mix_sources(
     plan, size = F.col(name), F.col(count)
     draw = _draw(key, plan.full_epochs, mixture.seed)
     uses = plan.full_epochs + F.coalesce(draw <= plan.last_draw, F.lit(False)).cast("int")
-    epochs = F.when((size > 0) & (uses > 0), F.sequence(F.lit(0), uses - 1))
     is_last = (F.col("epoch") == plan.full_epochs) & (draw == plan.last_draw)
     part = F.call_function("div", size.cast("decimal(19)") * plan.room, plan.last_tokens)
     return (
         docs.join(plans, leaf == plan.leaf)
+        .where(has_tokens & (uses > 0))
         .withColumn(count, tokens)
-        .withColumn("epoch", F.explode(epochs))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1)))
         .withColumn("n_taken", F.when(is_last, part).otherwise(size))
         .withColumns({"n_tokens": size, "domain": plan.leaf.domain})
         .drop(name, count)
