@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 CLASHING = (
     *("id", "key", "leaf", "arc", "first", "original", "content", "a.b", "back`tick"),
     *("_result", "_fit", "_plan", "_tokens", "_matches", "_copy", "_place", "_rank", "_move"),
-    *("_found", "_lane"),
+    *("_found", "_lane", "_rest", "row", "found", "count"),
 )
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -69,7 +69,19 @@ def test_dropping_with_repeated_rows_shared_ids_and_null_ids(spark, no_broadcast
     made = [(1, "x"), (1, "x"), (2, "X"), (2, "y"), (3, "Y"), (None, "x"), (4, None), (5, "")]
     ids, texts = zip(*made)
     kept = minhash.drop_near_duplicates(with_clashes(make_texts(spark, texts, ids)))
-    assert sorted((row.doc_id or 0 for row in checked_rows(kept))) == [0, 1, 1, 4, 5]
+    assert sorted((row.doc_id or 0 for row in checked_rows(kept))) == [0, 1, 4, 5]
+
+
+def test_a_row_that_fills_most_of_a_table_stays_once(spark):
+    made = [(1, "x", {"fetch": number % 3}) for number in range(900)]
+    others = [(1, "y"), (2, None), (2, ""), (None, "x"), (None, "x")]
+    made += [(*row, None) for row in [*others, (2, None), (3, "X"), (3, "X")]]
+    docs = local_table(spark, made, "doc_id bigint, text string, kept map<string, int>")
+    once, again = (
+        sorted(rows(minhash.drop_near_duplicates(table)), key=repr)
+        for table in (docs, docs.repartition(5))
+    )
+    assert once == again and Counter(row[:2] for row in once) == Counter([(1, "x"), *others])
 
 
 def test_an_empty_table(spark):

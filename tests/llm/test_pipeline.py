@@ -54,8 +54,8 @@ def stored(spark, tmp_path_factory) -> dict[str, list]:
 
 
 def test_each_filter_drops_what_was_planted_for_it_and_nothing_else(stored):
-    good = CLEAN + ODD + LONG
-    assert ids(stored["language_id"]) == ids(good + COPIES + CONTAMINATED)
+    assert ids(stored["language_id"]) == ids(CLEAN + ODD + LONG + COPIES + CONTAMINATED)
+    good = [*CLEAN, *set(ODD), *LONG]
     assert ids(stored["near_dedup"]) == ids(good + CONTAMINATED)
     assert ids(stored["decontamination"]) == ids(good)
 

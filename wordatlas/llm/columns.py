@@ -26,6 +26,21 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, where their names cannot clash with those of working columns."""
+    return F.struct(*map(named, df.columns))
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns, whatever their types."""
+    return F.xxhash64(whole_row(df).cast("string"))
+
+
+def text_digest(text: Column) -> Column:
+    """32 bytes that stand for a text as a key; null for null."""
+    return F.unhex(F.sha2(text.cast("string"), 256))
+
+
 def with_fields(df: DataFrame, result: Column) -> DataFrame:
     """Evaluate a costly struct once per row, and add each of its fields as a column."""
     name = spare_name(df, "result")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordatlas.llm.batches import limit_text_batches
-from wordatlas.llm.columns import named, spare_name
+from wordatlas.llm.columns import named, row_hash, spare_name, text_digest, whole_row
 from wordatlas.llm.groups import component_labels, with_group_totals
 from wordatlas.llm.jaccard import confirm_pairs, links_between_components, with_lanes
 from wordatlas.llm.words import scramble, split_words, text_chunks, word_bytes
@@ -92,11 +92,24 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, spec: MinHashSpec = MinHashSpec(), id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
-    copy = spare_name(docs, "copy")
-    found = near_duplicates(docs, spec, id_col, text)
-    copies = Lookup(found.where(~F.col("kept")).select(named(id_col).alias(copy)))
-    return docs.join(copies.hinted(), named(id_col) == F.col(copy), "left_anti")
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows with the same id and the same text one stays, chosen by a hash of its columns. Rows
+    without an id all stay. Only the rows of repeated ids are grouped for this.
+    """
+    name = spare_name(docs, "copy")
+    found = near_duplicates(docs, spec, id_col, text).select(named(id_col).alias(name), "kept")
+    ids = found.dropna().groupBy(name, "kept").count()
+    listed = Lookup(ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    is_listed = named(id_col) == F.col(name)
+    single = docs.join(listed.hinted(), is_listed, "left_anti")
+    if not listed.df.where("kept").count():
+        return single
+
+    repeated = docs.join(listed.hinted().where("kept"), is_listed, "left_semi")
+    chosen = F.min_by(whole_row(docs), row_hash(docs)).alias(name)
+    once = repeated.groupBy(named(id_col), text_digest(named(text))).agg(chosen)
+    return single.union(once.select(f"{name}.*"))
 
 
 def _links(texts: DataFrame, originals: DataFrame, spec: MinHashSpec) -> DataFrame:
