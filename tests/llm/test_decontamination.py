@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -12,6 +13,8 @@ from wordatlas.llm import decontamination
 from wordatlas.llm.automaton import SuffixAutomaton
 from wordatlas.llm.columns import local_table
 from wordatlas.llm.decontamination import OverlapLimits, decontaminate, find_contamination
+from wordatlas.plans import joins
+from wordatlas.plans.workspace import materialize
 
 PASSAGE = " ".join(f"é{number}" for number in range(13))
 SEQUENCES = st.lists(st.integers(0, 2), max_size=12)
@@ -50,7 +53,9 @@ def test_the_automaton_tracks_longest_matches_and_their_windows(items, words, wi
     assert len(automaton.moves) <= 1 + 2 * sum(map(len, items))
 
 
-def test_several_passes_over_odd_rows_agree_with_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_several_passes_over_odd_rows_agree_with_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(0)
 
     def text(count: int) -> str:
@@ -97,6 +102,34 @@ def test_texts_are_dropped_from_one_word_in_twenty_and_cleaned_below(spark):
     assert rows(longer.select("longest_match")) == [(14,), (0,)]
 
 
+@pytest.mark.parametrize("automaton_bytes", [decontamination.BYTES_PER_AUTOMATON, 60])
+def test_a_passage_that_a_cut_puts_together_does_not_get_out(spark, monkeypatch, automaton_bytes):
+    monkeypatch.setattr(decontamination, "BYTES_PER_AUTOMATON", automaton_bytes)
+    head, tail = "a b c d e f g", "h i j k l m"
+    filler = " ".join(random_words(random.Random(2), 600))
+    texts = [f"{filler} {head} {PASSAGE} {tail}", f"{filler} {tail} {PASSAGE} {head}", None]
+    texts.append(f"{filler} {PASSAGE}".replace("é5", f"é5 {head} {tail}"))
+    items = make_items(spark, (1, PASSAGE), (2, f"{head} {tail}"))
+    clean = checked_rows(decontaminate(with_clashes(make_texts(spark, texts)), items))
+    assert {row.doc_id: row.text for row in clean} == {1: f"{filler} {tail} \n {head}", 2: None}
+
+
+def test_earlier_passes_store_only_their_distinct_hits(spark, monkeypatch):
+    stored = []
+
+    def recorded(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    monkeypatch.setattr(decontamination, "BYTES_PER_AUTOMATON", 250)
+    docs = make_texts(spark, [PASSAGE] * 100 + [f"clean {number}" for number in range(200)])
+    found = find_contamination(docs, make_items(spark, *((i, PASSAGE) for i in range(8))))
+    hit = found.where("contaminated").select("n_hit", "item_ids")
+    assert rows(hit) == [(13, list("01234567"))] * 100
+    assert stored and all("text" not in df.columns and df.count() <= 1 for df in stored)
+
+
 def test_empty_tables(spark):
     docs, items = make_texts(spark, [PASSAGE]), make_items(spark, (1, PASSAGE))
     assert rows(find_contamination(docs.limit(0), items)) == []

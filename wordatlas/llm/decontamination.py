@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -14,8 +15,18 @@ from pyspark.sql import functions as F
 
 from wordatlas.llm.automaton import SuffixAutomaton
 from wordatlas.llm.batches import limit_text_batches
-from wordatlas.llm.columns import let, named, spare_name, with_fields
+from wordatlas.llm.columns import (
+    let,
+    named,
+    row_hash,
+    spare_name,
+    text_digest,
+    whole_row,
+    with_fields,
+)
+from wordatlas.llm.groups import with_original
 from wordatlas.llm.words import Words, split_words, text_chunks, word_bytes
+from wordatlas.plans.joins import Lookup
 from wordatlas.plans.layout import ship_with_tasks, with_column_once
 from wordatlas.plans.workspace import materialize
 
@@ -27,7 +38,8 @@ _WORD_BYTES = word_bytes(bytes(byte for byte in range(128) if not chr(byte).isal
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
 _MATCHES = (
     "struct<n_words: bigint, longest_match: bigint, item_ids: array<string>, spans: array<"
-    "struct<first_word: bigint, end_word: bigint, first_byte: bigint, end_byte: bigint>>>"
+    "struct<first_word: bigint, end_word: bigint, first_byte: bigint, end_byte: bigint>>, "
+    "spliced: boolean>"
 )
 
 
@@ -66,10 +78,12 @@ def find_contamination(
     no words. Nothing is hit if the benchmark is empty, and an empty corpus gives no rows. Columns
     named like the added ones are replaced, and all others pass through.
 
-    The corpus is not shuffled. A benchmark too large for one automaton takes several passes.
+    With one automaton the corpus is read once and not shuffled. A larger benchmark takes a pass
+    per automaton, so ``docs`` must be deterministic. Those passes store their hits but no texts,
+    and the hits are joined to the corpus once.
     """
-    scanned, matches = _scan(docs, benchmark, limits.window, text)
-    found = F.col(matches)
+    scanned, matches = _scan(docs, _automata(benchmark, limits.window), text)
+    found = F.col(matches).dropFields("spliced")
     found = found.withField("n_hit", _hit_words(found))
     found = found.withField("contaminated", _is_contaminated(F.col(matches), limits))
     return with_fields(scanned, found).drop(matches)
@@ -85,12 +99,22 @@ def decontaminate(
 
     Each span of at least ``limits.window`` words is replaced by a line break. Texts without such a
     span stay as they are, also if null. The columns are those of ``docs``.
+
+    A cut makes neighbours of the words around it, which may complete another passage. So what is
+    left of a cut text is scanned again, and dropped if it has ``limits.window`` words of an item.
     """
-    scanned, matches = _scan(docs, benchmark, limits.window, text)
-    spans = F.filter(F.col(matches).spans, lambda s: s.end_word - s.first_word >= limits.window)
-    cleaned = F.when(F.size(spans) > 0, _without(named(text), spans)).otherwise(named(text))
-    kept = scanned.where(~_is_contaminated(F.col(matches), limits))
-    return kept.withColumn(text, cleaned).drop(matches)
+    automata, rest = _automata(benchmark, limits.window), spare_name(docs, "rest")
+    scanned, matches = _scan(docs, automata, text)
+    found = F.col(matches)
+    spans = F.filter(found.spans, lambda s: s.end_word - s.first_word >= limits.window)
+    kept = scanned.where(~_is_contaminated(found, limits) & ~found.spliced)
+    cut = F.when(F.size(spans) > 0, _without(named(text), spans))
+    kept = kept.withColumn(rest, cut).drop(matches)
+    # Only the last pass knew all cuts, so the other automata have yet to see what is left.
+    if earlier := automata[:-1]:
+        scanned, matches = _scan(kept, earlier, rest, mostly_null=True)
+        kept = scanned.where(F.col(matches).longest_match < limits.window).drop(matches)
+    return kept.withColumn(text, F.coalesce(rest, named(text))).drop(rest)
 
 
 def _hit_words(matches: Column) -> Column:
@@ -113,22 +137,52 @@ def _without(text: Column, spans: Column) -> Column:
     return let(text.cast("binary"), cut)
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window: int, text: str) -> tuple[DataFrame, str]:
-    """``docs`` with a working column of all matches, and that column's name."""
+def _automata(benchmark: DataFrame, window: int) -> list[Broadcast]:
+    """The items, divided by hash into at least one automaton of bounded size."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     items = items.where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.length("text") + 32)).first()[0] or 1
-    passes = math.ceil(size / BYTES_PER_AUTOMATON)
+    count = math.ceil(size / BYTES_PER_AUTOMATON)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    parts = (items.where(part == number).collect() for number in range(count))
+    return [benchmark.sparkSession.sparkContext.broadcast(_compile(own, window)) for own in parts]
+
 
+def _scan(
+    docs: DataFrame, automata: list[Broadcast], text: str, mostly_null: bool = False
+) -> tuple[DataFrame, str]:
+    """``docs`` with a working column of all matches, and that column's name.
+
+    The few texts of a column that is ``mostly_null`` are stored, not derived anew in each pass.
+    """
     limit_text_batches(docs.sparkSession)
-    matches = spare_name(docs, "matches")
-    docs = docs.withColumn(matches, F.lit(None).cast(_MATCHES))
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        compiled = docs.sparkSession.sparkContext.broadcast(_compile(part.collect(), window))
-        more = _matcher(compiled)(named(text).cast("string"), F.col(matches))
-        docs = with_column_once(materialize(docs) if number else docs, matches, more)
-    return docs, matches
+    matches, content = spare_name(docs, "matches"), named(text).cast("string")
+    *earlier, last = automata
+    if earlier:
+        texts = docs.select(content.alias("text")).dropna()
+        hits = Lookup(_hits(materialize(texts) if mostly_null else texts, earlier))
+        rows = docs.select(whole_row(docs), text_digest(content), row_hash(docs))
+        rows = rows.toDF("row", "original", "id")
+        rows = hits.join(rows, ["original"], "left") if hits.small else with_original(rows, hits.df)
+        docs = rows.select("row.*", F.col("found").alias(matches))
+    else:
+        docs = docs.withColumn(matches, F.lit(None).cast(_MATCHES))
+    return with_column_once(docs, matches, _matcher(last)(content, F.col(matches))), matches
+
+
+def _hits(texts: DataFrame, automata: list[Broadcast]) -> DataFrame:
+    """For the digest ``original`` of each text with a match: all that was ``found``, unmerged."""
+
+    def one_pass(compiled: Broadcast) -> DataFrame:
+        found = _matcher(compiled)("text", F.lit(None).cast(_MATCHES))
+        hit = with_column_once(texts, "found", found).where(F.size("found.spans") > 0)
+        digest = text_digest(F.col("text")).alias("original")
+        return materialize(hit.select(digest, "found.*").distinct())
+
+    lists = (F.flatten(F.collect_list(name)) for name in ("item_ids", "spans"))
+    found = F.struct(F.max("n_words"), F.max("longest_match"), *lists, F.lit(False)).cast(_MATCHES)
+    passes = reduce(DataFrame.union, map(one_pass, automata))
+    return passes.groupBy("original").agg(found.alias("found"))
 
 
 def _compile(items: list[tuple[str | None, bytes]], window: int) -> dict:
@@ -141,6 +195,7 @@ def _compile(items: list[tuple[str | None, bytes]], window: int) -> dict:
         "item_ids": [item_id for item_id, _ in items],
         "vocabulary": pd.Index(vocabulary),
         "neighbours": pd.Index(np.unique(numbers[:-1] * len(vocabulary) + numbers[1:])),
+        "window": window,
         "shortest": min([window, *(len(sequence) for sequence in sequences if sequence)]),
     }
 
@@ -149,8 +204,7 @@ def _matcher(compiled: Broadcast):
     @F.arrow_udf(_MATCHES)
     def match(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         scanner = _Scanner(**compiled.value)
-        empty = {"longest_match": 0, "item_ids": [], "spans": []}
-        results = [dict(result or empty) for result in earlier.to_pylist()]
+        results = [_so_far(result) for result in earlier.to_pylist()]
         done = 0
         for chunk in text_chunks(texts):
             scanner.update(results[done : done + len(chunk)], split_words(chunk, _WORD_BYTES))
@@ -169,10 +223,11 @@ class _Scanner:
         item_ids: list[str | None],
         vocabulary: pd.Index,
         neighbours: pd.Index,
+        window: int,
         shortest: int,
     ):
         self.automaton = SuffixAutomaton(**automaton)
-        self.item_ids, self.shortest = item_ids, shortest
+        self.item_ids, self.window, self.shortest = item_ids, window, shortest
         self.vocabulary, self.neighbours = vocabulary, neighbours
 
     def update(self, results: list[dict], words: Words) -> None:
@@ -192,6 +247,19 @@ class _Scanner:
                     for a, b in ranges
                 ]
                 _add_matches(results[row], spans, items, longest)
+        for result, (first, end) in zip(results, pairwise(words.bounds.tolist())):
+            result["spliced"] = self._spliced(numbers[first:end], result["spans"])
+
+    def _spliced(self, numbers: np.ndarray, spans: list[dict]) -> bool:
+        """Whether cutting the long spans out of a text would put a full window together."""
+        covered = (np.arange(span["first_word"], span["end_word"]) for span in spans)
+        cuts = [places for places in covered if len(places) >= self.window]
+        if not cuts:
+            return False
+        rest = np.delete(numbers, np.concatenate(cuts))
+        stretches = [stretch[1:] for stretch in self._stretches(rest, np.array([0, len(rest)]))]
+        *_, longest = self._stream(rest, stretches)
+        return longest >= self.window
 
     def _stretches(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, first word and end of each stretch that is long enough to hold a window.
@@ -231,6 +299,14 @@ class _Scanner:
         return ranges, items - {None}, longest
 
 
+def _so_far(earlier: dict | None) -> dict:
+    """The merged matches of the earlier passes in a text."""
+    if not earlier:
+        return {"longest_match": 0, "item_ids": [], "spans": []}
+    _add_matches(earlier, [], set(), 0)
+    return earlier
+
+
 def _add_matches(result: dict, spans: list[tuple], items: set[str], longest: int) -> None:
     """Merge one pass's matches in a text into those of the earlier passes."""
     merged: list[dict] = []
