@@ -149,3 +149,15 @@ def test_the_network_permutes_its_domain_differently_for_each_key(spark):
     one, other = zip(*rows(spark.range(17 * 31).select(*images)))
     assert sorted(one) == sorted(other) == list(range(17 * 31))
     assert sum(a == b for a, b in zip(one, other)) < 10
+
+
+def test_an_iban_is_replaced_alike_whatever_follows_it(spark):
+    ibans = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332"]
+    ibans += ["PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"]
+    endings = ["", " 100 EUR", " 2500", " SEPA"]
+    texts = [", ".join(iban + ending for ending in endings) for iban in ibans]
+    masked = [row.text for row in rows(pseudonymize(make_texts(spark, texts), KEY))]
+    for iban, text in zip(ibans, masked, strict=True):
+        new = text[: len(iban)]
+        assert new != iban and text == ", ".join(new + ending for ending in endings)
+    assert [row.text for row in rows(restore(make_texts(spark, masked), KEY))] == texts

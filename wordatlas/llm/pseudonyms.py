@@ -175,7 +175,19 @@ _PHONE = (
     r"|\+\d{1,3}[ .-]?\(\d{1,4}\)(?:[ .-]?\d){5,8}|\+\d(?:[ .-]?\d){7,14}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
 )
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+# The countries whose IBANs fill whole groups of four, by length (ISO 13616). No short last group
+# shows where these end, so only the length tells them from an amount or a word that follows.
+_WHOLE_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN = "".join(
+    rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}|"
+    for length, countries in _WHOLE_GROUP_IBANS.items()
+) + r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
 _DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 # In the order in which they are tried at one place of a text.
 _FORMATS = {
