@@ -5,9 +5,9 @@
 ``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage takes a session, the
 documents that the stage before it kept, and that folder.
 
-Each stage reads texts whole, treats repeated rows alike, passes on nulls in the columns that it
-does not set, drops columns other than ``COLUMNS`` whatever their names, and keeps an empty table
-empty.
+Each stage reads texts whole, passes on nulls in the columns that it does not set, drops columns
+other than ``COLUMNS`` whatever their names, and keeps an empty table empty. Deduplication keeps a
+repeated row once; the other stages treat repeated rows alike.
 """
 
 import argparse
@@ -38,14 +38,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Wordless texts and null ids all stay."""
+    """Keep the smallest id of each group of near copies, and a repeated row once.
+
+    Wordless texts are in no group, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, cut benchmark passages from the others, and recount ``n_chars``.
 
-    Null and empty texts stay.
+    A text in which a cut completes another passage goes too. Null and empty texts stay.
     """
     clean = decontaminate(docs.select(*COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
     return clean.withColumn("n_chars", F.length("text").cast("bigint"))
