@@ -5,6 +5,7 @@ import pytest
 
 from tests import odd_rows
 from tests.support import Tables
+from tests.work import Work
 from wordatlas.plans import joins
 from wordatlas.session import build_session
 
@@ -48,3 +49,17 @@ def no_broadcasts(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
     monkeypatch.setattr(joins, "ROWS_PER_CHUNK", 3)
+
+
+@pytest.fixture
+def work(spark, monkeypatch) -> Work:
+    """Records every intermediate result that is materialized."""
+    done, frame = Work(), type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recorded(df):
+        done.frames.append(df)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return done

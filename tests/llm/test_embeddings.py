@@ -72,6 +72,14 @@ def test_a_crowd_of_many_trees_is_linked_without_traversing_any(spark, monkeypat
     assert sorted(rows(found)) == [(number, 2999, 0, number == 0) for number in range(3000)]
 
 
+def test_a_tree_is_not_shuffled_once_for_each_partner(spark, monkeypatch, work):
+    vectors = np.random.default_rng(0).normal(size=(1000, 64))
+    monkeypatch.setattr(embeddings, "VECTORS_PER_TREE", 50)
+    found = embeddings.similar_embeddings(local_table(spark, enumerate(vectors.tolist()), VECTORS))
+    assert sorted(work.rows(found)) == [(number, 0, number, True) for number in range(1000)]
+    assert sum(work.metric("Exchange", "dataSize")) < 10 * vectors.nbytes
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     cases = [(100 + i, vector, 0, 100 + i) for i, vector in enumerate(unusable)] + [

@@ -12,16 +12,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordatlas.llm.batches import limit_text_batches
 from wordatlas.llm.columns import named
 from wordatlas.llm.cover_tree import CoverTree, DualTraversal, distance, unit_vectors
 from wordatlas.llm.groups import component_labels, with_original
-from wordatlas.plans.layout import ship_with_tasks, spread
+from wordatlas.plans.layout import ship_with_tasks, spread, task_slots
 from wordatlas.plans.workspace import materialize
 
 ship_with_tasks(__name__)
 
 VECTORS_PER_TREE = 8192
 VALUES_PER_TREE = 2**22
+# Trees are stored on shelves of about this size, and a task compares two shelves.
+VALUES_PER_SHELF = 2**22
 # The top level is chosen from a sample of bounded size. It decides only how the work is divided.
 TOP_SAMPLE, MIN_CELLS, MAX_CELLS = 4096, 8, 1024
 _TREE = ("length", "cell", "block")
@@ -56,6 +59,7 @@ def similar_embeddings(
     that are too far apart are skipped. The other pairs of trees are traversed in parallel, giving
     counts and a spanning forest but no pairs. How much the bounds can skip depends on the data: on
     vectors that fill many dimensions evenly it is little, and the work grows with their square.
+    Each tree is stored once, however many others it is compared with.
     """
     if not -1 < threshold < 1:
         raise ValueError("the threshold must lie between -1 and 1")
@@ -110,6 +114,7 @@ def _traverse(distinct: DataFrame, threshold: float) -> DataFrame:
     layout = materialize(
         routed.groupBy("length", "cell").agg(
             F.ceil(F.count("*") / capacity).alias("blocks"),
+            F.sum("length").alias("values"),
             F.max("away").alias("radius"),
             F.sum("copies").alias("partners"),
             F.min("id").alias("root"),
@@ -122,13 +127,15 @@ def _traverse(distinct: DataFrame, threshold: float) -> DataFrame:
 
     placed = with_layout(routed, "blocks").withColumn("block", F.pmod("high", "blocks"))
     trees = spread(placed.drop("original"), *_TREE).groupBy(*_TREE)
-    trees = materialize(trees.applyInArrow(_build, "length int, cell int, block long, tree binary"))
+    trees = trees.applyInArrow(_build, "length int, cell int, block long, tree binary")
+    values = layout.agg(F.zeroifnull(F.sum("values"))).first()[0]
+    shelves = math.ceil(max(values / VALUES_PER_SHELF, 2 * math.sqrt(task_slots(spark))))
+    trees = materialize(trees.repartition(shelves))
 
     radii = dict(layout.groupBy("cell").agg(F.max("radius")).collect())
-    neighbours = spark.createDataFrame(_neighbours(top, radii, reach))
-    sides = _tree_pairs(layout, neighbours).join(trees.hint("merge"), list(_TREE))
-    pairs = spread(sides.select("pair", "tree"), "pair").groupBy("pair")
-    found = materialize(pairs.applyInArrow(lambda pair: _compare(threshold, pair), _FOUND))
+    pairs = _tree_pairs(trees, spark.createDataFrame(_neighbours(top, radii, reach)))
+    limit_text_batches(spark)
+    found = materialize(pairs.mapInArrow(partial(_compare_all, threshold), _FOUND))
     crowded = with_layout(routed.where(F.col("cell") < top.crowds), "partners", "root")
     found = found.union(crowded.select(found.columns))
     return found.select(F.struct("high", "low").alias("original"), "id", "partners", "root")
@@ -198,20 +205,21 @@ def _neighbours(top: _TopLevel, radii: dict[int, float], reach: float) -> pa.Tab
     return pa.table({"cell": cells[a], "other": cells[b]})
 
 
-def _tree_pairs(layout: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """A row for each tree of each ``pair`` to traverse. A tree paired with itself has one row."""
-    blocks = layout.select("length", "cell", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    pairs = (
-        blocks.toDF(*_TREE)
-        .join(neighbours, "cell")
-        .join(layout.select("length", F.col("cell").alias("other"), "blocks"), ["length", "other"])
+def _tree_pairs(trees: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each ``tree`` beside each ``other_tree`` to traverse, which is null for the tree itself.
+
+    A join by key would write a copy of both trees to disk for every pair. In a product of the
+    stored partitions, each task reads its two shelves where they lie and nothing is shuffled.
+    """
+    others = trees.toDF("other_length", "other", "other_block", "other_tree")
+    ours = F.struct("cell", "block")
+    theirs = F.struct(F.col("other").alias("cell"), F.col("other_block").alias("block"))
+    once = (F.col("length") == F.col("other_length")) & (ours <= theirs)
+    return (
+        trees.join(others.hint("shuffle_replicate_nl"), once)
+        .join(F.broadcast(neighbours), ["cell", "other"], "left_semi")
+        .select("tree", F.when(ours != theirs, F.col("other_tree")).alias("other_tree"))
     )
-    first = F.when(F.col("cell") == F.col("other"), F.col("block")).otherwise(0)
-    pairs = spread(pairs).withColumn("theirs", F.explode(F.sequence(first, F.col("blocks") - 1)))
-    other = F.struct(F.col("other").alias("cell"), F.col("theirs").alias("block"))
-    both = F.array_distinct(F.array(F.struct("cell", "block"), other))
-    pair = F.concat_ws(":", *_TREE, "other", "theirs").alias("pair")
-    return spread(pairs.select(pair, "length", F.inline(both)), *_TREE)
 
 
 def _build(block: pa.Table) -> pa.Table:
@@ -221,8 +229,14 @@ def _build(block: pa.Table) -> pa.Table:
     return block.select(_TREE).slice(0, 1).append_column("tree", pa.array([tree.to_bytes()]))
 
 
-def _compare(threshold: float, pair: pa.Table) -> pa.Table:
-    trees = [CoverTree.from_bytes(data) for data in pair["tree"].to_pylist()]
+def _compare_all(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pair in zip(*batch.columns):
+            trees = [CoverTree.from_bytes(tree.as_py()) for tree in pair if tree.is_valid]
+            yield _compare(threshold, trees)
+
+
+def _compare(threshold: float, trees: list[CoverTree]) -> pa.RecordBatch:
     traversal = DualTraversal(trees[0], trees[-1], threshold)
     names = np.vstack([trees[0].names, trees[-1].names])
     partners = np.concatenate(traversal.partners()[: len(trees)])
@@ -230,4 +244,4 @@ def _compare(threshold: float, pair: pa.Table) -> pa.Table:
     ids, high, low = names[linked].T
     root = names[traversal.roots()[linked], 0]
     columns = {"high": high, "low": low, "id": ids, "partners": partners[linked], "root": root}
-    return pa.table(columns)
+    return pa.record_batch(columns)
