@@ -8,8 +8,9 @@ from wordatlas.functions.text import CLASSIC, words
 from wordatlas.operators.counts import count_by, sum_by
 from wordatlas.operators.index import Scope
 from wordatlas.operators.messages import parse_posts
-from wordatlas.operators.requests import with_minute_blocks, with_requested_blocks
+from wordatlas.operators.requests import requested_ranges
 from wordatlas.plans.joins import Lookup, lookup_join
+from wordatlas.plans.layout import spread_by_size
 from wordatlas.plans.ranges import BLOCK
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.plans.workspace import materialize
@@ -32,14 +33,14 @@ def search_posts(
     searches = asked.df.select(*_SEARCH).distinct()
     block, latest = ["terms", *BLOCK], [F.desc("ts"), F.desc("message_id")]
 
-    wanted = Lookup(with_requested_blocks(searches))
-    matches = materialize(_matching_posts(parse_posts(messages), searches, profile))
-    matches = wanted.prefilter(with_minute_blocks(matches), block)
-    totals = wanted.fan_out(count_by(matches, *block), block)
-    leaders = wanted.fan_out(top_per_group(matches, block, latest, k), block)
+    wanted = requested_ranges(searches, "terms")
+    posts = parse_posts(spread_by_size(messages, growth=2))
+    matches = wanted.blocks_of(_matching_posts(posts, searches, profile))
+    totals = sum_by(wanted.join(count_by(matches, *block)), *_SEARCH, name="matches")
+    leaders = wanted.join(top_per_group(matches, block, latest, k).drop("rank", "minute"))
     winners = materialize(
         top_per_group(leaders, _SEARCH, latest, k)
-        .join(sum_by(totals, *_SEARCH, name="matches"), list(_SEARCH))
+        .join(totals.hint("merge"), list(_SEARCH))
         .select(*_SEARCH, "rank", "matches", "message_id")
     )
 
@@ -53,17 +54,27 @@ def search_posts(
 def _matching_posts(posts: DataFrame, searches: DataFrame, profile: str) -> DataFrame:
     """One row for each distinct set of ``terms`` and each post that holds them all.
 
-    A set is tried only on the posts with its rarest term.
+    A set of several terms is tried only on the posts with its rarest term, and only between the
+    first and the last minute for which it is searched.
     """
     each_term = searches.withColumn("term", F.explode("terms"))
     own_words = F.explode(F.array_distinct(words("text", profile))).alias("word")
     uses = posts.select("message_id", "ts", utc_minute("ts").alias("minute"), own_words)
     uses = materialize(Scope(each_term).narrow(uses))
 
-    members = each_term.select("terms", "term").distinct()
+    several = each_term.where(F.size("terms") > 1)
+    bounds = F.min("start_minute").alias("start_minute"), F.max("end_minute").alias("end_minute")
+    members = several.groupBy("terms", "term").agg(*bounds)
     counted = lookup_join(members, count_by(uses, "term"), ["term"])
-    rarest = counted.groupBy("terms").agg(F.min(F.struct("n", "term"))["term"].alias("term"))
-    tried = Lookup(rarest).fan_out(uses, ["term"]).withColumn("term", F.explode("terms"))
-    present = tried.join(uses, ["message_id", "term"], "left_semi")
+    rarest = counted.groupBy(*_SEARCH).agg(F.min(F.struct("n", "term"))["term"].alias("term"))
+    parts = Lookup(several.select("term").distinct()).prefilter(uses, ["term"])
+    tried = (
+        Lookup(rarest)
+        .fan_out(parts, ["term"])
+        .where(F.col("minute").between(F.col("start_minute"), F.col("end_minute")))
+        .withColumn("term", F.explode("terms"))
+    )
+    present = tried.join(parts.hint("merge"), ["message_id", "term"], "left_semi")
     found = count_by(present, "terms", "message_id", "ts", "minute")
-    return found.where(F.col("n") == F.size("terms")).drop("n")
+    found = materialize(found.where(F.col("n") == F.size("terms")).drop("n"))
+    return uses.withColumn("terms", F.array("term")).select(found.columns).union(found)

@@ -11,7 +11,7 @@ from wordatlas.functions.clock import MINUTE, parse_minute_label, period_number,
 from wordatlas.functions.text import CLASSIC, search_term
 from wordatlas.plans.joins import for_each_member
 from wordatlas.plans.layout import with_column_once
-from wordatlas.plans.ranges import expand_range, with_covering_blocks, with_enclosing_blocks
+from wordatlas.plans.ranges import Ranges, expand_range, with_covering_blocks, with_enclosing_blocks
 
 # Requests that agree in these columns have the same answer.
 SEARCH = ("term", "start_minute", "end_minute")
@@ -94,5 +94,10 @@ def with_minute_blocks(facts: DataFrame) -> DataFrame:
     return with_enclosing_blocks(facts, period_number("minute", MINUTE))
 
 
+def requested_ranges(searches: DataFrame, key: str = "term") -> Ranges:
+    """The ranges of searches, to be answered from the facts with their ``key`` and a ``minute``."""
+    return Ranges(searches, key, *_minute_numbers(), period_number("minute", MINUTE))
+
+
 def _minute_numbers() -> tuple[Column, Column]:
     return period_number("start_minute", MINUTE), period_number("end_minute", MINUTE)

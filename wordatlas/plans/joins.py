@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wordatlas.plans.layout import spread
+from wordatlas.plans.layout import spread, task_count
 from wordatlas.plans.workspace import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_LANE = 500_000
 SALTED_KEYS = 10_000
 ROWS_PER_CHUNK = 256
+PAIRS_PER_TASK = 2_000_000
+FILTER_WORDS = 2**19
 
 
 class Lookup:
@@ -26,6 +28,7 @@ class Lookup:
         row_bytes = F.expr(_bytes("side", df.schema))
         self.count, size = self.df.alias("side").agg(F.count("*"), F.sum(row_bytes)).first()
         self.small = fits_broadcast(size or 0)
+        self._filters: dict[tuple[str, ...], DataFrame] = {}
 
     def hinted(self) -> DataFrame:
         """The rows, marked for a broadcast or for a shuffle. For keys that are known to be even."""
@@ -43,34 +46,67 @@ class Lookup:
         """Inner join in which a key may be hot on both sides, so that few rows give very many."""
         if self.small:
             return self.join(spread(rows), keys)
+        return self.pair_up(rows, keys)
+
+    def pair_up(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """:meth:`fan_out` by a shuffle, in as many tasks as the number of pairs calls for.
+
+        The pairs of a key stay together unless it is hot, so an aggregation can combine them before
+        they are shuffled again. ``rows`` is read twice.
+        """
         chunks = F.ceil(F.col("_matches") / ROWS_PER_CHUNK)
         lanes = F.ceil(F.col("_rows") * (F.col("_matches") / chunks) / ROWS_PER_LANE)
-        splits = (
-            rows.groupBy(*keys)
-            .agg(F.count("*").alias("_rows"))
-            .join(self.df.groupBy(*keys).agg(F.count("*").alias("_matches")), list(keys))
-            .select(*keys, lanes.alias("_lane"), chunks.alias("_chunk"))
-        )
-        return self._salted_join(rows, list(keys), "inner", splits)
+        # Spark's estimate of a side's size ignores exploded rows, so it must not pick a broadcast.
+        matches = self.df.groupBy(*keys).agg(F.count("*").alias("_matches")).hint("merge")
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(matches, list(keys))
+        sizes = materialize(sizes)
+        pairs = sizes.agg(F.sum(F.col("_rows") * F.col("_matches"))).first()[0] or 0
+        tasks = max(task_count(rows.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
+        splits = sizes.select(*keys, lanes.alias("_lane"), chunks.alias("_chunk"))
+        return self._salted_join(rows, list(keys), "inner", splits, tasks)
 
     def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Drop the rows that have no match if that takes no shuffle; otherwise keep them all."""
-        return self.join(rows, keys, "left_semi") if self.small else rows
+        """Drop rows that have no match, without a shuffle. Rows with equal keys fare alike.
+
+        A side that is too large to broadcast sends a Bloom filter of bounded size in its place,
+        which lets some rows without a match through.
+        """
+        if self.small:
+            return self.join(rows, keys, "left_semi")
+        keys, types = tuple(keys), dict(self.df.dtypes)
+        digest = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+        word, bits = _filter_position(min(FILTER_WORDS, max(2, self.count)))
+        if keys not in self._filters:
+            words = self.df.withColumn("_digest", digest).groupBy(word.alias("_word"))
+            self._filters[keys] = materialize(words.agg(F.bit_or(bits).alias("_bits")))
+        return (
+            rows.withColumn("_digest", digest)
+            .withColumn("_word", word)
+            .join(F.broadcast(self._filters[keys]), "_word")
+            .where(F.col("_bits").bitwiseAND(bits) == bits)
+            .select(rows.columns)
+        )
 
     def _salted_join(
-        self, rows: DataFrame, keys: list[str], how: str, splits: DataFrame
+        self, rows: DataFrame, keys: list[str], how: str, splits: DataFrame, tasks: int = 0
     ) -> DataFrame:
         """Shuffle join in which the work of each hot key is cut into pieces of equal size.
 
         ``splits`` says into how many lanes a key's ``rows`` are dealt, and into how many chunks its
         rows on this side. Every lane meets every chunk. The list of split keys is broadcast, so it
         stops at the ``SALTED_KEYS`` largest; any other key holds too small a share to matter and
-        is joined in one piece.
+        is joined in one piece. Without a number of ``tasks``, Spark sizes them by their input.
         """
+
+        def merged(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+            if tasks:
+                left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+            return left.join(right.hint("merge"), on, how)
+
         pieces = F.col("_lane") * F.col("_chunk")
         hot = materialize(splits.where(pieces > 1).orderBy(pieces.desc()).limit(SALTED_KEYS))
         if hot.isEmpty():
-            return rows.join(self.hinted(), keys, how)
+            return merged(rows, self.df, keys)
 
         def salted(side: DataFrame, dealt: str, copied: str) -> DataFrame:
             # The partition number separates rows that are exact copies of one another.
@@ -85,8 +121,7 @@ class Lookup:
             )
 
         left, right = salted(rows, "_lane", "_chunk"), salted(self.df, "_chunk", "_lane")
-        joined = left.join(right.hint("merge"), [*keys, "_lane", "_chunk"], how)
-        return joined.drop("_lane", "_chunk")
+        return merged(left, right, [*keys, "_lane", "_chunk"]).drop("_lane", "_chunk")
 
 
 def lookup_join(
@@ -115,6 +150,12 @@ def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     return asking.join(lookup.hinted().withColumn("_chunk", chunk), "_chunk").drop("_chunk")
 
 
+def _filter_position(words: int) -> tuple[Column, Column]:
+    """The 64-bit word of a Bloom filter that a ``_digest`` belongs to, and its two bits there."""
+    bits = F.expr("shiftleft(1L, int(_digest & 63)) | shiftleft(1L, int((_digest >> 6) & 63))")
+    return F.pmod(F.shiftright("_digest", 12), F.lit(words)), bits
+
+
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for about how many bytes a value takes in memory."""
     if isinstance(kind, (StringType, BinaryType)):

@@ -1,11 +1,18 @@
 """Control over where, and how often, per-row work is done."""
 
+import math
 import sys
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordatlas.sources.files import Location
+
+# Compressed texts and counts take some twenty times their size once they are in a hash table.
+STORED_BYTES_PER_TASK = 8 * 2**20
+
 
 def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -25,6 +32,22 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
+def tasks_by_size(df: DataFrame, growth: int = 1) -> int:
+    """How many tasks the files behind ``df`` need, if the work is ``growth`` times the usual."""
+    size = sum(Location(df.sparkSession, unquote(file)).size() for file in df.inputFiles())
+    return math.ceil(size * growth / STORED_BYTES_PER_TASK)
+
+
+def spread_by_size(df: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+    """Deal rows out to more tasks as their files grow, so that a task's memory stays the same.
+
+    For work that keeps most of its rows, such as an aggregation with few repeated keys. Rows from
+    small files, or from none, stay where they are.
+    """
+    tasks = tasks_by_size(df, growth)
+    return df.repartition(max(tasks, task_slots(df.sparkSession)), *keys) if tasks > 1 else df
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however it is filtered later.
 

@@ -1,15 +1,20 @@
 """Ranges of whole numbers as rows, so that range conditions become equi-joins."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordatlas.plans.joins import Lookup
 from wordatlas.plans.layout import spread
+from wordatlas.plans.workspace import materialize
 
 PIECE_LENGTH = 4096
 
 # Sizes of the aligned blocks that ranges are cut into. Each divides the next.
 BLOCK_SIZES = (1, 32, 1024, 1024**2)
 BLOCK = ("block_size", "block")
+_RUN = ("_first_block", "_last_block")
 
 
 def expand_range(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -36,6 +41,45 @@ def with_covering_blocks(df: DataFrame, first: Column, last: Column) -> DataFram
     A number in the range shares exactly one block with it (see :func:`with_enclosing_blocks`).
     Facts summed per block therefore answer a range of years from about a thousand rows.
     """
+    runs = _with_covering_runs(df, first, last)
+    return runs.withColumn("block", F.explode(F.sequence(*_RUN))).drop(*_RUN)
+
+
+class Ranges:
+    """Ranges ``first`` to ``last`` that ask for the facts with their ``key`` by their ``number``.
+
+    The blocks of one size inside one block of the next size are a family. A range is kept as at
+    most two runs of blocks per size, each within a family, and is joined by family. So it takes a
+    few rows, and all the blocks of a run reach it in the same task.
+    """
+
+    def __init__(self, df: DataFrame, key: str, first: Column, last: Column, number: Column):
+        runs = _with_covering_runs(df, first, last)
+        self._runs = Lookup(runs.withColumn("_family", _family(_RUN[0])))
+        self._keys, self._number = [key, "block_size", "_family"], number
+
+    def blocks_of(self, facts: DataFrame) -> DataFrame:
+        """:func:`with_enclosing_blocks`, without most of the families that no range asks for."""
+        blocks = with_enclosing_blocks(facts, self._number).withColumn("_family", _family("block"))
+        return self._runs.prefilter(blocks, self._keys).drop("_family")
+
+    def join(self, summaries: DataFrame) -> DataFrame:
+        """Pair rows that sum up a block with every range that the block is a tile of."""
+        rows = materialize(summaries).withColumn("_family", _family("block"))
+        paired = self._runs.pair_up(rows, self._keys)
+        return paired.where(F.col("block").between(*map(F.col, _RUN))).drop("_family", *_RUN)
+
+
+def _family(block: str) -> Column:
+    family = F.lit(0)
+    for size, larger in pairwise(BLOCK_SIZES):
+        parent = F.floor(F.col(block) / (larger // size))
+        family = F.when(F.col("block_size") == size, parent).otherwise(family)
+    return family
+
+
+def _with_covering_runs(df: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The tiles of each range, as runs of neighbouring blocks of one family."""
     larger_sizes = (*BLOCK_SIZES[1:], None)
     levels = [
         F.struct(F.lit(size).alias("block_size"), F.lit(larger).cast("long").alias("_larger"))
@@ -47,13 +91,14 @@ def with_covering_blocks(df: DataFrame, first: Column, last: Column) -> DataFram
 
     def whole_blocks(low: Column, high: Column) -> Column:
         begin, end = F.ceil(low / size), F.floor(high / size)
-        return F.when(begin < end, F.sequence(begin, end - 1)).otherwise(F.array())
+        return F.struct(begin.alias(_RUN[0]), (end - 1).alias(_RUN[1]))
 
-    edges = F.concat(whole_blocks(start, inner_start), whole_blocks(inner_stop, stop))
-    blocks = F.when(inner_start < inner_stop, edges).otherwise(whole_blocks(start, stop))
+    edges = F.array(whole_blocks(start, inner_start), whole_blocks(inner_stop, stop))
+    runs = F.when(inner_start <= inner_stop, edges).otherwise(F.array(whole_blocks(start, stop)))
     return (
         df.withColumns({"_start": first, "_stop": last + 1})
         .select("*", F.inline(F.array(*levels)))
-        .withColumn("block", F.explode(blocks))
+        .select("*", F.inline(runs))
+        .where(F.col(_RUN[0]) <= F.col(_RUN[1]))
         .drop("_start", "_stop", "_larger")
     )
