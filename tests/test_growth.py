@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, make_log, rows
 from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.requests import valid_requests
+from wordatlas.operators.timelines import totals_as_of
 from wordatlas.plans import joins, ranges
 from wordatlas.sources.tables import SCHEMAS
 
@@ -50,3 +51,11 @@ def test_a_post_search_broadcasts_nothing_that_grows(spark, large_lookups, work)
     found = work.rows(search_posts(messages, searches_around_noon(spark, "rain", "today rain")))
     assert sorted(row[:4] for row in found) == [(0, 1, 2, 1), (0, 2, 2, 0), (1, 1, 1, 0)]
     assert max(work.metric("BroadcastExchange", "numOutputRows")) <= FEW_WORDS
+
+
+def test_totals_as_of_a_request_broadcast_nothing_that_grows(spark, large_lookups, work):
+    arrival = F.lit(at("2023-12-31")) + F.make_dt_interval(hours=F.col("id").cast("int"))
+    columns = {"word": F.lit("rain"), "minute": F.lit(NOON), "arrived_at": arrival}
+    found = totals_as_of(spark.range(100).withColumns(columns), searches_around_noon(spark, "rain"))
+    assert work.rows(found) == [(0, 25, 100, 75, at("2024-01-04 03:00"))]
+    assert max(work.metric("BroadcastExchange", "numOutputRows")) <= FEW_WORDS

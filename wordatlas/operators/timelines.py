@@ -6,17 +6,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordatlas.functions.clock import minute_label
+from wordatlas.functions.clock import HOUR, minute_label, period_number
 from wordatlas.operators.counts import net_counts, sum_by
 from wordatlas.operators.index import ExactIndex, Scope, WordIndex
 from wordatlas.operators.requests import (
     SEARCH,
     minute_spine,
+    requested_ranges,
     single_request,
     with_minute_blocks,
     with_requested_blocks,
 )
 from wordatlas.plans.joins import Lookup, lookup_join
+from wordatlas.plans.layout import spread_by_size
 from wordatlas.plans.ranges import BLOCK
 from wordatlas.plans.ranking import with_running_sum
 from wordatlas.plans.workspace import materialize
@@ -120,7 +122,9 @@ def totals_as_of(tokens: DataFrame, requests: DataFrame) -> DataFrame:
             "request_id", *block, F.col("requested_at").alias("instant")
         )
     )
-    relevant = asked.prefilter(with_minute_blocks(Scope(requests).narrow(tokens)), block)
+    wanted = requested_ranges(requests.select(*SEARCH).dropna().distinct())
+    searched = spread_by_size(Scope(requests).narrow(tokens), "term", "minute", growth=2)
+    relevant = wanted.blocks_of(searched)
     arrivals = relevant.select(*block, F.col("arrived_at").alias("instant"), F.lit(1).alias("n"))
     questions = asked.df.dropna(subset="term").select(*block, "instant", F.lit(0).alias("n"))
     events = materialize(
@@ -128,12 +132,12 @@ def totals_as_of(tokens: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*block, "instant")
         .agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("asked"))
     )
-    second = F.unix_seconds("instant")
-    so_far = with_running_sum(events, block, second, "instant", F.col("n"), "then").where("asked")
+    hour = period_number("instant", HOUR)
+    so_far = with_running_sum(events, block, hour, "instant", F.col("n"), "then").where("asked")
     ends = events.groupBy(*block).agg(
         F.sum("n").alias("final"), F.max(F.when(F.col("n") > 0, F.col("instant"))).alias("last")
     )
-    answers = so_far.drop("n", "asked").join(ends, block)
+    answers = so_far.drop("n", "asked").join(ends.hint("merge"), block)
     then, final = F.zeroifnull(F.sum("then")), F.zeroifnull(F.sum("final"))
     return (
         lookup_join(asked.df, answers, [*block, "instant"], "left")

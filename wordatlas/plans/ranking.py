@@ -25,7 +25,7 @@ def with_running_sum(
 
     Rows are ordered by ``stretch`` and then by ``order``. Each stretch is summed on its own and
     then raised by the total of the stretches before it, so a task sees either one stretch or one
-    row per stretch. ``df`` is read twice.
+    row per stretch. ``df`` is read twice. The totals grow with it, so they are never broadcast.
     """
     stretches = [*keys, "_stretch"]
     rows = df.withColumn("_stretch", stretch)
@@ -38,7 +38,7 @@ def with_running_sum(
     inside = F.sum(value).over(Window.partitionBy(*stretches).orderBy(order))
     return (
         rows.withColumn(name, inside)
-        .join(offsets, stretches)
+        .join(offsets.hint("merge"), stretches)
         .withColumn(name, F.col(name) + F.col("_before"))
         .drop("_stretch", "_before")
     )
