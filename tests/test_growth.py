@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, make_log, rows
 from wordatlas.operators.evidence import search_posts
+from wordatlas.operators.periods import count_pieces
 from wordatlas.operators.requests import valid_requests
 from wordatlas.operators.timelines import totals_as_of
 from wordatlas.plans import joins, ranges
@@ -59,3 +60,13 @@ def test_totals_as_of_a_request_broadcast_nothing_that_grows(spark, large_lookup
     found = totals_as_of(spark.range(100).withColumns(columns), searches_around_noon(spark, "rain"))
     assert work.rows(found) == [(0, 25, 100, 75, at("2024-01-04 03:00"))]
     assert max(work.metric("BroadcastExchange", "numOutputRows")) <= FEW_WORDS
+
+
+def test_counts_outside_the_searched_areas_are_not_shuffled(spark, large_lookups, work):
+    shared = {"period_start": F.lit(NOON), "word": F.lit("rain"), "n": F.lit(1)}
+    counts = spark.range(10_000, 30_000).selectExpr("string(id) AS geohash").withColumns(shared)
+    asked = [("minute", "rain", *shape, NOON) for shape in (("12345", 1), ("123", 60), ("", 1))]
+    schema = "level string, term string, area string, minutes int, period_start timestamp"
+    found = work.rows(count_pieces(spark.createDataFrame(asked, schema), {"minute": counts}))
+    assert {row.area: row.n for row in found} == {"12345": 1, "123": 100, "": 20_000}
+    assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 2_000

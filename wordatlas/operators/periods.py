@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordatlas.functions.clock import MINUTE, period_number, period_start
@@ -15,10 +15,14 @@ from wordatlas.operators.index import Scope
 from wordatlas.operators.requests import SEARCH, valid_requests
 from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.ranges import expand_range
+from wordatlas.plans.workspace import materialize
 
 _PIECE = ("level", "term", "area", "minutes", "period_start")
 # The lengths in minutes of the periods from the start of a range to its end.
 _PERIODS = (1, 60, 1440, 60, 1)
+_LENGTHS = _PERIODS[:3]
+_PERIODS_PER_STRETCH = 32
+_TERM_BUCKETS = 2**19
 
 
 def area_requests(log: DataFrame, profile: str = CLASSIC) -> DataFrame:
@@ -35,7 +39,7 @@ def cut_into_periods(requests: DataFrame) -> DataFrame:
     """
     start, stop = period_number("start_minute", MINUTE), period_number("end_minute", MINUTE) + 1
     requests = requests.withColumns({"start_1": start, "stop_1": stop})
-    for outer, size in pairwise(_PERIODS[:3]):
+    for outer, size in pairwise(_LENGTHS):
         start, stop = F.col(f"start_{outer}"), F.col(f"stop_{outer}")
         first = F.least(F.ceil(start / size) * size, stop)
         end = F.greatest(F.floor(stop / size) * size, first)
@@ -57,12 +61,19 @@ def count_pieces(pieces: DataFrame, levels: Mapping[str, DataFrame]) -> DataFram
     """Add each piece's ``n``, from the counts that ``levels`` holds under the piece's ``level``.
 
     A stored count is cut to each shape (area length and period length) in which its word is asked
-    for, so the work is an equi-join and equal pieces are summed once.
+    for, so the work is an equi-join and equal pieces are summed once. Counts in areas and stretches
+    of time that nobody asks about are dropped before the first shuffle.
     """
-    asked = Lookup(pieces.select(*_PIECE).dropna().distinct())
     begins = F.col("period_start")
     ends = begins + F.make_dt_interval(mins=F.col("minutes") - 1)
-    scope = Scope(asked.df.withColumns({"start_minute": begins, "end_minute": ends}))
+    minute = period_number(begins, MINUTE)
+    stretch = F.floor(minute / (F.col("minutes") * _PERIODS_PER_STRETCH)).alias("stretch")
+    asked = Lookup(
+        pieces.dropna(subset=_PIECE)
+        .groupBy(*_PIECE[:-1], stretch)
+        .agg(F.min(begins).alias("start_minute"), F.max(ends).alias("end_minute"))
+    )
+    scope = Scope(asked.df)
     counts = reduce(
         DataFrame.unionByName,
         (
@@ -70,13 +81,32 @@ def count_pieces(pieces: DataFrame, levels: Mapping[str, DataFrame]) -> DataFram
             for name, rows in levels.items()
         ),
     )
-    shapes = asked.df.select("level", "term", "minutes", F.length("area").alias("chars")).distinct()
-    minute = period_number(begins, MINUTE)
-    shaped = lookup_join(counts, shapes, ["level", "term"]).withColumns(
-        {
-            "area": F.left("geohash", "chars"),
-            "period_start": period_start(minute - F.pmod(minute, "minutes"), MINUTE),
-        }
-    )
-    sums = sum_by(asked.prefilter(shaped, _PIECE), *_PIECE)
+    shaped = _in_asked_shapes(counts, asked.df).select("*", stretch)
+    wanted = asked.prefilter(shaped, [*_PIECE[:-1], "stretch"])
+    floor = period_start(minute - F.pmod(minute, "minutes"), MINUTE)
+    sums = sum_by(wanted.withColumn("period_start", floor), *_PIECE)
     return lookup_join(pieces, sums, _PIECE, "left").fillna(0, "n")
+
+
+def _in_asked_shapes(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Repeat each count with the ``area`` and ``minutes`` of at least every shape of its term.
+
+    The shapes are the bits of one number per bucket of terms, so they always fit a broadcast.
+    """
+
+    def bit(chars: Column, period: Column) -> Column:
+        return (chars * len(_LENGTHS) + period).cast("int")
+
+    bucket = F.pmod(F.xxhash64("level", "term"), F.lit(_TERM_BUCKETS)).alias("bucket")
+    lengths, chars = F.lit(list(_LENGTHS)), F.col("chars")
+    own = bit(F.length("area"), F.array_position(lengths, F.col("minutes")) - 1)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), own)).alias("shapes")
+    shapes = materialize(asked.groupBy(bucket).agg(bits))
+    return (
+        counts.select("*", bucket)
+        .join(F.broadcast(shapes), "bucket")
+        .withColumn("chars", F.explode(F.sequence(F.lit(0), F.length("geohash"))))
+        .select("*", F.posexplode(lengths).alias("period", "minutes"))
+        .where(F.getbit("shapes", bit(chars, F.col("period"))) == 1)
+        .select(*counts.columns, F.left("geohash", chars).alias("area"), "minutes")
+    )
