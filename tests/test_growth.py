@@ -9,6 +9,7 @@ from tests.support import at, make_log, rows
 from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.periods import count_pieces
 from wordatlas.operators.requests import valid_requests
+from wordatlas.operators.sketch import SketchSpec, build_sketch, estimate_counts
 from wordatlas.operators.timelines import totals_as_of
 from wordatlas.plans import joins, ranges
 from wordatlas.sources.tables import SCHEMAS
@@ -70,3 +71,12 @@ def test_counts_outside_the_searched_areas_are_not_shuffled(spark, large_lookups
     found = work.rows(count_pieces(spark.createDataFrame(asked, schema), {"minute": counts}))
     assert {row.area: row.n for row in found} == {"12345": 1, "123": 100, "": 20_000}
     assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 2_000
+
+
+def test_the_probes_of_a_wide_sketch_are_shuffled_once(spark, monkeypatch, work):
+    keys = spark.range(500).selectExpr("string(id) count_key", "id n", "rpad(id, 4000) note")
+    spec = SketchSpec.of_width(100)
+    expected = sorted(rows(estimate_counts(build_sketch(keys, spec, "n"), keys)))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert sorted(work.rows(estimate_counts(build_sketch(keys, spec, "n"), keys))) == expected
+    assert sum(work.metric("Exchange", "dataSize")) < 2 * 500 * 4000

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordatlas.operators.counts import grand_total, sum_by
 from wordatlas.plans.joins import fits_broadcast
+from wordatlas.plans.layout import task_slots
 from wordatlas.plans.ranges import expand_range
 from wordatlas.plans.workspace import materialize
 
@@ -24,6 +25,7 @@ CONFIDENCE = 0.99
 SEED = 1
 
 _COUNTER_BYTES = 16
+_COUNTERS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -99,10 +101,14 @@ def build_sketch(
     With ``per``, each group of those columns gets a sketch of its own. ``keys`` may be a stream.
     """
     slots = F.array(*(spec.slot("_digest", depth) for depth in range(spec.depth)))
+    added = keys.withColumn("_digest", spec.digest("count_key"))
+    added = added.withColumn("slot", F.explode(slots))
+    if weight and not _is_small(spec):
+        # Keys that are counted already share few counters, so any task would hold most of them.
+        tasks = math.ceil(spec.depth * spec.width / _COUNTERS_PER_TASK)
+        added = added.repartition(max(tasks, task_slots(keys.sparkSession)), *per, "slot")
     counters = (
-        keys.withColumn("_digest", spec.digest("count_key"))
-        .withColumn("slot", F.explode(slots))
-        .groupBy(*per, "slot")
+        added.groupBy(*per, "slot")
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
         .selectExpr(*per, f"int(slot div {spec.width}) depth", f"slot % {spec.width} bucket", "n")
     )
@@ -121,38 +127,45 @@ def merge_sketches(sketches: Sequence[Sketch]) -> Sketch:
 def estimate_counts(sketch: Sketch, probes: DataFrame, name: str = "estimate") -> DataFrame:
     """Add the estimate for each row's ``count_key``: the least of its counters, or 0 if it is null.
 
-    A small sketch is broadcast, whole or depth by depth, and the probes are not shuffled. A wide
-    one takes a shuffle per depth. Either way a probe stays one row, so nothing is regrouped. Equal
-    keys share their counters, so a key that is asked for very often should be probed only once.
+    A small sketch is broadcast, and the probes are not shuffled. A wide one takes a shuffle per
+    depth, which only the digests of the keys go through; ``probes`` is then read a second time and
+    joined with their estimates. Equal keys share their counters, so a key that is asked for very
+    often should be probed only once.
     """
-    spec = sketch.spec
-    slot = F.col("depth").cast("long") * spec.width + F.col("bucket")
-    depth_bytes = spec.width * _COUNTER_BYTES
-
-    def counters_at(depth: int) -> DataFrame:
-        counters = sketch.counters
-        if not fits_broadcast(spec.depth * depth_bytes):
-            counters = counters.where(F.col("depth") == depth)
-        numbered = counters.select(slot.alias("_slot"), F.col("n").alias("_counter"))
-        return F.broadcast(numbered) if fits_broadcast(depth_bytes) else numbered.hint("merge")
-
+    spec, absent = sketch.spec, F.isnull("count_key")
     # Null keys match nothing, so each gets a digest of its own and they never meet in one task.
-    absent = F.isnull("count_key")
     anywhere = F.xxhash64(F.spark_partition_id(), *probes.columns)
-    found = probes.withColumns(
-        {
-            "_digest": F.when(absent, anywhere).otherwise(spec.digest("count_key")),
-            name: F.when(absent, 0).cast("long"),
-        }
-    )
-    lowest = F.least(name, F.zeroifnull("_counter")).alias(name)
+    digest = spec.digest("count_key")
+    found = probes.withColumn("_digest", F.when(absent, anywhere).otherwise(digest))
+    if _is_small(spec):
+        found = _with_least_counter(sketch, found)
+    else:
+        least = _with_least_counter(sketch, probes.where(~absent).select(digest.alias("_digest")))
+        least = least.groupBy("_digest").agg(F.min("_least").alias("_least"))
+        found = found.join(least.hint("merge"), "_digest", "left")
+    return found.select(*probes.columns, F.when(absent, 0).otherwise(F.col("_least")).alias(name))
+
+
+def _is_small(spec: SketchSpec) -> bool:
+    return fits_broadcast(spec.depth * spec.width * _COUNTER_BYTES)
+
+
+def _with_least_counter(sketch: Sketch, digests: DataFrame) -> DataFrame:
+    """Add the ``_least`` of the counters of each ``_digest``, with one join per depth."""
+    spec = sketch.spec
+    slot = F.col("depth").cast("long") * spec.width + F.col("bucket")
+    numbered = slot.alias("_slot"), F.col("n").alias("_counter")
+    lowest = F.least("_least", F.zeroifnull("_counter")).alias("_least")
+    found = digests.withColumn("_least", F.lit(None).cast("long"))
     for depth in range(spec.depth):
-        found = (
-            found.withColumn("_slot", spec.slot("_digest", depth))
-            .join(counters_at(depth), "_slot", "left")
-            .select(*probes.columns, "_digest", lowest)
-        )
-    return found.drop("_digest")
+        if _is_small(spec):
+            counters = F.broadcast(sketch.counters.select(*numbered))
+        else:
+            counters = sketch.counters.where(F.col("depth") == depth)
+            counters = counters.select(*numbered).hint("merge")
+        found = found.join(counters, spec.slot("_digest", depth) == F.col("_slot"), "left")
+        found = found.select(*digests.columns, lowest)
+    return found
 
 
 def dense_counters(sketch: Sketch, per: Sequence[str] = ()) -> DataFrame:
