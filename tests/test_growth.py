@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, make_log, rows
+from wordatlas.jobs.index import backfill_index, build_index
 from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.periods import count_pieces
 from wordatlas.operators.requests import valid_requests
 from wordatlas.operators.sketch import SketchSpec, build_sketch, estimate_counts
 from wordatlas.operators.timelines import totals_as_of
-from wordatlas.plans import joins, ranges
+from wordatlas.plans import joins, layout, ranges
+from wordatlas.sources.index import read_counts
 from wordatlas.sources.tables import SCHEMAS
 
 NOON = at("2024-01-01 12:00")
 FEW_WORDS = 16
+POSTS, MANY_TASKS = 1000, 20
 
 
 @pytest.fixture
@@ -24,6 +27,18 @@ def large_lookups(monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", FEW_WORDS)
 
 
+@pytest.fixture
+def large_archive(spark, tmp_path, monkeypatch) -> str:
+    """Posts in cells of their own, in a file that is large enough for ``MANY_TASKS``."""
+    posts = spark.range(POSTS, numPartitions=1).selectExpr("id post_id", "id user_id")
+    place = {"lat": F.col("post_id") / 20, "lon": F.lit(1.0)}
+    posts = posts.withColumns({"ts": F.lit(NOON), **place, "text": F.lit("rain")})
+    posts.write.parquet(path := f"{tmp_path}/archive")
+    (file,) = tmp_path.glob("archive/*.parquet")
+    monkeypatch.setattr(layout, "STORED_BYTES_PER_TASK", file.stat().st_size // MANY_TASKS)
+    return path
+
+
 def searches_around_noon(spark, *words: str):
     log = make_log(spark, *(("2024-01-01-00-01", "2024-01-02-23-58", word) for word in words))
     return valid_requests(log)
@@ -80,3 +95,11 @@ def test_the_probes_of_a_wide_sketch_are_shuffled_once(spark, monkeypatch, work)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     assert sorted(work.rows(estimate_counts(build_sketch(keys, spec, "n"), keys))) == expected
     assert sum(work.metric("Exchange", "dataSize")) < 2 * 500 * 4000
+
+
+def test_a_large_backfill_is_written_and_merged_in_more_tasks(spark, large_archive, tmp_path):
+    build_index(spark.read.parquet(large_archive).localCheckpoint(), path := f"{tmp_path}/index")
+    assert backfill_index(spark, large_archive, path)
+    counts = read_counts(spark, path)
+    assert [row.n for row in rows(counts)] == [2] * POSTS
+    assert len(counts.inputFiles()) >= MANY_TASKS <= counts.rdd.getNumPartitions()

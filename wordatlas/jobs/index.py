@@ -80,7 +80,7 @@ def backfill_index(spark: SparkSession, archive: str, path: str) -> bool:
 
     precision, profile = store.settings["precision"], store.settings["profile"]
     posts = read_text_table(spark, names, "posts")
-    counts = by_day(word_counts(post_tokens(posts, precision, profile)))
+    counts = by_day(word_counts(post_tokens(posts, precision, profile, gathered=True)))
     cells = distinct_cells(posts, precision).select("geohash")
     added = store.stage({COUNTS: COUNTS.clustered(counts), CELLS: cells, MERGED_FILES: files})
     store.commit(added, applied={source: size}, relying_on=MERGED_FILES)

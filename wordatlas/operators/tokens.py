@@ -9,16 +9,21 @@ from wordatlas.functions.geohash import MAX_PRECISION
 from wordatlas.functions.text import CLASSIC, CLEAN, MIN_WORD_LENGTH
 from wordatlas.operators.cells import with_geohash
 from wordatlas.operators.validation import usable_posts
+from wordatlas.plans.layout import spread_by_size
 
 
 def post_tokens(
-    posts: DataFrame, precision: int = MAX_PRECISION, profile: str = CLASSIC
+    posts: DataFrame, precision: int = MAX_PRECISION, profile: str = CLASSIC, gathered: bool = False
 ) -> DataFrame:
     """One row per ``word`` of each usable post, with its ``geohash``, ``cell_key`` and ``minute``.
 
     The cell and minute are computed once per post. All columns but ``text`` pass through.
+
+    ``gathered`` deals the posts of a large table out by cell and minute before they are split. Its
+    tokens can then be counted in tasks of bounded size, without being shuffled. Not for streams.
     """
-    return split_words(with_geohash(with_minute(usable_posts(posts)), precision), profile)
+    placed = with_geohash(with_minute(usable_posts(posts)), precision)
+    return split_words(spread_by_size(placed, "geohash", "minute") if gathered else placed, profile)
 
 
 def post_words(posts: DataFrame, profile: str = CLASSIC) -> DataFrame:

@@ -12,6 +12,7 @@ from wordatlas.functions.text import CLASSIC, check_profile
 from wordatlas.operators.counts import COUNT_KEY, net_counts
 from wordatlas.operators.index import ExactIndex, SketchIndex, WordIndex
 from wordatlas.operators.sketch import Sketch, SketchSpec
+from wordatlas.plans.layout import spread_by_size
 from wordatlas.sources.store import Store, Table
 
 WORD_INDEX = "word index"
@@ -23,7 +24,7 @@ COUNTS = Table(
     "word string, geohash string, minute timestamp, n bigint, day date",
     partition="day",
     order=("word", "minute", "geohash"),
-    combine=lambda rows: net_counts(rows, *COUNT_KEY, "day"),
+    combine=lambda rows: net_counts(spread_by_size(rows, *COUNT_KEY), *COUNT_KEY, "day"),
 )
 COUNTERS = Table("counters", "depth int, bucket bigint, n bigint", order=("depth",))
 CELLS = Table("cells", "geohash string", order=("geohash",), combine=lambda rows: rows.distinct())

@@ -21,6 +21,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordatlas.plans.layout import tasks_by_size
 from wordatlas.session import session_settings
 from wordatlas.sources.files import Location
 
@@ -61,6 +62,9 @@ class Table:
         """Arrange a bulk write so that files are even in size and their key ranges are apart."""
         if not self.order:
             return rows.hint("rebalance", *self.sort_columns)
+        tasks = tasks_by_size(rows)
+        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return rows.repartitionByRange(tasks, *self.sort_columns)
         return rows.repartitionByRange(*self.sort_columns)
 
     def merge(self, rows: DataFrame) -> DataFrame:
