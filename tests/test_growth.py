@@ -14,6 +14,7 @@ from wordatlas.operators.sketch import SketchSpec, build_sketch, estimate_counts
 from wordatlas.operators.timelines import totals_as_of
 from wordatlas.plans import joins, layout, ranges
 from wordatlas.sources.index import read_counts
+from wordatlas.sources.store import Table
 from wordatlas.sources.tables import SCHEMAS
 
 NOON = at("2024-01-01 12:00")
@@ -103,3 +104,10 @@ def test_a_large_backfill_is_written_and_merged_in_more_tasks(spark, large_archi
     counts = read_counts(spark, path)
     assert [row.n for row in rows(counts)] == [2] * POSTS
     assert len(counts.inputFiles()) >= MANY_TASKS <= counts.rdd.getNumPartitions()
+
+
+def test_large_upserts_are_merged_in_more_tasks(spark, large_archive):
+    writes = spark.read.parquet(large_archive).selectExpr("post_id % 500 key", "post_id batch")
+    merged = Table("counts", upsert_key=("key",)).merge(writes)
+    assert sorted(rows(merged)) == [(key, key + 500) for key in range(500)]
+    assert merged.rdd.getNumPartitions() >= MANY_TASKS

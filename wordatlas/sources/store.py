@@ -21,7 +21,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordatlas.plans.layout import tasks_by_size
+from wordatlas.plans.layout import spread_by_size, tasks_by_size
 from wordatlas.session import session_settings
 from wordatlas.sources.files import Location
 
@@ -73,6 +73,7 @@ class Table:
             return self.combine(rows) if self.combine else rows
         values = (name for name in rows.columns if name not in self.upsert_key)
         latest = (F.max_by(name, "batch").alias(name) for name in values)
+        rows = spread_by_size(rows, *self.upsert_key)
         return rows.groupBy(*self.upsert_key).agg(*latest).select(rows.columns)
 
 

@@ -14,7 +14,8 @@ from wordatlas.sources.files import Location
 
 DELIVERIES = 3
 
-_INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
+# A stateful task holds its share of a batch's keys in three hash tables and a sort.
+_INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
 
 
 class Replay:

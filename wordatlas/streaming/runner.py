@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordatlas.functions.clock import utc_date
 from wordatlas.jobs.compaction import fold_tiers
+from wordatlas.plans.layout import STORED_BYTES_PER_TASK
 from wordatlas.session import session_settings
 from wordatlas.sources.store import Store, Table
 
@@ -30,7 +31,10 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Each of an executor's many state partitions has write buffers of its own.
+    f"{_STATE_STORE}.rocksdb.writeBufferSizeMB": "16",
 }
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # The table that takes a batch as it is, or a function from the store as it stands and a batch to
 # the rows for each table.
@@ -41,7 +45,9 @@ def start_stream(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(spark, _STATE_SETTINGS):
+    # A batch is first counted in the tasks that read it, so a large one needs many of them.
+    splits = {_SPLIT_BYTES: spark.conf.get(_SPLIT_BYTES, None) or str(STORED_BYTES_PER_TASK)}
+    with session_settings(spark, _STATE_SETTINGS | splits):
         return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
 
 
