@@ -9,7 +9,7 @@ from tests.support import at, make_log, rows
 from wordatlas.jobs.index import backfill_index, build_index
 from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.periods import count_pieces
-from wordatlas.operators.requests import valid_requests
+from wordatlas.operators.requests import probe_grid, valid_requests
 from wordatlas.operators.sketch import SketchSpec, build_sketch, estimate_counts
 from wordatlas.operators.timelines import totals_as_of
 from wordatlas.plans import joins, layout, ranges
@@ -111,3 +111,11 @@ def test_large_upserts_are_merged_in_more_tasks(spark, large_archive):
     merged = Table("counts", upsert_key=("key",)).merge(writes)
     assert sorted(rows(merged)) == [(key, key + 500) for key in range(500)]
     assert merged.rdd.getNumPartitions() >= MANY_TASKS
+
+
+def test_more_probes_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 2878 * 3 // MANY_TASKS)
+    cells = spark.range(3).selectExpr("string(id) geohash")
+    probes = probe_grid(cells, searches_around_noon(spark, "rain", "Rain"))
+    assert probes.count() == probes.distinct().count() == 2878 * 3
+    assert probes.rdd.getNumPartitions() >= MANY_TASKS

@@ -3,6 +3,8 @@
 ``requests`` are valid requests as :func:`wordatlas.operators.requests.valid_requests` gives them.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,8 @@ from wordatlas.operators.requests import (
     SEARCH,
     minute_spine,
     requested_minutes,
+    requested_ranges,
     single_request,
-    with_minute_blocks,
-    with_requested_blocks,
 )
 from wordatlas.operators.sketch import estimate_counts
 from wordatlas.operators.timelines import answer_timelines, timeline_arrays
@@ -26,6 +27,8 @@ from wordatlas.plans.layout import task_count
 from wordatlas.plans.ranges import BLOCK, expand_range
 from wordatlas.plans.workspace import materialize
 
+RESPONSES_PER_TASK = 2_000
+
 
 def word_map(index: WordIndex, word: str, minute: str, normalize: bool = True) -> DataFrame:
     """The count ``n`` of one word in each cell where it was used in one minute, at its centre."""
@@ -103,7 +106,7 @@ def detailed_summary(index: WordIndex, requests: DataFrame) -> DataFrame:
             F.to_json(F.map_from_entries(minutes)).alias("by_minute"),
         )
     )
-    both = _summaries(hits, index.cells, requests).join(details, "request_id")
+    both = _summaries(hits, index.cells, requests).join(Lookup(details).hinted(), "request_id")
     return both.select("request_id", "probes", "total", "by_minute", "entries", "summary")
 
 
@@ -121,7 +124,9 @@ def search_response(
 
 
 def _cell_minutes(index: WordIndex, requests: DataFrame) -> DataFrame:
-    return net_counts(index.hits(requests), "term", "geohash", "minute")
+    """One row per key. A sketch is asked for each key once, so there is nothing to add up."""
+    hits = index.hits(requests)
+    return hits if isinstance(index, SketchIndex) else net_counts(hits, "term", "geohash", "minute")
 
 
 def _minute_counts(hits: DataFrame, requests: DataFrame, seen_cells: int) -> DataFrame:
@@ -146,15 +151,14 @@ def _location_counts(hits: DataFrame, requests: DataFrame) -> DataFrame:
     The cell is ``unbroken`` if it has a hit in every minute of the search. The work follows the
     hits; empty minutes and empty cells are never listed.
     """
+    searches = requested_ranges(requests.select(*SEARCH).dropna().distinct())
     blocks = (
-        with_minute_blocks(hits)
+        searches.blocks_of(hits)
         .groupBy("term", *BLOCK, "geohash", "n")
         .agg(F.count("*").alias("times"))
     )
-    searches = with_requested_blocks(requests.select(*SEARCH).dropna().distinct())
     return (
-        Lookup(searches)
-        .fan_out(blocks, ["term", *BLOCK])
+        searches.join(blocks)
         .groupBy(*SEARCH, "geohash")
         .agg(
             F.collect_set("n").alias("counts"),
@@ -180,7 +184,7 @@ def _summaries(hits: DataFrame, cells: DataFrame, requests: DataFrame) -> DataFr
             F.collect_list(F.when(F.col("unbroken"), zero)).alias("unbroken"),
         )
     )
-    lanes = task_count(cells.sparkSession)
+    lanes = max(task_count(cells.sparkSession), math.ceil(requests.count() / RESPONSES_PER_TASK))
     zeros = with_cell_center(cells).agg(F.collect_list(zero).alias("zeros"))
     zeros = zeros.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     total = F.zeroifnull("total")

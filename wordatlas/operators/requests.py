@@ -7,7 +7,7 @@ A parsed request has a ``term``, which is null if nothing can match, and a range
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordatlas.functions.clock import MINUTE, parse_minute_label, period_number, period_start
+from wordatlas.functions.clock import DAY, MINUTE, parse_minute_label, period_number, period_start
 from wordatlas.functions.text import CLASSIC, search_term
 from wordatlas.plans.joins import for_each_member
 from wordatlas.plans.layout import with_column_once
@@ -81,7 +81,7 @@ def probe_grid(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """
     searches = requests.select(*SEARCH).dropna().distinct()
     asked = minute_spine(searches).select(F.col("term").alias("word"), "minute").distinct()
-    return for_each_member(asked, cells)
+    return for_each_member(asked, cells, together=["word", period_number("minute", DAY)])
 
 
 def with_requested_blocks(requests: DataFrame) -> DataFrame:

@@ -135,18 +135,26 @@ def fits_broadcast(size: int) -> bool:
     return size <= BROADCAST_BYTES
 
 
-def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
+def for_each_member(
+    rows: DataFrame, members: DataFrame, together: Sequence[Column | str] = ()
+) -> DataFrame:
     """The cross product of rows and members, for results that are defined on such a full grid.
 
     Members are hashed into small chunks and each row asks for every chunk by its number. The work
-    is then an equi-join in even pieces, whichever side is the large one.
+    is then an equi-join in even pieces, whichever side is the large one. Small groups of rows
+    that agree in ``together`` meet a chunk in the same task, and the tasks grow in number, not in
+    size; ``rows`` is then read twice.
     """
     lookup = Lookup(members)
     # A single chunk would be a constant key, which Spark turns into a nested loop.
     chunks = max(2, math.ceil(lookup.count / ROWS_PER_CHUNK))
     chunk = F.pmod(F.xxhash64(*members.columns), F.lit(chunks))
     asking = rows.withColumn("_chunk", F.explode(F.expr(f"sequence(0L, {chunks - 1})")))
-    asking = spread(asking) if lookup.small else spread(asking, "_chunk")
+    if together:
+        tasks = math.ceil(rows.count() * lookup.count / PAIRS_PER_TASK)
+        asking = asking.repartition(max(tasks, task_count(rows.sparkSession)), *together, "_chunk")
+    else:
+        asking = spread(asking) if lookup.small else spread(asking, "_chunk")
     return asking.join(lookup.hinted().withColumn("_chunk", chunk), "_chunk").drop("_chunk")
 
 
