@@ -16,6 +16,8 @@ from wordatlas.plans import joins, layout, ranges
 from wordatlas.sources.index import read_counts
 from wordatlas.sources.store import Table
 from wordatlas.sources.tables import SCHEMAS
+from wordatlas.streaming.replay import Replay
+from wordatlas.streaming.searches import read_standing_searches, start_standing_searches
 
 NOON = at("2024-01-01 12:00")
 FEW_WORDS = 16
@@ -119,3 +121,16 @@ def test_more_probes_take_more_tasks(spark, monkeypatch):
     probes = probe_grid(cells, searches_around_noon(spark, "rain", "Rain"))
     assert probes.count() == probes.distinct().count() == 2878 * 3
     assert probes.rdd.getNumPartitions() >= MANY_TASKS
+
+
+def rain_among_fog(spark) -> Replay:
+    posts = spark.range(3000).selectExpr("id / 50 lat", "1D lon", "if(id < 3, 'rain', 'fog') text")
+    return Replay(posts.withColumn("ts", F.lit(NOON)), deliveries=1)
+
+
+def test_standing_searches_shuffle_only_what_is_searched(spark, large_lookups, work, tmp_path):
+    path, requests = f"{tmp_path}/searches", searches_around_noon(spark, "rain")
+    replay = rain_among_fog(spark)
+    replay.through(lambda posts: start_standing_searches(posts, requests, path, every=None))
+    assert rows(read_standing_searches(spark, path)) == [(0, 3, 3, NOON)]
+    assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 1000

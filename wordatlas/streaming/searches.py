@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordatlas.functions.clock import utc_date
-from wordatlas.operators.requests import SEARCH, with_minute_blocks, with_requested_blocks
+from wordatlas.operators.requests import SEARCH, requested_ranges
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.plans.joins import Lookup, lookup_join
 from wordatlas.plans.ranges import BLOCK
@@ -45,17 +45,17 @@ def start_standing_searches(
         saved = {REQUESTS: requests.select("request_id", *SEARCH)}
         store = store.replace(saved, kind=STANDING_SEARCHES, **BY_DAY)
     searches = store.scan(REQUESTS).select(*SEARCH).dropna().distinct()
-    asked, block = Lookup(with_requested_blocks(searches)), ["term", *BLOCK]
+    asked, block = requested_ranges(searches), ["term", *BLOCK]
     tokens = post_tokens(posts).select(F.col("word").alias("term"), "cell_key", "minute")
     latest, day = F.max("last_minute").alias("last_minute"), utc_date("start_minute").alias("day")
 
     def changes(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
         counts = (
-            asked.prefilter(with_minute_blocks(batch), block)
+            asked.blocks_of(batch)
             .groupBy(*block, "cell_key")
             .agg(F.count("*").alias("n"), F.max("minute").alias("last_minute"))
         )
-        hits = asked.fan_out(counts, block).groupBy(*SEARCH, "cell_key")
+        hits = asked.join(counts).groupBy(*SEARCH, "cell_key")
         hits = materialize(hits.agg(F.sum("n").alias("total"), latest))
         days, changed = touched_days(hits, "start_minute"), Lookup(hits.select(*SEARCH).distinct())
 
@@ -63,7 +63,8 @@ def start_standing_searches(
             return changed.prefilter(store.scan(table, store.folders_of(table, days)), SEARCH)
 
         cells = hits.select(*SEARCH, "cell_key")
-        fresh = materialize(cells.join(stored(FOUND_CELLS), cells.columns, "left_anti"))
+        known = stored(FOUND_CELLS).hint("merge")
+        fresh = materialize(cells.join(known, cells.columns, "left_anti"))
         answers = (
             ANSWERS.merge(stored(ANSWERS))
             .join(changed.hinted(), list(SEARCH), "left_semi")
