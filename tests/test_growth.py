@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, make_log, rows
 from wordatlas.jobs.index import backfill_index, build_index
+from wordatlas.jobs.maintenance import read_live_table
 from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.periods import count_pieces
 from wordatlas.operators.requests import probe_grid, valid_requests
@@ -134,3 +135,11 @@ def test_standing_searches_shuffle_only_what_is_searched(spark, large_lookups, w
     replay.through(lambda posts: start_standing_searches(posts, requests, path, every=None))
     assert rows(read_standing_searches(spark, path)) == [(0, 3, 3, NOON)]
     assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 1000
+
+
+def test_live_answers_shuffle_only_what_is_searched(spark, large_lookups, work, tmp_path):
+    path, requests = f"{tmp_path}/searches", searches_around_noon(spark, "rain")
+    replay = rain_among_fog(spark)
+    fed = replay.feeding(lambda posts: start_standing_searches(posts, requests, path, "1 second"))
+    assert [rows(read_live_table(spark, path)) for _ in fed] == [[(0, 3, 3, NOON)]]
+    assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 1000
