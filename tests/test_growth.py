@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, make_log, rows
 from wordatlas.jobs.index import backfill_index, build_index
 from wordatlas.jobs.maintenance import read_live_table
+from wordatlas.models.locator import predict_cells, train_area_model
 from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.periods import count_pieces
 from wordatlas.operators.requests import probe_grid, valid_requests
@@ -143,3 +144,12 @@ def test_live_answers_shuffle_only_what_is_searched(spark, large_lookups, work,
     fed = replay.feeding(lambda posts: start_standing_searches(posts, requests, path, "1 second"))
     assert [rows(read_live_table(spark, path)) for _ in fed] == [[(0, 3, 3, NOON)]]
     assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 1000
+
+
+def test_many_texts_are_learned_and_scored_in_more_tasks(spark, large_archive, work):
+    posts = spark.read.parquet(large_archive)
+    model = train_area_model(posts)
+    assert max(work.metric("Exchange", "numPartitions")) >= MANY_TASKS
+    work.frames.clear()
+    assert len(work.rows(predict_cells(model, posts, "post_id"))) == POSTS
+    assert max(work.metric("Exchange", "numPartitions")) >= MANY_TASKS

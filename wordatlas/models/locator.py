@@ -16,6 +16,7 @@ from wordatlas.operators.counts import commonest, grand_total, sum_by, with_word
 from wordatlas.operators.statuses import own_position
 from wordatlas.operators.validation import usable_posts
 from wordatlas.plans.joins import Lookup, lookup_join
+from wordatlas.plans.layout import spread_by_size
 from wordatlas.plans.workspace import materialize
 from wordatlas.sources.store import Store, Table
 
@@ -31,6 +32,8 @@ MIN_Z = 3.0
 SMOOTHING = 5.0
 
 _SCORE_UNIT = 1e-6
+# A text is scored in every cell that one of its words points to, so a task gets fewer texts.
+_SCORE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ def train_area_model(posts: DataFrame, precision: int = 3) -> AreaModel:
     would claim common words for their own cells.
     """
     texts = materialize(
-        with_point_key(usable_posts(posts), precision)
+        spread_by_size(with_point_key(usable_posts(posts), precision))
         .groupBy("cell_key", F.xxhash64("text"), _distinct_words().alias("words"))
         .agg(F.count("*").alias("posts"))
         .select("cell_key", "words", "posts")
@@ -96,6 +99,7 @@ def predict_cells(model: AreaModel, texts: DataFrame, key: str) -> DataFrame:
     """Add the ``predicted_cell`` of each row's ``text``. ``key`` must identify the rows."""
     if model.default_key is None and not texts.isEmpty():
         raise ValueError("the model knows no area, since it was trained without a usable post")
+    texts = spread_by_size(texts, key, growth=_SCORE_GROWTH)
     uses = texts.select(key, F.explode(_distinct_words()).alias("word"))
     clues = lookup_join(uses, model.evidence, ["word"])
     scores = clues.groupBy(key, "cell_key").agg((F.sum("weight") + F.max("prior")).alias("score"))
@@ -103,7 +107,7 @@ def predict_cells(model: AreaModel, texts: DataFrame, key: str) -> DataFrame:
     winner = commonest("cell_key", "score").alias("cell_key")
     best = scores.where(F.col("score") > 0).groupBy(key).agg(winner)
     chosen = F.coalesce("cell_key", F.lit(model.default_key))
-    found = texts.join(best, key, "left").withColumn("cell_key", chosen)
+    found = texts.join(best.hint("merge"), key, "left").withColumn("cell_key", chosen)
     return from_cell_key(found, model.precision, "predicted_cell").drop("cell_key")
 
 
