@@ -153,3 +153,10 @@ def test_many_texts_are_learned_and_scored_in_more_tasks(spark, large_archive, w
     work.frames.clear()
     assert len(work.rows(predict_cells(model, posts, "post_id"))) == POSTS
     assert max(work.metric("Exchange", "numPartitions")) >= MANY_TASKS
+
+
+def test_a_large_archive_is_indexed_in_more_tasks(spark, large_archive, tmp_path):
+    build_index(spark.read.parquet(large_archive), path := f"{tmp_path}/index", 6, "clean")
+    counts = read_counts(spark, path)
+    assert [row.n for row in rows(counts)] == [1] * POSTS
+    assert len(counts.inputFiles()) >= MANY_TASKS
