@@ -9,6 +9,7 @@ from tests.support import at, make_log, rows
 from wordatlas.jobs.index import backfill_index, build_index
 from wordatlas.jobs.maintenance import read_live_table
 from wordatlas.models.locator import predict_cells, train_area_model
+from wordatlas.operators.areas import lookup_cell_activity
 from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.periods import count_pieces
 from wordatlas.operators.requests import probe_grid, valid_requests
@@ -160,3 +161,10 @@ def test_a_large_archive_is_indexed_in_more_tasks(spark, large_archive, tmp_path
     counts = read_counts(spark, path)
     assert [row.n for row in rows(counts)] == [1] * POSTS
     assert len(counts.inputFiles()) >= MANY_TASKS
+
+
+def test_the_words_of_many_posts_are_looked_up_in_more_tasks(spark, large_archive, work):
+    lookups = spark.createDataFrame([(0, "s"), (1, "u")], SCHEMAS["cell_lookups"])
+    found = work.rows(lookup_cell_activity(spark.read.parquet(large_archive), lookups))
+    assert sorted(found) == [(0, 900, 900, "rain"), (1, 100, 100, "rain")]
+    assert max(work.metric("Exchange", "numPartitions")) >= MANY_TASKS

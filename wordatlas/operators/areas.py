@@ -14,7 +14,7 @@ from wordatlas.operators.counts import commonest, count_by, sum_by
 from wordatlas.operators.tokens import post_tokens, split_words
 from wordatlas.operators.validation import usable_posts, validate_cells, validate_points
 from wordatlas.plans.joins import lookup_join
-from wordatlas.plans.layout import with_column_once
+from wordatlas.plans.layout import spread_by_size, with_column_once
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.plans.workspace import materialize
 
@@ -78,15 +78,18 @@ def lookup_cell_activity(posts: DataFrame, lookups: DataFrame) -> DataFrame:
         asked_lengths.alias("lengths"),
         pad_chars(drop_chars(F.col("cell_key"), spare), spare).alias("corner"),
     )
-    tokens = split_words(lookup_join(located.select("cell_key", "text"), smallest, ["cell_key"]))
+    texts = lookup_join(located.select("cell_key", "text"), smallest, ["cell_key"])
+    tokens = split_words(spread_by_size(texts))
     counts = count_by(tokens, F.col("corner").alias("cell_key"), "lengths", "word")
+    # A word has one count per area at most, and its sums over larger areas then need no shuffle.
+    counts = spread_by_size(counts, "word", growth=2)
     handed_on = _with_enclosing_areas(counts).where(F.getbit("lengths", "chars") == 1)
     leaders = (
         sum_by(handed_on, *_AREA, "word")
         .groupBy(*_AREA)
         .agg(F.sum("n").alias("tokens"), commonest("word").alias("top_word"))
     )
-    answers = sum_by(inside, *_AREA, name="posts").join(leaders, list(_AREA), "left")
+    answers = sum_by(inside, *_AREA, name="posts").join(leaders.hint("merge"), list(_AREA), "left")
     found = lookup_join(asked, answers, _AREA, "left").fillna(0, ["posts", "tokens"])
     return found.select("lookup_id", "posts", "tokens", "top_word")
 
