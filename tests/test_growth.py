@@ -1,6 +1,7 @@
 """Broadcasts, shuffles and tasks stay bounded as the input grows. All rows are made up."""
 
 import json
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from wordatlas.operators.evidence import search_posts
 from wordatlas.operators.periods import count_pieces
 from wordatlas.operators.requests import probe_grid, valid_requests
 from wordatlas.operators.sketch import SketchSpec, build_sketch, estimate_counts
+from wordatlas.operators.tiles import heat_tiles
 from wordatlas.operators.timelines import totals_as_of
 from wordatlas.plans import joins, layout, ranges
 from wordatlas.sources.index import read_counts
@@ -168,3 +170,10 @@ def test_the_words_of_many_posts_are_looked_up_in_more_tasks(spark, large_archiv
     found = work.rows(lookup_cell_activity(spark.read.parquet(large_archive), lookups))
     assert sorted(found) == [(0, 900, 900, "rain"), (1, 100, 100, "rain")]
     assert max(work.metric("Exchange", "numPartitions")) >= MANY_TASKS
+
+
+def test_equal_tiles_come_out_side_by_side(spark):
+    place = "128D + 256 * id x", "128D + id % 3 y"
+    spots = spark.range(60).selectExpr("10 zoom", *place, "1D intensity")
+    images = (row.png for row in rows(heat_tiles(spots)))
+    assert [len(list(equal)) for _, equal in groupby(images)] == [20, 20, 20]

@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 from statistics import NormalDist
 
 import numpy as np
@@ -69,18 +70,23 @@ class Ramp:
 def heat_tiles(
     pyramid: DataFrame, style: HeatStyle = HeatStyle(), ramp: Ramp = Ramp()
 ) -> DataFrame:
-    """One 256-pixel ``png`` for every map tile that a spot of the pyramid reaches."""
+    """One 256-pixel ``png`` for every map tile that a spot of the pyramid reaches.
+
+    A lone spot can lie in only so many places, so the sparse tiles of a large map repeat. Equal
+    tiles are brought together: they are drawn once, and compress well when they are stored.
+    """
     disc, palette = _blurred_disc(style), ramp.palette(centred=False)
     side = world_pixels(F.col("zoom"))
     tiles = _spots_by_tile(pyramid, style, side, side, "zoom")
+    tiles = spread(tiles.withColumn("look", F.hash("spots")), "look").sortWithinPartitions("look")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         brush = _Brush(disc)
         for batch in batches:
-            drawn = [
-                (int(opacity.max()), png_image(opacity, palette))
-                for opacity in map(brush.paint, batch["spots"].to_pylist())
-            ]
+            drawn = []
+            for spots, equal in groupby(batch["spots"].to_pylist()):
+                opacity = brush.paint(spots)
+                drawn += [(int(opacity.max()), png_image(opacity, palette))] * len(list(equal))
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in TILE},
