@@ -3,6 +3,7 @@
 import json
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,20 @@ def test_live_answers_shuffle_only_what_is_searched(spark, large_lookups, work,
     assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 1000
 
 
+def test_overlapping_searches_do_not_each_keep_their_cells(spark, work, tmp_path):
+    starts = [f"2024-01-01-{hour:02d}-{minute:02d}" for hour in range(5) for minute in range(60)]
+    log = make_log(spark, *((start, "2024-01-01-18-00", "rain") for start in starts))
+    posts = spark.range(POSTS).selectExpr("id / 50 lat", "1D lon", "'rain' text")
+    path, requests = f"{tmp_path}/searches", valid_requests(log)
+    replay = Replay(posts.withColumn("ts", F.lit(NOON)), deliveries=2)
+    fed = replay.feeding(lambda posts: start_standing_searches(posts, requests, path, "1 second"))
+    *_, last = [sorted(rows(read_live_table(spark, path))) for _ in fed]
+    assert last == [(number, POSTS, POSTS, NOON) for number in range(len(starts))]
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert stored < 2 * (POSTS + len(starts))
+    assert sum(work.metric("Exchange", "shuffleRecordsWritten")) < 20 * (POSTS + len(starts))
+
+
 def test_many_texts_are_learned_and_scored_in_more_tasks(spark, large_archive, work):
     posts = spark.read.parquet(large_archive)
     model = train_area_model(posts)

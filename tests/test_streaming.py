@@ -1,7 +1,10 @@
 """Streaming jobs, batch by batch, with a restart before each. All messages here are made up."""
 
 import json
+from datetime import timedelta
 from functools import partial
+from itertools import combinations_with_replacement, product
+from random import Random
 
 import pytest
 
@@ -17,7 +20,7 @@ from wordatlas.sources.statuses import read_statuses
 from wordatlas.sources.store import Store, partition_of
 from wordatlas.sources.wire import Channel, read_wire_stream
 from wordatlas.streaming import counts, episodes, ingest, places, producer, searches
-from wordatlas.streaming.runner import commit_batch
+from wordatlas.streaming.runner import BY_DAY, commit_batch
 
 
 class Job:
@@ -180,6 +183,39 @@ def test_standing_searches_rewrite_only_changed_answers(spark, tmp_path, no_broa
     assert sorted(rows(written)) == [(0, "rain"), (0, "sun"), (1, "rain")]
 
 
+@pytest.mark.parametrize("midnight, large", [("2024-01-02", False), ("1970-01-01", True)])
+def test_standing_searches_count_each_cell_once(spark, tmp_path, request, midnight, large):
+    if large:
+        request.getfixturevalue("no_broadcasts")
+    offsets = (-(2**21), -3000, -1441, -61, -60, -33, -1, 0, 1, 31, 32, 59, 60, 1440, 3000, 2**21)
+    minutes = [at(midnight) + timedelta(minutes=offset) for offset in offsets]
+    asked = list(product(combinations_with_replacement(minutes, 2), ["rain", "fog"]))
+    log = [(*(f"{bound:%Y-%m-%d-%H-%M}" for bound in span), word) for span, word in asked]
+    requests = valid_requests(make_log(spark, *log))
+    job = Job(spark, tmp_path, partial(searches.start_standing_searches, requests=requests))
+
+    def answer(span, word) -> tuple:
+        hits = [(t, site) for t, site, text in fed if text == word and span[0] <= t <= span[1]]
+        return len(hits), len({site for _, site in hits}), max((t for t, _ in hits), default=None)
+
+    fed, draw, sites = [], Random(0), [(float(lat), 1.0) for lat in range(12)]
+    # The second batch lies within one day, so it must look for its cells on the days around it.
+    for times in (minutes, minutes[7:13], minutes):
+        batch = draw.choices(list(product(times, sites, ["rain", "fog"])), k=50)
+        job.feed(*(plain.message(str(time), site, text) for time, site, text in batch))
+        fed += batch
+        found = sorted(rows(read_live_table(spark, job.path)))
+        assert found == [(number, *answer(*search)) for number, search in enumerate(asked)]
+        compact_store(spark, job.path)
+
+
+def test_standing_searches_refuse_a_store_without_sightings(spark, tmp_path):
+    job = Job(spark, tmp_path, start_daily_searches)
+    Store.ensure(spark, job.path, kind=searches.STANDING_SEARCHES, **BY_DAY)
+    with pytest.raises(ValueError, match="was made with"):
+        job.feed(post("10:00", "rain"))
+
+
 def test_a_status_is_passed_on_once(spark, tmp_path):
     def start(_, path, every):
         statuses = read_statuses(spark, job.inbox, streaming=True)

@@ -16,7 +16,7 @@ _GROWING_TABLES = {
     counts.TOP_WORDS: (counts.RANKS,),
     places.SEEN_CELLS: (places.NEW_CELLS,),
     places.LIVE_GRID: (places.SQUARES,),
-    searches.STANDING_SEARCHES: (searches.FOUND_CELLS, searches.ANSWERS),
+    searches.STANDING_SEARCHES: (searches.SIGHTINGS, searches.ANSWERS),
 }
 _READERS = {
     index.WORD_INDEX: index.read_counts,

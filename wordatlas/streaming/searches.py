@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordatlas.functions.clock import utc_date
+from wordatlas.functions.clock import MINUTE, period_number, utc_date
 from wordatlas.operators.requests import SEARCH, requested_ranges
+from wordatlas.operators.sightings import (
+    TERM_CELL,
+    adds_cell,
+    fresh_sightings,
+    merge_sightings,
+    sightings_of,
+)
 from wordatlas.operators.tokens import post_tokens
 from wordatlas.plans.joins import Lookup, lookup_join
-from wordatlas.plans.ranges import BLOCK
+from wordatlas.plans.ranges import BLOCK, Ranges
 from wordatlas.plans.workspace import materialize
 from wordatlas.sources.store import Store, Table
 from wordatlas.streaming.runner import BATCH_INTERVAL, BY_DAY, touched_days, write_to_store
@@ -16,12 +23,17 @@ from wordatlas.streaming.runner import BATCH_INTERVAL, BY_DAY, touched_days, wri
 STANDING_SEARCHES = "set of standing searches"
 
 _SEARCH_SCHEMA = "term string, start_minute timestamp, end_minute timestamp"
+_SETTINGS = {"kind": STANDING_SEARCHES, "cells": "as sightings", **BY_DAY}
 
 REQUESTS = Table("requests", f"request_id bigint, {_SEARCH_SCHEMA}")
-# A search's cells and its answer lie under the day on which its range starts.
-FOUND_CELLS = Table(
-    "cells", f"{_SEARCH_SCHEMA}, cell_key bigint, day date", "day", order=(*SEARCH, "cell_key")
+SIGHTINGS = Table(
+    "sightings",
+    "term string, cell_key bigint, hour timestamp, minutes bigint, day date",
+    partition="day",
+    order=(*TERM_CELL, "hour"),
+    combine=lambda rows: merge_sightings(rows, "day"),
 )
+# A search's answer lies under the day on which its range starts.
 ANSWERS = Table(
     "answers",
     f"{_SEARCH_SCHEMA}, total bigint, cells bigint, last_minute timestamp, batch bigint, day date",
@@ -37,43 +49,33 @@ def start_standing_searches(
     """Upsert the answers that each batch changed.
 
     The valid ``requests`` are saved at the first start and stay fixed from then on. Equal searches
-    are answered once. A batch adds its hits to the stored answers, and looks up only whether its
-    cells are new to a search. It reads nothing of days on which no search that it hits starts.
+    are answered once. A batch adds its hits, and the number of cells that are new to a search, to
+    the stored answers. Cells are remembered per term and not per search, so what is stored and
+    shuffled grows with the posts plus the searches, not with their product. A batch reads only its
+    own days and those of the searches that share a term and a day with it.
     """
-    store = Store.at(posts.sparkSession, path).expecting(kind=STANDING_SEARCHES, **BY_DAY)
+    store = Store.at(posts.sparkSession, path).expecting(**_SETTINGS)
     if not store.version:
-        saved = {REQUESTS: requests.select("request_id", *SEARCH)}
-        store = store.replace(saved, kind=STANDING_SEARCHES, **BY_DAY)
-    searches = store.scan(REQUESTS).select(*SEARCH).dropna().distinct()
-    asked, block = requested_ranges(searches), ["term", *BLOCK]
+        store = store.replace({REQUESTS: requests.select("request_id", *SEARCH)}, **_SETTINGS)
+    searches = store.scan(REQUESTS).select(*SEARCH).dropna()
+    asked = requested_ranges(searches.distinct())
     tokens = post_tokens(posts).select(F.col("word").alias("term"), "cell_key", "minute")
-    latest, day = F.max("last_minute").alias("last_minute"), utc_date("start_minute").alias("day")
 
     def changes(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
-        counts = (
-            asked.blocks_of(batch)
-            .groupBy(*block, "cell_key")
-            .agg(F.count("*").alias("n"), F.max("minute").alias("last_minute"))
-        )
-        hits = asked.join(counts).groupBy(*SEARCH, "cell_key")
-        hits = materialize(hits.agg(F.sum("n").alias("total"), latest))
-        days, changed = touched_days(hits, "start_minute"), Lookup(hits.select(*SEARCH).distinct())
-
-        def stored(table: Table) -> DataFrame:
-            return changed.prefilter(store.scan(table, store.folders_of(table, days)), SEARCH)
-
-        cells = hits.select(*SEARCH, "cell_key")
-        known = stored(FOUND_CELLS).hint("merge")
-        fresh = materialize(cells.join(known, cells.columns, "left_anti"))
-        answers = (
-            ANSWERS.merge(stored(ANSWERS))
-            .join(changed.hinted(), list(SEARCH), "left_semi")
-            .unionByName(hits, allowMissingColumns=True)
-            .unionByName(fresh.withColumn("cells", F.lit(1)), allowMissingColumns=True)
-            .groupBy(*SEARCH)
-            .agg(F.sum("total").alias("total"), F.sum("cells").alias("cells"), latest)
-        )
-        return {FOUND_CELLS: fresh.select("*", day), ANSWERS: answers.select("*", day)}
+        def stored(table: Table, days: set[str]) -> DataFrame:
+            return store.scan(table, store.folders_of(table, days))
+
+        seen = Lookup(sightings_of(asked.blocks_of(batch)))
+        known = stored(SIGHTINGS, _days_in_reach(store.partitions(SIGHTINGS), seen, searches))
+        fresh = fresh_sightings(seen.df, seen.prefilter(known, TERM_CELL))
+        gains = Lookup(_gains(asked, batch, fresh))
+        earlier = gains.prefilter(stored(ANSWERS, touched_days(gains.df, "start_minute")), SEARCH)
+        changed = ANSWERS.merge(earlier).join(gains.hinted(), list(SEARCH), "left_semi")
+        answers = _added_up(changed.unionByName(gains.df, allowMissingColumns=True), *SEARCH)
+        return {
+            SIGHTINGS: seen.df.withColumn("day", utc_date("hour")),
+            ANSWERS: answers.withColumn("day", utc_date("start_minute")),
+        }
 
     return write_to_store(tokens, store, changes, every)
 
@@ -83,3 +85,33 @@ def read_standing_searches(spark: SparkSession, path: str) -> DataFrame:
     store = Store.open(spark, path, STANDING_SEARCHES)
     answers = lookup_join(store.scan(REQUESTS), store.read(ANSWERS), SEARCH, "left")
     return answers.select("request_id", "total", "cells", "last_minute").fillna(0)
+
+
+def _gains(asked: Ranges, tokens: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What a batch's ``tokens`` and ``fresh`` sightings add to each search that they hit."""
+    uses = tokens.select("term", "minute", F.lit(1).alias("total"))
+    facts = uses.unionByName(fresh.withColumn("cells", F.lit(1)), allowMissingColumns=True)
+    blocks = asked.blocks_of(facts).withColumnRenamed("minute", "last_minute")
+    # A sighting that adds no cell to its block adds none to any range that the block is a tile of.
+    # Uses have no neighbouring sightings, so they pass both tests.
+    first, size = F.col("block") * F.col("block_size"), F.col("block_size")
+    blocks = blocks.where(adds_cell(first, first + size - 1))
+    paired = asked.join(_added_up(blocks, "term", *BLOCK, "previous", "next_known"))
+    start, end = period_number("start_minute", MINUTE), period_number("end_minute", MINUTE)
+    return _added_up(paired.where(adds_cell(start, end)), *SEARCH)
+
+
+def _added_up(parts: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total", "cells"))
+    return parts.groupBy(*keys).agg(*sums, F.max("last_minute").alias("last_minute"))
+
+
+def _days_in_reach(days: set[str], seen: Lookup, searches: DataFrame) -> set[str]:
+    """Those ``days`` that lie in a search which shares a term and a day with what was ``seen``."""
+    touched = touched_days(seen.df, "hour")
+    if days <= touched:
+        return days
+    starting = seen.prefilter(searches, ["term"]).groupBy(utc_date("start_minute").cast("string"))
+    longest = starting.agg(F.max(utc_date("end_minute")).cast("string")).collect()
+    spans = [(first, last) for first, last in longest if any(first <= d <= last for d in touched)]
+    return {day for day in days if any(first <= day <= last for first, last in spans)}
