precision_profile: shuffle posts and cells before they are multiplied

Symptom: Every token was shuffled four times and every cell once per precision, in all about ten times the size of the input.
Evidence: On 1,000,000 posts, the four token shuffles wrote 652 of 701 MB, and the copies of the cells another 43 MB.
Fix: Posts meet by minute and coarsest cell before they are split into words, and fine cells are summed inside their block. A minute with over 50,000 posts in one such cell keeps the stepwise sort, so hot keys stay bounded.
Effect: at 1 GB of input CPU 1602 -> 852 s, shuffle 7.33 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 2.03 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 705 -> 101 MB; at 6 GB of input CPU 9614 -> 3662 s, shuffle 38.47 -> 6.84 GB, spill 8.05 -> 0.00 GB, read 6.07 -> 12.14 GB, longest task 100 -> 10 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 1940 -> 839 s, shuffle 7.32 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 2.03 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 705 -> 101 MB.

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordatlas.functions.clock import utc_hour
+from wordatlas.functions.clock import utc_hour, utc_minute
 from wordatlas.functions.geohash import CHAR_BITS, MAX_PRECISION, drop_chars, pad_chars
 from wordatlas.functions.sphere import AXES, EARTH_RADIUS_KM, cartesian, distance_km
 from wordatlas.functions.text import word_count
@@ -13,12 +13,18 @@ from wordatlas.operators.cells import from_cell_key, with_cell_key, with_point_k
 from wordatlas.operators.counts import commonest, count_by, sum_by
 from wordatlas.operators.tokens import post_tokens, split_words
 from wordatlas.operators.validation import usable_posts, validate_cells, validate_points
-from wordatlas.plans.joins import lookup_join
-from wordatlas.plans.layout import spread_by_size, with_column_once
+from wordatlas.plans.joins import Lookup, lookup_join
+from wordatlas.plans.layout import spread_by_size, task_count, tasks_by_size, with_column_once
 from wordatlas.plans.ranking import top_per_group
 from wordatlas.plans.workspace import materialize
 
 _AREA = ("chars", "area_key")
+# A slot is a minute in a cell of one character. No index row of any precision spans two slots.
+_SLOT = ("ts", "region")
+# A slot with more posts is too crowded to be left to a single task.
+POSTS_PER_SLOT = 50_000
+# The cells that differ only in so many characters are at most 2^20, which fit a task.
+_BLOCK_CHARS = 4
 
 
 def precision_profile(posts: DataFrame) -> DataFrame:
@@ -153,24 +159,62 @@ def _with_enclosing_areas(finest: DataFrame) -> DataFrame:
 
 
 def _cells_at_every_precision(posts: DataFrame) -> DataFrame:
+    """The posts ``n`` of each cell. The many fine cells are summed where their block lies."""
     finest = count_by(with_point_key(usable_posts(posts)), "cell_key")
-    return sum_by(_with_enclosing_areas(finest), *_AREA)
+    block = drop_chars(F.col("cell_key"), _BLOCK_CHARS)
+    blocks = spread_by_size(finest, block, growth=2).withColumn("block", block)
+    areas = _with_enclosing_areas(blocks)
+    in_block = F.col("chars") >= MAX_PRECISION - _BLOCK_CHARS
+    fine = sum_by(areas.where(in_block), *_AREA, "block").drop("block")
+    return fine.unionByName(sum_by(areas.where(~in_block), *_AREA))
 
 
 def _new_index_rows(posts: DataFrame) -> DataFrame:
     """How many index rows ``n`` first appear at each precision ``chars``.
 
     Among the sorted cells of a word and minute, each makes a new row from the first character in
-    which it differs from the one before. Sorting goes four characters at a time and hands only the
-    first cell of each group on, so no group exceeds 2^20 rows and tokens are not copied 12 times.
+    which it differs from the one before.
     """
-    rows = post_tokens(posts).select("word", "minute", "cell_key").distinct()
-    key, tallies = F.col("cell_key"), []
-    for sorted_chars in range(4, MAX_PRECISION + 1, 4):
-        group = Window.partitionBy("word", "minute", drop_chars(key, sorted_chars)).orderBy(key)
-        compared = rows.withColumn("change", key.bitwiseXOR(F.lag(key).over(group)))
-        same_after = F.floor((F.length(F.bin("change")) - 1) / CHAR_BITS).cast("int")
-        tallies.append(compared.dropna(subset="change").select(MAX_PRECISION - same_after))
+    slotted = with_point_key(usable_posts(posts), 1).select(
+        utc_minute("ts").alias("ts"), F.col("cell_key").alias("region"), "lat", "lon", "text"
+    )
+    crowded = Lookup(count_by(slotted, *_SLOT).where(F.col("n") > POSTS_PER_SLOT))
+    if not crowded.count:
+        return count_by(_new_rows_by_slot(slotted), "chars")
+    marked, quiet = crowded.join(slotted, _SLOT, "left"), F.isnull("n")
+    rows = _new_rows_by_slot(marked.where(quiet)).union(_new_rows_by_block(marked.where(~quiet)))
+    return count_by(rows, "chars")
+
+
+def _new_rows_by_slot(posts: DataFrame) -> DataFrame:
+    """The ``chars`` of each new row. A slot's posts meet first, so no token is shuffled."""
+    tasks = max(tasks_by_size(posts, growth=2), task_count(posts.sparkSession))
+    compared = _with_change(post_tokens(posts.repartition(tasks, *_SLOT)), "word", *_SLOT)
+    repeated = F.col("change").eqNullSafe(0)
+    return compared.where(~repeated).select(F.coalesce(_changed_char(), F.lit(1)).alias("chars"))
+
+
+def _new_rows_by_block(posts: DataFrame) -> DataFrame:
+    """The ``chars`` of each new row, for slots of any size.
+
+    Sorting goes four characters at a time and hands only the first cell of each group on, so no
+    group exceeds 2^20 rows and tokens are not copied 12 times.
+    """
+    rows, tallies = post_tokens(posts).select("word", "minute", "cell_key").distinct(), []
+    for sorted_chars in range(_BLOCK_CHARS, MAX_PRECISION + 1, _BLOCK_CHARS):
+        compared = _with_change(rows, "word", "minute", drop_chars(F.col("cell_key"), sorted_chars))
+        tallies.append(compared.dropna(subset="change").select(_changed_char()))
         rows = compared.where(F.isnull("change")).drop("change")
-    firsts = rows.select(F.lit(1).alias("chars"))
-    return count_by(reduce(DataFrame.union, tallies, firsts), "chars")
+    return reduce(DataFrame.union, tallies, rows.select(F.lit(1).alias("chars")))
+
+
+def _with_change(rows: DataFrame, *group: Column | str) -> DataFrame:
+    """Add ``change``: the bits in which ``cell_key`` differs from the one before it, if any."""
+    key = F.col("cell_key")
+    before = F.lag(key).over(Window.partitionBy(*group).orderBy(key))
+    return rows.withColumn("change", key.bitwiseXOR(before))
+
+
+def _changed_char() -> Column:
+    """The number of the first character that ``change`` touches."""
+    return MAX_PRECISION - F.floor((F.length(F.bin("change")) - 1) / CHAR_BITS).cast("int")
